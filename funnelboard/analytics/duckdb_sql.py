@@ -6,6 +6,7 @@ from funnelboard.operators.duckdb_sql import (
     NEWEST_FIRST,
     SALES,
     SEGMENT,
+    TO_ASCII_UPPER,
     closing,
     dates,
     day_type,
@@ -21,7 +22,7 @@ from funnelboard.plans.duckdb_sql import DATED_RUNS
 
 
 def _tidy(text: str) -> str:
-    return f"translate(trim({text}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"translate(trim({text}, ' '), {TO_ASCII_UPPER})"
 
 
 MONTH_TO_DATE_ATTAINMENT = f"""{scorecard_steps(dates("2024-04-01", "2024-06-30"))}

@@ -24,6 +24,10 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _date_list(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
+
+
 def wall_time(moment: datetime | date) -> Column:
     """A zone-free timestamp literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -36,8 +40,12 @@ def interval(length: timedelta) -> Column:
 
 def date_array(days: Iterable[date]) -> Column:
     """An array literal of the distinct ``days`` in order, which may be none."""
-    items = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
-    return F.expr(f"CAST(array({items}) AS ARRAY<DATE>)")
+    return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")
+
+
+def falls_on_any(ts: str, days: Iterable[date]) -> Column:
+    """Whether a date or time lies on one of ``days``."""
+    return F.expr(f"CAST({ts} AS DATE) IN ({_date_list(days) or 'NULL'})")
 
 
 def day_of(ts: Column | str) -> Column:
@@ -52,7 +60,7 @@ def day_within(ts: Column | str, period: DateRange) -> Column:
 
 
 def falls_within(ts: Column | str, period: DateRange) -> Column:
-    """Whether a time lies in ``period``, as a plain range that Parquet and JDBC scans can apply."""
+    """Whether a time lies in ``period``, as a plain range, which a database can serve from an index."""
     ts = _column(ts)
     return (ts >= wall_time(period.first)) & (ts < wall_time(period.last + timedelta(days=1)))
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from funnelboard.columns import MEASURES, PATH
 from funnelboard.functions.clock import wall_time
-from funnelboard.operators.extract import dated_extracts
-from funnelboard.operators.funnel import daily_counts, milestone_day_filter, region_sales
+from funnelboard.operators.extract import dated_extracts, entered_on
+from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.operators.scorecard import BY_DATE, MEASURES_DDL, level_rows
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_PERIOD, DEFAULT_RUN, DEFAULT_SPEC, DateRange, ReportSpec
-from funnelboard.sinks.folders import cached, scratch_folder
+from funnelboard.sinks.folders import Folder, cached, scratch_folder
 from funnelboard.sinks.parquet import DatedTable
 from funnelboard.sources.tables import Tables
 
@@ -69,9 +69,14 @@ def backfill_scorecards(
     """
     schema = f"business_date date, branch string, wok string, {MEASURES_DDL}"
     stored = DatedTable(tables.spark, f"{output_dir}/wok_scorecards", schema)
-    missing = sorted(set(DateRange(first, last).days) - set(stored.finished_dates()))
+    # A date's folder alone proves nothing, since the job may have stopped while moving files into it.
+    receipts = Folder(tables.spark, f"{output_dir}/backfilled", "dates")
+    ranges = (DateRange(*map(date.fromisoformat, receipt.split("_"))) for receipt in receipts.finished())
+    finished = {day for done in ranges for day in done.days}.intersection(stored.dates())
+    missing = sorted(set(DateRange(first, last).days) - finished)
     if missing:
         stored.replace_dates(level_rows(cards_for(tables, missing, spec, ["wok"]), "wok", BY_DATE), missing)
+        receipts.mark_finished(f"{first}_{last}")
     return stored
 
 
@@ -110,9 +115,8 @@ def archive_extracts(
 
     Dates that the order table no longer holds stay in the archive.
     """
-    orders = tables.orders if day is None else milestone_day_filter(tables.orders, "io", day)
-    rows = dated_extracts(orders, spec)
-    archive = DatedTable(tables.spark, f"{output_dir}/extract_archive", rows.schema, "io_date")
+    rows = dated_extracts(tables.orders if day is None else entered_on(tables.orders, day, spec), spec)
+    archive = DatedTable(tables.spark, f"{output_dir}/extract_archive", rows.schema, "io_date", large=True)
     archive.replace_dates(rows, None if day is None else [day])
     return archive
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.columns import COUNTS, PATH
-from funnelboard.functions.clock import day_of, falls_on
+from funnelboard.functions.clock import day_of
 from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.folders import Folder, scratch_folder
@@ -30,22 +30,28 @@ def merge_updates(
     rows a second time changes nothing.
     """
     orders = OrderTable(tables.spark, f"{output_dir}/orders")
-    progress = Folder(tables.spark, f"{output_dir}/merged")
-    merged = set(progress.finished("source"))
-
-    def merge(source: str, receipt: str, rows: DataFrame) -> None:
-        if receipt in merged:
-            return
-        rejected = rows.where(F.col("order_id").isNull())
-        rejected.write.parquet(f"{output_dir}/quarantine/source={source}", mode="overwrite")
-        orders.merge(max(orders.changes.batches(), default=-1) + 1, rows)
-        after_batch(orders)
-        progress.mark_finished("source", [receipt])
+    receipts = Folder(tables.spark, f"{output_dir}/merged", "source")
+    merged = set(receipts.finished())
 
-    as_updates = ["bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts", *TRACKED_COLUMNS]
-    merge(_INITIAL, _INITIAL, tables.orders.selectExpr(*as_updates))
-    for day, size in sorted(tables.updates.groupBy(day_of("received_ts")).count().collect()):
-        merge(str(day), f"{day}_{size}", tables.updates.where(falls_on("received_ts", day)))
+    def merge(rows: DataFrame, receipt: str, id_range: tuple[int, int] | None = None) -> None:
+        orders.merge(max(orders.changes.batches(), default=-1) + 1, rows.drop("source"), id_range)
+        after_batch(orders)
+        receipts.mark_finished(receipt)
+
+    if _INITIAL not in merged:
+        as_updates = ["bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts", *TRACKED_COLUMNS]
+        initial = tables.orders.selectExpr(*as_updates).withColumn("source", F.lit(_INITIAL))
+        _quarantine(initial, output_dir)
+        merge(initial, _INITIAL)
+
+    updates = tables.updates.withColumn("source", day_of("received_ts"))
+    arrivals = updates.groupBy("source").agg(F.count("*"), F.min("order_id"), F.max("order_id")).collect()
+    waiting = {day: (f"{day}_{size}", ids) for day, size, *ids in arrivals if f"{day}_{size}" not in merged}
+    if waiting:
+        inbox = _by_source(updates.where(F.col("source").isin(*waiting)))
+        _quarantine(inbox, output_dir)
+        for day, (receipt, id_range) in sorted(waiting.items()):
+            merge(inbox.where(F.col("source") == day), receipt, tuple(id_range))
     return orders
 
 
@@ -60,6 +66,7 @@ def refresh_counts(tables: Tables, output_dir: str, spec: ReportSpec = DEFAULT_S
         for batch in sorted(set(orders.changes.batches()) - counts.added_batches()):
             counts.add(batch, daily_counts(region_sales(orders.changes.read([batch]), spec), PATH, weight="sign"))
 
+    # The last call picks up batches that ``merge_updates`` has merged into this folder on its own.
     follow(merge_updates(tables, output_dir, after_batch=follow))
     return counts
 
@@ -76,3 +83,15 @@ def incremental_funnel_refresh(
 ) -> DataFrame:
     """Refresh the stored counts per day and STO from changed orders alone; returns the counts."""
     return refresh_counts(Tables(spark, data_dir), output_dir or scratch_folder(spark, "upkeep"), spec).table.read()
+
+
+def _by_source(rows: DataFrame) -> DataFrame:
+    """``rows`` filed by ``source`` in scratch space, so that each batch reads its own and not the whole feed."""
+    path = scratch_folder(rows.sparkSession, "inbox")
+    rows.write.parquet(path, partitionBy="source")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _quarantine(rows: DataFrame, output_dir: str) -> None:
+    writer = rows.where(F.col("order_id").isNull()).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{output_dir}/quarantine", "overwrite", partitionBy="source")

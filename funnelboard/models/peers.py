@@ -19,7 +19,7 @@ TRAITS = ("ps_share", "fast_share", "ezw_share")
 MIN_ORDERS = 5
 
 _STARTS = 3
-_MAX_STARTS = 20
+_SPARE_STARTS = 20
 
 
 def sto_traits(sales: DataFrame) -> DataFrame:
@@ -40,18 +40,26 @@ def sto_traits(sales: DataFrame) -> DataFrame:
 
 def with_peer_group(traits: DataFrame, groups: int) -> DataFrame:
     """Add ``peer_group`` by k-means on ``TRAITS``: the tightest of several starts that use every group."""
-    points = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(materialize(traits, "traits"))
-    groups = min(groups, points.select(*TRAITS).distinct().count())
+    stos = materialize(traits, "traits")
+    as_vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform
+    points = materialize(stos.groupBy(*TRAITS).count(), "points")
+    groups = min(groups, points.count())
     if groups < 2:
-        return points.select(*traits.columns, F.lit(0).alias("peer_group"))
+        return stos.withColumn("peer_group", F.lit(0))
 
     def badness(model: KMeansModel) -> tuple[int, float]:
-        return groups - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+        unused_groups = groups - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused_groups, model.summary.trainingCost
 
-    fits: list[KMeansModel] = []
-    while len(fits) < _STARTS or (badness(min(fits, key=badness))[0] and len(fits) < _MAX_STARTS):
-        fits.append(KMeans(k=groups, seed=len(fits), predictionCol="peer_group").fit(points))
-    return min(fits, key=badness).transform(points).drop("features")
+    # Spark's own seeding may find too few centres among near-equal points; random distinct points never do.
+    fits = []
+    for seed, seeding in enumerate(["k-means||"] * _STARTS + ["random"] * _SPARE_STARTS):
+        learner = KMeans(k=groups, seed=seed, initMode=seeding, weightCol="count", predictionCol="peer_group")
+        fits.append(learner.fit(as_vectors(points)))
+        best = min(fits, key=badness)
+        if len(fits) >= _STARTS and badness(best)[0] == 0:
+            break
+    return best.transform(as_vectors(stos)).drop("features")
 
 
 def sto_peer_groups(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC, groups: int = 4) -> DataFrame:

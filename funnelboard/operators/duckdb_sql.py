@@ -5,8 +5,9 @@ plainness over speed and shares no code with the Spark side, so the tests can ho
 """
 
 IN_SCOPE = "region IN ('EAST', 'EST') AND order_type = 'NEW SALES'"
-SEGMENT = """CASE WHEN product_commercial_name ILIKE '%orbit%' OR product_commercial_name ILIKE '%eznet%' THEN 'ezw'
-                  WHEN product_commercial_name IS NOT NULL THEN 'ih' END"""
+TO_ASCII_UPPER = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+SEGMENT = f"""CASE WHEN regexp_matches(translate(product_commercial_name, {TO_ASCII_UPPER}), 'ORBIT|EZNET') THEN 'ezw'
+                   WHEN product_commercial_name IS NOT NULL THEN 'ih' END"""
 SALES = f"(SELECT *, sto_co AS sto, {SEGMENT} AS segment FROM order_detail WHERE {IN_SCOPE})"
 DAY = "DATE '2024-05-31'"
 

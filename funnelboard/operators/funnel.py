@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelboard.columns import COUNTS, MILESTONES
-from funnelboard.functions.clock import date_array, day_of, day_within, falls_on
+from funnelboard.functions.clock import date_array, day_of, falls_on, falls_on_any
 from funnelboard.functions.labels import product_segment
 from funnelboard.operators.grids import fill_grid
-from funnelboard.settings import DateRange, ReportSpec
+from funnelboard.settings import ReportSpec
 
 
 def in_scope(spec: ReportSpec) -> Column:
@@ -30,7 +30,7 @@ def scope_filter(orders: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def milestone_day_filter(orders: DataFrame, milestone: str, day: date) -> DataFrame:
-    """The orders that reached ``milestone`` on ``day``. The filter reaches the scan."""
+    """The orders that reached ``milestone`` on ``day``; midnight starts a day, and null is on none."""
     return orders.where(falls_on(f"{milestone}_ts", day))
 
 
@@ -105,17 +105,8 @@ def calendar_counts(
     sales: DataFrame, keys: Sequence[str], days: Sequence[date], counts: Sequence[str] = COUNTS
 ) -> DataFrame:
     """Counts on each of ``days`` for every ``keys`` group that has ever had a sale, from one scan."""
-    wanted = date_array(days)
-    span = DateRange(min(days, default=date.min), max(days, default=date.min))
-    events = milestone_events(sales, [*keys, "segment"], _milestones_in(counts), keep_unreached=True)
-    day = F.col("business_date")
-    sparse = (
-        events.groupBy(*keys, day_within("milestone_ts", span).alias("business_date"))
-        .agg(*event_counts(counts))
-        .withColumn("business_date", F.when(F.array_contains(wanted, day), day))
-    )
-    return fill_grid(sparse, keys, "business_date", wanted)
-
-
-def _milestones_in(counts: Sequence[str]) -> list[str]:
-    return [name for name in MILESTONES if any(count.startswith(name) for count in counts)]
+    milestones = [name for name in MILESTONES if any(count.startswith(name) for count in counts)]
+    events = milestone_events(sales, [*keys, "segment"], milestones, keep_unreached=True)
+    day = F.when(falls_on_any("milestone_ts", days), day_of("milestone_ts"))
+    sparse = events.groupBy(*keys, day.alias("business_date")).agg(*event_counts(counts))
+    return fill_grid(sparse, keys, "business_date", date_array(days))

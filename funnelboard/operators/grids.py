@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelboard.functions.numbers import or_zero
-
 
 def pad_grid(rows: DataFrame, keys: Sequence[str], axis: str, values: Column) -> DataFrame:
     """Add one row per ``keys`` group and element of the array ``values``, null in all other columns.
@@ -23,12 +21,11 @@ def pad_grid(rows: DataFrame, keys: Sequence[str], axis: str, values: Column) ->
     others = [name for name in rows.columns if name not in (*keys, axis)]
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(axis)) == 1
     points = F.when(is_first, F.concat(F.array(axis), values)).otherwise(F.array(axis))
-    is_own = F.col("_copy") == 0
     return (
         rows.withColumn("_points", points)
-        .select(*keys, *others, F.posexplode("_points").alias("_copy", axis))
+        .selectExpr(*keys, *others, f"posexplode(_points) AS (_copy, {axis})")
         .where(F.col(axis).isNotNull())
-        .select(*keys, axis, *(F.when(is_own, F.col(name)).alias(name) for name in others))
+        .selectExpr(*keys, axis, *(f"IF(_copy = 0, {name}, NULL) AS {name}" for name in others))
     )
 
 
@@ -39,4 +36,4 @@ def fill_grid(counts: DataFrame, keys: Sequence[str], axis: str, values: Column)
     """
     measures = [name for name in counts.columns if name not in (*keys, axis)]
     padded = pad_grid(counts, keys, axis, values)
-    return padded.groupBy(*keys, axis).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
+    return padded.groupBy(*keys, axis).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))

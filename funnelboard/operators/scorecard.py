@@ -68,7 +68,7 @@ def score(
     """Cards from zero-filled STO counts, one set for each ``by`` group."""
     totals = hierarchy_rollup(groups, territory, targets, levels, by)
     cards = target_gate(null_measures_to_zero(target_attainment(totals)))
-    return cards.select(*by, "level", "territory", "branch", "wok", *MEASURES)
+    return cards.selectExpr(*by, "level", "territory", "branch", "wok", *MEASURES)
 
 
 def hierarchy_rollup(
@@ -104,7 +104,7 @@ def hierarchy_rollup(
 def level_rows(cards: DataFrame, level: str, by: Sequence[str] = ()) -> DataFrame:
     """One level's cards as they are published: ``by``, the territory's names and the measures."""
     names = LEVELS[: LEVELS.index(level) + 1]
-    return cards.where(F.col("level") == level).select(*by, *names, *MEASURES)
+    return cards.where(F.col("level") == level).selectExpr(*by, *names, *MEASURES)
 
 
 def hierarchy_sort(rows: DataFrame) -> DataFrame:

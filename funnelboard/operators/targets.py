@@ -55,5 +55,4 @@ def null_measures_to_zero(rows: DataFrame) -> DataFrame:
 
 def target_gate(rows: DataFrame) -> DataFrame:
     """Zero all targets and attainments of a row unless its IO and PS targets are both positive."""
-    has_targets = (F.col("target_io") > 0) & (F.col("target_ps") > 0)
-    return rows.withColumns({name: F.when(has_targets, F.col(name)).otherwise(0) for name in GOALS})
+    return rows.withColumns({name: F.expr(f"IF(target_io > 0 AND target_ps > 0, {name}, 0)") for name in GOALS})

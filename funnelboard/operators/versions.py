@@ -17,7 +17,7 @@ _PRECEDENCE = ("last_update", "update_id")
 
 def version_of(columns: Iterable[str]) -> Column:
     """``columns`` as one struct that compares greater for the winning version."""
-    return F.struct(*_PRECEDENCE, *(name for name in columns if name not in _PRECEDENCE))
+    return F.expr(f"struct({', '.join(dict.fromkeys([*_PRECEDENCE, *columns]))})")
 
 
 def latest_versions(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

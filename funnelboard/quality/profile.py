@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,48 +13,38 @@ from funnelboard.sources.tables import Tables
 
 # A sketch of 2 ** 13 registers takes at most 8 kB and has a standard error of 1.2%.
 _SKETCH_BITS = 13
+# Hundreds of aggregates in one operator run several times slower than the same work in groups.
+_COLUMNS_PER_SCAN = 20
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: exact counts of rows, nulls and blank texts, the longest text, and estimated distinct values.
 
-    All columns are summarised in one pass, and only the summaries are shuffled.
+    Each column is read once, and only its summaries are shuffled.
     """
-
-    def summary(name: str, kind: str) -> str:
-        column = f"`{name}`"
-        blanks = f"sum(IF(ltrim({column}) = '', 1, 0))" if kind == "string" else "bigint(NULL)"
-        longest = f"max(length({column}))" if kind == "string" else "int(NULL)"
-        # Hashing first lets the sketch take every type, and the empty text, which it would skip.
-        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
-        return f"struct(count({column}) AS filled, {blanks} AS blanks, {longest} AS longest, {sketch} AS sketch)"
-
-    summaries = ", ".join(summary(name, kind) for name, kind in rows.dtypes)
+    parts = (_task_summaries(rows, columns) for columns in batched(rows.dtypes, _COLUMNS_PER_SCAN))
     merged = (
-        rows.groupBy(task_group())
-        .agg(F.count("*").alias("rows"), F.expr(f"array({summaries})").alias("summaries"))
-        .select("rows", F.posexplode("summaries").alias("position", "summary"))
-        .groupBy("position")
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("column_name")
         .agg(
             F.sum("rows").alias("rows"),
-            F.sum("summary.filled").alias("filled"),
-            F.sum("summary.blanks").alias("blanks"),
-            F.max("summary.longest").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("estimate"),
+            F.sum("filled").alias("filled"),
+            F.sum("blanks").alias("blanks"),
+            F.max("longest").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
         )
     )
     # Starting from the schema lists every column even if the table is empty.
-    names, kinds = (F.lit(list(values)) for values in zip(*rows.dtypes))
-    columns = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("position", "column_name"))
+    listing = ", ".join(f"('{name}', {kind == 'string'})" for name, kind in rows.dtypes)
     return (
-        columns.withColumn("kind", kinds[F.col("position")])
-        .join(merged, "position", "left")
+        rows.sparkSession.sql(f"VALUES {listing} AS columns(column_name, is_text)")
+        .join(merged, "column_name", "left")
         .fillna(0, subset=["rows", "filled", "blanks", "estimate"])
         .selectExpr(
             "column_name",
             "rows AS row_count",
             "rows - filled AS null_count",
-            "IF(kind = 'string', blanks, NULL) AS blank_count",
+            "IF(is_text, blanks, NULL) AS blank_count",
             "max_length",
             "least(estimate, filled) AS distinct_values",
         )
@@ -61,3 +54,20 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, lengths and approximate distinct counts of all 133 columns of the order table."""
     return profile_columns(Tables(spark, data_dir).orders)
+
+
+def _task_summaries(rows: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
+    def summary(name: str, kind: str) -> str:
+        text = f"`{name}`" if kind == "string" else "string(NULL)"
+        # Hashing first lets the sketch take every type, and the empty text, which it would skip.
+        return f"""struct(
+            '{name}' AS column_name,
+            count(`{name}`) AS filled,
+            sum(IF(ltrim({text}) = '', 1, 0)) AS blanks,
+            max(length({text})) AS longest,
+            hll_sketch_agg(IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {_SKETCH_BITS}) AS sketch
+        )"""
+
+    summaries = F.expr(f"array({', '.join(summary(*column) for column in columns)})")
+    per_group = rows.groupBy(task_group()).agg(F.count("*").alias("rows"), summaries.alias("summaries"))
+    return per_group.select("rows", F.inline("summaries"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,24 +45,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Folder:
     """A folder whose subfolders are named ``<column>=<value>``, as Spark partitions tables."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        self.path = path
+        self._column = column
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        """Whether anything has been written here."""
-        return self._files.exists(self._root)
+    def of(self, value: object) -> str:
+        """The path of a value's subfolder."""
+        return f"{self.path}/{self._column}={value}"
 
-    def finished(self, column: str) -> list[str]:
-        """The values of ``column`` whose subfolder has been written to the end."""
-        markers = self._files.globStatus(self._path_class(self._root, f"{column}=*/{_MARKER}")) or []
-        return sorted(marker.getPath().getParent().getName().partition("=")[2] for marker in markers)
+    def values(self) -> list[str]:
+        """The values that have a subfolder, in order."""
+        return self._matching("")
 
-    def mark_finished(self, column: str, values: Iterable[object]) -> None:
-        """Record that subfolders are complete, whether or not the cluster's committer does so."""
-        for value in values:
-            self._files.createNewFile(self._path_class(self._root, f"{column}={value}/{_MARKER}"))
+    def finished(self) -> list[str]:
+        """The values whose subfolder has been written to the end, in order."""
+        return self._matching(f"/{_MARKER}")
+
+    def mark_finished(self, value: object) -> None:
+        """Record that a subfolder is complete, whether or not the cluster's committer does so."""
+        self._files.createNewFile(self._hadoop_path(f"{self.of(value)}/{_MARKER}"))
+
+    def _matching(self, suffix: str) -> list[str]:
+        found = self._files.globStatus(self._hadoop_path(self.of("*") + suffix)) or []
+        return sorted(each.getPath().toString().removesuffix(suffix).rpartition("=")[2] for each in found)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -31,14 +31,21 @@ class OrderTable:
         snapshot, later = self._parts()
         return latest_versions(self._versions()) if later else self._snapshots.read(snapshot)
 
-    def versions_of(self, updates: DataFrame, before: int) -> DataFrame:
-        """The versions, current or older, that were stored ahead of a batch for the orders in ``updates``."""
-        return self._versions(before).join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    def versions_of(self, updates: DataFrame, before: int, id_range: tuple[int, int] | None = None) -> DataFrame:
+        """The versions, current or older, that were stored ahead of a batch for the orders in ``updates``.
 
-    def merge(self, batch: int, updates: DataFrame) -> DataFrame:
+        ``id_range`` is their least and greatest ``order_id``, if known. Stored files are sorted by id and
+        updates go to recent orders, so it lets the scan skip most of the history.
+        """
+        stored = self._versions(before)
+        if id_range is not None:
+            stored = stored.where(F.col("order_id").between(*id_range))
+        return stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
+
+    def merge(self, batch: int, updates: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
         """Insert new orders and replace those that have a newer version; returns the changes."""
         version = version_of(name for name in _VERSION.names if name != "order_id")
-        stored = self.versions_of(updates, batch).withColumn("_stored", F.lit(True))
+        stored = self.versions_of(updates, batch, id_range).withColumn("_stored", F.lit(True))
         contest = (
             stored.unionByName(updates.where(F.col("order_id").isNotNull()), allowMissingColumns=True)
             .groupBy("order_id")

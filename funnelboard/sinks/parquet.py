@@ -7,7 +7,6 @@ Any Parquet reader can read the folders as they are.
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,38 +16,50 @@ from pyspark.sql.types import StructType
 from funnelboard.sinks.folders import Folder
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
-
-
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order. The calendar bounds how many there can be."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
-@dataclass(frozen=True)
-class DatedTable:
-    """A table with one folder per date, so that a date can be replaced alone."""
+class _PartitionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str) -> None:
+        self._spark = spark
+        self._schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self._folder = Folder(spark, path, column)
+
+    def _read(self, paths: Collection[str], **options: str) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).options(**options).parquet(*paths)
+        # The limit tells the optimiser that there is nothing to read, so it drops joins and unions.
+        return rows if paths else rows.limit(0)
+
+
+class DatedTable(_PartitionedTable):
+    """A table with one folder per date, so that a date can be replaced alone.
+
+    Each date is written by one task, which suits counts and scorecards. For order rows set ``large``: Spark
+    then gives every date as many tasks as its size calls for.
+    """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    date_column: str = "business_date"
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, column: str = "business_date", large: bool = False
+    ) -> None:
+        super().__init__(spark, path, schema, column)
+        self._column = column
+        self._large = large
+
+    def dates(self) -> list[date]:
+        """The dates that have a folder, in order."""
+        return [date.fromisoformat(day) for day in self._folder.values()]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows of ``days``, or of all dates."""
-        wanted = [self.path] if days is None else [self._folder(day) for day in days]
-        paths = [path for path in wanted if Folder(self.spark, path).exists()]
-        empty = no_rows(self.spark, self.schema)
-        if not paths:
-            return empty
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*empty.columns)
-
-    def finished_dates(self) -> list[date]:
-        """The dates that ``replace_dates`` has completed."""
-        return [date.fromisoformat(day) for day in Folder(self.spark, self.path).finished(self.date_column)]
+        stored = self.dates()
+        if days is None:
+            paths = [self._folder.path] if stored else []
+        else:
+            paths = [self._folder.of(day) for day in stored if day in days]
+        options = {"basePath": self._folder.path} if paths else {}
+        return self._read(paths, **options).selectExpr(*self._schema.names)
 
     def replace_dates(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows`` the content of ``days``, or of the dates that they have. Others are left alone.
@@ -57,45 +68,31 @@ class DatedTable:
         """
         if days is not None and not days:
             return
-        seen = Observation()
-        # Rebalancing gives a small date one file and splits a large date between many tasks.
-        balanced = rows.hint("rebalance", self.date_column)
-        writer = balanced.observe(seen, F.collect_set(self.date_column).alias("days")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.date_column)
-        written = set(seen.get["days"])
-        emptied = set(days or ()) - written
-        for day in emptied:
-            self._clear(day)
-        Folder(self.spark, self.path).mark_finished(self.date_column, written | emptied)
-
-    def _clear(self, day: date) -> None:
-        path = self._folder(day)
-        if Folder(self.spark, path).exists():
-            no_rows(self.spark, self.schema).drop(self.date_column).write.parquet(path, mode="overwrite")
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day}"
-
-
-@dataclass(frozen=True)
-class BatchLog:
+        written = Observation()
+        writer = self._spread(rows, days).observe(written, F.collect_set(self._column).alias("days")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite", self._column)
+        for day in set(days or ()).intersection(self.dates()).difference(written.get["days"]):
+            self._read([]).drop(self._column).write.parquet(self._folder.of(day), mode="overwrite")
+
+    def _spread(self, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+        if self._large or days is None:
+            return rows.hint("rebalance", self._column)
+        return rows.repartition(min(len(days), self._spark.sparkContext.defaultParallelism), self._column)
+
+
+class BatchLog(_PartitionedTable):
     """An append-only table with one folder per numbered batch. Readers see only finished batches."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema, "batch")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches in order, or of those below ``before``."""
-        numbers = sorted(map(int, Folder(self.spark, self.path).finished("batch")))
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for number in map(int, self._folder.finished()) if before is None or number < before)
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        paths = [self._folder(number) for number in (self.batches() if batches is None else batches)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read([self._folder.of(number) for number in (self.batches() if batches is None else batches)])
 
     def previous(self, batch: int) -> DataFrame:
         """The rows of the last batch before ``batch``, for logs that hand state from batch to batch."""
@@ -103,10 +100,6 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
-        columns = no_rows(self.spark, self.schema).columns
-        rows.select(*columns).write.parquet(self._folder(batch), mode="overwrite")
-        Folder(self.spark, self.path).mark_finished("batch", [batch])
+        rows.selectExpr(*self._schema.names).write.parquet(self._folder.of(batch), mode="overwrite")
+        self._folder.mark_finished(batch)
         return self.read([batch])
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"

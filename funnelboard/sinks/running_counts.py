@@ -24,12 +24,12 @@ class RunningCounts:
         self._counts = counts
         self._not_all_zero = " OR ".join(f"{name} <> 0" for name in counts)
         self._staged = BatchLog(spark, f"{path}/staged", schema)
-        self._added = Folder(spark, f"{path}/added")
+        self._added = Folder(spark, f"{path}/added", "batch")
         self.table = DatedTable(spark, f"{path}/counts", schema)
 
     def added_batches(self) -> set[int]:
         """The batches that the table includes."""
-        return set(map(int, self._added.finished("batch")))
+        return set(map(int, self._added.finished()))
 
     def add(self, batch: int, increments: DataFrame) -> DataFrame:
         """Add counts, which may be negative, and return the totals that the touched dates then had.
@@ -48,5 +48,5 @@ class RunningCounts:
                 summed = self.table.read(days).unionByName(changed).groupBy(*keys).agg(*sums(self._counts))
                 totals = self._staged.write(batch, summed)
         self.table.replace_dates(totals.where(self._not_all_zero), days)
-        self._added.mark_finished("batch", [batch])
+        self._added.mark_finished(batch)
         return totals

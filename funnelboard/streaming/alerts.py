@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +29,16 @@ class StalledOrders(UpdateJob):
     patience = timedelta(hours=48)
     _ALERT = "order_id bigint, wok string, opened_ts timestamp_ntz, due_ts timestamp_ntz"
 
-    @property
+    @cached_property
     def _heard(self) -> BatchLog:
         schema = f"{self._ALERT}, just_opened boolean, settled_ts timestamp_ntz, heard_ts timestamp_ntz"
         return BatchLog(self.spark, f"{self.folder}/heard", schema)
 
-    @property
+    @cached_property
     def _waiting(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/waiting", self._ALERT)
 
-    @property
+    @cached_property
     def _alerts(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/alerts", self._ALERT)
 
@@ -76,12 +77,12 @@ class RepeatSales(UpdateJob):
 
     gap = timedelta(hours=24)
 
-    @property
+    @cached_property
     def _sightings(self) -> BatchLog:
         schema = "order_id bigint, service_id string, seen_ts timestamp_ntz, update_id bigint, is_new boolean"
         return BatchLog(self.spark, f"{self.folder}/sightings", schema)
 
-    @property
+    @cached_property
     def _repeats(self) -> BatchLog:
         schema = """order_id bigint, service_id string, seen_ts timestamp_ntz,
                     previous_order_id bigint, previous_seen_ts timestamp_ntz"""

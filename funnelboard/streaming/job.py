@@ -45,7 +45,10 @@ class UpdateJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Apply one batch to the stored result. Doing so twice must equal doing it once."""
+        """Apply one batch to the stored result. Doing so twice must equal doing it once.
+
+        A repeat must still read all of ``rows``, because that is what commits the stream's state.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,16 @@ def milestone_reports(updates: DataFrame, spec: ReportSpec, *columns: str) -> Da
 class HourlyFunnel(UpdateJob):
     """Counts, per hour, branch and segment, the milestones that are reported before their day closes."""
 
-    @property
+    _KEYS = "hour_start timestamp_ntz, branch string, milestone string"
+
+    @cached_property
+    def _arrivals(self) -> BatchLog:
+        schema = f"business_date date, {self._KEYS}, total bigint, ih bigint, ezw bigint"
+        return BatchLog(self.spark, f"{self.folder}/arrivals", schema)
+
+    @cached_property
     def _counts(self) -> RunningCounts:
-        keys = "hour_start timestamp_ntz, branch string, milestone string"
-        return RunningCounts(self.spark, f"{self.folder}/hourly", keys, ["total", "ih", "ezw"])
+        return RunningCounts(self.spark, f"{self.folder}/hourly", self._KEYS, ["total", "ih", "ezw"])
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return milestone_reports(updates, self.spec, "branch", "segment").where(_IN_TIME)
@@ -54,7 +62,7 @@ class HourlyFunnel(UpdateJob):
         hour = hour_start("milestone_ts").alias("hour_start")
         by_segment = (F.count_if(F.col("segment") == name).alias(name) for name in ("ih", "ezw"))
         grouped = rows.groupBy("business_date", hour, "branch", "milestone")
-        self._counts.add(batch, grouped.agg(F.count("*").alias("total"), *by_segment))
+        self._counts.add(batch, self._arrivals.write(batch, grouped.agg(F.count("*").alias("total"), *by_segment)))
 
     def read(self) -> DataFrame:
         return self._counts.table.read().drop("business_date")
@@ -63,7 +71,7 @@ class HourlyFunnel(UpdateJob):
 class LateMilestones(UpdateJob):
     """Logs the milestones that are first reported after their day has closed."""
 
-    @property
+    @cached_property
     def _log(self) -> BatchLog:
         schema = """order_id bigint, milestone string, wok string, milestone_ts timestamp_ntz,
                     received_ts timestamp_ntz, seconds_late bigint"""
@@ -86,16 +94,16 @@ class TargetReached(UpdateJob):
     _GOAL = ["business_date", "wok", "milestone"]
     _GOAL_SCHEMA = "business_date date, wok string, milestone string"
 
-    @property
+    @cached_property
     def _arrivals(self) -> BatchLog:
         schema = f"{self._GOAL_SCHEMA}, received_ts timestamp_ntz, reports bigint"
         return BatchLog(self.spark, f"{self.folder}/arrivals", schema)
 
-    @property
+    @cached_property
     def _counts(self) -> RunningCounts:
         return RunningCounts(self.spark, f"{self.folder}/progress", "wok string, milestone string", ["so_far"])
 
-    @property
+    @cached_property
     def _log(self) -> BatchLog:
         schema = f"{self._GOAL_SCHEMA}, target bigint, reached_ts timestamp_ntz"
         return BatchLog(self.spark, f"{self.folder}/announcements", schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from funnelboard.columns import COUNTS, PATH
-from funnelboard.functions.clock import after_midnight, day_of, interval, next_daily
+from funnelboard.functions.clock import after_midnight, day_of, falls_on_any, interval, next_daily
 from funnelboard.operators.extract import latest_per_service
 from funnelboard.operators.funnel import event_counts, in_scope, milestone_events, region_sales
 from funnelboard.operators.scorecard import BY_DATE, MEASURES_DDL, level_rows, score, with_idle_stos
@@ -34,51 +35,60 @@ class LiveScorecard(UpdateJob):
 
     batches_per_compaction = 24
 
-    @property
+    @cached_property
     def _orders(self) -> OrderTable:
         return OrderTable(self.spark, f"{self.folder}/orders")
 
-    @property
+    @cached_property
     def _counts(self) -> RunningCounts:
         return RunningCounts(self.spark, f"{self.folder}/funnel", "branch string, wok string, sto string", COUNTS)
 
-    @property
+    @cached_property
     def _scorecards(self) -> DatedTable:
         schema = f"business_date date, branch string, wok string, {MEASURES_DDL}"
         return DatedTable(self.spark, f"{self.folder}/wok_scorecards", schema)
 
+    @cached_property
+    def _calendar(self) -> Folder:
+        return Folder(self.spark, f"{self.folder}/arrival_days", "day")
+
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates.withColumn("known_at", next_daily("received_ts", self.spec.closing_cutoff))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        days = self._open_days(rows)
-        contenders = self._orders.versions_of(rows, before=batch).unionByName(rows, allowMissingColumns=True)
-        changes = self._orders.changes.write(batch, signed_changes(version_timeline(contenders)))
-        increments = (
+        next_to_close = day_of(F.col("known_at") - interval(self.spec.closing_cutoff))
+        arrival_days, oldest_open, *id_range = rows.agg(
+            F.collect_set(day_of("received_ts")), F.min(next_to_close), F.min("order_id"), F.max("order_id")
+        ).first()
+        if not arrival_days:
+            return
+        stored = self._orders.versions_of(rows, batch, tuple(id_range))
+        timeline = version_timeline(stored.unionByName(rows, allowMissingColumns=True))
+        self._counts.add(batch, self._increments(self._orders.changes.write(batch, signed_changes(timeline))))
+
+        for day in arrival_days:
+            self._calendar.mark_finished(day)
+        self._rescore([day for day in map(date.fromisoformat, self._calendar.finished()) if day >= oldest_open])
+        if (batch + 1) % self.batches_per_compaction == 0:
+            self._orders.compact()
+
+    def read(self) -> DataFrame:
+        return self._scorecards.read()
+
+    def _increments(self, changes: DataFrame) -> DataFrame:
+        """What signed changes add to each day's STO counts, leaving out those that come after its closing."""
+        return (
             milestone_events(region_sales(changes, self.spec), [*PATH, "segment", "known_at", "sign"])
             .where(F.col("known_at") <= after_midnight("milestone_ts", self.spec.closing_cutoff))
             .groupBy(day_of("milestone_ts").alias("business_date"), *PATH)
             .agg(*event_counts(weight="sign"))
         )
-        self._counts.add(batch, increments)
 
+    def _rescore(self, days: list[date]) -> None:
         # The tables are read anew for each batch, so a long-running stream sees next month's targets.
         territory, targets = self.tables.read("territory"), self.tables.read("targets")
         groups = with_idle_stos(self._counts.table.read(days), territory, days, self.spec)
         self._scorecards.replace_dates(level_rows(score(groups, territory, targets, ["wok"]), "wok", BY_DATE), days)
-        if (batch + 1) % self.batches_per_compaction == 0:
-            self._orders.compact()
-
-    def read(self) -> DataFrame:
-        return self._scorecards.read()
-
-    def _open_days(self, rows: DataFrame) -> list[date]:
-        """Note the days on which ``rows`` arrived, and list all such days that were open when they began."""
-        next_to_close = day_of(F.col("known_at") - interval(self.spec.closing_cutoff))
-        arrived, oldest_open = rows.agg(F.collect_set(day_of("received_ts")), F.min(next_to_close)).first()
-        calendar = Folder(self.spark, f"{self.folder}/arrival_days")
-        calendar.mark_finished("day", arrived)
-        return [day for day in map(date.fromisoformat, calendar.finished("day")) if arrived and day >= oldest_open]
 
 
 class LiveExtract(UpdateJob):
@@ -93,14 +103,14 @@ class LiveExtract(UpdateJob):
                 io_ts re_ts ps_ts last_update""".split()
     _SCHEMA = StructType([StructField("io_date", DateType()), *schema_of(_SHOWN)])
 
-    @property
+    @cached_property
     def _filed(self) -> BatchLog:
         schema = StructType([*self._SCHEMA, *schema_of(["update_id"]), StructField("in_scope", BooleanType())])
         return BatchLog(self.spark, f"{self.folder}/versions", schema)
 
-    @property
+    @cached_property
     def _extracts(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/extracts", self._SCHEMA, "io_date")
+        return DatedTable(self.spark, f"{self.folder}/extracts", self._SCHEMA, "io_date", large=True)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         flagged = updates.where(F.col("order_id").isNotNull()).withColumn("in_scope", in_scope(self.spec))
@@ -115,7 +125,7 @@ class LiveExtract(UpdateJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         days = distinct_dates(self._filed.write(batch, rows.sortWithinPartitions("io_date")), "io_date")
-        current = latest_versions(self._filed.read().where(F.col("io_date").isin(days)), by=["io_date"])
+        current = latest_versions(self._filed.read().where(falls_on_any("io_date", days)), by=["io_date"])
         present = current.where(F.col("in_scope") & (day_of("io_ts") == F.col("io_date")))
         self._extracts.replace_dates(latest_per_service(present.select(*self._SCHEMA.names)), days)
 

@@ -45,19 +45,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Column names, their order, their types and the rows must all agree."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(rows_of(actual), expected.fetchall())
+        dtypes = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert actual.dtypes == dtypes, f"columns are {actual.dtypes}, expected {dtypes}"
+        assert_same_rows(rows_of(actual), expected.fetchall(), data_dir)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = "result") -> None:
     """The rows must agree in any order, doubles to twelve digits."""
     actual, expected = _sorted(actual), _sorted(expected)
     if len(actual) == len(expected) and all(all(map(_same, *pair)) for pair in zip(actual, expected)):
         return
     surplus, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-    raise AssertionError(
-        f"{len(actual)} rows, expected {len(expected)}\nsurplus: {list(surplus)[:4]}\nmissing: {list(missing)[:4]}"
-    )
+    sizes = f"{label}: {len(actual)} rows, expected {len(expected)}"
+    raise AssertionError(f"{sizes}\nsurplus: {list(surplus)[:4]}\nmissing: {list(missing)[:4]}")
 
 
 def _same(actual: object, expected: object) -> bool:
