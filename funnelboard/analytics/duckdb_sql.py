@@ -6,7 +6,6 @@ from funnelboard.operators.duckdb_sql import (
     NEWEST_FIRST,
     SALES,
     SEGMENT,
-    TO_ASCII_UPPER,
     closing,
     dates,
     day_type,
@@ -17,14 +16,10 @@ from funnelboard.operators.duckdb_sql import (
     percent,
     scorecard_steps,
     summed,
+    tidy,
 )
 from funnelboard.plans.duckdb_sql import DATED_RUNS
 
-
-def _tidy(text: str) -> str:
-    return f"translate(trim({text}, ' '), {TO_ASCII_UPPER})"
-
-
 MONTH_TO_DATE_ATTAINMENT = f"""{scorecard_steps(dates("2024-04-01", "2024-06-30"))}
     SELECT *, {percent("mtd_actual", "mtd_target")} AS mtd_attainment,
            greatest(month_target - mtd_actual, 0) / nullif(last_day(business_date) - business_date, 0) AS needed_per_day
@@ -171,7 +166,7 @@ DAILY_OPEN_BACKLOG = f"""
 FUNNEL_LOSS_REASONS = f"""
     SELECT *, row_number() OVER ranking::INT AS position,
            sum(losses) OVER ranking / sum(losses) OVER (PARTITION BY branch, kind) AS cumulative_share
-    FROM (SELECT branch, kind, coalesce(nullif({_tidy("written")}, ''), 'UNKNOWN') AS category,
+    FROM (SELECT branch, kind, coalesce(nullif({tidy("written")}, ''), 'UNKNOWN') AS category,
                  count(*) AS losses, count(ps_ts) AS recovered
           FROM (SELECT *, 'cancel' AS kind, cancel_category AS written FROM {SALES} WHERE process_state = 'CANCELLED'
                 UNION ALL SELECT *, 'fallout', fallout_category FROM {SALES} WHERE fallout_ts IS NOT NULL)
@@ -200,7 +195,7 @@ CREW_DOUBLE_BOOKINGS = """
     GROUP BY ALL"""
 
 DEVICE_SERIAL_REUSE = f"""
-    SELECT device, {_tidy("item")} AS serial, count(DISTINCT service_id) AS services, count(DISTINCT sto_co) AS stos,
+    SELECT device, {tidy("item")} AS serial, count(DISTINCT service_id) AS services, count(DISTINCT sto_co) AS stos,
            min(ps_ts) AS first_ps_ts, max(ps_ts) AS last_ps_ts
     FROM (SELECT *, unnest(string_split(items, ',')) AS item
           FROM (UNPIVOT (SELECT service_id, sto_co, ps_ts, list_sn_ont AS ont, list_sn_stb AS stb, list_sn_orbit AS orbit

@@ -12,6 +12,7 @@ from funnelboard.operators.grids import fill_grid
 from funnelboard.operators.skew import task_group
 from funnelboard.settings import DEFAULT_PERIOD, DEFAULT_SPEC, DateRange, ReportSpec
 from funnelboard.sinks.folders import scratch_folder
+from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.tables import Tables
 
 SPAN_DAYS = (1, 7, 28)
@@ -29,7 +30,7 @@ def service_sketches(sales: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the ordering services per ``branch`` and ``io_date``."""
     # The ids are hashed first because the sketch would skip an empty one.
     return (
-        sales.dropna(subset=["io_ts", "service_id"])
+        sales.where("io_ts IS NOT NULL AND service_id IS NOT NULL")
         .groupBy("branch", day_of("io_ts").alias("io_date"))
         .agg(F.hll_sketch_agg(F.xxhash64("service_id"), _SKETCH_BITS).alias("sketch"))
     )
@@ -60,8 +61,7 @@ def approx_distinct_services(
     """Store daily sketches, and estimate from them each branch's ordering services over 1, 7 and 28 days."""
     path = f"{output_dir or scratch_folder(spark, 'estimates')}/service_sketches"
     sketches = service_sketches(scope_filter(Tables(spark, data_dir).orders, spec))
-    sketches.write.parquet(path, mode="overwrite")
-    return rolling_distinct(spark.read.schema(sketches.schema).parquet(path), period)
+    return rolling_distinct(replace_table(sketches, path), period)
 
 
 def duration_quantiles(orders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from funnelboard.operators.scorecard import BY_DATE, MEASURES_DDL, level_rows
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_PERIOD, DEFAULT_RUN, DEFAULT_SPEC, DateRange, ReportSpec
 from funnelboard.sinks.folders import Folder, cached, scratch_folder
-from funnelboard.sinks.parquet import DatedTable
+from funnelboard.sinks.parquet import DatedTable, replace_table
 from funnelboard.sources.tables import Tables
 
 # The last evening run of a month, the closing run that restates it, and the next month's first run.
@@ -104,8 +104,7 @@ def daily_funnel_counts(
     """Rebuild the table of nine counts per day and STO over all history; returns it read back."""
     path = f"{output_dir or scratch_folder(spark, 'history')}/daily_funnel_counts"
     counts = daily_counts(region_sales(Tables(spark, data_dir).orders, spec), PATH)
-    counts.sortWithinPartitions("business_date").write.parquet(path, mode="overwrite")
-    return spark.read.schema(counts.schema).parquet(path)
+    return replace_table(counts.sortWithinPartitions("business_date"), path)
 
 
 def archive_extracts(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ from funnelboard.operators.matrix import display_matrix
 from funnelboard.operators.runs import run_calendar, single_run
 from funnelboard.operators.scorecard import hierarchy_sort, level_rows, nonempty_guard
 from funnelboard.plans.scorecards import cards_for
+from funnelboard.session import side_by_side
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN, DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.export import read_snapshot, snapshot_overwrite
 from funnelboard.sinks.folders import cached, scratch_folder
+from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.schemas import ORDER_COLUMNS
 from funnelboard.sources.tables import Tables
 
@@ -78,8 +80,7 @@ def run_report(
         with cached(cards_for(tables, [day], spec)) as cards:
             result = RunResult(*nonempty_guard(cards).first(), day, run_ts - spec.clock_lead)
             if result.status == "published":
-                for name in outputs:
-                    _publish(name, f"{output_dir}/{name}", tables, cards, run_ts, spec)
+                side_by_side(tables.spark, partial(_publish, tables, cards, run_ts, spec, output_dir), outputs)
     except Exception as error:
         raise ReportError(f"the {run_ts} run for {spec.regional} failed: {error}") from error
     return result
@@ -136,7 +137,7 @@ def no_data_guard(
     """
     tables = Tables(spark, data_dir)
 
-    def rehearse(scenario: str, published: DataFrame) -> DataFrame:
+    def rehearse(published: DataFrame, scenario: str) -> DataFrame:
         run_ts, run_spec = scenarios[scenario]
         output_dir = scratch_folder(spark, "rehearsal")
         snapshot_overwrite(published, f"{output_dir}/{EXTRACT}")
@@ -150,10 +151,11 @@ def no_data_guard(
         )
 
     with cached(daily_extract(tables.orders, day, spec)) as published:
-        return reduce(DataFrame.unionByName, [rehearse(scenario, published) for scenario in scenarios])
+        return reduce(DataFrame.unionByName, side_by_side(spark, partial(rehearse, published), scenarios))
 
 
-def _publish(name: str, path: str, tables: Tables, cards: DataFrame, run_ts: datetime, spec: ReportSpec) -> None:
+def _publish(tables: Tables, cards: DataFrame, run_ts: datetime, spec: ReportSpec, output_dir: str, name: str) -> None:
+    path = f"{output_dir}/{name}"
     if name == EXTRACT:
         snapshot_overwrite(daily_extract(tables.orders, spec.business_date(run_ts), spec), path)
         return
@@ -163,4 +165,4 @@ def _publish(name: str, path: str, tables: Tables, cards: DataFrame, run_ts: dat
         "performance_matrix": lambda: display_matrix(cards, spec),
         "performance_digest": lambda: digests(cards, run_calendar(single_run(tables.spark, run_ts), spec), spec),
     }
-    builders[name]().write.parquet(path, mode="overwrite")
+    replace_table(builders[name](), path)

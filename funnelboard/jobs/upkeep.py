@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from funnelboard.columns import COUNTS, PATH
 from funnelboard.functions.clock import day_of
 from funnelboard.operators.funnel import daily_counts, region_sales
+from funnelboard.operators.versions import as_versions
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.folders import Folder, scratch_folder
 from funnelboard.sinks.order_table import OrderTable
+from funnelboard.sinks.parquet import replace_partitions
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import TRACKED_COLUMNS
 from funnelboard.sources.tables import Tables
@@ -39,8 +41,7 @@ def merge_updates(
         receipts.mark_finished(receipt)
 
     if _INITIAL not in merged:
-        as_updates = ["bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts", *TRACKED_COLUMNS]
-        initial = tables.orders.selectExpr(*as_updates).withColumn("source", F.lit(_INITIAL))
+        initial = as_versions(tables.orders).withColumn("source", F.lit(_INITIAL))
         _quarantine(initial, output_dir)
         merge(initial, _INITIAL)
 
@@ -93,5 +94,4 @@ def _by_source(rows: DataFrame) -> DataFrame:
 
 
 def _quarantine(rows: DataFrame, output_dir: str) -> None:
-    writer = rows.where(F.col("order_id").isNull()).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{output_dir}/quarantine", "overwrite", partitionBy="source")
+    replace_partitions(rows.where(F.col("order_id").isNull()), f"{output_dir}/quarantine", "source")

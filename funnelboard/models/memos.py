@@ -18,7 +18,7 @@ _FEATURES = 1 << 13
 
 
 def train_memo_classifier(training: DataFrame, model_path: str) -> None:
-    """Fit naive Bayes from ``c_engineermemo`` to ``fallout_category`` and save it; neither may be null.
+    """Fit naive Bayes from ``c_engineermemo`` to ``fallout_category``, both set, and save it to a new folder.
 
     The whole memo is read in lower case, and a word counts once however often it is repeated. Fitting is
     one aggregation, and hashing the words fixes the model's size.
@@ -32,7 +32,7 @@ def train_memo_classifier(training: DataFrame, model_path: str) -> None:
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
         ]
     )
-    pipeline.fit(categories.transform(training)).write().overwrite().save(model_path)
+    pipeline.fit(categories.transform(training)).save(model_path)
 
 
 def predict_category(memos: DataFrame, model_path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def predict_category(memos: DataFrame, model_path: str) -> DataFrame:
 
 
 def fallout_memo_classifier(
-    spark: SparkSession, data_dir: str, train_before: date = date(2024, 5, 20), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, train_before: date = date(2024, 5, 20), model_path: str | None = None
 ) -> DataFrame:
     """Learn fallout categories from earlier memos, and predict them for later and uncategorised ones."""
     shown = ["order_id", "fallout_ts", "fallout_category"]
@@ -51,6 +51,6 @@ def fallout_memo_classifier(
     training, others = memos.where(is_training), memos.where(~is_training)
     if training.isEmpty():
         return others.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
-    model_path = f"{output_dir or scratch_folder(spark, 'models')}/fallout_memos"
+    model_path = model_path or scratch_folder(spark, "fallout-memos")
     train_memo_classifier(training, model_path)
     return predict_category(others, model_path).drop("c_engineermemo")

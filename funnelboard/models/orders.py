@@ -40,13 +40,13 @@ def with_success(sales: DataFrame) -> DataFrame:
 
 
 def train_completion(training: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to ``with_success`` rows and save it."""
+    """Fit a logistic regression to ``with_success`` rows and save it to a new folder."""
     merged = _with_hour(training).groupBy(*PREDICTORS, F.col("succeeded").cast("double").alias("label")).count()
     rows, weight = _training_rows(merged, prior_labels=[0.0, 1.0])
     learner = LogisticRegression(
         weightCol="count", regParam=_COMPLETION_SHRINKAGE / weight, standardization=False, tol=1e-4
     )
-    learner.fit(rows).write().overwrite().save(model_path)
+    learner.fit(rows).save(model_path)
 
 
 def predict_completion(sales: DataFrame, model_path: str) -> DataFrame:
@@ -62,14 +62,14 @@ def ps_completion_model(
     train_before: date = date(2024, 5, 13),
     known_before: date = date(2024, 5, 28),
     spec: ReportSpec = DEFAULT_SPEC,
-    output_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Predict at IO how likely each order is to reach PS within a week, so doubtful ones get attention.
 
     Orders are scored from a week after ``train_before``, when the last training outcome was known. Those
     entered from ``known_before`` on have not had their week yet, so their ``succeeded`` is null.
     """
-    model_path = f"{output_dir or scratch_folder(spark, 'models')}/ps_completion"
+    model_path = model_path or scratch_folder(spark, "ps-completion")
     sales, entered = with_success(scope_filter(Tables(spark, data_dir).orders, spec)), F.col("io_ts")
     train_completion(sales.where(entered < wall_time(train_before)), model_path)
     scored = predict_completion(sales.where(entered >= wall_time(train_before + SUCCESS_WITHIN)), model_path)
@@ -84,7 +84,7 @@ def with_install_hours(sales: DataFrame) -> DataFrame:
 
 
 def train_install_time(training: DataFrame, model_path: str) -> None:
-    """Fit a ridge regression to the logarithm of ``actual_hours`` and save it.
+    """Fit a ridge regression to the logarithm of ``actual_hours`` and save it to a new folder.
 
     Install times have a long tail. On this scale the model aims at the typical time, not the mean.
     """
@@ -97,7 +97,7 @@ def train_install_time(training: DataFrame, model_path: str) -> None:
     learner = LinearRegression(
         weightCol="count", regParam=_INSTALL_TIME_SHRINKAGE / weight, standardization=False, solver="l-bfgs", tol=1e-4
     )
-    learner.fit(rows).write().overwrite().save(model_path)
+    learner.fit(rows).save(model_path)
 
 
 def predict_install_time(sales: DataFrame, model_path: str) -> DataFrame:
@@ -111,10 +111,10 @@ def install_time_model(
     data_dir: str,
     train_before: date = date(2024, 5, 20),
     spec: ReportSpec = DEFAULT_SPEC,
-    output_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn the hours from IO to PS from earlier activations, and predict them for the later ones."""
-    model_path = f"{output_dir or scratch_folder(spark, 'models')}/install_time"
+    model_path = model_path or scratch_folder(spark, "install-time")
     sales = with_install_hours(scope_filter(Tables(spark, data_dir).orders, spec))
     is_training = F.col("ps_ts") < wall_time(train_before)
     train_install_time(sales.where(is_training), model_path)

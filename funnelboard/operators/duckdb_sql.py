@@ -5,8 +5,8 @@ plainness over speed and shares no code with the Spark side, so the tests can ho
 """
 
 IN_SCOPE = "region IN ('EAST', 'EST') AND order_type = 'NEW SALES'"
-TO_ASCII_UPPER = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
-SEGMENT = f"""CASE WHEN regexp_matches(translate(product_commercial_name, {TO_ASCII_UPPER}), 'ORBIT|EZNET') THEN 'ezw'
+_TO_UPPER = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+SEGMENT = f"""CASE WHEN regexp_matches(translate(product_commercial_name, {_TO_UPPER}), 'ORBIT|EZNET') THEN 'ezw'
                    WHEN product_commercial_name IS NOT NULL THEN 'ih' END"""
 SALES = f"(SELECT *, sto_co AS sto, {SEGMENT} AS segment FROM order_detail WHERE {IN_SCOPE})"
 DAY = "DATE '2024-05-31'"
@@ -39,6 +39,11 @@ def closing(ts: str) -> str:
     return f"({ts}::DATE + INTERVAL '30 hours 15 minutes')"
 
 
+def tidy(text: str) -> str:
+    """A text without outer spaces and with its ASCII letters in upper case."""
+    return f"translate(trim({text}, ' '), {_TO_UPPER})"
+
+
 def leading_number(text: str) -> str:
     """The number that a text starts with."""
     prefix = rf"regexp_extract({text}, '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)"

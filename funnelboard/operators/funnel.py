@@ -66,13 +66,7 @@ def event_counts(counts: Iterable[str] = COUNTS, weight: str = "1") -> list[Colu
 
     ``weight`` is what each event adds: a column name, for instance one holding -1 for corrections.
     """
-
-    def count(name: str) -> Column:
-        milestone, _, segment = name.partition("_")
-        matches = f"milestone = '{milestone}'" + (f" AND segment = '{segment}'" if segment else "")
-        return F.expr(f"sum(IF({matches}, {weight}, 0)) AS {name}")
-
-    return [count(name) for name in counts]
+    return _counts(counts, "milestone = '{milestone}'", weight)
 
 
 def sums(names: Iterable[str]) -> list[Column]:
@@ -85,14 +79,10 @@ def funnel_counts(sales: DataFrame, keys: Sequence[str], day: date) -> DataFrame
 
     A product without a name is in neither segment, so a total can exceed its IH and EZW parts.
     """
-    flags = sales.select(*keys, "segment", *(falls_on(f"{name}_ts", day).alias(name) for name in MILESTONES))
-
-    def count(name: str) -> Column:
-        milestone, _, segment = name.partition("_")
-        matches = milestone + (f" AND segment = '{segment}'" if segment else "")
-        return F.expr(f"count_if({matches}) AS {name}")
-
-    return flags.groupBy(*keys).agg(*map(count, COUNTS))
+    reached = sales.select(*keys, "segment", *(falls_on(f"{name}_ts", day).alias(name) for name in MILESTONES))
+    # Matching product names is a third of the work, and only the day's few orders need it.
+    needed = reached.withColumn("segment", F.expr(f"IF({' OR '.join(MILESTONES)}, segment, NULL)"))
+    return needed.groupBy(*keys).agg(*_counts(COUNTS, "{milestone}", "1"))
 
 
 def daily_counts(sales: DataFrame, keys: Sequence[str], counts: Sequence[str] = COUNTS, weight: str = "1") -> DataFrame:
@@ -110,3 +100,12 @@ def calendar_counts(
     day = F.when(falls_on_any("milestone_ts", days), day_of("milestone_ts"))
     sparse = events.groupBy(*keys, day.alias("business_date")).agg(*event_counts(counts))
     return fill_grid(sparse, keys, "business_date", date_array(days))
+
+
+def _counts(names: Iterable[str], is_milestone: str, weight: str) -> list[Column]:
+    def count(name: str) -> Column:
+        milestone, _, segment = name.partition("_")
+        matches = is_milestone.format(milestone=milestone) + (f" AND segment = '{segment}'" if segment else "")
+        return F.expr(f"sum(IF({matches}, {weight}, 0)) AS {name}")
+
+    return [count(name) for name in names]

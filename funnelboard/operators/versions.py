@@ -12,9 +12,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelboard.sources.schemas import TRACKED_COLUMNS
+
 _PRECEDENCE = ("last_update", "update_id")
 
 
+def as_versions(orders: DataFrame) -> DataFrame:
+    """Rows of the order table in the shape of updates. Lacking an ``update_id``, they lose a tie to any update."""
+    return orders.selectExpr("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts", *TRACKED_COLUMNS)
+
+
 def version_of(columns: Iterable[str]) -> Column:
     """``columns`` as one struct that compares greater for the winning version."""
     return F.expr(f"struct({', '.join(dict.fromkeys([*_PRECEDENCE, *columns]))})")

@@ -37,6 +37,11 @@ ALL_REGION_SCORECARDS = (
     + f"SELECT regional, branch, wok, {MEASURES} FROM cards WHERE level = 'wok'"
 )
 
+DAY_ONLY_SCORECARD = (
+    scorecard_steps(counted=f"FROM reports, {SALES} WHERE business_date IN (io_ts::DATE, re_ts::DATE, ps_ts::DATE)")
+    + f"SELECT branch, wok, {MEASURES} FROM cards WHERE level = 'wok'"
+)
+
 IDLE_TERRITORIES = f"""
     SELECT DISTINCT branch, wok, sto FROM territory t
     WHERE regional = 'EAST' AND NOT EXISTS (FROM order_detail WHERE {IN_SCOPE} AND sto_co = t.sto)"""

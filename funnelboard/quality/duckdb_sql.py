@@ -1,6 +1,16 @@
 """What the data checks return with their default arguments, stated in DuckDB SQL."""
 
-from funnelboard.operators.duckdb_sql import SALES, day_type
+from funnelboard.operators.duckdb_sql import (
+    MEASURES,
+    SALES,
+    TRACKED,
+    closing,
+    day_type,
+    each_milestone,
+    leading_number,
+    tidy,
+)
+from funnelboard.plans.duckdb_sql import WOK_SCORECARD
 from funnelboard.sources.schemas import SCHEMAS
 
 ORDER_VALIDATION = """
@@ -64,6 +74,48 @@ EXTRACT_SCORECARD_RECONCILIATION = f"""
           FROM {SALES} s WHERE io_ts IS NOT NULL)
     GROUP BY 1"""
 
+FEED_DELAY_AUDIT = f"""
+    SELECT date_trunc('hour', last_update) AS hour_start, count(*) AS changes, sum(copies - 1)::BIGINT AS repeats,
+           count(*) FILTER (arrived > last_update + INTERVAL 1 HOUR) AS delayed,
+           count(*) FILTER (arrived > {closing("last_update")}) AS after_closing,
+           max(epoch_us(arrived) - epoch_us(last_update)) / 60e6 AS longest_minutes, delayed > changes / 2 AS outage
+    FROM (SELECT last_update, min(received_ts) AS arrived, count(*) AS copies FROM order_updates
+          WHERE order_id IS NOT NULL AND last_update IS NOT NULL GROUP BY order_id, last_update)
+    GROUP BY 1"""
+
+
+def _tidied(*names: str) -> str:
+    return ", ".join(f"{tidy(name)} AS {name}" for name in names)
+
+
+def _figures(scorecard: str) -> str:
+    return f"(UNPIVOT (SELECT wok, COLUMNS(* EXCLUDE (branch, wok))::DOUBLE FROM ({scorecard})) ON {MEASURES})"
+
+
+_CLEANED_SCORECARD = f"""
+    WITH order_detail AS (
+        SELECT * REPLACE ({_tidied("region", "order_type", "branch", "wok", "sto_co")})
+        FROM (FROM main.order_detail QUALIFY order_id IS NULL OR row_number() OVER (
+            PARTITION BY order_id ORDER BY last_update DESC, {TRACKED.replace(",", " DESC,")} DESC) = 1)),
+    territory AS (
+        FROM (SELECT {_tidied("regional", "branch", "wok", "sto")} FROM main.territory WHERE sto IS NOT NULL)
+        GROUP BY regional, branch, wok, sto
+        QUALIFY row_number() OVER (PARTITION BY sto ORDER BY count(*) DESC, list_count([regional, branch, wok]) DESC,
+                                   regional NULLS FIRST, branch NULLS FIRST, wok NULLS FIRST) = 1),
+    targets AS (
+        SELECT {_tidied("territory")}, regexp_replace(periode, '[^0-9]', '', 'g') AS periode,
+               lower(trim(flag_days, ' ')) AS flag_days,
+               {each_milestone("max(" + leading_number("target_{m}") + ")::VARCHAR AS target_{m}")}
+        FROM main.targets GROUP BY 1, 2, 3)
+    FROM ({WOK_SCORECARD})"""
+
+SCORECARD_CLEANING_IMPACT = f"""
+    SELECT coalesce(p.wok, c.wok) AS wok, coalesce(p.name, c.name) AS measure,
+           coalesce(p.value, 0) AS published, coalesce(c.value, 0) AS cleaned
+    FROM {_figures(WOK_SCORECARD)} p
+    FULL JOIN {_figures(_CLEANED_SCORECARD)} c ON p.wok IS NOT DISTINCT FROM c.wok AND p.name = c.name
+    WHERE published <> cleaned"""
+
 
 def _exact_profile(name: str, is_text: bool) -> str:
     blanks = f"count(*) FILTER (regexp_full_match({name}, ' *'))" if is_text else "NULL::BIGINT"

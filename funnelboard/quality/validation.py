@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.sinks.folders import materialize, scratch_folder
+from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.tables import Tables
 
 # Each fault, with the condition under which a row has it. A condition that comes out null passes.
@@ -43,11 +44,9 @@ def split_orders(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]
         MissingColumnsError: If a table lacks a declared column. Nothing has been written by then.
     """
     tables.require_columns("order_detail", "territory")
-    path = f"{output_dir}/validated_orders"
     verdict = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantine")
     checked = with_faults(tables.orders, tables.territory).withColumn("verdict", verdict)
-    checked.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="verdict")
-    stored = tables.spark.read.schema(checked.schema).parquet(path)
+    stored = replace_table(checked, f"{output_dir}/validated_orders", partition_by="verdict")
     return (
         stored.where("verdict = 'clean'").drop("verdict", "reasons"),
         stored.where("verdict = 'quarantine'").drop("verdict"),

@@ -1,17 +1,36 @@
-"""A Spark session for running the library on its own. Every function also works with a session of yours."""
+"""Starting a Spark session, and running several jobs on one. The library works with any session of yours."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_DEFAULTS = {
+    "spark.ui.enabled": False,
+    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    # A report run or stream batch generates over a hundred classes; this keeps them for the next one.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session on ``master``, or wherever ``spark-submit`` points, with further Spark ``settings``."""
     builder = SparkSession.builder.appName("funnelboard")
     if master is not None:
         builder = builder.master(master)
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
-    defaults = {"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs at once, in the caller's job group. A failure is raised when all have ended."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelboard.sinks.folders import claim
+
 # RFC 4180 quoting, with outer spaces kept, so that memos with quotes and line breaks survive.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -18,6 +20,7 @@ def export_grid(rows: DataFrame) -> DataFrame:
 
 def snapshot_overwrite(rows: DataFrame, path: str, header: bool = True) -> None:
     """Replace the export at ``path`` in full. Without rows, only the header is left."""
+    claim(rows.sparkSession, path)
     export_grid(rows).write.options(**_DIALECT).csv(path, mode="overwrite", header=header)
 
 

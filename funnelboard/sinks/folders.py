@@ -7,7 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
@@ -42,14 +44,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Make sure that ``path`` is the library's own before anything in it is replaced.
+
+    The first claim leaves a small marker file beside the folder.
+
+    Raises:
+        FileExistsError: If something else is already there, as after a mistyped output folder.
+    """
+    location = _hadoop_path(spark, path)
+    files = _file_system(spark, location)
+    marker = _hadoop_path(spark, location.getParent(), f"_{location.getName()}.funnelboard")
+    if files.exists(marker):
+        return
+    if files.exists(location):
+        raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+    files.createNewFile(marker)
+
+
 class Folder:
     """A folder whose subfolders are named ``<column>=<value>``, as Spark partitions tables."""
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         self.path = path
         self._column = column
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = partial(_hadoop_path, spark)
+        self._files = _file_system(spark, self._hadoop_path(path))
 
     def of(self, value: object) -> str:
         """The path of a value's subfolder."""
@@ -72,6 +92,14 @@ class Folder:
         return sorted(each.getPath().toString().removesuffix(suffix).rpartition("=")[2] for each in found)
 
 
+def _hadoop_path(spark: SparkSession, *parts: object) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
+def _file_system(spark: SparkSession, location: JavaObject) -> JavaObject:
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

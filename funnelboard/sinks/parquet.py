@@ -1,6 +1,6 @@
-"""Plain Parquet tables that are written a date or a batch at a time.
+"""Plain Parquet tables that are written whole, a date at a time or a batch at a time.
 
-Writing the same date or batch again replaces it, which is what lets a job resume after a failure.
+Writing the same part again replaces it, which is what lets a job resume after a failure.
 Any Parquet reader can read the folders as they are.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelboard.sinks.folders import Folder
+from funnelboard.sinks.folders import Folder, claim
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -21,6 +21,19 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole table at ``path``, and return it as stored."""
+    claim(rows.sparkSession, path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that ``rows`` fall into, and leave the others alone."""
+    claim(rows.sparkSession, path)
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+
+
 class _PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str) -> None:
         self._spark = spark
@@ -68,12 +81,22 @@ class DatedTable(_PartitionedTable):
         """
         if days is not None and not days:
             return
-        written = Observation()
-        writer = self._spread(rows, days).observe(written, F.collect_set(self._column).alias("days")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite", self._column)
+        watched, written = self._watch_dates(self._spread(rows, days))
+        replace_partitions(watched, self._folder.path, self._column)
         for day in set(days or ()).intersection(self.dates()).difference(written.get["days"]):
             self._read([]).drop(self._column).write.parquet(self._folder.of(day), mode="overwrite")
 
+    def append(self, rows: DataFrame) -> list[date]:
+        """Add ``rows`` to their dates, and return those dates. A repeat adds them again."""
+        claim(self._spark, self._folder.path)
+        watched, written = self._watch_dates(rows)
+        watched.write.parquet(self._folder.path, "append", self._column)
+        return sorted(written.get["days"])
+
+    def _watch_dates(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        seen = Observation()
+        return rows.observe(seen, F.collect_set(self._column).alias("days")), seen
+
     def _spread(self, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
         if self._large or days is None:
             return rows.hint("rebalance", self._column)
@@ -100,6 +123,7 @@ class BatchLog(_PartitionedTable):
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
+        claim(self._spark, self._folder.path)
         rows.selectExpr(*self._schema.names).write.parquet(self._folder.of(batch), mode="overwrite")
         self._folder.mark_finished(batch)
         return self.read([batch])

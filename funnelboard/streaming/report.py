@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from funnelboard.columns import COUNTS, PATH
-from funnelboard.functions.clock import after_midnight, day_of, falls_on_any, interval, next_daily
+from funnelboard.functions.clock import after_midnight, day_of, interval, next_daily
 from funnelboard.operators.extract import latest_per_service
 from funnelboard.operators.funnel import event_counts, in_scope, milestone_events, region_sales
-from funnelboard.operators.scorecard import BY_DATE, MEASURES_DDL, level_rows, score, with_idle_stos
+from funnelboard.operators.scorecard import MEASURES_DDL
 from funnelboard.operators.versions import latest_versions, signed_changes, version_of, version_timeline
+from funnelboard.plans.shortcuts import scorecards_from_counts
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.folders import Folder
 from funnelboard.sinks.order_table import OrderTable
-from funnelboard.sinks.parquet import BatchLog, DatedTable, distinct_dates
+from funnelboard.sinks.parquet import DatedTable
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import schema_of
 from funnelboard.sources.tables import Tables
@@ -87,8 +88,8 @@ class LiveScorecard(UpdateJob):
     def _rescore(self, days: list[date]) -> None:
         # The tables are read anew for each batch, so a long-running stream sees next month's targets.
         territory, targets = self.tables.read("territory"), self.tables.read("targets")
-        groups = with_idle_stos(self._counts.table.read(days), territory, days, self.spec)
-        self._scorecards.replace_dates(level_rows(score(groups, territory, targets, ["wok"]), "wok", BY_DATE), days)
+        cards = scorecards_from_counts(self._counts.table.read(days), territory, targets, days, self.spec)
+        self._scorecards.replace_dates(cards, days)
 
 
 class LiveExtract(UpdateJob):
@@ -96,7 +97,7 @@ class LiveExtract(UpdateJob):
 
     The stream's state holds each order's current version and the IO dates that it has had. A batch files
     that version under all of those dates and rebuilds only them, so when an order moves away, the next best
-    one takes its place.
+    one takes its place. A repeated batch files its versions twice, which changes nothing.
     """
 
     _SHOWN = """service_id order_id branch wok sto_co product_commercial_name process_state
@@ -104,9 +105,9 @@ class LiveExtract(UpdateJob):
     _SCHEMA = StructType([StructField("io_date", DateType()), *schema_of(_SHOWN)])
 
     @cached_property
-    def _filed(self) -> BatchLog:
+    def _filed(self) -> DatedTable:
         schema = StructType([*self._SCHEMA, *schema_of(["update_id"]), StructField("in_scope", BooleanType())])
-        return BatchLog(self.spark, f"{self.folder}/versions", schema)
+        return DatedTable(self.spark, f"{self.folder}/versions", schema, "io_date", large=True)
 
     @cached_property
     def _extracts(self) -> DatedTable:
@@ -124,8 +125,8 @@ class LiveExtract(UpdateJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        days = distinct_dates(self._filed.write(batch, rows.sortWithinPartitions("io_date")), "io_date")
-        current = latest_versions(self._filed.read().where(falls_on_any("io_date", days)), by=["io_date"])
+        days = self._filed.append(rows)
+        current = latest_versions(self._filed.read(days), by=["io_date"])
         present = current.where(F.col("in_scope") & (day_of("io_ts") == F.col("io_date")))
         self._extracts.replace_dates(latest_per_service(present.select(*self._SCHEMA.names)), days)
 

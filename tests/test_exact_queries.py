@@ -13,8 +13,8 @@ from funnelboard.catalog import find_queries
 from funnelboard.jobs import duckdb_sql as jobs_sql
 from funnelboard.jobs import history, report, upkeep
 from funnelboard.plans import duckdb_sql as report_sql
-from funnelboard.plans import publications, runs, scorecards, steps
-from funnelboard.quality import audits, validation
+from funnelboard.plans import publications, runs, scorecards, shortcuts, steps
+from funnelboard.quality import audits, cleaning, feed, validation
 from funnelboard.quality import duckdb_sql as quality_sql
 from funnelboard.streaming import alerts, milestones
 from funnelboard.streaming import duckdb_sql as streaming_sql
@@ -25,6 +25,7 @@ EXPECTED = {
     scorecards.wok_scorecard: report_sql.WOK_SCORECARD,
     scorecards.branch_scorecard: report_sql.BRANCH_SCORECARD,
     scorecards.all_region_scorecards: report_sql.ALL_REGION_SCORECARDS,
+    shortcuts.day_only_scorecard: report_sql.DAY_ONLY_SCORECARD,
     scorecards.idle_territories: report_sql.IDLE_TERRITORIES,
     scorecards.target_rollup: report_sql.TARGET_ROLLUP,
     scorecards.funnel_conversion: report_sql.FUNNEL_CONVERSION,
@@ -104,6 +105,8 @@ EXPECTED = {
     audits.hierarchy_mismatch_audit: quality_sql.HIERARCHY_MISMATCH_AUDIT,
     audits.target_coverage_audit: quality_sql.TARGET_COVERAGE_AUDIT,
     audits.extract_scorecard_reconciliation: quality_sql.EXTRACT_SCORECARD_RECONCILIATION,
+    cleaning.scorecard_cleaning_impact: quality_sql.SCORECARD_CLEANING_IMPACT,
+    feed.feed_delay_audit: quality_sql.FEED_DELAY_AUDIT,
     live_report.streaming_scorecard: streaming_sql.STREAMING_SCORECARD,
     live_report.streaming_daily_extract: streaming_sql.STREAMING_DAILY_EXTRACT,
     milestones.streaming_hourly_funnel: streaming_sql.STREAMING_HOURLY_FUNNEL,

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelboard import Tables
 from funnelboard.sinks.export import export_grid, read_snapshot, snapshot_overwrite
 from funnelboard.sinks.folders import scratch_folder
-from funnelboard.sinks.parquet import BatchLog, DatedTable
+from funnelboard.sinks.parquet import BatchLog, DatedTable, replace_table
 from funnelboard.sources.database import Database, land_snapshot
 from funnelboard.sources.pruning import covering_ranges
 from funnelboard.sources.schemas import TRACKED_COLUMNS
@@ -39,8 +41,13 @@ def test_loading_twice_lands_every_row_once(spark, database, awkward_dir, tmp_pa
     assert rows_of(landed.targets) == rows_of(source.targets)
 
 
-def test_orders_are_read_in_parallel_within_the_connection_limit(spark, database) -> None:
-    assert database.read(spark, "order_detail", LOADED, split_by="order_id").rdd.getNumPartitions() == 10
+@pytest.mark.parametrize("limit", [1, 3, 10])
+def test_orders_are_read_in_even_parts_within_the_connection_limit(spark, database, limit: int) -> None:
+    orders = replace(database, max_connections=limit).read(spark, "order_detail", LOADED, split_by="order_id")
+    sizes = [size for _, size in rows_of(orders.groupBy(F.spark_partition_id()).count())]
+    assert orders.rdd.getNumPartitions() <= limit
+    assert sum(sizes) == database.read(spark, "order_detail", LOADED).count()
+    assert max(sizes) < 2 * sum(sizes) / limit
 
 
 def test_connection_properties_are_not_printed() -> None:
@@ -51,8 +58,19 @@ def test_connection_properties_are_not_printed() -> None:
 @pytest.mark.parametrize("header", [True, False])
 def test_an_export_reads_back_cell_for_cell(spark, awkward_dir, tmp_path, header: bool) -> None:
     rows = Tables(spark, awkward_dir).orders.select("address", "order_id", "c_engineermemo")
-    snapshot_overwrite(rows, str(tmp_path), header)
-    assert rows_of(read_snapshot(spark, str(tmp_path), rows.columns, header)) == rows_of(export_grid(rows))
+    path = str(tmp_path / "export")
+    snapshot_overwrite(rows, path, header)
+    assert rows_of(read_snapshot(spark, path, rows.columns, header)) == rows_of(export_grid(rows))
+
+
+@pytest.mark.parametrize("write", [snapshot_overwrite, replace_table])
+def test_a_folder_that_the_library_did_not_make_is_never_replaced(spark, tmp_path, write) -> None:
+    notes = tmp_path / "home" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(notes.parent))
+    assert notes.read_text() == "keep me"
 
 
 def test_a_date_without_rows_is_emptied(spark, tmp_path) -> None:
@@ -67,10 +85,10 @@ def test_a_date_without_rows_is_emptied(spark, tmp_path) -> None:
 
 
 def test_a_batch_log_hides_an_unfinished_batch(spark, tmp_path) -> None:
-    log = BatchLog(spark, str(tmp_path), "id bigint")
+    log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     for batch in (2, 10, 10, 11):
         log.write(batch, spark.range(batch, batch + 1))
-    (tmp_path / "batch=11" / "_SUCCESS").unlink()
+    (tmp_path / "log" / "batch=11" / "_SUCCESS").unlink()
     assert rows_of(log.read()) == [(2,), (10,)]
     assert rows_of(log.previous(12)) == [(10,)]
 

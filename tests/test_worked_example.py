@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from funnelboard import ReportSpec, Tables
+from funnelboard.jobs.history import daily_funnel_counts
 from funnelboard.operators.extract import daily_extract
 from funnelboard.operators.leaderboard import leaderboards
 from funnelboard.operators.matrix import CELLS, cell_bands
-from funnelboard.plans import publications, runs, scorecards
+from funnelboard.plans import publications, runs, scorecards, shortcuts
+from funnelboard.quality.cleaning import scorecard_cleaning_impact
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC
 from tests.builders import at, rows_for, sale, worked_example, write_tables
 from tests.compare import rows_of
@@ -30,6 +32,26 @@ def test_branch_scorecard(spark, example_dir) -> None:
     ]
 
 
+def test_shortcuts_give_the_same_scorecard_when_the_hierarchy_agrees(spark, example_dir) -> None:
+    tables, full = Tables(spark, example_dir), rows_of(scorecards.wok_scorecard(spark, example_dir))
+    stored = daily_funnel_counts(spark, example_dir)
+    from_counts = shortcuts.scorecards_from_counts(stored, tables.territory, tables.targets, [DEFAULT_DAY], DEFAULT_SPEC)
+    assert rows_of(from_counts.drop("business_date")) == full
+    assert rows_of(shortcuts.day_only_scorecard(spark, example_dir)) == full
+
+
+def test_cleaning_drops_a_repeated_order_and_finds_a_mislabelled_one(spark, tmp_path) -> None:
+    tables = worked_example()
+    tables["order_detail"] += [
+        tables["order_detail"][4],
+        sale(order_id=8, region="east ", wok="w2", sto_co="S3", product_commercial_name=None, io_ts=at("05-31 09:00")),
+    ]
+    for row in tables["order_detail"] + tables["territory"]:
+        row["wok"] = row["wok"].upper()
+    impact = scorecard_cleaning_impact(spark, write_tables(tmp_path, **tables))
+    assert rows_of(impact) == [("W2", "io", 0, 1), ("W3", "io", 2, 1), ("W3", "io_ezw", 2, 1)]
+
+
 def test_matrix_order_and_labels(spark, example_dir) -> None:
     matrix = publications.performance_matrix(spark, example_dir).orderBy("row_no")
     rates = matrix.select("territory", "io_ih6k_ach", "re_ih6k_ach", "ps_ach_ih6k", "ps_io_ps", "ps_re_ps")
