@@ -137,4 +137,5 @@ def _evening_and_closing(ts: str, spec: ReportSpec) -> tuple[Column, Column]:
 def _timeline_around_closing(updates: DataFrame, spec: ReportSpec, *columns: str) -> DataFrame:
     """The in-scope versions that were current at some last evening run or closing run, or are now."""
     known_at = F.least(*(next_daily("received_ts", at) for at in (spec.intraday_cutoffs[-1], spec.closing_cutoff)))
-    return scope_filter(version_timeline(updates.select(*_IDENTITY, *_SCOPE, *columns, known_at.alias("known_at"))), spec)
+    timed = updates.select(*_IDENTITY, *_SCOPE, *columns, known_at.alias("known_at"))
+    return scope_filter(version_timeline(timed), spec)

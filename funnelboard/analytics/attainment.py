@@ -24,8 +24,9 @@ def month_progress(wok_cards: DataFrame) -> DataFrame:
     to_date = month.orderBy("business_date")
     still_needed = F.greatest(F.col("month_target") - F.col("mtd_actual"), F.lit(0))
     days_left = F.datediff(F.last_day("business_date"), "business_date")
+    metrics = "stack(2, 'io', io_ih, target_io, 'ps', ps_ih, target_ps) AS (metric, actual, target)"
     return (
-        wok_cards.selectExpr("*", "stack(2, 'io', io_ih, target_io, 'ps', ps_ih, target_ps) AS (metric, actual, target)")
+        wok_cards.selectExpr("*", metrics)
         .select(
             "business_date",
             "wok",
@@ -50,8 +51,9 @@ def month_to_date_attainment(
 def band_streaks(wok_cards: DataFrame, spec: ReportSpec) -> DataFrame:
     """The longest stretches of consecutive dates on which a WOK's PS attainment stayed in one band."""
     band = F.when(F.col("target_ps") == 0, "no_target").otherwise(status_band(F.col("drr_ps"), spec))
+    days_in_band = Window.partitionBy("wok", "band").orderBy("business_date")
     # Along a streak the date and the row number advance together, so their difference names the streak.
-    streak = F.date_sub("business_date", F.row_number().over(Window.partitionBy("wok", "band").orderBy("business_date")))
+    streak = F.date_sub("business_date", F.row_number().over(days_in_band))
     return (
         wok_cards.withColumn("band", band)
         .withColumn("streak", streak)

@@ -96,8 +96,9 @@ def open_orders_by_age(sales: DataFrame, period: DateRange) -> DataFrame:
     )
 
     def stay(band: str, from_age: int, until_age: int | None) -> Column:
+        enters = F.date_add("opened", from_age)
         leaves = F.col("closed") if until_age is None else F.least("closed", F.date_add("opened", until_age))
-        return F.struct(F.lit(band).alias("band"), F.date_add("opened", from_age).alias("enters"), leaves.alias("leaves"))
+        return F.struct(F.lit(band).alias("band"), enters.alias("enters"), leaves.alias("leaves"))
 
     ages = list(AGE_BANDS.values())
     stays = spans.select("wok", "count", F.inline(F.array(*map(stay, AGE_BANDS, ages, [*ages[1:], None]))))

@@ -46,7 +46,8 @@ ATTAINMENT_STREAKS = f"""{scorecard_steps(dates())},
 
 LEADERBOARD_MOVEMENT = f"""{scorecard_steps(dates())}
     SELECT business_date, level, metric, territory, position,
-           lag(position) OVER (PARTITION BY level, metric, territory ORDER BY business_date) - position AS places_gained,
+           lag(position) OVER (PARTITION BY level, metric, territory ORDER BY business_date)
+               - position AS places_gained,
            count(*) FILTER (position <= 3) OVER (
                PARTITION BY level, metric, territory, month(business_date) ORDER BY business_date)::INT AS podium_days
     FROM boards"""
@@ -198,7 +199,8 @@ DEVICE_SERIAL_REUSE = f"""
     SELECT device, {tidy("item")} AS serial, count(DISTINCT service_id) AS services, count(DISTINCT sto_co) AS stos,
            min(ps_ts) AS first_ps_ts, max(ps_ts) AS last_ps_ts
     FROM (SELECT *, unnest(string_split(items, ',')) AS item
-          FROM (UNPIVOT (SELECT service_id, sto_co, ps_ts, list_sn_ont AS ont, list_sn_stb AS stb, list_sn_orbit AS orbit
+          FROM (UNPIVOT (SELECT service_id, sto_co, ps_ts,
+                                list_sn_ont AS ont, list_sn_stb AS stb, list_sn_orbit AS orbit
                          FROM order_detail WHERE service_id <> '')
                 ON ont, stb, orbit INTO NAME device VALUE items))
     WHERE serial NOT IN ('', 'UNKNOWN') GROUP BY 1, 2 HAVING services > 1"""
@@ -220,7 +222,8 @@ REORDER_CHAINS = """
     attempts AS (
         SELECT order_id, order_id AS root_order_id, 1 AS attempt_no FROM links l
         WHERE NOT EXISTS (FROM links p WHERE p.order_id = l.parent)
-        UNION ALL SELECT l.order_id, root_order_id, attempt_no + 1 FROM attempts a JOIN links l ON l.parent = a.order_id)
+        UNION ALL SELECT l.order_id, root_order_id, attempt_no + 1
+        FROM attempts a JOIN links l ON l.parent = a.order_id)
     SELECT order_id, root_order_id, attempt_no,
            nullif(count(root_order_id) OVER (PARTITION BY root_order_id), 0) AS chain_orders,
            root_order_id IS NULL AS looped
@@ -233,7 +236,8 @@ CUSTOMER_CLUSTERS = """
                  FROM (SELECT *, regexp_replace(no_handphone, '[^0-9]', '', 'g') AS digits FROM order_detail))
         ON service, account, phone INTO NAME kind VALUE value),
     links AS (
-        SELECT DISTINCT a.order_id AS here, b.order_id AS there FROM identifiers a JOIN identifiers b USING (kind, value)),
+        SELECT DISTINCT a.order_id AS here, b.order_id AS there
+        FROM identifiers a JOIN identifiers b USING (kind, value)),
     reached AS (
         SELECT order_id, order_id AS origin FROM order_detail WHERE order_id IS NOT NULL
         UNION SELECT there, origin FROM reached JOIN links ON here = order_id AND there > origin)
@@ -243,7 +247,8 @@ CUSTOMER_CLUSTERS = """
 DEMAND_HOTSPOTS = rf"""
     WITH RECURSIVE cells AS (
         SELECT floor(x * 100)::INT AS cell_x, floor(y * 100)::INT AS cell_y, count(*) AS order_rows
-        FROM (SELECT TRY_CAST(longitude AS DECIMAL(34, 28)) AS x, TRY_CAST(latitude AS DECIMAL(34, 28)) AS y FROM {SALES}
+        FROM (SELECT TRY_CAST(longitude AS DECIMAL(34, 28)) AS x, TRY_CAST(latitude AS DECIMAL(34, 28)) AS y
+              FROM {SALES}
               WHERE regexp_full_match(longitude, '-?[0-9]+(\.[0-9]+)?')
                 AND regexp_full_match(latitude, '-?[0-9]+(\.[0-9]+)?'))
         WHERE abs(x) <= 180 AND abs(y) <= 90 AND NOT (x = 0 AND y = 0) GROUP BY ALL HAVING count(*) >= 3),
@@ -265,7 +270,8 @@ ORDER_STATE_HISTORY = """
         FROM order_updates WHERE order_id IS NOT NULL AND last_update IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY order_id, last_update ORDER BY update_id DESC) = 1),
     breaks AS (
-        SELECT *, row_number() OVER history = 1 OR process_state IS DISTINCT FROM lag(process_state) OVER history AS starts
+        SELECT *, row_number() OVER history = 1
+                  OR process_state IS DISTINCT FROM lag(process_state) OVER history AS starts
         FROM versions WINDOW history AS (PARTITION BY order_id ORDER BY last_update))
     SELECT order_id, spell_no, process_state, min(last_update) AS valid_from,
            lead(min(last_update)) OVER (PARTITION BY order_id ORDER BY spell_no) AS valid_to, count(*) AS versions
@@ -274,7 +280,8 @@ ORDER_STATE_HISTORY = """
 
 AS_SEEN_RUN_COUNTS = f"""
     SELECT run_id, branch, business_date, {each_milestone("count(*) FILTER ({m}_ts::DATE = business_date) AS {m}")}
-    FROM (FROM {DATED_RUNS} JOIN order_updates ON received_ts <= as_of WHERE run_kind = 'scheduled' AND order_id IS NOT NULL
+    FROM (FROM {DATED_RUNS} JOIN order_updates ON received_ts <= as_of
+          WHERE run_kind = 'scheduled' AND order_id IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY run_id, order_id ORDER BY {NEWEST_FIRST}) = 1)
     WHERE {IN_SCOPE} GROUP BY 1, 2, 3 HAVING io + re + ps > 0"""
 
@@ -302,7 +309,8 @@ CLOSING_EXTRACT_CHANGES = f"""
            o.order_id AS old_order_id, n.order_id AS new_order_id,
            o.process_state AS old_state, n.process_state AS new_state
     FROM (FROM extracts WHERE view = 'evening') o
-    FULL JOIN (FROM extracts WHERE view = 'closing') n ON o.day = n.day AND o.service_id IS NOT DISTINCT FROM n.service_id
+    FULL JOIN (FROM extracts WHERE view = 'closing') n
+        ON o.day = n.day AND o.service_id IS NOT DISTINCT FROM n.service_id
     WHERE o.order_id IS DISTINCT FROM n.order_id OR o.process_state IS DISTINCT FROM n.process_state"""
 
 # The exact figures that the estimates are held against.

@@ -23,7 +23,9 @@ def weekly_trend(sales: DataFrame, period: DateRange) -> DataFrame:
     metrics = ("io", "ps")
     by_day = Window.partitionBy("sto").orderBy("business_date")
     weeks = {f"{name}_7d": F.sum(name).over(by_day.rowsBetween(-6, 0)) for name in metrics}
-    changes = {f"{name}_change": F.try_divide(week, F.lag(week, 7).over(by_day)) - 1 for name, week in zip(metrics, weeks)}
+    changes = {
+        f"{name}_change": F.try_divide(f"{name}_7d", F.lag(f"{name}_7d", 7).over(by_day)) - 1 for name in metrics
+    }
     return (
         calendar_counts(sales, ["sto"], period.reaching_back(13).days, metrics)
         .withColumns(weeks)

@@ -15,13 +15,15 @@ from funnelboard.plans.duckdb_sql import DATED_EXTRACTS, PUBLICATION_STATUS
 
 
 def _extract_rows(day: str) -> str:
-    return f"(SELECT count(*) FROM (SELECT DISTINCT service_id FROM order_detail WHERE {IN_SCOPE} AND io_ts::DATE = {day}))"
+    services = f"SELECT DISTINCT service_id FROM order_detail WHERE {IN_SCOPE} AND io_ts::DATE = {day}"
+    return f"(SELECT count(*) FROM ({services}))"
 
 
 def _daily_counts(orders: str) -> str:
     return f"""
     SELECT business_date, branch, wok, sto_co AS sto, {nine_counts("{ts}::DATE = business_date")}
-    FROM (SELECT *, {SEGMENT} AS segment, unnest(list_distinct([io_ts::DATE, re_ts::DATE, ps_ts::DATE])) AS business_date
+    FROM (SELECT *, {SEGMENT} AS segment,
+                 unnest(list_distinct([io_ts::DATE, re_ts::DATE, ps_ts::DATE])) AS business_date
           FROM {orders} WHERE {IN_SCOPE})
     GROUP BY ALL"""
 
@@ -64,6 +66,7 @@ ORDER_UPDATES_MERGE = f"""
     SELECT {TRACKED}
     FROM (SELECT update_id, {TRACKED} FROM order_updates UNION ALL SELECT NULL, {TRACKED} FROM order_detail)
     WHERE order_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}, {TRACKED.replace(",", " DESC,")} DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY {NEWEST_FIRST}, {TRACKED.replace(",", " DESC,")} DESC) = 1"""
 
 INCREMENTAL_FUNNEL_REFRESH = _daily_counts(f"({ORDER_UPDATES_MERGE})")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.operators.versions import as_versions
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.folders import Folder, scratch_folder
-from funnelboard.sinks.order_table import OrderTable
+from funnelboard.sinks.order_table import BATCHES_PER_SNAPSHOT, OrderTable
 from funnelboard.sinks.parquet import replace_partitions
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import TRACKED_COLUMNS
@@ -22,9 +20,7 @@ from funnelboard.sources.tables import Tables
 _INITIAL = "initial"
 
 
-def merge_updates(
-    tables: Tables, output_dir: str, after_batch: Callable[[OrderTable], None] = lambda orders: None
-) -> OrderTable:
+def merge_updates(tables: Tables, output_dir: str) -> OrderTable:
     """Bring ``<output_dir>/orders`` up to date: first from the order table, then from each day's updates.
 
     Rows without ``order_id`` go to ``<output_dir>/quarantine``. A day is recorded as merged together with
@@ -37,8 +33,8 @@ def merge_updates(
 
     def merge(rows: DataFrame, receipt: str, id_range: tuple[int, int] | None = None) -> None:
         orders.merge(max(orders.changes.batches(), default=-1) + 1, rows.drop("source"), id_range)
-        after_batch(orders)
         receipts.mark_finished(receipt)
+        orders.compact(BATCHES_PER_SNAPSHOT)
 
     if _INITIAL not in merged:
         initial = as_versions(tables.orders).withColumn("source", F.lit(_INITIAL))
@@ -57,18 +53,15 @@ def merge_updates(
 
 
 def refresh_counts(tables: Tables, output_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> RunningCounts:
-    """Merge the waiting updates, and after each batch adjust the stored daily counts by its changes.
+    """Merge the waiting updates, and adjust the stored daily counts by each batch's changes in turn.
 
     A replaced version takes back what it had added, so moved and withdrawn milestones come out right.
     """
     counts = RunningCounts(tables.spark, f"{output_dir}/funnel", "branch string, wok string, sto string", COUNTS)
-
-    def follow(orders: OrderTable) -> None:
-        for batch in sorted(set(orders.changes.batches()) - counts.added_batches()):
-            counts.add(batch, daily_counts(region_sales(orders.changes.read([batch]), spec), PATH, weight="sign"))
-
-    # The last call picks up batches that ``merge_updates`` has merged into this folder on its own.
-    follow(merge_updates(tables, output_dir, after_batch=follow))
+    changes = merge_updates(tables, output_dir).changes
+    for batch in changes.batches():
+        if not counts.includes(batch):
+            counts.add(batch, daily_counts(region_sales(changes.read([batch]), spec), PATH, weight="sign"))
     return counts
 
 

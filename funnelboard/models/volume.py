@@ -47,7 +47,11 @@ def forecast_days(daily: DataFrame, training: DateRange) -> DataFrame:
         .groupBy("flag_days")
         .agg(or_zero(F.median("growth")).alias("slope"))
     )
-    lines = totals.join(slopes, "flag_days").groupBy("flag_days", "slope").agg(F.expr("median(total - slope * day) AS level"))
+    lines = (
+        totals.join(slopes, "flag_days")
+        .groupBy("flag_days", "slope")
+        .agg(F.median(total - F.col("slope") * F.col("day")).alias("level"))
+    )
     woks = (
         past.join(totals, ["flag_days", "day"])
         .groupBy("wok")

@@ -16,6 +16,7 @@ from funnelboard.functions.clock import (
     period_of,
     wall_time,
 )
+from funnelboard.operators.skew import lookup_side
 from funnelboard.settings import ReportSpec
 
 
@@ -71,7 +72,7 @@ def with_next_cutoff(rows: DataFrame, ts: str, cutoffs: DataFrame) -> DataFrame:
         & (F.col("_previous").isNull() | (moment > F.col("_previous")))
     )
     return (
-        rows.join(spans, in_span, "left")
+        rows.join(lookup_side(spans), in_span, "left")
         .withColumn("cutoff", F.coalesce("cutoff", last_instant(moment)))
         .drop("_day", "_previous")
     )

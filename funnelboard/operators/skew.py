@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelboard.functions.numbers import or_zero
+from funnelboard.sinks.folders import materialize
 
 SALTS = 4096
 TASK_GROUPS = 512
+BROADCAST_ROWS = 500_000
 
 
 def salt(*columns: Column | str) -> Column:
@@ -24,6 +26,15 @@ def task_group() -> Column:
     return (F.spark_partition_id() % TASK_GROUPS).alias("_task_group")
 
 
+def lookup_side(table: DataFrame) -> DataFrame:
+    """A narrow table made ready for a join to order rows on a key that may be hot.
+
+    It is broadcast if it has at most ``BROADCAST_ROWS`` rows. Otherwise it is written out, since adaptive
+    execution splits a skewed join only if neither side is partitioned by the key already.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else materialize(table, "lookup")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join of distinct ``rows`` to a ``table`` that has one row per ``key``.
 

@@ -19,7 +19,8 @@ _PRECEDENCE = ("last_update", "update_id")
 
 def as_versions(orders: DataFrame) -> DataFrame:
     """Rows of the order table in the shape of updates. Lacking an ``update_id``, they lose a tie to any update."""
-    return orders.selectExpr("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts", *TRACKED_COLUMNS)
+    never_received = ["bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS received_ts"]
+    return orders.selectExpr(*never_received, *TRACKED_COLUMNS)
 
 
 def version_of(columns: Iterable[str]) -> Column:

@@ -1,8 +1,8 @@
-"""Cheaper ways to a day's WOK scorecard than counting all history again.
+"""A day's WOK scorecard without the rest of the history: from stored counts, or from that day's orders.
 
-They list the territories of the hierarchy and those with a milestone on the day. The result equals
-``wok_scorecard`` if orders and hierarchy agree, which ``quality.audits`` checks. Where they disagree, counts
-are still the same, but an STO that is quiet on the day brings its target to its listed WOK alone.
+These list the territories of the hierarchy and those with a milestone on the day. The result equals
+``wok_scorecard`` if orders and hierarchy agree, which ``quality.audits`` checks. Where they disagree, an STO
+that is quiet on the day brings its target to its listed WOK, not to those that its old orders name.
 """
 
 from __future__ import annotations

@@ -17,10 +17,8 @@ from funnelboard.sources.tables import Tables
 
 def path_agreement(sales: DataFrame, territory: DataFrame, regional: str) -> DataFrame:
     """Every (branch, WOK, STO) that sales name, with a ``status`` that says how the hierarchy sees it."""
-    known = (
-        territory.groupBy("sto", F.struct("branch", "wok").alias("known_path"))
-        .agg(F.bool_or(F.col("regional").eqNullSafe(regional)).alias("in_region"))
-    )
+    in_region = F.bool_or(F.col("regional").eqNullSafe(regional)).alias("in_region")
+    known = territory.groupBy("sto", F.struct("branch", "wok").alias("known_path")).agg(in_region)
     paths = F.count("known_path")
     status = (
         F.when(paths == 0, "unknown_sto")

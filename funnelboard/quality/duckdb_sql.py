@@ -50,7 +50,8 @@ TARGET_COVERAGE_AUDIT = rf"""
                     WHEN count(listed) > 1 THEN 'repeated'
                     WHEN NOT bool_or(coalesce(regexp_full_match(target_io, '[0-9]+(\.[0-9]+)?')
                                           AND regexp_full_match(target_re, '[0-9]+(\.[0-9]+)?')
-                                          AND regexp_full_match(target_ps, '[0-9]+(\.[0-9]+)?'), false)) THEN 'malformed'
+                                          AND regexp_full_match(target_ps, '[0-9]+(\.[0-9]+)?'), false))
+                        THEN 'malformed'
                     WHEN bool_or(TRY_CAST(target_io AS DOUBLE) = 0 OR TRY_CAST(target_ps AS DOUBLE) = 0) THEN 'zero'
                END AS issue,
                count(listed) AS target_rows

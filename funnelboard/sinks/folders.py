@@ -83,9 +83,16 @@ class Folder:
         """The values whose subfolder has been written to the end, in order."""
         return self._matching(f"/{_MARKER}")
 
+    def is_finished(self, value: object) -> bool:
+        """Whether one subfolder has been written to the end, without listing the others."""
+        return self._files.exists(self._marker(value))
+
     def mark_finished(self, value: object) -> None:
         """Record that a subfolder is complete, whether or not the cluster's committer does so."""
-        self._files.createNewFile(self._hadoop_path(f"{self.of(value)}/{_MARKER}"))
+        self._files.createNewFile(self._marker(value))
+
+    def _marker(self, value: object) -> JavaObject:
+        return self._hadoop_path(f"{self.of(value)}/{_MARKER}")
 
     def _matching(self, suffix: str) -> list[str]:
         found = self._files.globStatus(self._hadoop_path(self.of("*") + suffix)) or []

@@ -8,8 +8,11 @@ from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from funnelboard.operators.versions import latest_versions, version_of
 from funnelboard.sinks.parquet import BatchLog
+from funnelboard.sources.pruning import covering_ranges
 from funnelboard.sources.schemas import SCHEMAS
 
+BATCHES_PER_SNAPSHOT = 24
+
 _VERSION = SCHEMAS["order_updates"]
 _CHANGE = StructType(list(_VERSION)).add("sign", IntegerType()).add("known_at", TimestampNTZType())
 
@@ -27,9 +30,11 @@ class OrderTable:
         self.changes = BatchLog(spark, f"{path}/changes", _CHANGE)
 
     def read(self) -> DataFrame:
-        """One row per order."""
+        """One row per order. Only the range of ids that has changed since the snapshot is shuffled."""
         snapshot, later = self._parts()
-        return latest_versions(self._versions()) if later else self._snapshots.read(snapshot)
+        changed = covering_ranges(self.changes.read(later), ["order_id"])
+        settled = self._snapshots.read(snapshot).where(~changed)
+        return settled.unionByName(latest_versions(self._versions().where(changed)))
 
     def versions_of(self, updates: DataFrame, before: int, id_range: tuple[int, int] | None = None) -> DataFrame:
         """The versions, current or older, that were stored ahead of a batch for the orders in ``updates``.
@@ -59,10 +64,10 @@ class OrderTable:
         )
         return self.changes.write(batch, changes)
 
-    def compact(self) -> None:
-        """Write a snapshot that includes all changes so far, if there are any since the last."""
+    def compact(self, min_batches: int = 1) -> None:
+        """Write a snapshot that includes all changes, if at least ``min_batches`` have come since the last."""
         _, later = self._parts()
-        if later:
+        if len(later) >= min_batches:
             self._snapshots.write(later[-1], self.read())
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:

@@ -54,7 +54,12 @@ class DatedTable(_PartitionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, column: str = "business_date", large: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        column: str = "business_date",
+        large: bool = False,
     ) -> None:
         super().__init__(spark, path, schema, column)
         self._column = column
@@ -117,9 +122,13 @@ class BatchLog(_PartitionedTable):
         """The rows of the given batches, or of all finished ones."""
         return self._read([self._folder.of(number) for number in (self.batches() if batches is None else batches)])
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return self._folder.is_finished(batch)
+
     def previous(self, batch: int) -> DataFrame:
-        """The rows of the last batch before ``batch``, for logs that hand state from batch to batch."""
-        return self.read(self.batches(before=batch)[-1:])
+        """The rows of the batch before, for logs that hand state on. Batch 0 starts with none."""
+        return self.read([batch - 1] if batch else [])
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""

@@ -27,18 +27,18 @@ class RunningCounts:
         self._added = Folder(spark, f"{path}/added", "batch")
         self.table = DatedTable(spark, f"{path}/counts", schema)
 
-    def added_batches(self) -> set[int]:
-        """The batches that the table includes."""
-        return set(map(int, self._added.finished()))
+    def includes(self, batch: int) -> bool:
+        """Whether a batch has been added."""
+        return self._added.is_finished(batch)
 
     def add(self, batch: int, increments: DataFrame) -> DataFrame:
         """Add counts, which may be negative, and return the totals that the touched dates then had.
 
         Only those dates are rewritten. A row whose counts all fall to 0 leaves the table.
         """
-        if batch in self.added_batches():
+        if self.includes(batch):
             return self._staged.read([batch])
-        if batch in self._staged.batches():
+        if self._staged.has(batch):
             totals = self._staged.read([batch])
             days = distinct_dates(totals, "business_date")
         else:

@@ -113,7 +113,8 @@ class TargetReached(UpdateJob):
         return reports.where(f"{_IN_TIME} AND segment = 'ih' AND wok IS NOT NULL")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrivals = self._arrivals.write(batch, rows.groupBy(*self._GOAL, "received_ts").agg(F.count("*").alias("reports")))
+        per_moment = rows.groupBy(*self._GOAL, "received_ts").agg(F.count("*").alias("reports"))
+        arrivals = self._arrivals.write(batch, per_moment)
         totals = self._counts.add(batch, arrivals.groupBy(*self._GOAL).agg(F.sum("reports").alias("so_far")))
         met = self._with_targets(totals).where("target BETWEEN 1 AND so_far")
         reports = F.col("reports")

@@ -18,7 +18,7 @@ from funnelboard.operators.versions import latest_versions, signed_changes, vers
 from funnelboard.plans.shortcuts import scorecards_from_counts
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.folders import Folder
-from funnelboard.sinks.order_table import OrderTable
+from funnelboard.sinks.order_table import BATCHES_PER_SNAPSHOT, OrderTable
 from funnelboard.sinks.parquet import DatedTable
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import schema_of
@@ -34,7 +34,7 @@ class LiveScorecard(UpdateJob):
     only those days' scorecards are rewritten.
     """
 
-    batches_per_compaction = 24
+    batches_per_snapshot = BATCHES_PER_SNAPSHOT
 
     @cached_property
     def _orders(self) -> OrderTable:
@@ -70,8 +70,7 @@ class LiveScorecard(UpdateJob):
         for day in arrival_days:
             self._calendar.mark_finished(day)
         self._rescore([day for day in map(date.fromisoformat, self._calendar.finished()) if day >= oldest_open])
-        if (batch + 1) % self.batches_per_compaction == 0:
-            self._orders.compact()
+        self._orders.compact(self.batches_per_snapshot)
 
     def read(self) -> DataFrame:
         return self._scorecards.read()

@@ -87,5 +87,9 @@ def worked_example() -> dict[str, list[dict]]:
             ("s3", "202405", "weekdays", "4", "0", "1"),
             ("s4", "202405", "weekdays", "5", "5", "0"),
         ),
-        "report_runs": rows_for("report_runs", (1, at("05-31 12:15"), "scheduled"), (2, at("06-01 08:15"), "scheduled")),
+        "report_runs": rows_for(
+            "report_runs",
+            (1, at("05-31 12:15"), "scheduled"),
+            (2, at("06-01 08:15"), "scheduled"),
+        ),
     }

@@ -36,7 +36,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """About 70,000 orders, enough to judge estimates and models."""
+    """About 70,000 orders, enough to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -63,7 +63,8 @@ def test_fallout_hotspots(spark, data_dir) -> None:
 
 def test_frequent_values_among_far_more_values_than_counters(spark) -> None:
     rows = spark.range(300_000).selectExpr("string(IF(id % 5 = 0, -int(sqrt(id / 50)), id)) AS name")
-    assert_frequent(estimates.frequent_values(rows, "name", 0.002).collect(), Counter(row.name for row in rows.collect()))
+    exact = Counter(row.name for row in rows.collect())
+    assert_frequent(estimates.frequent_values(rows, "name", 0.002).collect(), exact)
 
 
 def test_column_profile(spark, data_dir) -> None:

@@ -37,7 +37,7 @@ def test_whole_targets_send_ties_to_even_despite_summing_noise(apply) -> None:
 @pytest.mark.parametrize("digits", [1, 2])
 def test_printed_percentages_round_the_exact_double_half_up(spark, digits: int) -> None:
     wholes = [*range(-16, 330), 800, 1600, 2000, 20_000]
-    pairs = spark.range(130).select(F.col("id").alias("part"), F.explode(F.expr(f"array{tuple(wholes)}")).alias("whole"))
+    pairs = spark.range(130).selectExpr("id AS part", f"explode(array{tuple(wholes)}) AS whole")
     for part, whole, text in pairs.withColumn("text", numbers.percent_text(pairs.part, pairs.whole, digits)).collect():
         exact = Decimal(part / whole * 100 + 0.0) if whole else None
         assert text == ("0" if exact is None else str(exact.quantize(Decimal(10) ** -digits, ROUND_HALF_UP)))
@@ -57,7 +57,8 @@ def test_segments_ignore_only_ascii_case(apply) -> None:
 
 
 def test_segment_keywords_are_plain_text(apply) -> None:
-    assert apply(lambda name: labels.product_segment(name, ["4G+ (x)"]), "string", ["4g+ (X)", "4GG x"]) == ["ezw", "ih"]
+    names = ["4g+ (X)", "4GG x"]
+    assert apply(lambda name: labels.product_segment(name, ["4G+ (x)"]), "string", names) == ["ezw", "ih"]
     assert apply(lambda name: labels.product_segment(name, []), "string", ["orbit", None]) == ["ih", None]
 
 

@@ -144,8 +144,9 @@ def test_a_memo_is_read_to_its_end_and_in_any_case(spark, tmp_path) -> None:
     # The memos are made up for the test.
     learnt = [("ports taken", "PORT FULL"), ("nobody home", "AWAY")]
     unseen = ["PORTS TAKEN", "xx " * 20_000 + "ports", "xx " * 20_000 + "Nobody"]
-    orders = [{"fallout_ts": at("05-01 09:00"), "c_engineermemo": memo, "fallout_category": kind} for memo, kind in learnt]
-    orders += [{"order_id": n, "fallout_ts": at("05-01 09:00"), "c_engineermemo": memo} for n, memo in enumerate(unseen)]
+    blocked = {"fallout_ts": at("05-01 09:00")}
+    orders = [blocked | {"c_engineermemo": memo, "fallout_category": category} for memo, category in learnt]
+    orders += [blocked | {"c_engineermemo": memo, "order_id": number} for number, memo in enumerate(unseen)]
     predicted = fallout_memo_classifier(spark, write_tables(tmp_path, order_detail=orders))
     assert [row[-1] for row in rows_of(predicted)] == ["PORT FULL", "PORT FULL", "AWAY"]
 

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from funnelboard.operators import skew
 from funnelboard.operators.graphs import connected_components, sharing_edges, trace_roots
 from funnelboard.operators.intervals import clashing_bookings
 from funnelboard.operators.skew import SlicedWindow, next_row, previous_row, salted_lookup, sum_before, whole_group
@@ -68,8 +69,16 @@ def test_sliced_window_equals_a_plain_window(spark) -> None:
 
 def test_salted_lookup_equals_a_plain_join(spark) -> None:
     rows, table = skewed_rows(spark), spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
-    columns = [*rows.columns, "found"]
-    assert rows_of(salted_lookup(rows, table, "key").select(columns)) == rows_of(rows.join(table, "key").select(columns))
+    assert rows_of(salted_lookup(rows, table, "key")) == rows_of(rows.join(table, "key"))
+
+
+def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys) -> None:
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    for size in (10, 11):
+        joined = spark.range(100).join(skew.lookup_side(spark.range(size)), "id")
+        joined.explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == (size == 10)
+        assert joined.count() == size
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark) -> None:
@@ -78,7 +87,8 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark) -> None:
     star = [(5000, node) for node in range(5000, 6000)]
     scattered = [(dice.randrange(1500), dice.randrange(1500)) for _ in range(800)]
     edges = path + star + scattered + scattered[:50]
-    assert groups_of(connected_components(spark.createDataFrame(edges, "a long, b long")).collect()) == union_find(edges)
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert groups_of(components.collect()) == union_find(edges)
 
 
 def test_sharing_edges_connect_each_group_without_pairing_its_members(spark) -> None:

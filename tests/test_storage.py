@@ -90,7 +90,7 @@ def test_a_batch_log_hides_an_unfinished_batch(spark, tmp_path) -> None:
         log.write(batch, spark.range(batch, batch + 1))
     (tmp_path / "log" / "batch=11" / "_SUCCESS").unlink()
     assert rows_of(log.read()) == [(2,), (10,)]
-    assert rows_of(log.previous(12)) == [(10,)]
+    assert rows_of(log.previous(11)) == [(10,)]
 
 
 def test_covering_ranges_keep_null_rows_apart(spark) -> None:

@@ -34,7 +34,7 @@ def test_result_is_current_after_each_batch_and_restart(spark, tmp_path, monkeyp
             super().store(rows, batch)
             raise ConnectionError("lost the cluster")
 
-    monkeypatch.setattr(LiveScorecard, "batches_per_compaction", 2)
+    monkeypatch.setattr(LiveScorecard, "batches_per_snapshot", 2)
     tables = awkward_tables(seed=11)
     feed = tables.pop("order_updates")
     data_dir, folder = write_tables(tmp_path / "tables", **tables), str(tmp_path / "job")

@@ -35,8 +35,8 @@ def test_branch_scorecard(spark, example_dir) -> None:
 def test_shortcuts_give_the_same_scorecard_when_the_hierarchy_agrees(spark, example_dir) -> None:
     tables, full = Tables(spark, example_dir), rows_of(scorecards.wok_scorecard(spark, example_dir))
     stored = daily_funnel_counts(spark, example_dir)
-    from_counts = shortcuts.scorecards_from_counts(stored, tables.territory, tables.targets, [DEFAULT_DAY], DEFAULT_SPEC)
-    assert rows_of(from_counts.drop("business_date")) == full
+    cards = shortcuts.scorecards_from_counts(stored, tables.territory, tables.targets, [DEFAULT_DAY], DEFAULT_SPEC)
+    assert rows_of(cards.drop("business_date")) == full
     assert rows_of(shortcuts.day_only_scorecard(spark, example_dir)) == full
 
 
@@ -122,6 +122,8 @@ def test_ties_in_io_attainment_follow_the_ps_board(spark) -> None:
 
 
 def test_bands_follow_the_printed_value(spark) -> None:
-    bands = {"49.9%": "red", "50%": "amber", "99.9%": "amber", "100.0%": "green", "0": "red", "7": "neutral", "": "neutral"}
-    matrix = spark.createDataFrame([(1, "x", *[value] * len(CELLS)) for value in bands], ["row_no", "territory", *CELLS])
+    bands = {"49.9%": "red", "50%": "amber", "99.9%": "amber", "100.0%": "green"}
+    bands |= {"0": "red", "7": "neutral", "": "neutral"}
+    rows = [(1, "x", *[value] * len(CELLS)) for value in bands]
+    matrix = spark.createDataFrame(rows, ["row_no", "territory", *CELLS])
     assert dict(rows_of(cell_bands(matrix, DEFAULT_SPEC).select("value", "band"))) == bands
