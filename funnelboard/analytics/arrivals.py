@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.columns import MILESTONES
-from funnelboard.functions.clock import after_midnight, day_of, hour_start, next_daily
+from funnelboard.functions.clock import after_midnight, day_of, minute_number, next_daily
 from funnelboard.operators.funnel import event_counts, milestone_events, scope_filter, sums
 from funnelboard.operators.runs import run_calendar, runs_of_kind, with_next_cutoff
-from funnelboard.operators.skew import SlicedWindow, next_row, previous_row, sum_before, whole_group
+from funnelboard.operators.skew import GroupWindow, SlicedWindow, next_row, previous_row, sum_before, whole_group
 from funnelboard.operators.versions import latest_versions, signed_changes, version_timeline
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.tables import Tables
@@ -21,22 +21,24 @@ _TIMES = tuple(f"{name}_ts" for name in MILESTONES)
 
 def state_spells(updates: DataFrame) -> DataFrame:
     """Each order's unbroken stays in one ``process_state``, in the order of ``last_update``."""
-    dated = updates.where(F.col("last_update").isNotNull()).select(*_IDENTITY, "process_state")
-    versions = latest_versions(dated, by=["last_update"])
-    history = SlicedWindow(["order_id"], ["last_update"], hour_start("last_update"))
-    one = F.lit(1)
-    numbered = history.add(
-        versions, before=previous_row("process_state"), place=sum_before(one), total=whole_group(F.sum, one)
-    )
-    starts = numbered.where("before IS NULL OR NOT (before.process_state <=> process_state)")
-    return history.add(starts, earlier=sum_before(one), after=next_row("last_update", "place")).selectExpr(
-        "order_id",
-        "int(earlier + 1) AS spell_no",
-        "process_state",
-        "last_update AS valid_from",
-        "after.last_update AS valid_to",
-        "coalesce(after.place, total) - place AS versions",
-    )
+
+    def spells(rows: DataFrame, history: GroupWindow) -> DataFrame:
+        versions, one = latest_versions(rows, by=["last_update"]), F.lit(1)
+        numbered = history.add(
+            versions, before=previous_row("process_state"), place=sum_before(one), total=whole_group(F.sum, one)
+        )
+        starts = numbered.where("before IS NULL OR NOT (before.process_state <=> process_state)")
+        return history.add(starts, earlier=sum_before(one), after=next_row("last_update", "place")).selectExpr(
+            "order_id",
+            "int(earlier + 1) AS spell_no",
+            "process_state",
+            "last_update AS valid_from",
+            "after.last_update AS valid_to",
+            "coalesce(after.place, total) - place AS versions",
+        )
+
+    dated = updates.where("order_id IS NOT NULL AND last_update IS NOT NULL").select(*_IDENTITY, "process_state")
+    return SlicedWindow(["order_id"], ["last_update"], minute_number("last_update")).only_where_needed(dated, spells)
 
 
 def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def open_orders_by_age(sales: DataFrame, period: DateRange) -> DataFrame:
 
     ages = list(AGE_BANDS.values())
     stays = spans.select("wok", "count", F.inline(F.array(*map(stay, AGE_BANDS, ages, [*ages[1:], None]))))
-    moves = stays.where("leaves IS NULL OR enters < leaves").selectExpr(
+    # Orders that close before they reach a band count as 0 in it, which keeps their WOK listed.
+    moves = stays.withColumn("count", F.expr("IF(leaves <= enters, 0, count)")).selectExpr(
         "wok", "band", "stack(2, enters, count, leaves, -count) AS (day, change)"
     )
     day = F.when(F.col("day") <= period.last, F.greatest("day", F.lit(period.first)))

@@ -46,11 +46,11 @@ def sharing_edges(members: DataFrame, keys: Sequence[str], salt_column: str) ->
 
     Each salted part of a group links to its least node, and those link to the least among them.
     """
-    part = Window.partitionBy(*keys, salt_column)
+    part = Window.partitionBy(*keys, salt_column).orderBy("node")
+    stays = F.when(F.row_number().over(part) > 1, F.col(salt_column))
     return (
-        members.withColumn("hub", F.min("node").over(part))
-        .withColumn(salt_column, F.when(F.row_number().over(part.orderBy("node")) > 1, F.col(salt_column)))
-        .select(F.col("node").alias("a"), F.min("hub").over(part).alias("b"))
+        members.withColumns({"hub": F.first("node").over(part), salt_column: stays})
+        .select(F.col("node").alias("a"), F.first("hub").over(part).alias("b"))
         .where("a <> b")
     )
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelboard.functions.clock import hour_start
-from funnelboard.operators.skew import SlicedWindow, sum_before
+from funnelboard.functions.clock import minute_number
+from funnelboard.operators.skew import GroupWindow, SlicedWindow, sum_before
 from funnelboard.sinks.folders import materialize
 
 _SLOT = ["resource", "start", "end"]
@@ -27,16 +27,14 @@ def clashing_bookings(bookings: DataFrame) -> DataFrame:
     touch do not overlap.
     """
     bookings = materialize(bookings.distinct(), "bookings")
-    slots = bookings.groupBy(*_SLOT).agg(F.count("*").alias("weight"))
-    crowded = materialize(_sweep(slots, ["resource"]).where("overlaps > 1"), "slots")
-
-    several = bookings.groupBy(*_HOLDING).count().where("count > 1")
-    own = _sweep(bookings.join(several, _HOLDING, "left_semi").withColumn("weight", F.lit(1)), _HOLDING)
-    own = own.select("holder", *_SLOT, F.col("overlaps").alias("own_overlaps"))
+    slots = materialize(_in_time_order(["resource"]).only_where_needed(bookings, _sweep), "slots")
+    crowded = materialize(bookings.join(slots, _SLOT), "bookings")
 
+    several = materialize(crowded.groupBy(*_HOLDING).count().where("count > 1"), "holders")
+    own = _sweep(crowded.join(several, _HOLDING, "left_semi"), _in_time_order(_HOLDING))
     return (
-        bookings.join(_with_nearby_holders(crowded, bookings), _SLOT)
-        .join(own, ["holder", *_SLOT], "left")
+        crowded.join(materialize(_nearby_holders(crowded), "holders"), ["resource", "place"])
+        .join(own.select("holder", *_SLOT, F.col("overlaps").alias("own_overlaps")), ["holder", *_SLOT], "left")
         .select(
             *bookings.columns,
             (F.col("overlaps") - F.coalesce("own_overlaps", F.lit(1))).alias("clashes"),
@@ -46,38 +44,46 @@ def clashing_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Walk through each group's starts and ends in time order.
+def _in_time_order(keys: Sequence[str]) -> SlicedWindow:
+    return SlicedWindow(keys, ["moment", "opens", "start", "end"], minute_number("moment"))
+
+
+def _sweep(bookings: DataFrame, window: GroupWindow) -> DataFrame:
+    """Walk through each group's starts and ends in time order, and keep the slots that overlap anything.
 
-    A slot's ``overlaps`` is the weight that starts before it ends, less the weight that has ended when it
-    starts; its own is included. ``place`` numbers the slots by start from 0, and the later slots that it
+    A slot's ``overlaps`` counts the bookings that start before it ends, less those that have ended when it
+    starts; its own are included. ``place`` numbers the slots by start from 0, and the later slots that it
     overlaps are exactly those placed before its ``reach``.
     """
-    weight, opens = F.col("weight"), F.col("opens")
-    events = slots.selectExpr("*", "stack(2, start, 1, end, 0) AS (moment, opens)")
-    swept = SlicedWindow(keys, ["moment", "opens", "start", "end"], hour_start("moment")).add(
-        events,
-        started=sum_before(weight * opens),
-        ended=sum_before(weight * (1 - opens)),
-        slots_started=sum_before(opens),
+    slot = [*window.keys, "start", "end"]
+    events = bookings.groupBy(*slot).count().selectExpr("*", "stack(2, start, 1, end, 0) AS (moment, opens)")
+    count, opens = F.col("count"), F.col("opens")
+    swept = window.add(
+        events, started=sum_before(count * opens), ended=sum_before(count * (1 - opens)), place=sum_before(opens)
     )
-    return swept.groupBy(*keys, "start", "end").agg(
-        (F.max("started") - F.min("ended")).alias("overlaps"),
-        F.min("slots_started").alias("place"),
-        F.max("slots_started").alias("reach"),
+    return (
+        swept.groupBy(*slot)
+        .agg(
+            (F.max("started") - F.min("ended")).alias("overlaps"),
+            F.min("place").alias("place"),
+            F.max("place").alias("reach"),
+        )
+        .where("overlaps > 1")
     )
 
 
-def _with_nearby_holders(slots: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Add ``holders``: a short list, from the overlapping bookings, that includes their two least holders.
+def _nearby_holders(bookings: DataFrame) -> DataFrame:
+    """Per slot, a short list of the overlapping bookings' ``holders`` that includes the two least.
 
     Places are grouped into aligned blocks of 1, 2, 4 and so on. The places that a slot reaches make up at
     most two blocks of each size, and its own place lies in one of each size. Two slots overlap exactly if
     one lies in a block that the other reaches, so they can trade holders through the blocks.
     """
-    own = materialize(slots.join(_two_least(bookings, _SLOT), _SLOT), "slots")
+    slots = materialize(_two_least(bookings, ["resource", "place", "reach"]), "slots")
+    # At each size, the blocks strictly between ``home`` and ``beyond`` are reached. Only the outer ones that
+    # do not pair up into a block of the next size are listed. Nothing reaches block 0.
     memberships = (
-        own.selectExpr("*", "explode(sequence(0, length(bin(reach)) - 1)) AS size")
+        slots.selectExpr("*", "explode(sequence(0, length(bin(reach)) - 1)) AS size")
         .selectExpr("*", "shiftright(place, size) AS home", "shiftright(reach, size) AS beyond")
         .selectExpr(
             "*",
@@ -94,17 +100,16 @@ def _with_nearby_holders(slots: DataFrame, bookings: DataFrame) -> DataFrame:
     for_other_side = _two_least(offered, block).withColumn("reaches", ~F.col("reaches"))
     traded = memberships.drop("holders").join(materialize(for_other_side, "blocks"), block)
     return (
-        own.unionByName(traded.select(*own.columns))
-        .select(*_SLOT, "overlaps", F.explode("holders").alias("holder"))
-        .groupBy(*_SLOT, "overlaps")
-        .agg(F.collect_set("holder").alias("holders"))
+        slots.unionByName(traded.select(*slots.columns))
+        .groupBy("resource", "place")
+        .agg(F.array_distinct(F.flatten(F.collect_list("holders"))).alias("holders"))
     )
 
 
 def _two_least(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("holder")))
-        .where("_place <= 2")
+        rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("holder")))
+        .where("_rank <= 2")
         .groupBy(*keys)
         .agg(F.collect_list("holder").alias("holders"))
     )

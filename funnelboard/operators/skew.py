@@ -14,6 +14,7 @@ from funnelboard.sinks.folders import materialize
 SALTS = 4096
 TASK_GROUPS = 512
 BROADCAST_ROWS = 500_000
+SMALL_GROUP_ROWS = 1000
 
 
 def salt(*columns: Column | str) -> Column:
@@ -89,16 +90,27 @@ def whole_group(aggregate: Callable[[Column], Column], value: Column) -> Measure
 
 
 @dataclass(frozen=True)
-class SlicedWindow:
-    """``Window.partitionBy(keys).orderBy(order)`` that never puts a whole group in one task.
+class GroupWindow:
+    """``Window.partitionBy(keys).orderBy(order)``, for groups that are known to be small."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """``rows`` with one more column for each measure."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
+
+
+@dataclass(frozen=True)
+class SlicedWindow(GroupWindow):
+    """A window that never puts a whole group in one task, at the price of three shuffles in place of one.
 
     ``slice_by`` cuts each group into slices; it must not be null, nor fall along ``order``. Measures are
-    taken inside each slice. The slices' first rows then meet, one per slice, to learn what the rest of the
-    group adds, and carry that back. The result is exact.
+    taken inside each slice. The slices' first rows then meet to learn what the rest of the group adds, and
+    carry that back. The result is exact.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
     slice_by: Column
 
     @classmethod
@@ -109,26 +121,40 @@ class SlicedWindow:
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column for each measure."""
         inside = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        # ``_stay`` is null for a slice's first row, so those share a partition while the others keep theirs.
         across = Window.partitionBy(*self.keys, "_stay").orderBy("_slice")
-        is_envoy = F.col("_stay").isNull()
 
-        local = {"_stay": F.when(F.row_number().over(inside) > 1, F.col("_slice"))}
-        met, final = {}, {}
+        in_slices = {"_stay": F.when(F.row_number().over(inside) > 1, F.col("_slice"))}
+        between_slices, back_in_slices = {}, {}
         for name, measure in measures.items():
             carried = f"_carried_{name}"
-            local[name] = measure.over(measure.value, inside)
-            local[carried] = measure.summary(measure.value).over(_all_rows(inside))
-            met[carried] = F.when(is_envoy, measure.over(F.col(carried), across))
+            in_slices[name] = measure.over(measure.value, inside)
+            in_slices[carried] = measure.summary(measure.value).over(_all_rows(inside))
+            between_slices[carried] = F.when(F.isnull("_stay"), measure.over(F.col(carried), across))
             brought = F.first(carried, ignorenulls=True).over(_all_rows(inside))
-            final[name] = measure.combine(F.col(name), brought)
+            back_in_slices[name] = measure.combine(F.col(name), brought)
         return (
             rows.withColumn("_slice", self.slice_by)
-            .withColumns(local)
-            .withColumns(met)
-            .withColumns(final)
-            .drop("_slice", "_stay", *met)
+            .withColumns(in_slices)
+            .withColumns(between_slices)
+            .withColumns(back_in_slices)
+            .drop("_slice", "_stay", *between_slices)
         )
 
+    def only_where_needed(self, rows: DataFrame, compute: Callable[[DataFrame, GroupWindow], DataFrame]) -> DataFrame:
+        """``compute`` with this window for the large groups of ``rows``, and with a plain one for the rest.
+
+        The groups are counted first, so ``rows`` should be cheap to read again. Keys must not be null.
+        """
+        sizes = rows.groupBy(*self.keys).count()
+        large = materialize(sizes.where(F.col("count") > SMALL_GROUP_ROWS), "large-groups")
+        plain = GroupWindow(self.keys, self.order)
+        if large.isEmpty():
+            return compute(rows, plain)
+        large = lookup_side(large)
+        in_small, in_large = (rows.join(large, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        return compute(in_small, plain).unionByName(compute(in_large, self))
+
 
 def _all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,7 +12,7 @@ from funnelboard.columns import CANCELLED
 from funnelboard.functions.clock import follows_within, interval, minute_number
 from funnelboard.functions.labels import is_filled
 from funnelboard.operators.funnel import in_scope
-from funnelboard.operators.skew import SlicedWindow, previous_row
+from funnelboard.operators.skew import GroupWindow, SlicedWindow, previous_row
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.parquet import BatchLog
 from funnelboard.sources.tables import Tables
@@ -98,15 +98,17 @@ class RepeatSales(UpdateJob):
         recent = earlier.where(F.col("seen_ts") >= _latest(earlier, "seen_ts") - interval(self.gap))
         sightings = self._sightings.write(batch, rows.unionByName(recent.withColumn("is_new", F.lit(False))))
         in_turn = SlicedWindow(["service_id"], ["seen_ts", "update_id"], minute_number("seen_ts"))
-        repeats = (
+        self._repeats.write(batch, in_turn.only_where_needed(sightings, self._find_repeats))
+
+    def read(self) -> DataFrame:
+        return self._repeats.read()
+
+    def _find_repeats(self, sightings: DataFrame, in_turn: GroupWindow) -> DataFrame:
+        return (
             in_turn.add(sightings, before=previous_row("order_id", "seen_ts"))
             .where(F.col("is_new") & follows_within("before.seen_ts", "seen_ts", self.gap))
             .selectExpr("*", "before.order_id AS previous_order_id", "before.seen_ts AS previous_seen_ts")
         )
-        self._repeats.write(batch, repeats)
-
-    def read(self) -> DataFrame:
-        return self._repeats.read()
 
 
 def streaming_stalled_orders(

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from funnelboard.operators import skew
 from funnelboard.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import worked_example, write_tables
@@ -28,6 +29,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat the test tables' hot keys as large, so that both the sliced and the plain windows get rows."""
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 20)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 7,000 orders."""
@@ -46,6 +53,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A dozen such orders, so that most territories and days have next to nothing."""
+    return write_tables(tmp_path_factory.mktemp("sparse"), **awkward_tables(seed=102, orders=12))
+
+
 @pytest.fixture(scope="session")
 def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Seven orders whose report has been worked out by hand."""

@@ -118,12 +118,12 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query: Callable) -> None:
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, sparse_dir, empty_dir, query: Callable) -> None:
     def check(data_dir: str) -> None:
         assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
+        list(pool.map(check, [sample_dir, awkward_dir, sparse_dir, empty_dir]))
 
 
 def test_only_estimates_and_models_lack_sql() -> None:
