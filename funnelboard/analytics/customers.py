@@ -13,8 +13,8 @@ from funnelboard.functions.labels import is_filled
 from funnelboard.operators.funnel import scope_filter
 from funnelboard.operators.graphs import connected_components, sharing_edges, trace_roots
 from funnelboard.operators.skew import SlicedWindow, salt, salted_lookup, whole_group
+from funnelboard.scratch import materialize
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import materialize
 from funnelboard.sources.tables import Tables
 
 MIN_PHONE_DIGITS = 8

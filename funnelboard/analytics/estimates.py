@@ -10,8 +10,8 @@ from funnelboard.functions.numbers import lenient_double, or_zero
 from funnelboard.operators.funnel import scope_filter
 from funnelboard.operators.grids import fill_grid
 from funnelboard.operators.skew import task_group
+from funnelboard.scratch import scratch_folder
 from funnelboard.settings import DEFAULT_PERIOD, DEFAULT_SPEC, DateRange, ReportSpec
-from funnelboard.sinks.folders import scratch_folder
 from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.tables import Tables
 

@@ -14,5 +14,11 @@ TARGETS = ("target_io", "target_re", "target_ps")
 GOALS = ("target_io", "drr_io", "target_re", "drr_re", "target_ps", "drr_ps")
 MEASURES = COUNTS + GOALS
 
+PATH_SCHEMA = "branch string, wok string, sto string"
+DATED_SCORECARD_SCHEMA = "business_date date, branch string, wok string, " + ", ".join(
+    f"{name} double" if name.startswith("drr_") else f"{name} bigint" for name in MEASURES
+)
+
+# The process state of an order that was given up, and the order type that ends a line.
 CANCELLED = "CANCELLED"
 TERMINATE = "TERMINATE"

@@ -8,14 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.columns import MEASURES, PATH
+from funnelboard.columns import DATED_SCORECARD_SCHEMA, MEASURES, PATH
 from funnelboard.functions.clock import wall_time
 from funnelboard.operators.extract import dated_extracts, entered_on
 from funnelboard.operators.funnel import daily_counts, region_sales
-from funnelboard.operators.scorecard import BY_DATE, MEASURES_DDL, level_rows
+from funnelboard.operators.scorecard import BY_DATE, level_rows
 from funnelboard.plans.scorecards import cards_for
+from funnelboard.scratch import cached, scratch_folder
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_PERIOD, DEFAULT_RUN, DEFAULT_SPEC, DateRange, ReportSpec
-from funnelboard.sinks.folders import Folder, cached, scratch_folder
+from funnelboard.sinks.folders import Folder
 from funnelboard.sinks.parquet import DatedTable, replace_table
 from funnelboard.sources.tables import Tables
 
@@ -67,8 +68,7 @@ def backfill_scorecards(
 
     All missing dates come from one scan of the orders. If none is missing, the orders are not read.
     """
-    schema = f"business_date date, branch string, wok string, {MEASURES_DDL}"
-    stored = DatedTable(tables.spark, f"{output_dir}/wok_scorecards", schema)
+    stored = DatedTable(tables.spark, f"{output_dir}/wok_scorecards", DATED_SCORECARD_SCHEMA)
     # A date's folder alone proves nothing, since the job may have stopped while moving files into it.
     receipts = Folder(tables.spark, f"{output_dir}/backfilled", "dates")
     ranges = (DateRange(*map(date.fromisoformat, receipt.split("_"))) for receipt in receipts.finished())

@@ -17,10 +17,10 @@ from funnelboard.operators.matrix import display_matrix
 from funnelboard.operators.runs import run_calendar, single_run
 from funnelboard.operators.scorecard import hierarchy_sort, level_rows, nonempty_guard
 from funnelboard.plans.scorecards import cards_for
+from funnelboard.scratch import cached, scratch_folder
 from funnelboard.session import side_by_side
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN, DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.export import read_snapshot, snapshot_overwrite
-from funnelboard.sinks.folders import cached, scratch_folder
 from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.schemas import ORDER_COLUMNS
 from funnelboard.sources.tables import Tables

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.columns import COUNTS, PATH
-from funnelboard.functions.clock import day_of
+from funnelboard.columns import COUNTS, PATH, PATH_SCHEMA
+from funnelboard.functions.clock import day_of, falls_on_any
 from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.operators.versions import as_versions
+from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import Folder, scratch_folder
+from funnelboard.sinks.folders import Folder
 from funnelboard.sinks.order_table import BATCHES_PER_SNAPSHOT, OrderTable
 from funnelboard.sinks.parquet import replace_partitions
 from funnelboard.sinks.running_counts import RunningCounts
@@ -45,7 +46,8 @@ def merge_updates(tables: Tables, output_dir: str) -> OrderTable:
     arrivals = updates.groupBy("source").agg(F.count("*"), F.min("order_id"), F.max("order_id")).collect()
     waiting = {day: (f"{day}_{size}", ids) for day, size, *ids in arrivals if f"{day}_{size}" not in merged}
     if waiting:
-        inbox = _by_source(updates.where(F.col("source").isin(*waiting)))
+        # Filed by day once, so that each batch reads its own rows and not the whole feed.
+        inbox = materialize(updates.where(falls_on_any("received_ts", waiting)), "inbox", partition_by="source")
         _quarantine(inbox, output_dir)
         for day, (receipt, id_range) in sorted(waiting.items()):
             merge(inbox.where(F.col("source") == day), receipt, tuple(id_range))
@@ -57,7 +59,7 @@ def refresh_counts(tables: Tables, output_dir: str, spec: ReportSpec = DEFAULT_S
 
     A replaced version takes back what it had added, so moved and withdrawn milestones come out right.
     """
-    counts = RunningCounts(tables.spark, f"{output_dir}/funnel", "branch string, wok string, sto string", COUNTS)
+    counts = RunningCounts(tables.spark, f"{output_dir}/funnel", PATH_SCHEMA, COUNTS)
     changes = merge_updates(tables, output_dir).changes
     for batch in changes.batches():
         if not counts.includes(batch):
@@ -79,12 +81,5 @@ def incremental_funnel_refresh(
     return refresh_counts(Tables(spark, data_dir), output_dir or scratch_folder(spark, "upkeep"), spec).table.read()
 
 
-def _by_source(rows: DataFrame) -> DataFrame:
-    """``rows`` filed by ``source`` in scratch space, so that each batch reads its own and not the whole feed."""
-    path = scratch_folder(rows.sparkSession, "inbox")
-    rows.write.parquet(path, partitionBy="source")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _quarantine(rows: DataFrame, output_dir: str) -> None:
     replace_partitions(rows.where(F.col("order_id").isNull()), f"{output_dir}/quarantine", "source")

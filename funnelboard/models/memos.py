@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import wall_time
-from funnelboard.sinks.folders import scratch_folder
+from funnelboard.scratch import scratch_folder
 from funnelboard.sources.tables import Tables
 
 _FEATURES = 1 << 13

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import follows_within, seconds_between, wall_time
 from funnelboard.operators.funnel import scope_filter
+from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import materialize, scratch_folder
 from funnelboard.sources.tables import Tables
 
 PREDICTORS = ("branch", "wok", "sto_co", "channel_name", "payment_method", "product_commercial_name", "io_hour")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import follows_within
 from funnelboard.operators.funnel import region_sales
+from funnelboard.scratch import materialize
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import materialize
 from funnelboard.sources.tables import Tables
 
 TRAITS = ("ps_share", "fast_share", "ezw_share")

@@ -14,8 +14,8 @@ from funnelboard.functions.clock import after_midnight, date_array, day_of, day_
 from funnelboard.functions.numbers import or_zero
 from funnelboard.operators.funnel import scope_filter
 from funnelboard.operators.grids import fill_grid
+from funnelboard.scratch import materialize
 from funnelboard.settings import DEFAULT_SPEC, DateRange, ReportSpec
-from funnelboard.sinks.folders import materialize
 from funnelboard.sources.tables import Tables
 
 DEFAULT_TRAINING = DateRange(date(2024, 4, 1), date(2024, 5, 19))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelboard.sinks.folders import materialize
+from funnelboard.scratch import materialize
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

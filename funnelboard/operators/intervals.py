@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import minute_number
 from funnelboard.operators.skew import GroupWindow, SlicedWindow, sum_before
-from funnelboard.sinks.folders import materialize
+from funnelboard.scratch import materialize
 
 _SLOT = ["resource", "start", "end"]
 _HOLDING = ["resource", "holder"]

@@ -7,15 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelboard.functions.clock import (
-    after_midnight,
-    day_of,
-    day_type,
-    interval,
-    last_instant,
-    period_of,
-    wall_time,
-)
+from funnelboard.functions.clock import after_midnight, day_of, day_type, interval, last_instant, period_of, wall_time
 from funnelboard.operators.skew import lookup_side
 from funnelboard.settings import ReportSpec
 

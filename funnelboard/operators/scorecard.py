@@ -29,7 +29,6 @@ from funnelboard.settings import ReportSpec
 
 LEVELS = ("branch", "wok")
 BY_DATE = ("business_date",)
-MEASURES_DDL = ", ".join(f"{name} {'double' if name.startswith('drr_') else 'bigint'}" for name in MEASURES)
 
 
 def scorecards(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelboard.functions.numbers import or_zero
-from funnelboard.sinks.folders import materialize
+from funnelboard.scratch import materialize
 
 SALTS = 4096
 TASK_GROUPS = 512

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.operators.extract import daily_extract
+from funnelboard.operators.grids import distinct_dates
 from funnelboard.operators.leaderboard import digests, leaderboards
 from funnelboard.operators.matrix import cell_bands, display_matrix
 from funnelboard.operators.runs import run_calendar
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.parquet import distinct_dates
 from funnelboard.sources.tables import Tables
 
 

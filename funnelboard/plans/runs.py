@@ -14,12 +14,11 @@ from funnelboard.columns import COUNTS
 from funnelboard.functions.clock import date_array, day_of, last_instant
 from funnelboard.functions.numbers import or_zero
 from funnelboard.operators.funnel import event_counts, milestone_events, region_sales, with_report_columns
-from funnelboard.operators.grids import pad_grid
+from funnelboard.operators.grids import distinct_dates, pad_grid
 from funnelboard.operators.runs import run_calendar, runs_of_kind, single_run, with_next_cutoff
 from funnelboard.operators.scorecard import region_totals
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.parquet import distinct_dates
 from funnelboard.sources.tables import Tables
 
 STORED_FUNNEL_QUERY = """

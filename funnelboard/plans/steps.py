@@ -37,9 +37,9 @@ from funnelboard.operators.territory import territory_distinct, territory_lookup
 from funnelboard.plans.publications import attainment_leaderboard, daily_order_extract
 from funnelboard.plans.runs import FunnelRequest, bound_query
 from funnelboard.plans.scorecards import cards_for, funnel_conversion
+from funnelboard.scratch import scratch_folder
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.export import export_grid, read_snapshot, snapshot_overwrite
-from funnelboard.sinks.folders import scratch_folder
 from funnelboard.sources.schemas import ORDER_COLUMNS, TRACKED_COLUMNS
 from funnelboard.sources.tables import Tables
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.operators.skew import lookup_side
-from funnelboard.sinks.folders import materialize, scratch_folder
+from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.tables import Tables
 

@@ -16,11 +16,6 @@ from pyspark.sql.types import StructType
 from funnelboard.sinks.folders import Folder, claim
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column, in order. The calendar bounds how many there can be."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
-
-
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return it as stored."""
     claim(rows.sparkSession, path)

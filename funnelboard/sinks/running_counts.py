@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelboard.operators.funnel import sums
-from funnelboard.sinks.folders import Folder, cached
-from funnelboard.sinks.parquet import BatchLog, DatedTable, distinct_dates
+from funnelboard.operators.grids import distinct_dates
+from funnelboard.scratch import cached
+from funnelboard.sinks.folders import Folder
+from funnelboard.sinks.parquet import BatchLog, DatedTable
 
 
 class RunningCounts:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelboard.scratch import scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import scratch_folder
 from funnelboard.sources.tables import Tables
 
 ARRIVAL = ("received_ts", "update_id")

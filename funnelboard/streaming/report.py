@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
-from funnelboard.columns import COUNTS, PATH
+from funnelboard.columns import COUNTS, DATED_SCORECARD_SCHEMA, PATH, PATH_SCHEMA
 from funnelboard.functions.clock import after_midnight, day_of, interval, next_daily
 from funnelboard.operators.extract import latest_per_service
 from funnelboard.operators.funnel import event_counts, in_scope, milestone_events, region_sales
-from funnelboard.operators.scorecard import MEASURES_DDL
 from funnelboard.operators.versions import latest_versions, signed_changes, version_of, version_timeline
 from funnelboard.plans.shortcuts import scorecards_from_counts
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
@@ -42,12 +41,11 @@ class LiveScorecard(UpdateJob):
 
     @cached_property
     def _counts(self) -> RunningCounts:
-        return RunningCounts(self.spark, f"{self.folder}/funnel", "branch string, wok string, sto string", COUNTS)
+        return RunningCounts(self.spark, f"{self.folder}/funnel", PATH_SCHEMA, COUNTS)
 
     @cached_property
     def _scorecards(self) -> DatedTable:
-        schema = f"business_date date, branch string, wok string, {MEASURES_DDL}"
-        return DatedTable(self.spark, f"{self.folder}/wok_scorecards", schema)
+        return DatedTable(self.spark, f"{self.folder}/wok_scorecards", DATED_SCORECARD_SCHEMA)
 
     @cached_property
     def _calendar(self) -> Folder:

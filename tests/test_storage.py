@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelboard import Tables
+from funnelboard.scratch import scratch_folder
 from funnelboard.sinks.export import export_grid, read_snapshot, snapshot_overwrite
-from funnelboard.sinks.folders import scratch_folder
 from funnelboard.sinks.parquet import BatchLog, DatedTable, replace_table
 from funnelboard.sources.database import Database, land_snapshot
 from funnelboard.sources.pruning import covering_ranges
@@ -103,3 +104,9 @@ def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused() -> None:
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")

@@ -50,6 +50,18 @@ def test_result_is_current_after_each_batch_and_restart(spark, tmp_path, monkeyp
     assert not stored.isEmpty()
 
 
+def test_waiting_files_can_be_taken_one_at_a_time(spark, tmp_path) -> None:
+    feed = awkward_tables(seed=12, orders=100)["order_updates"]
+    data_dir = write_tables(tmp_path, order_updates=feed[:100])
+    append_rows(data_dir, "order_updates", feed[100:])
+    tables = Tables(spark, data_dir)
+    job = LateMilestones(tables)
+    stream = job.start(tables.update_stream(files_per_batch=1))
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 2
+    assert_matches_sql(job.read(), EXPECTED[LateMilestones], data_dir)
+
+
 def test_a_closed_scorecard_is_never_rewritten(spark, tmp_path) -> None:
     data_dir = write_tables(tmp_path / "tables", **worked_example())
     job = LiveScorecard(Tables(spark, data_dir), str(tmp_path / "job"))
