@@ -43,6 +43,7 @@ def merge_updates(tables: Tables, output_dir: str) -> OrderTable:
         merge(initial, _INITIAL)
 
     updates = tables.updates.withColumn("source", day_of("received_ts"))
+    # One row per calendar day.
     arrivals = updates.groupBy("source").agg(F.count("*"), F.min("order_id"), F.max("order_id")).collect()
     waiting = {day: (f"{day}_{size}", ids) for day, size, *ids in arrivals if f"{day}_{size}" not in merged}
     if waiting:

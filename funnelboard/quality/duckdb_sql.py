@@ -2,6 +2,7 @@
 
 from funnelboard.operators.duckdb_sql import (
     MEASURES,
+    NEWEST_FIRST,
     SALES,
     TRACKED,
     closing,
@@ -13,6 +14,9 @@ from funnelboard.operators.duckdb_sql import (
 from funnelboard.plans.duckdb_sql import WOK_SCORECARD
 from funnelboard.sources.schemas import SCHEMAS
 
+_LATEST_ROW = f"""row_number() OVER (
+    PARTITION BY order_id ORDER BY last_update DESC, {TRACKED.replace(",", " DESC,")} DESC) = 1"""
+
 ORDER_VALIDATION = """
     FROM (SELECT order_id, service_id, sto_co, last_update, concat_ws(',',
               CASE WHEN order_id IS NULL THEN 'no_order_id' END,
@@ -84,6 +88,18 @@ FEED_DELAY_AUDIT = f"""
           WHERE order_id IS NOT NULL AND last_update IS NOT NULL GROUP BY order_id, last_update)
     GROUP BY 1"""
 
+FEED_TABLE_DRIFT = f"""
+    SELECT f.last_update::DATE AS change_date,
+           CASE WHEN t.order_id IS NULL THEN 'missing_from_table'
+                WHEN coalesce(t.last_update, '-infinity') < f.last_update THEN 'table_behind'
+                WHEN coalesce(f.last_update, '-infinity') < t.last_update THEN 'feed_behind'
+                WHEN f IS DISTINCT FROM t THEN 'conflict' ELSE 'same' END AS status,
+           count(*) AS orders
+    FROM (SELECT {TRACKED} FROM order_updates WHERE order_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}) = 1) f
+    LEFT JOIN (SELECT {TRACKED} FROM order_detail QUALIFY {_LATEST_ROW}) t ON f.order_id = t.order_id
+    GROUP BY 1, 2"""
+
 
 def _tidied(*names: str) -> str:
     return ", ".join(f"{tidy(name)} AS {name}" for name in names)
@@ -96,8 +112,7 @@ def _figures(scorecard: str) -> str:
 _CLEANED_SCORECARD = f"""
     WITH order_detail AS (
         SELECT * REPLACE ({_tidied("region", "order_type", "branch", "wok", "sto_co")})
-        FROM (FROM main.order_detail QUALIFY order_id IS NULL OR row_number() OVER (
-            PARTITION BY order_id ORDER BY last_update DESC, {TRACKED.replace(",", " DESC,")} DESC) = 1)),
+        FROM (FROM main.order_detail QUALIFY order_id IS NULL OR {_LATEST_ROW})),
     territory AS (
         FROM (SELECT {_tidied("regional", "branch", "wok", "sto")} FROM main.territory WHERE sto IS NOT NULL)
         GROUP BY regional, branch, wok, sto

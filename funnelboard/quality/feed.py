@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.functions.clock import after_midnight, hour_start, seconds_between
+from funnelboard.functions.clock import after_midnight, day_of, hour_start, seconds_between
+from funnelboard.operators.versions import as_versions, version_of
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
+from funnelboard.sources.schemas import TRACKED_COLUMNS
 from funnelboard.sources.tables import Tables
 
 # A change that takes longer than the time between two runs misses at least one report.
@@ -42,3 +44,44 @@ def delays_by_hour(updates: DataFrame, spec: ReportSpec) -> DataFrame:
 def feed_delay_audit(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The feed's delay hour by hour, to tell an outage from a slow hour of sales."""
     return delays_by_hour(Tables(spark, data_dir).updates, spec)
+
+
+def version_agreement(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each order in the feed, its ``last_update`` there and how the order table compares.
+
+    ``status`` is ``missing_from_table``, ``table_behind``, ``feed_behind`` (a message was lost), ``conflict``
+    (equally recent but different) or ``same``.
+    """
+    content = F.struct("last_update", *(name for name in TRACKED_COLUMNS if name != "last_update"))
+    in_feed = F.col("update_id").isNotNull()
+    feed, table = F.col("feed"), F.col("stored")
+
+    def recency(side: Column) -> Column:
+        # Inside a struct, a null time compares as the oldest.
+        return F.struct(side["last_update"].alias("at"))
+
+    status = (
+        F.when(table.isNull(), "missing_from_table")
+        .when(recency(table) < recency(feed), "table_behind")
+        .when(recency(table) > recency(feed), "feed_behind")
+        .when(table != feed, "conflict")
+        .otherwise("same")
+    )
+    return (
+        updates.unionByName(as_versions(orders))
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.max_by(content, F.when(in_feed, version_of([]))).alias("feed"),
+            F.max(F.when(~in_feed, content)).alias("stored"),
+        )
+        .where(feed.isNotNull())
+        .select("order_id", "feed.last_update", status.alias("status"))
+    )
+
+
+def feed_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders the feed and the order table disagree on, by day, which explains why their reports differ."""
+    tables = Tables(spark, data_dir)
+    compared = version_agreement(tables.orders, tables.updates)
+    return compared.groupBy(day_of("last_update").alias("change_date"), "status").agg(F.count("*").alias("orders"))

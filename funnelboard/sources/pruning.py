@@ -23,5 +23,6 @@ def covering_ranges(rows: DataFrame, columns: Sequence[str]) -> Column:
         return reduce(operator.and_, sides)
 
     limits = (F.struct(F.min(name), F.max(name)).alias(name) for name in columns)
+    # One row per pattern of nulls, so at most four for two columns.
     boxes = rows.groupBy(*(F.isnull(name) for name in columns)).agg(*limits).collect()
     return reduce(operator.or_, map(covers, boxes), F.lit(False))

@@ -12,6 +12,8 @@ from funnelboard.analytics import duckdb_sql as analytics_sql
 from funnelboard.catalog import find_queries
 from funnelboard.jobs import duckdb_sql as jobs_sql
 from funnelboard.jobs import history, report, upkeep
+from funnelboard.models import duckdb_sql as models_sql
+from funnelboard.models import targets
 from funnelboard.plans import duckdb_sql as report_sql
 from funnelboard.plans import publications, runs, scorecards, shortcuts, steps
 from funnelboard.quality import audits, cleaning, feed, validation
@@ -107,6 +109,7 @@ EXPECTED = {
     audits.extract_scorecard_reconciliation: quality_sql.EXTRACT_SCORECARD_RECONCILIATION,
     cleaning.scorecard_cleaning_impact: quality_sql.SCORECARD_CLEANING_IMPACT,
     feed.feed_delay_audit: quality_sql.FEED_DELAY_AUDIT,
+    feed.feed_table_drift: quality_sql.FEED_TABLE_DRIFT,
     live_report.streaming_scorecard: streaming_sql.STREAMING_SCORECARD,
     live_report.streaming_daily_extract: streaming_sql.STREAMING_DAILY_EXTRACT,
     milestones.streaming_hourly_funnel: streaming_sql.STREAMING_HOURLY_FUNNEL,
@@ -114,6 +117,7 @@ EXPECTED = {
     milestones.streaming_target_reached: streaming_sql.STREAMING_TARGET_REACHED,
     alerts.streaming_stalled_orders: streaming_sql.STREAMING_STALLED_ORDERS,
     alerts.streaming_repeat_sales: streaming_sql.STREAMING_REPEAT_SALES,
+    targets.proposed_sto_targets: models_sql.PROPOSED_STO_TARGETS,
 }
 
 

@@ -9,57 +9,22 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from funnelboard.models import duckdb_sql
 from funnelboard.models.memos import fallout_memo_classifier
 from funnelboard.models.orders import install_time_model, ps_completion_model
 from funnelboard.models.peers import TRAITS, sto_peer_groups, with_peer_group
 from funnelboard.models.volume import closing_nowcast, daily_io_forecast
-from funnelboard.operators.duckdb_sql import SALES, dates
 from tests.builders import at, sale, write_tables
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 
-INSTALLS = f"""(SELECT *, epoch(ps_ts - io_ts) / 3600 AS actual_hours FROM {SALES}
-                WHERE actual_hours > 0 AND actual_hours <= 720)"""
-IN_TRAINING = "io_ts::DATE BETWEEN '2024-04-01' AND '2024-05-19'"
-
 # Each model with its predicted column, and SQL for all of its other columns.
 KNOWN_COLUMNS = {
-    ps_completion_model: (
-        "probability",
-        f"""SELECT order_id, io_ts, CASE WHEN io_ts < '2024-05-28'
-                   THEN coalesce(ps_ts BETWEEN io_ts AND io_ts + INTERVAL 168 HOUR, false) END AS succeeded
-            FROM {SALES} WHERE io_ts >= '2024-05-20'""",
-    ),
-    install_time_model: (
-        "predicted_hours",
-        f"SELECT order_id, io_ts, actual_hours FROM {INSTALLS} WHERE ps_ts >= '2024-05-20'",
-    ),
-    daily_io_forecast: (
-        "forecast_io",
-        f"""SELECT wok, business_date, count(*) FILTER (io_ts::DATE = business_date) AS actual_io,
-                   count(*) FILTER ({IN_TRAINING}) / 49 AS baseline_io
-            FROM {SALES}, {dates("2024-05-20", "2024-05-26")} GROUP BY 1, 2 HAVING baseline_io > 0""",
-    ),
-    closing_nowcast: (
-        "predicted_io",
-        f"""SELECT wok, as_of, count(*) FILTER (io_ts BETWEEN as_of::DATE AND as_of) AS io_so_far,
-                   count(*) FILTER (io_ts::DATE = as_of::DATE) AS final_io
-            FROM {SALES}, (SELECT business_date + to_minutes(h * 60 + 15) AS as_of
-                           FROM {dates("2024-05-20")}, range(8, 22) hours(h))
-            GROUP BY 1, 2 HAVING bool_or({IN_TRAINING})""",
-    ),
-    sto_peer_groups: (
-        "peer_group",
-        f"""SELECT sto, count(*) AS io, count(ps_ts) / io AS ps_share,
-                   count(*) FILTER (ps_ts BETWEEN io_ts AND io_ts + INTERVAL 24 HOUR) / io AS fast_share,
-                   count(*) FILTER (segment = 'ezw') / io AS ezw_share
-            FROM {SALES} WHERE io_ts IS NOT NULL AND sto IS NOT NULL GROUP BY sto HAVING io >= 5""",
-    ),
-    fallout_memo_classifier: (
-        "predicted_category",
-        """SELECT order_id, fallout_ts, fallout_category FROM order_detail
-           WHERE fallout_ts IS NOT NULL AND c_engineermemo IS NOT NULL
-             AND (fallout_ts >= '2024-05-20' OR fallout_category IS NULL)""",
-    ),
+    ps_completion_model: ("probability", duckdb_sql.COMPLETION_OUTCOMES),
+    install_time_model: ("predicted_hours", duckdb_sql.ACTUAL_INSTALL_HOURS),
+    daily_io_forecast: ("forecast_io", duckdb_sql.ACTUAL_AND_BASELINE_IO),
+    closing_nowcast: ("predicted_io", duckdb_sql.IO_AT_CUTOFFS),
+    sto_peer_groups: ("peer_group", duckdb_sql.STO_TRAITS),
+    fallout_memo_classifier: ("predicted_category", duckdb_sql.HELD_OUT_FALLOUTS),
 }
 
 
@@ -84,7 +49,7 @@ def test_completion_chances_rank_orders_and_are_calibrated(spark, sample_dir, la
 
 def test_install_times_beat_the_training_median(spark, sample_dir, large_dir) -> None:
     for data_dir, ratio in ((sample_dir, 1.0), (large_dir, 0.9)):
-        [(median,)] = sql_rows(f"SELECT median(actual_hours) FROM {INSTALLS} WHERE ps_ts < '2024-05-20'", data_dir)
+        [(median,)] = sql_rows(duckdb_sql.MEDIAN_TRAINING_HOURS, data_dir)
         rows = install_time_model(spark, data_dir).collect()
         error = fmean(abs(row.actual_hours - row.predicted_hours) for row in rows)
         assert error < ratio * fmean(abs(row.actual_hours - median) for row in rows)
