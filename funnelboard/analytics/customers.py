@@ -12,7 +12,7 @@ from funnelboard.functions.clock import follows_within, month_of, period_of, sec
 from funnelboard.functions.labels import is_filled
 from funnelboard.operators.funnel import scope_filter
 from funnelboard.operators.graphs import connected_components, sharing_edges, trace_roots
-from funnelboard.operators.skew import SlicedWindow, salt, salted_lookup, whole_group
+from funnelboard.operators.skew import SlicedWindow, lookup, salt, whole_group
 from funnelboard.scratch import materialize
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.tables import Tables
@@ -37,7 +37,7 @@ def churn_by_channel(orders: DataFrame, spec: ReportSpec, within: timedelta) ->
     )
     endings = done.where(F.col("order_type") == TERMINATE).select("service_id", F.col("ps_ts").alias("ended"))
     churned = (
-        salted_lookup(endings.distinct(), activations, "service_id")
+        lookup(endings, activations, ["service_id"])
         .where((F.col("ended") > F.col("ps_ts")) & follows_within("ps_ts", "ended", within))
         .groupBy(*activations.columns)
         .agg(F.min("ended").alias("ended"))
@@ -80,7 +80,7 @@ def attempt_chains(orders: DataFrame) -> DataFrame:
         .agg(F.min("order_id_prev").alias("parent")),
         "attempts",
     )
-    links = known.where("parent <> node").join(known.selectExpr("node AS parent"), "parent", "left_semi")
+    links = lookup(known.where("parent <> node"), known.selectExpr("node AS parent"), ["parent"])
     retries = SlicedWindow.unordered(["root"], "node").add(trace_roots(links), retries=whole_group(F.sum, F.lit(1)))
     retries = materialize(retries, "attempts")
     firsts = retries.where("steps = 1").selectExpr("root AS node", "root", "0L AS steps", "retries").distinct()

@@ -1,8 +1,7 @@
 """Following links between rows, to any depth, in a logarithmic number of passes.
 
-Each pass is written to shared scratch space. A lost executor therefore costs at most one pass, and every
-join is between plain tables of known size, which Spark broadcasts if they are small and otherwise splits
-where they are skewed. No node's neighbours are ever gathered in one place.
+Each pass is written to shared scratch space, so a lost executor costs at most one pass. Joins go through
+``skew.lookup``, and no node's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelboard.operators.skew import fits_broadcast, lookup
 from funnelboard.scratch import materialize
 
 
@@ -23,18 +23,15 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """
     start = links.selectExpr("node", "parent AS ancestor", "1L AS steps", "false AS rooted")
     state = materialize(start, "links")
-    searching, searching_before = state.count(), None
+    size = state.count()
+    searching, searching_before = size, None
     while searching not in (0, searching_before):
         onward = state.toDF("ancestor", "next_ancestor", "next_steps", "next_rooted")
-        jumped = (
-            state.where("NOT rooted")
-            .join(onward, "ancestor", "left")
-            .selectExpr(
-                "node",
-                "coalesce(next_ancestor, ancestor) AS ancestor",
-                "steps + coalesce(next_steps, 0) AS steps",
-                "coalesce(next_rooted, true) AS rooted",
-            )
+        jumped = lookup(state.where("NOT rooted"), onward, ["ancestor"], "left", size).selectExpr(
+            "node",
+            "coalesce(next_ancestor, ancestor) AS ancestor",
+            "steps + coalesce(next_steps, 0) AS steps",
+            "coalesce(next_rooted, true) AS rooted",
         )
         state = materialize(jumped.unionByName(state.where("rooted")), "links")
         searching, searching_before = state.where("NOT rooted").count(), searching
@@ -63,18 +60,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor per pass, whatever its diameter. Finished components drop out.
     """
     edges = materialize(_simplified(edges), "edges")
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
-        merges.append(leaders)
+    merges: list[tuple[DataFrame, int]] = []
+    while max_nodes := 2 * edges.count():
+        leaders = materialize(_leaders(edges, pass_no=len(merges)), "leaders")
+        merges.append((leaders, max_nodes))
         for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            led = lookup(edges, leaders.toDF(end, "leader"), [end], max_rows=max_nodes)
+            edges = led.drop(end).withColumnRenamed("leader", end)
         edges = materialize(_simplified(edges), "edges")
 
-    components = edges.toDF("node", "component")
-    for leaders in reversed(merges):
-        merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
+    components, known_nodes = edges.toDF("node", "component"), 0
+    for leaders, max_nodes in reversed(merges):
+        merged = lookup(leaders, components.toDF("leader", "component"), ["leader"], "left", known_nodes)
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        known_nodes = max_nodes
+        if not fits_broadcast(known_nodes):
+            components = materialize(components, "components")
     return components
 
 
@@ -82,9 +83,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: whichever of itself and its neighbours ranks first.
+
+    A ranking is kept for two passes, which is what it takes to collapse a hub of any size. The first is by
+    node number, and so folds the groups of ``sharing_edges`` straight into their centres.
+    """
+
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.col(name) if pass_no < 2 else F.xxhash64(F.lit(pass_no // 2), name)
 
     better_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import minute_number
-from funnelboard.operators.skew import GroupWindow, SlicedWindow, sum_before
+from funnelboard.operators.skew import GroupWindow, SlicedWindow, lookup, sum_before
 from funnelboard.scratch import materialize
 
 _SLOT = ["resource", "start", "end"]
@@ -28,12 +28,12 @@ def clashing_bookings(bookings: DataFrame) -> DataFrame:
     """
     bookings = materialize(bookings.distinct(), "bookings")
     slots = materialize(_in_time_order(["resource"]).only_where_needed(bookings, _sweep), "slots")
-    crowded = materialize(bookings.join(slots, _SLOT), "bookings")
+    crowded = materialize(lookup(bookings, slots, _SLOT), "bookings")
 
-    several = materialize(crowded.groupBy(*_HOLDING).count().where("count > 1"), "holders")
-    own = _sweep(crowded.join(several, _HOLDING, "left_semi"), _in_time_order(_HOLDING))
+    several = materialize(crowded.groupBy(*_HOLDING).count().where("count > 1").drop("count"), "holders")
+    own = _sweep(lookup(crowded, several, _HOLDING), _in_time_order(_HOLDING))
     return (
-        crowded.join(materialize(_nearby_holders(crowded), "holders"), ["resource", "place"])
+        lookup(crowded, materialize(_nearby_holders(crowded), "holders"), ["resource", "place"])
         .join(own.select("holder", *_SLOT, F.col("overlaps").alias("own_overlaps")), ["holder", *_SLOT], "left")
         .select(
             *bookings.columns,
@@ -73,7 +73,7 @@ def _sweep(bookings: DataFrame, window: GroupWindow) -> DataFrame:
 
 
 def _nearby_holders(bookings: DataFrame) -> DataFrame:
-    """Per slot, a short list of the overlapping bookings' ``holders`` that includes the two least.
+    """Per slot, the two least ``holders`` among the bookings that overlap it, its own included.
 
     Places are grouped into aligned blocks of 1, 2, 4 and so on. The places that a slot reaches make up at
     most two blocks of each size, and its own place lies in one of each size. Two slots overlap exactly if
@@ -98,11 +98,11 @@ def _nearby_holders(bookings: DataFrame) -> DataFrame:
     block = ["resource", "size", "block", "reaches"]
     offered = memberships.select(*block, F.explode("holders").alias("holder")).distinct()
     for_other_side = _two_least(offered, block).withColumn("reaches", ~F.col("reaches"))
-    traded = memberships.drop("holders").join(materialize(for_other_side, "blocks"), block)
+    traded = lookup(memberships.drop("holders"), materialize(for_other_side, "blocks"), block)
     return (
         slots.unionByName(traded.select(*slots.columns))
         .groupBy("resource", "place")
-        .agg(F.array_distinct(F.flatten(F.collect_list("holders"))).alias("holders"))
+        .agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders")))), 1, 2).alias("holders"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import after_midnight, day_of, day_type, interval, last_instant, period_of, wall_time
-from funnelboard.operators.skew import lookup_side
+from funnelboard.operators.skew import broadcast_if_small
 from funnelboard.settings import ReportSpec
 
 
@@ -64,7 +64,7 @@ def with_next_cutoff(rows: DataFrame, ts: str, cutoffs: DataFrame) -> DataFrame:
         & (F.col("_previous").isNull() | (moment > F.col("_previous")))
     )
     return (
-        rows.join(lookup_side(spans), in_span, "left")
+        rows.join(broadcast_if_small(spans), in_span, "left")
         .withColumn("cutoff", F.coalesce("cutoff", last_instant(moment)))
         .drop("_day", "_previous")
     )

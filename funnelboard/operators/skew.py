@@ -13,8 +13,12 @@ from funnelboard.scratch import materialize
 
 SALTS = 4096
 TASK_GROUPS = 512
+# The most rows of a narrow table that are broadcast.
 BROADCAST_ROWS = 500_000
+# A key is hot if it has more rows than this and is among the ``HOT_KEYS`` most frequent. Any other key
+# then has too small a share of the rows to hold up a task.
 SMALL_GROUP_ROWS = 1000
+HOT_KEYS = 50_000
 
 
 def salt(*columns: Column | str) -> Column:
@@ -27,23 +31,42 @@ def task_group() -> Column:
     return (F.spark_partition_id() % TASK_GROUPS).alias("_task_group")
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """A narrow table made ready for a join to order rows on a key that may be hot.
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table with this many rows may be broadcast."""
+    return rows <= BROADCAST_ROWS
 
-    It is broadcast if it has at most ``BROADCAST_ROWS`` rows. Otherwise it is written out, since adaptive
-    execution splits a skewed join only if neither side is partitioned by the key already.
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A narrow dimension, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    A larger one is written out instead, since adaptive execution splits a skewed join only if neither side
+    is partitioned by the key already.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else materialize(table, "lookup")
+    return F.broadcast(table) if fits_broadcast(table.count()) else materialize(table, "dimension")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot values of ``keys``, marked for broadcast, or None if there are none."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    hot = materialize(large.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys), "hot-keys")
+    return None if hot.isEmpty() else F.broadcast(hot)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join of distinct ``rows`` to a ``table`` that has one row per ``key``.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very frequent, to a narrow ``table`` with one row per key.
 
-    A frequent key's rows are spread over many tasks, and its table row is copied only to those tasks.
+    A small table is broadcast; it is counted unless ``max_rows`` bounds it. Of a large one only the hot
+    keys' rows are broadcast, and the other keys take an ordinary join. Both sides may be read several times.
     """
-    salted = rows.withColumn("_salt", salt(*rows.columns))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    if fits_broadcast(table.count() if max_rows is None else max_rows):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    frequent = rows.join(hot, keys, "left_semi").join(F.broadcast(table.join(hot, keys, "left_semi")), keys, how)
+    return rows.join(hot, keys, "left_anti").join(table, keys, how).unionByName(frequent)
 
 
 @dataclass(frozen=True)
@@ -142,18 +165,15 @@ class SlicedWindow(GroupWindow):
         )
 
     def only_where_needed(self, rows: DataFrame, compute: Callable[[DataFrame, GroupWindow], DataFrame]) -> DataFrame:
-        """``compute`` with this window for the large groups of ``rows``, and with a plain one for the rest.
+        """``compute`` with this window for the hot keys of ``rows``, and with a plain one for the rest.
 
-        The groups are counted first, so ``rows`` should be cheap to read again. Keys must not be null.
+        The keys are counted first, so ``rows`` should be cheap to read again. They must not be null.
         """
-        sizes = rows.groupBy(*self.keys).count()
-        large = materialize(sizes.where(F.col("count") > SMALL_GROUP_ROWS), "large-groups")
-        plain = GroupWindow(self.keys, self.order)
-        if large.isEmpty():
+        plain, hot = GroupWindow(self.keys, self.order), hot_keys(rows, self.keys)
+        if hot is None:
             return compute(rows, plain)
-        large = lookup_side(large)
-        in_small, in_large = (rows.join(large, list(self.keys), how) for how in ("left_anti", "left_semi"))
-        return compute(in_small, plain).unionByName(compute(in_large, self))
+        ordinary, frequent = (rows.join(hot, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        return compute(ordinary, plain).unionByName(compute(frequent, self))
 
 
 def _all_rows(window: WindowSpec) -> WindowSpec:

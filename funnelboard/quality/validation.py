@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.operators.skew import lookup_side
+from funnelboard.operators.skew import broadcast_if_small
 from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.tables import Tables
@@ -31,7 +31,7 @@ def with_faults(orders: DataFrame, territory: DataFrame) -> DataFrame:
     known = territory.selectExpr("sto AS sto_co", "true AS _sto_is_known").distinct()
     reasons = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
     return (
-        orders.join(lookup_side(known), "sto_co", "left")
+        orders.join(broadcast_if_small(known), "sto_co", "left")
         .join(repeated, "order_id", "left")
         .withColumn("reasons", F.nullif(reasons, F.lit("")))
         .selectExpr(*orders.columns, "reasons")

@@ -18,7 +18,7 @@ from funnelboard.functions.clock import (
     seconds_between,
 )
 from funnelboard.operators.funnel import milestone_events, region_sales
-from funnelboard.operators.skew import SlicedWindow, sum_before, whole_group
+from funnelboard.operators.skew import SlicedWindow, lookup, sum_before, whole_group
 from funnelboard.operators.targets import wok_targets
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.parquet import BatchLog
@@ -119,7 +119,7 @@ class TargetReached(UpdateJob):
         met = self._with_targets(totals).where("target BETWEEN 1 AND so_far")
         reports = F.col("reports")
         in_turn = SlicedWindow(self._GOAL, ["received_ts"], minute_number("received_ts")).add(
-            arrivals.join(met, self._GOAL), earlier=sum_before(reports), in_batch=whole_group(F.sum, reports)
+            lookup(arrivals, met, self._GOAL), earlier=sum_before(reports), in_batch=whole_group(F.sum, reports)
         )
         count_before = F.col("so_far") - F.col("in_batch") + F.col("earlier")
         reached = in_turn.where(F.col("target").between(count_before + 1, count_before + reports))

@@ -30,9 +30,10 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(autouse=True)
-def small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat the test tables' hot keys as large, so that both the sliced and the plain windows get rows."""
+def low_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat the test tables as large and skewed, so that the paths for hot keys get rows too."""
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1500)
 
 
 @pytest.fixture(scope="session")

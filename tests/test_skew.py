@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelboard.operators import skew
 from funnelboard.operators.graphs import connected_components, sharing_edges, trace_roots
 from funnelboard.operators.intervals import clashing_bookings
-from funnelboard.operators.skew import SlicedWindow, next_row, previous_row, salted_lookup, sum_before, whole_group
+from funnelboard.operators.skew import SlicedWindow, lookup, next_row, previous_row, sum_before, whole_group
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -67,15 +68,19 @@ def test_sliced_window_equals_a_plain_window(spark) -> None:
     assert sliced.orderBy("position").collect() == plain.orderBy("position").collect()
 
 
-def test_salted_lookup_equals_a_plain_join(spark) -> None:
-    rows, table = skewed_rows(spark), spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
-    assert rows_of(salted_lookup(rows, table, "key")) == rows_of(rows.join(table, "key"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_equals_a_plain_join_whatever_the_size_and_skew(spark, how: str) -> None:
+    table = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
+    for rows in (skewed_rows(spark), skewed_rows(spark).where("key > 0")):
+        expected = rows_of(rows.join(table, "key", how))
+        for max_rows in (1, skew.BROADCAST_ROWS + 1):
+            assert rows_of(lookup(rows, table, ["key"], how, max_rows)) == expected
 
 
-def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys) -> None:
+def test_a_dimension_is_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys) -> None:
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
     for size in (10, 11):
-        joined = spark.range(100).join(skew.lookup_side(spark.range(size)), "id")
+        joined = spark.range(100).join(skew.broadcast_if_small(spark.range(size)), "id")
         joined.explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == (size == 10)
         assert joined.count() == size
