@@ -180,7 +180,7 @@ APPOINTMENT_ADHERENCE = f"""
            count(*) FILTER (began < appointment_start) AS early,
            count(*) FILTER (began BETWEEN appointment_start AND appointment_end) AS on_time,
            count(*) FILTER (began > appointment_end) AS late,
-           avg(epoch(began - appointment_end) / 60) FILTER (began > appointment_end) AS mean_late_minutes
+           avg(epoch(began - appointment_end)) FILTER (began > appointment_end) / 60 AS mean_late_minutes
     FROM (SELECT *, try_strptime(c_actstart, '%Y-%m-%d %H:%M:%S') AS parsed,
                  if(strftime(parsed, '%Y-%m-%d %H:%M:%S') = c_actstart AND year(parsed) > 0, parsed, NULL) AS began
           FROM {SALES} WHERE appointment_end > appointment_start)
@@ -207,7 +207,7 @@ DEVICE_SERIAL_REUSE = f"""
 
 EARLY_CHURN = f"""
     SELECT strftime(ps_ts, '%Y%m') AS periode, channel_name, count(*) AS activated, count(ended) AS churned,
-           churned / activated AS churn_rate, avg(epoch(ended - ps_ts) / 86400) AS mean_days
+           churned / activated AS churn_rate, avg(epoch(ended - ps_ts)) / 86400 AS mean_days
     FROM (SELECT *, (SELECT min(t.ps_ts) FROM order_detail t
                      WHERE t.service_id = a.service_id AND t.order_type = 'TERMINATE'
                        AND t.ps_ts > a.ps_ts AND t.ps_ts <= a.ps_ts + INTERVAL 720 HOUR) AS ended

@@ -15,6 +15,8 @@ from funnelboard.scratch import scratch_folder
 from funnelboard.sources.tables import Tables
 
 _FEATURES = 1 << 13
+# Smoothing goes to every hash slot, used or not, so more would drown the words of a rare category.
+_SMOOTHING = 0.01
 
 
 def train_memo_classifier(training: DataFrame, model_path: str) -> None:
@@ -28,7 +30,7 @@ def train_memo_classifier(training: DataFrame, model_path: str) -> None:
         stages=[
             RegexTokenizer(inputCol="c_engineermemo", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
             HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(smoothing=0.1),
+            NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
         ]
     )

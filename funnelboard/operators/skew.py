@@ -15,10 +15,10 @@ SALTS = 4096
 TASK_GROUPS = 512
 # The most rows of a narrow table that are broadcast.
 BROADCAST_ROWS = 500_000
-# A key is hot if it has more rows than this and is among the ``HOT_KEYS`` most frequent. Any other key
-# then has too small a share of the rows to hold up a task.
+# A key is hot if it has more than ``SMALL_GROUP_ROWS`` rows, and at least one in ``MAX_HOT_KEYS`` of the
+# rows of all such keys. Any other key has too small a share to hold up a task.
 SMALL_GROUP_ROWS = 1000
-HOT_KEYS = 50_000
+MAX_HOT_KEYS = 50_000
 
 
 def salt(*columns: Column | str) -> Column:
@@ -46,10 +46,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot values of ``keys``, marked for broadcast, or None if there are none."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS)
-    hot = materialize(large.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys), "hot-keys")
-    return None if hot.isEmpty() else F.broadcast(hot)
+    """The hot values of ``keys``, marked for broadcast, or None if all groups are small."""
+    size = F.col("count")
+    large = materialize(rows.groupBy(*keys).count().where(size > SMALL_GROUP_ROWS), "large-groups")
+    total = large.agg(F.sum(size)).first()[0]
+    return None if total is None else F.broadcast(large.where(size >= total / MAX_HOT_KEYS).select(*keys))
 
 
 def lookup(

@@ -37,8 +37,8 @@ class _PartitionedTable:
 
     def _read(self, paths: Collection[str], **options: str) -> DataFrame:
         rows = self._spark.read.schema(self._schema).options(**options).parquet(*paths)
-        # The limit tells the optimiser that there is nothing to read, so it drops joins and unions.
-        return rows if paths else rows.limit(0)
+        # The filter tells the optimiser that there is nothing to read, so it drops joins and unions.
+        return rows if paths else rows.where("false")
 
 
 class DatedTable(_PartitionedTable):
