@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,11 +30,30 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def low_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def low_size_limits() -> Iterator[None]:
     """Treat the test tables as large and skewed, so that the paths for hot keys get rows too."""
-    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 20)
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1500)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SMALL_GROUP_ROWS", 20)
+        patch.setattr(skew, "BROADCAST_ROWS", 1500)
+        yield
+
+
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Starts a check for each selected value of a test parameter; each test then waits for its own.
+
+    On small tables Spark spends its time planning on one thread, so cases run much faster side by side.
+    """
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+
+    def start(parameter: str, check: Callable) -> dict[object, Future]:
+        tests = (item for item in request.session.items if item.module is request.module)
+        values = (item.callspec.params[parameter] for item in tests if parameter in item.fixturenames)
+        return {value: pool.submit(check, value) for value in values}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

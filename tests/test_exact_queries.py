@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -121,13 +120,18 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, sample_dir, awkward_dir, sparse_dir, empty_dir, query: Callable) -> None:
-    def check(data_dir: str) -> None:
-        assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(start_cases, spark, sample_dir, awkward_dir, sparse_dir, empty_dir) -> dict:
+    def compare(query: Callable) -> None:
+        for data_dir in (sample_dir, awkward_dir, sparse_dir, empty_dir):
+            assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+    return start_cases("query", compare)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [sample_dir, awkward_dir, sparse_dir, empty_dir]))
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query: Callable) -> None:
+    comparisons[query].result()
 
 
 def test_only_estimates_and_models_lack_sql() -> None:

@@ -16,8 +16,14 @@ from tests.awkward import awkward_tables
 from tests.builders import append_rows, at, data_files, sale, worked_example, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
+
+class OftenCompactedScorecard(LiveScorecard):
+    batches_per_snapshot = 2
+
+
 EXPECTED = {
     LiveScorecard: duckdb_sql.STREAMING_SCORECARD,
+    OftenCompactedScorecard: duckdb_sql.STREAMING_SCORECARD,
     LiveExtract: duckdb_sql.STREAMING_DAILY_EXTRACT,
     HourlyFunnel: duckdb_sql.STREAMING_HOURLY_FUNNEL,
     LateMilestones: duckdb_sql.STREAMING_LATE_MILESTONES,
@@ -27,14 +33,14 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("job_class", EXPECTED, ids=lambda job_class: job_class.__name__)
-def test_result_is_current_after_each_batch_and_restart(spark, tmp_path, monkeypatch, job_class) -> None:
+def replay_in_batches(spark, tmp_path, job_class) -> None:
+    """Feed a job four batches, each to a new instance, with a failure just before the second is committed."""
+
     class FailsBeforeCommit(job_class):
         def store(self, rows, batch: int) -> None:
             super().store(rows, batch)
             raise ConnectionError("lost the cluster")
 
-    monkeypatch.setattr(LiveScorecard, "batches_per_snapshot", 2)
     tables = awkward_tables(seed=11)
     feed = tables.pop("order_updates")
     data_dir, folder = write_tables(tmp_path / "tables", **tables), str(tmp_path / "job")
@@ -50,6 +56,17 @@ def test_result_is_current_after_each_batch_and_restart(spark, tmp_path, monkeyp
     assert not stored.isEmpty()
 
 
+@pytest.fixture(scope="module")
+def replays(start_cases, spark, tmp_path_factory) -> dict:
+    root = tmp_path_factory.mktemp("replays")
+    return start_cases("job_class", lambda job_class: replay_in_batches(spark, root / job_class.__name__, job_class))
+
+
+@pytest.mark.parametrize("job_class", EXPECTED, ids=lambda job_class: job_class.__name__)
+def test_result_is_current_after_each_batch_and_restart(replays, job_class) -> None:
+    replays[job_class].result()
+
+
 def test_waiting_files_can_be_taken_one_at_a_time(spark, tmp_path) -> None:
     feed = awkward_tables(seed=12, orders=100)["order_updates"]
     data_dir = write_tables(tmp_path, order_updates=feed[:100])
