@@ -79,6 +79,14 @@ def test_waiting_files_can_be_taken_one_at_a_time(spark, tmp_path) -> None:
     assert_matches_sql(job.read(), EXPECTED[LateMilestones], data_dir)
 
 
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, awkward_dir) -> None:
+    settings = spark.conf.getAll
+    stream = LateMilestones(Tables(spark, awkward_dir)).start()
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_a_closed_scorecard_is_never_rewritten(spark, tmp_path) -> None:
     data_dir = write_tables(tmp_path / "tables", **worked_example())
     job = LiveScorecard(Tables(spark, data_dir), str(tmp_path / "job"))
