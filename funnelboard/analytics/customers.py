@@ -42,6 +42,7 @@ def churn_by_channel(orders: DataFrame, spec: ReportSpec, within: timedelta) ->
         .groupBy(*activations.columns)
         .agg(F.min("ended").alias("ended"))
     )
+    # Every service has one row without ``ended``, and a churned one has a second row with it.
     return (
         activations.unionByName(churned, allowMissingColumns=True)
         .groupBy(month_of("ps_ts").alias("month"), "channel_name")
@@ -81,19 +82,20 @@ def attempt_chains(orders: DataFrame) -> DataFrame:
         "attempts",
     )
     links = lookup(known.where("parent <> node"), known.selectExpr("node AS parent"), ["parent"])
-    retries = SlicedWindow.unordered(["root"], "node").add(trace_roots(links), retries=whole_group(F.sum, F.lit(1)))
-    retries = materialize(retries, "attempts")
+    per_root = SlicedWindow.unordered(["root"], "node")
+    retries = materialize(per_root.add(trace_roots(links), retries=whole_group(F.sum, F.lit(1))), "attempts")
+    # A first attempt has no link of its own, so it takes its chain's size from the orders one step below it.
     firsts = retries.where("steps = 1").selectExpr("root AS node", "root", "0L AS steps", "retries").distinct()
-
-    def chain_value(chained: str, alone: str) -> Column:
-        return F.expr(f"CASE WHEN retries IS NULL THEN {alone} WHEN root IS NOT NULL THEN {chained} END")
-
-    return known.join(retries.unionByName(firsts), "node", "left").select(
-        F.col("node").alias("order_id"),
-        chain_value("root", "node").alias("root_order_id"),
-        chain_value("steps + 1", "1").cast("int").alias("attempt_no"),
-        chain_value("retries + 1", "1").alias("chain_orders"),
-        F.expr("retries IS NOT NULL AND root IS NULL").alias("looped"),
+    return (
+        known.join(retries.unionByName(firsts), "node", "left")
+        .withColumn("looped", F.col("retries").isNotNull() & F.col("root").isNull())
+        .selectExpr(
+            "node AS order_id",
+            "IF(looped, NULL, coalesce(root, node)) AS root_order_id",
+            "IF(looped, NULL, int(coalesce(steps, 0) + 1)) AS attempt_no",
+            "IF(looped, NULL, coalesce(retries, 0) + 1) AS chain_orders",
+            "looped",
+        )
     )
 
 

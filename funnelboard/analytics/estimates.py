@@ -102,6 +102,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"), F.count("*").alias("rows")
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    # Grouping by a constant gives no row for an empty input. The cut lies midway between the two shares.
     return (
         parts.groupBy(F.lit(column))
         .agg(top.alias("top"), F.sum("rows").alias("total"))

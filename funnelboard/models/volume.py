@@ -92,14 +92,11 @@ def nowcast_days(sales: DataFrame, training: DateRange, period: DateRange, cutof
     the more orders were due by now.
     """
     daily = _io_per_day(sales, training, period, cutoffs)
-    at_cutoffs = F.inline(
-        F.array(
-            *(
-                F.struct(interval(cutoff).alias("cutoff"), F.col(f"by_{number}").alias("io_so_far"))
-                for number, cutoff in enumerate(cutoffs)
-            )
-        )
+    readings = (
+        F.struct(interval(cutoff).alias("cutoff"), F.col(f"by_{number}").alias("io_so_far"))
+        for number, cutoff in enumerate(cutoffs)
     )
+    at_cutoffs = F.inline(F.array(*readings))
     flag_days = day_type("business_date").alias("flag_days")
     usual_pace = (
         daily.where(F.col("business_date") <= training.last)
@@ -107,8 +104,10 @@ def nowcast_days(sales: DataFrame, training: DateRange, period: DateRange, cutof
         .groupBy("flag_days", "cutoff")
         .agg(F.try_divide(F.sum("io_so_far"), F.sum("io")).alias("pace"))
     )
+    # Without training orders on a type of day, orders are taken to come evenly around the clock.
     pace = F.coalesce("pace", F.col("cutoff").cast("long") / timedelta(days=1).total_seconds())
-    so_far, due, region = F.col("io_so_far"), F.col("forecast_io") * pace, Window.partitionBy("business_date", "cutoff")
+    so_far, due = F.col("io_so_far"), F.col("forecast_io") * pace
+    region = Window.partitionBy("business_date", "cutoff")
     region_form = (F.sum(so_far).over(region) + _PRIOR_ORDERS) / (F.sum(due).over(region) + _PRIOR_ORDERS)
     wok_form = (so_far + _PRIOR_ORDERS) / (due * region_form + _PRIOR_ORDERS)
     return (

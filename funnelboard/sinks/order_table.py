@@ -22,7 +22,8 @@ class OrderTable:
 
     A batch writes only what it changes: each accepted version with ``sign`` 1, and the version that it
     replaces with ``sign`` -1. Nothing that a batch reads is overwritten, so a failure loses nothing, and
-    other tables can follow the changes. ``compact`` folds them into a new snapshot.
+    other tables can follow the changes. ``known_at`` says when a change took effect. ``compact`` folds the
+    changes into a new snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
