@@ -28,6 +28,16 @@ def claim(spark: SparkSession, path: str) -> None:
     files.createNewFile(marker)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It fails if there is one already."""
+    location = _hadoop_path(spark, path)
+    stream = _file_system(spark, location).create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder whose subfolders are named ``<column>=<value>``, as Spark partitions tables."""
 
