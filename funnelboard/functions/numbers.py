@@ -24,12 +24,16 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def whole_target(total: Column) -> Column:
-    """A sum of fractional targets as a whole number, ties to even.
+def whole_target(target: Column) -> Column:
+    """An aggregate: the sum of fractional targets as a whole number, ties to even; null if there are none.
 
-    Noise beyond nine decimals goes first, so that the order of addition cannot tip a tie.
+    The targets are added as decimals, so the order of addition cannot tip a tie, and rounded once. A sum that
+    does not fit a ``bigint`` is an error.
     """
-    return F.rint(F.round(total, 9)).try_cast("long")
+    exact = target.try_cast("decimal(38,18)")
+    whole = F.bround(F.try_sum(exact)).try_cast("long")
+    too_large = (F.count(target) > F.count(exact)) | ((F.count(exact) > 0) & whole.isNull())
+    return F.when(too_large, F.raise_error("a sum of targets is too large for a whole number")).otherwise(whole)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -30,7 +30,7 @@ def target_lookup(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def target_sums() -> list[Column]:
     """Aggregates that add fractional STO targets up to whole ones; null where there are none."""
-    return [whole_target(F.sum(name)).alias(name) for name in TARGETS]
+    return [whole_target(F.col(name)).alias(name) for name in TARGETS]
 
 
 def wok_targets(territory: DataFrame, targets: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelboard.functions import clock, labels, numbers
@@ -29,9 +31,18 @@ def test_leading_numbers(apply) -> None:
     assert apply(numbers.lenient_double, "string", cases) == list(cases.values())
 
 
-def test_whole_targets_send_ties_to_even_despite_summing_noise(apply) -> None:
-    cases = {112.5: 112, 113.5: 114, -0.5: 0, 2.5000000000000004: 2, 3.4999999999999996: 4, 1e30: None, None: None}
-    assert apply(numbers.whole_target, "double", cases) == list(cases.values())
+def test_targets_are_added_exactly_and_rounded_once_with_ties_to_even(spark) -> None:
+    cases = {(2.5000000001,): 3, (0.5000000001,): 1, (3.4999999999999996,): 3, (113.5,): 114, (-0.5,): 0, (None,): None}
+    cases |= dict.fromkeys(permutations([0.1, 0.2, 37.4, 74.8]), 112) | {(0.1,) * 25: 2, (0.7,) * 5: 4}
+    rows = [(number, value) for number, values in enumerate(cases) for value in values]
+    totals = spark.createDataFrame(rows, "id int, x double").groupBy("id").agg(numbers.whole_target(F.col("x")))
+    assert [total for _, total in sorted(totals.collect())] == list(cases.values())
+
+
+@pytest.mark.parametrize("values", ["1e30, 1", "9e18, 9e18"])
+def test_a_sum_of_targets_beyond_a_whole_number_is_an_error(spark, values: str) -> None:
+    with pytest.raises(PySparkException, match="too large"):
+        spark.sql(f"SELECT explode(array({values})) AS x").agg(numbers.whole_target(F.col("x"))).collect()
 
 
 @pytest.mark.parametrize("digits", [1, 2])
