@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.operators.versions import as_versions
 from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import Folder
-from funnelboard.sinks.order_table import BATCHES_PER_SNAPSHOT, OrderTable
+from funnelboard.sinks.ledger import Ledger, pin_settings
+from funnelboard.sinks.order_table import OrderTable
 from funnelboard.sinks.parquet import replace_partitions
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import TRACKED_COLUMNS
@@ -21,57 +23,64 @@ from funnelboard.sources.tables import Tables
 _INITIAL = "initial"
 
 
-def merge_updates(tables: Tables, output_dir: str) -> OrderTable:
+def merge_updates(
+    tables: Tables, output_dir: str, follow: Callable[[OrderTable], None] = lambda orders: None
+) -> OrderTable:
     """Bring ``<output_dir>/orders`` up to date: first from the order table, then from each day's updates.
 
     Rows without ``order_id`` go to ``<output_dir>/quarantine``. A day is recorded as merged together with
     its number of rows, so a restart skips finished days but takes up one that has grown since. Merging
-    rows a second time changes nothing.
+    rows a second time changes nothing. ``follow`` is called at the start and after every batch.
     """
-    orders = OrderTable(tables.spark, f"{output_dir}/orders")
-    receipts = Folder(tables.spark, f"{output_dir}/merged", "source")
-    merged = set(receipts.finished())
-
-    def merge(rows: DataFrame, receipt: str, id_range: tuple[int, int] | None = None) -> None:
-        orders.merge(max(orders.changes.batches(), default=-1) + 1, rows.drop("source"), id_range)
-        receipts.mark_finished(receipt)
-        orders.compact(BATCHES_PER_SNAPSHOT)
-
-    if _INITIAL not in merged:
-        initial = as_versions(tables.orders).withColumn("source", F.lit(_INITIAL))
-        _quarantine(initial, output_dir)
-        merge(initial, _INITIAL)
-
     updates = tables.updates.withColumn("source", day_of("received_ts"))
+    orders = OrderTable(tables.spark, f"{output_dir}/orders")
+    if orders.last_batch() < 0:
+        initial = as_versions(tables.orders)
+        _quarantine(initial.withColumn("source", F.lit(_INITIAL)), output_dir)
+        orders.merge(initial)
+    follow(orders)
+
+    receipts = Ledger(tables.spark, output_dir, "merged")
+    merged = receipts.read()
     # One row per calendar day.
-    arrivals = updates.groupBy("source").agg(F.count("*"), F.min("order_id"), F.max("order_id")).collect()
-    waiting = {day: (f"{day}_{size}", ids) for day, size, *ids in arrivals if f"{day}_{size}" not in merged}
+    waiting = {day: size for day, size in updates.groupBy("source").count().collect() if merged.get(str(day)) != size}
     if waiting:
         # Filed by day once, so that each batch reads its own rows and not the whole feed.
         inbox = materialize(updates.where(falls_on_any("received_ts", waiting)), "inbox", partition_by="source")
         _quarantine(inbox, output_dir)
-        for day, (receipt, id_range) in sorted(waiting.items()):
-            merge(inbox.where(F.col("source") == day), receipt, tuple(id_range))
+        for day, size in sorted(waiting.items()):
+            orders.merge(inbox.where(F.col("source") == day).drop("source"))
+            receipts.update(**{str(day): size})
+            follow(orders)
     return orders
 
 
 def refresh_counts(tables: Tables, output_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> RunningCounts:
     """Merge the waiting updates, and adjust the stored daily counts by each batch's changes in turn.
 
-    A replaced version takes back what it had added, so moved and withdrawn milestones come out right.
+    A replaced version takes back what it had added, so moved and withdrawn milestones come out right. If
+    batches were merged without this job, the counts catch up by one full count.
     """
-    counts = RunningCounts(tables.spark, f"{output_dir}/funnel", PATH_SCHEMA, COUNTS)
-    changes = merge_updates(tables, output_dir).changes
-    for batch in changes.batches():
-        if not counts.includes(batch):
-            counts.add(batch, daily_counts(region_sales(changes.read([batch]), spec), PATH, weight="sign"))
+    folder = f"{output_dir}/funnel"
+    counts = RunningCounts(tables.spark, folder, PATH_SCHEMA, COUNTS)
+
+    def follow(orders: OrderTable) -> None:
+        pin_settings(tables.spark, folder, spec)
+        batch = orders.last_batch()
+        behind = batch - counts.last_batch()
+        if behind == 1:
+            counts.add(batch, daily_counts(region_sales(orders.last_changes(), spec), PATH, weight="sign"))
+        elif behind > 1:
+            taken_back = counts.table.read().withColumns({name: -F.col(name) for name in COUNTS})
+            counts.add(batch, daily_counts(region_sales(orders.read(), spec), PATH).unionByName(taken_back))
+
+    merge_updates(tables, output_dir, follow)
     return counts
 
 
 def order_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all waiting updates into the stored order table and compact it; returns one row per order."""
+    """Merge all waiting updates into the stored order table; returns one row per order."""
     orders = merge_updates(Tables(spark, data_dir), output_dir or scratch_folder(spark, "upkeep"))
-    orders.compact()
     return orders.read().select(*TRACKED_COLUMNS)
 
 

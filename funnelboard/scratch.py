@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,5 +49,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelboard-"))
-    return context.getCheckpointDir()
+    return _local_default()
+
+
+@cache
+def _local_default() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='funnelboard-')}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from py4j.java_gateway import JavaObject
@@ -28,14 +29,21 @@ def claim(spark: SparkSession, path: str) -> None:
     files.createNewFile(marker)
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file. It fails if there is one already."""
+def write_file(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Write a small file. Unless it is to ``replace`` one, it fails if there is one already."""
     location = _hadoop_path(spark, path)
-    stream = _file_system(spark, location).create(location, False)
-    try:
+    with closing(_file_system(spark, location).create(location, replace)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; empty if there is none."""
+    location = _hadoop_path(spark, path)
+    files = _file_system(spark, location)
+    if not files.exists(location):
+        return b""
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 class Folder:
@@ -59,16 +67,9 @@ class Folder:
         """The values whose subfolder has been written to the end, in order."""
         return self._matching(f"/{_MARKER}")
 
-    def is_finished(self, value: object) -> bool:
-        """Whether one subfolder has been written to the end, without listing the others."""
-        return self._files.exists(self._marker(value))
-
     def mark_finished(self, value: object) -> None:
         """Record that a subfolder is complete, whether or not the cluster's committer does so."""
-        self._files.createNewFile(self._marker(value))
-
-    def _marker(self, value: object) -> JavaObject:
-        return self._hadoop_path(f"{self.of(value)}/{_MARKER}")
+        self._files.createNewFile(self._hadoop_path(f"{self.of(value)}/{_MARKER}"))
 
     def _matching(self, suffix: str) -> list[str]:
         found = self._files.globStatus(self._hadoop_path(self.of("*") + suffix)) or []

@@ -2,81 +2,104 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
 
 from funnelboard.operators.versions import latest_versions, version_of
-from funnelboard.sinks.parquet import BatchLog
-from funnelboard.sources.pruning import covering_ranges
+from funnelboard.sinks.parquet import replace_table
+from funnelboard.sinks.revised import RevisedTable
 from funnelboard.sources.schemas import SCHEMAS
 
-BATCHES_PER_SNAPSHOT = 24
+# The first batch fixes how many ids a bucket spans: its own orders fill up to so many buckets of at least so many.
+FIRST_BUCKETS = 1024
+MIN_BUCKET_ORDERS = 8192
+# Bucket numbers wrap around, so that scattered ids cannot make more folders than this.
+MAX_BUCKETS = 16_384
 
 _VERSION = SCHEMAS["order_updates"]
+_STORED = StructType(list(_VERSION)).add("bucket", LongType())
 _CHANGE = StructType(list(_VERSION)).add("sign", IntegerType()).add("known_at", TimestampNTZType())
 
 
 class OrderTable:
-    """The current version of every order, kept as a snapshot and the changes made since.
+    """The current version of every order, in buckets of consecutive ids, each sorted by id.
 
-    A batch writes only what it changes: each accepted version with ``sign`` 1, and the version that it
-    replaces with ``sign`` -1. Nothing that a batch reads is overwritten, so a failure loses nothing, and
-    other tables can follow the changes. ``known_at`` says when a change took effect. ``compact`` folds the
-    changes into a new snapshot.
+    A batch reads only the buckets of its own orders and rewrites only those in which an order changes, all
+    in one step. Its changes stay available until the next batch, so that other tables can follow them: each
+    accepted version with ``sign`` 1, the version that it replaces with ``sign`` -1, and the time at which the
+    change took effect as ``known_at``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", _VERSION)
-        self.changes = BatchLog(spark, f"{path}/changes", _CHANGE)
+        self._spark = spark
+        self._changes_path = f"{path}/changes"
+        self._buckets = RevisedTable(spark, path, _STORED, "bucket", ["order_id"])
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied, or -1."""
+        return self._buckets.ledger.read().get("batch", -1)
 
     def read(self) -> DataFrame:
-        """One row per order. Only the range of ids that has changed since the snapshot is shuffled."""
-        snapshot, later = self._parts()
-        changed = covering_ranges(self.changes.read(later), ["order_id"])
-        settled = self._snapshots.read(snapshot).where(~changed)
-        return settled.unionByName(latest_versions(self._versions().where(changed)))
-
-    def versions_of(self, updates: DataFrame, before: int, id_range: tuple[int, int] | None = None) -> DataFrame:
-        """The versions, current or older, that were stored ahead of a batch for the orders in ``updates``.
-
-        ``id_range`` is their least and greatest ``order_id``, if known. Stored files are sorted by id and
-        updates go to recent orders, so it lets the scan skip most of the history.
-        """
-        stored = self._versions(before)
-        if id_range is not None:
-            stored = stored.where(F.col("order_id").between(*id_range))
-        return stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
-
-    def merge(self, batch: int, updates: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
-        """Insert new orders and replace those that have a newer version; returns the changes."""
-        version = version_of(name for name in _VERSION.names if name != "order_id")
-        stored = self.versions_of(updates, batch, id_range).withColumn("_stored", F.lit(True))
-        contest = (
-            stored.unionByName(updates.where(F.col("order_id").isNotNull()), allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(F.max(version).alias("new"), F.max(F.when(F.col("_stored"), version)).alias("old"))
-        )
-        changes = (
-            contest.where("NOT (new <=> old)")
-            .selectExpr("order_id", "new.received_ts AS known_at", "stack(2, 1, new, -1, old) AS (sign, version)")
-            .where(F.col("version").isNotNull())
-            .select("order_id", "version.*", "sign", "known_at")
-        )
-        return self.changes.write(batch, changes)
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Write a snapshot that includes all changes, if at least ``min_batches`` have come since the last."""
-        _, later = self._parts()
-        if len(later) >= min_batches:
-            self._snapshots.write(later[-1], self.read())
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self.changes.batches(before) if batch > covered]
-
-    def _versions(self, before: int | None = None) -> DataFrame:
-        snapshot, later = self._parts(before)
-        accepted = self.changes.read(later).where(F.col("sign") == 1).select(*_VERSION.names)
-        return self._snapshots.read(snapshot).unionByName(accepted)
+        """One row per order."""
+        return self._buckets.read().drop("bucket")
+
+    def last_changes(self) -> DataFrame:
+        """What the last batch changed."""
+        return self._spark.read.schema(_CHANGE).parquet(self._changes_of(self.last_batch()))
+
+    def merge(self, updates: DataFrame) -> None:
+        """As the next batch, insert new orders and replace those that have a newer version."""
+        self.apply(self.last_batch() + 1, updates, lambda stored: _newer_versions(stored, updates))
+
+    def apply(self, batch: int, updates: DataFrame, changes_from: Callable[[DataFrame], DataFrame]) -> None:
+        """Make the changes that follow from the stored versions of the orders in ``updates``, unless done already."""
+        state = self._buckets.ledger.read()
+        if state.get("batch", -1) >= batch:
+            return
+        width = state.get("width") or _bucket_width(updates)
+        bucket = _bucket(width or 1)
+        touched = updates.agg(F.collect_set(bucket)).first()[0] if state else []
+        stored = self._buckets.read(touched).join(updates.select("order_id").distinct(), "order_id", "left_semi")
+
+        seen = Observation()
+        changes = changes_from(stored.drop("bucket")).select(*_CHANGE.names)
+        changes = replace_table(changes.observe(seen, F.collect_set(bucket).alias("buckets")), self._changes_of(batch))
+        changed = seen.get["buckets"]
+        accepted = changes.where("sign = 1").select(*_VERSION.names, bucket.alias("bucket"))
+        current = latest_versions(self._buckets.read(changed).unionByName(accepted))
+        self._buckets.revise(current, changed, batch=batch, width=width)
+
+    def _changes_of(self, batch: int) -> str:
+        return f"{self._changes_path}/side={batch % 2}"
+
+
+def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    version = version_of(name for name in _VERSION.names if name != "order_id")
+    contest = (
+        stored.withColumn("_stored", F.lit(True))
+        .unionByName(updates.where(F.col("order_id").isNotNull()), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max(version).alias("new"), F.max(F.when(F.col("_stored"), version)).alias("old"))
+    )
+    return (
+        contest.where("NOT (new <=> old)")
+        .selectExpr("order_id", "new.received_ts AS known_at", "stack(2, 1, new, -1, old) AS (sign, version)")
+        .where(F.col("version").isNotNull())
+        .select("order_id", "version.*", "sign", "known_at")
+    )
+
+
+def _bucket(width: int) -> Column:
+    return F.expr(f"pmod(order_id DIV {width}, {MAX_BUCKETS})")
+
+
+def _bucket_width(first_batch: DataFrame) -> int | None:
+    """None if there are no ids to go by. The span is taken between percentiles, which a stray id does not move."""
+    span, orders = first_batch.agg(F.percentile_approx("order_id", [0.05, 0.95]), F.count("order_id")).first()
+    if not orders:
+        return None
+    buckets = min(orders // MIN_BUCKET_ORDERS + 2, FIRST_BUCKETS)
+    return max((span[1] - span[0]) // buckets, MIN_BUCKET_ORDERS)

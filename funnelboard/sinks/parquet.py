@@ -23,10 +23,10 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that ``rows`` fall into, and leave the others alone."""
     claim(rows.sparkSession, path)
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(columns))
 
 
 class _PartitionedTable:
@@ -86,13 +86,6 @@ class DatedTable(_PartitionedTable):
         for day in set(days or ()).intersection(self.dates()).difference(written.get["days"]):
             self._read([]).drop(self._column).write.parquet(self._folder.of(day), mode="overwrite")
 
-    def append(self, rows: DataFrame) -> list[date]:
-        """Add ``rows`` to their dates, and return those dates. A repeat adds them again."""
-        claim(self._spark, self._folder.path)
-        watched, written = self._watch_dates(rows)
-        watched.write.parquet(self._folder.path, "append", self._column)
-        return sorted(written.get["days"])
-
     def _watch_dates(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
         seen = Observation()
         return rows.observe(seen, F.collect_set(self._column).alias("days")), seen
@@ -109,18 +102,14 @@ class BatchLog(_PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema, "batch")
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches in order, or of those below ``before``."""
-        return sorted(number for number in map(int, self._folder.finished()) if before is None or number < before)
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches, in order."""
+        return sorted(map(int, self._folder.finished()))
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         return self._read([self._folder.of(number) for number in (self.batches() if batches is None else batches)])
 
-    def has(self, batch: int) -> bool:
-        """Whether a batch is finished."""
-        return self._folder.is_finished(batch)
-
     def previous(self, batch: int) -> DataFrame:
         """The rows of the batch before, for logs that hand state on. Batch 0 starts with none."""
         return self.read([batch - 1] if batch else [])

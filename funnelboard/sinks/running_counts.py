@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelboard.operators.funnel import sums
 from funnelboard.operators.grids import distinct_dates
 from funnelboard.scratch import cached
-from funnelboard.sinks.folders import Folder
-from funnelboard.sinks.parquet import BatchLog, DatedTable
+from funnelboard.sinks.ledger import Ledger
+from funnelboard.sinks.parquet import DatedTable, replace_table
 
 
 class RunningCounts:
@@ -18,37 +19,43 @@ class RunningCounts:
 
     A batch first stages the new totals of the dates that it touches, and then copies them over those
     dates. If it fails before staging ends, the table is untouched; if it fails later, the staged totals
-    are copied again.
+    are copied again. Only the last batch's are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str, counts: Sequence[str]) -> None:
-        schema = ", ".join(["business_date date", key_schema, *(f"{name} bigint" for name in counts)])
+        self._spark = spark
+        self._schema = ", ".join(["business_date date", key_schema, *(f"{name} bigint" for name in counts)])
         self._counts = counts
         self._not_all_zero = " OR ".join(f"{name} <> 0" for name in counts)
-        self._staged = BatchLog(spark, f"{path}/staged", schema)
-        self._added = Folder(spark, f"{path}/added", "batch")
-        self.table = DatedTable(spark, f"{path}/counts", schema)
+        self._staged_path = f"{path}/staged"
+        self._ledger = Ledger(spark, path)
+        self.table = DatedTable(spark, f"{path}/counts", self._schema)
 
-    def includes(self, batch: int) -> bool:
-        """Whether a batch has been added."""
-        return self._added.is_finished(batch)
+    def last_batch(self) -> int:
+        """The number of the last batch that was added, or -1. One that was cut short is finished first."""
+        state = self._ledger.read()
+        if state.get("staged") != state.get("added"):
+            self._copy_staged(state["staged"], distinct_dates(self._staged(), "business_date"))
+        return state.get("staged", -1)
 
     def add(self, batch: int, increments: DataFrame) -> DataFrame:
-        """Add counts, which may be negative, and return the totals that the touched dates then had.
+        """Add counts, which may be negative, and return the totals that the touched dates then have.
 
         Only those dates are rewritten. A row whose counts all fall to 0 leaves the table.
         """
-        if self.includes(batch):
-            return self._staged.read([batch])
-        if self._staged.has(batch):
-            totals = self._staged.read([batch])
-            days = distinct_dates(totals, "business_date")
-        else:
+        if batch > self.last_batch():
             with cached(increments.where(self._not_all_zero)) as changed:
                 days = distinct_dates(changed, "business_date")
                 keys = [name for name in changed.columns if name not in self._counts]
                 summed = self.table.read(days).unionByName(changed).groupBy(*keys).agg(*sums(self._counts))
-                totals = self._staged.write(batch, summed)
-        self.table.replace_dates(totals.where(self._not_all_zero), days)
-        self._added.mark_finished(batch)
-        return totals
+                replace_table(summed, self._staged_path)
+            self._ledger.update(staged=batch)
+            self._copy_staged(batch, days)
+        return self._staged()
+
+    def _staged(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._staged_path)
+
+    def _copy_staged(self, batch: int, days: list[date]) -> None:
+        self.table.replace_dates(self._staged().where(self._not_all_zero), days)
+        self._ledger.update(added=batch)

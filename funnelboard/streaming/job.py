@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelboard.scratch import scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
+from funnelboard.sinks.ledger import pin_settings
 from funnelboard.sources.tables import Tables
 
 ARRIVAL = ("received_ts", "update_id")
@@ -31,6 +32,7 @@ class UpdateJob(ABC):
     Everything that the job stores, its checkpoint included, lies in ``folder``, which is new scratch space
     if none is given. A job started on the same folder resumes where the last one stopped. Spark then
     repeats an unfinished batch under the same number, and ``store`` replaces that batch's earlier output.
+    A folder that was started with another ``spec`` is refused.
     """
 
     def __init__(self, tables: Tables, folder: str | None = None, spec: ReportSpec = DEFAULT_SPEC) -> None:
@@ -61,6 +63,7 @@ class UpdateJob(ABC):
         it has taken in what is waiting.
         """
         rows = self.prepare(self.tables.update_stream() if updates is None else updates)
+        pin_settings(self.spark, self.folder, self.spec)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = rows.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         with _state_on_disk(self.spark):

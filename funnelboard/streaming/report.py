@@ -7,18 +7,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from funnelboard.columns import COUNTS, DATED_SCORECARD_SCHEMA, PATH, PATH_SCHEMA
 from funnelboard.functions.clock import after_midnight, day_of, interval, next_daily
-from funnelboard.operators.extract import latest_per_service
 from funnelboard.operators.funnel import event_counts, in_scope, milestone_events, region_sales
-from funnelboard.operators.versions import latest_versions, signed_changes, version_of, version_timeline
+from funnelboard.operators.skew import lookup
+from funnelboard.operators.versions import signed_changes, version_of, version_timeline
 from funnelboard.plans.shortcuts import scorecards_from_counts
+from funnelboard.scratch import cached
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
-from funnelboard.sinks.folders import Folder
-from funnelboard.sinks.order_table import BATCHES_PER_SNAPSHOT, OrderTable
+from funnelboard.sinks.ledger import Ledger
+from funnelboard.sinks.order_table import OrderTable
 from funnelboard.sinks.parquet import DatedTable
+from funnelboard.sinks.revised import UpsertTable
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import schema_of
 from funnelboard.sources.tables import Tables
@@ -33,8 +35,6 @@ class LiveScorecard(UpdateJob):
     only those days' scorecards are rewritten.
     """
 
-    batches_per_snapshot = BATCHES_PER_SNAPSHOT
-
     @cached_property
     def _orders(self) -> OrderTable:
         return OrderTable(self.spark, f"{self.folder}/orders")
@@ -47,28 +47,22 @@ class LiveScorecard(UpdateJob):
     def _scorecards(self) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/wok_scorecards", DATED_SCORECARD_SCHEMA)
 
-    @cached_property
-    def _calendar(self) -> Folder:
-        return Folder(self.spark, f"{self.folder}/arrival_days", "day")
-
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates.withColumn("known_at", next_daily("received_ts", self.spec.closing_cutoff))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         next_to_close = day_of(F.col("known_at") - interval(self.spec.closing_cutoff))
-        arrival_days, oldest_open, *id_range = rows.agg(
-            F.collect_set(day_of("received_ts")), F.min(next_to_close), F.min("order_id"), F.max("order_id")
-        ).first()
-        if not arrival_days:
-            return
-        stored = self._orders.versions_of(rows, batch, tuple(id_range))
-        timeline = version_timeline(stored.unionByName(rows, allowMissingColumns=True))
-        self._counts.add(batch, self._increments(self._orders.changes.write(batch, signed_changes(timeline))))
-
-        for day in arrival_days:
-            self._calendar.mark_finished(day)
-        self._rescore([day for day in map(date.fromisoformat, self._calendar.finished()) if day >= oldest_open])
-        self._orders.compact(self.batches_per_snapshot)
+
+        def changes_from(stored: DataFrame) -> DataFrame:
+            return signed_changes(version_timeline(stored.unionByName(rows, allowMissingColumns=True)))
+
+        with cached(rows):
+            arrival_days, oldest_open = rows.agg(F.collect_set(day_of("received_ts")), F.min(next_to_close)).first()
+            if not arrival_days:
+                return
+            self._orders.apply(batch, rows, changes_from)
+        self._counts.add(batch, self._increments(self._orders.last_changes()))
+        self._rescore(self._open_days(arrival_days, oldest_open))
 
     def read(self) -> DataFrame:
         return self._scorecards.read()
@@ -82,6 +76,14 @@ class LiveScorecard(UpdateJob):
             .agg(*event_counts(weight="sign"))
         )
 
+    def _open_days(self, arrival_days: list[date], oldest_open: date) -> list[date]:
+        """The days on which updates have arrived, in this batch or before, that had not closed when it began."""
+        calendar = Ledger(self.spark, self.folder, "calendar")
+        known = {*arrival_days, *map(date.fromisoformat, calendar.read().get("open", []))}
+        days = sorted(day for day in known if day >= oldest_open)
+        calendar.update(open=list(map(str, days)))
+        return days
+
     def _rescore(self, days: list[date]) -> None:
         # The tables are read anew for each batch, so a long-running stream sees next month's targets.
         territory, targets = self.tables.read("territory"), self.tables.read("targets")
@@ -92,40 +94,55 @@ class LiveScorecard(UpdateJob):
 class LiveExtract(UpdateJob):
     """Keeps each IO date's extract, one row per service, however late an update comes.
 
-    The stream's state holds each order's current version and the IO dates that it has had. A batch files
-    that version under all of those dates and rebuilds only them, so when an order moves away, the next best
-    one takes its place. A repeated batch files its versions twice, which changes nothing.
+    The stream's state holds each order's current version and the groups, of IO date and service, that it has
+    been in. A batch enters its orders as candidates in their present groups and strikes them from the others.
+    It then elects the winners of just those groups, so when an order moves away the next best one takes its
+    place, and writes one row for each: the winner, or a deletion.
     """
 
-    _SHOWN = """service_id order_id branch wok sto_co product_commercial_name process_state
-                io_ts re_ts ps_ts last_update""".split()
-    _SCHEMA = StructType([StructField("io_date", DateType()), *schema_of(_SHOWN)])
+    _GROUP = ("io_date", "service_id")
+    _DETAILS = "order_id branch wok sto_co product_commercial_name process_state io_ts re_ts ps_ts last_update".split()
+    _SCHEMA = StructType([StructField("io_date", DateType()), *schema_of(["service_id", *_DETAILS])])
 
     @cached_property
-    def _filed(self) -> DatedTable:
-        schema = StructType([*self._SCHEMA, *schema_of(["update_id"]), StructField("in_scope", BooleanType())])
-        return DatedTable(self.spark, f"{self.folder}/versions", schema, "io_date", large=True)
+    def _candidates(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/candidates", self._SCHEMA, [*self._GROUP, "order_id"])
 
     @cached_property
-    def _extracts(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/extracts", self._SCHEMA, "io_date", large=True)
+    def _extracts(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/extracts", self._SCHEMA, self._GROUP)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        flagged = updates.where(F.col("order_id").isNotNull()).withColumn("in_scope", in_scope(self.spec))
+        belongs = in_scope(self.spec) & F.col("io_ts").isNotNull()
+        group = F.when(belongs, F.struct(day_of("io_ts").alias("io_date"), "service_id"))
+        details = (f"current.{name}" for name in self._DETAILS)
         return (
-            flagged.groupBy("order_id")
-            .agg(
-                F.max(version_of([*self._SHOWN, "in_scope"])).alias("current"),
-                F.collect_set(F.when(F.col("in_scope"), day_of("io_ts"))).alias("io_dates"),
-            )
-            .select(F.explode("io_dates").alias("io_date"), "current.*")
+            updates.where(F.col("order_id").isNotNull())
+            .withColumn("home", group)
+            .groupBy("order_id")
+            .agg(F.max(version_of([*self._DETAILS, "home"])).alias("current"), F.collect_set("home").alias("homes"))
+            .select("current", F.explode("homes").alias("home"))
+            .selectExpr("home.*", *details, "NOT home <=> current.home AS deleted")
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        days = self._filed.append(rows)
-        current = latest_versions(self._filed.read(days), by=["io_date"])
-        present = current.where(F.col("in_scope") & (day_of("io_ts") == F.col("io_date")))
-        self._extracts.replace_dates(latest_per_service(present.select(*self._SCHEMA.names)), days)
+        # As a struct, a group with a null service still equals itself.
+        group = F.struct(*self._GROUP).alias("home")
+        with cached(rows):
+            days, size = rows.agg(F.collect_set("io_date"), F.count("*")).first()
+            if not size:
+                return
+            self._candidates.upsert(batch, rows, days)
+            touched = rows.select(group).distinct()
+
+            def of_touched_groups(entries: DataFrame) -> DataFrame:
+                return lookup(entries.select("*", group), touched, ["home"], "left_semi", size).drop("home")
+
+            ballot = F.struct(*dict.fromkeys(["last_update", "order_id", *self._DETAILS])).alias("ballot")
+            standing = self._candidates.read(days, of_touched_groups).select(group, ballot)
+            elected = standing.unionByName(touched, allowMissingColumns=True).groupBy("home")
+            winners = elected.agg(F.max("ballot").alias("winner"))
+            self._extracts.upsert(batch, winners.selectExpr("home.*", "winner.*", "winner IS NULL AS deleted"), days)
 
     def read(self) -> DataFrame:
         return self._extracts.read()

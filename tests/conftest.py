@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 
 from funnelboard.operators import skew
 from funnelboard.session import build_session
+from funnelboard.sinks import revised
 from tests.awkward import awkward_tables
 from tests.builders import worked_example, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": 8,
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": False,
         # A zone with daylight saving shows up any expression that depends on the session's zone.
@@ -32,10 +34,11 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session", autouse=True)
 def low_size_limits() -> Iterator[None]:
-    """Treat the test tables as large and skewed, so that the paths for hot keys get rows too."""
+    """Treat the test tables as large and skewed, so that the paths for hot keys and compaction get rows too."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "SMALL_GROUP_ROWS", 20)
         patch.setattr(skew, "BROADCAST_ROWS", 1500)
+        patch.setattr(revised, "BATCHES_PER_COMPACTION", 3)
         yield
 
 
@@ -59,13 +62,13 @@ def start_cases(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 7,000 orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """About 70,000 orders, enough to measure estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -90,3 +93,9 @@ def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

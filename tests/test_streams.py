@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from funnelboard import Tables
+from funnelboard.sinks.ledger import SettingsMismatchError
 from funnelboard.streaming import duckdb_sql
 from funnelboard.streaming.alerts import RepeatSales, StalledOrders
 from funnelboard.streaming.milestones import HourlyFunnel, LateMilestones, TargetReached
@@ -16,14 +17,8 @@ from tests.awkward import awkward_tables
 from tests.builders import append_rows, at, data_files, sale, worked_example, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
-
-class OftenCompactedScorecard(LiveScorecard):
-    batches_per_snapshot = 2
-
-
 EXPECTED = {
     LiveScorecard: duckdb_sql.STREAMING_SCORECARD,
-    OftenCompactedScorecard: duckdb_sql.STREAMING_SCORECARD,
     LiveExtract: duckdb_sql.STREAMING_DAILY_EXTRACT,
     HourlyFunnel: duckdb_sql.STREAMING_HOURLY_FUNNEL,
     LateMilestones: duckdb_sql.STREAMING_LATE_MILESTONES,
@@ -105,6 +100,27 @@ def test_a_closed_scorecard_is_never_rewritten(spark, tmp_path) -> None:
     assert closed and closed < data_files(tmp_path / "job")
 
 
+def test_an_order_that_moves_writes_only_its_two_groups_and_the_runner_up_takes_over(spark, tmp_path) -> None:
+    def sent(order_id: int, service_id: str, update_id: int) -> dict:
+        times = dict.fromkeys(["received_ts", "last_update", "io_ts"], at("05-31 09:00"))
+        return sale(order_id=order_id, service_id=service_id, update_id=update_id, **times)
+
+    others = [sent(number, f"other {number}", number) for number in range(10, 60)]
+    data_dir = write_tables(tmp_path / "tables", order_updates=[sent(1, "old", 1), sent(2, "old", 2), *others])
+    job = LiveExtract(Tables(spark, data_dir), str(tmp_path / "job"))
+    job.catch_up()
+    before = data_files(tmp_path / "job")
+
+    append_rows(data_dir, "order_updates", [sent(2, "new", 99)])
+    extract = job.catch_up().select("service_id", "order_id")
+    assert rows_of(extract.where("order_id < 10")) == [("new", 2), ("old", 1)]
+    written = spark.read.parquet(*map(str, data_files(tmp_path / "job") - before))
+    assert rows_of(written.groupBy("service_id").count()) == [("new", 2), ("old", 2)]
+
+    with pytest.raises(SettingsMismatchError):
+        LiveExtract(job.tables, job.folder, job.spec.for_region("WEST")).start()
+
+
 def test_a_running_stream_alerts_on_an_order_that_is_never_heard_of_again(spark, tmp_path) -> None:
     opening = sale(order_id=1, update_id=1, received_ts=at("05-29 09:00"), io_ts=at("05-29 08:00"))
     data_dir = write_tables(tmp_path / "tables", order_updates=[opening])
