@@ -16,7 +16,7 @@ from funnelboard.operators.scorecard import BY_DATE, level_rows
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.scratch import cached, scratch_folder
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_PERIOD, DEFAULT_RUN, DEFAULT_SPEC, DateRange, ReportSpec
-from funnelboard.sinks.folders import Folder
+from funnelboard.sinks.ledger import Ledger, pin_settings
 from funnelboard.sinks.parquet import DatedTable, replace_table
 from funnelboard.sources.tables import Tables
 
@@ -44,6 +44,7 @@ def record_scorecards(
     stored = DatedTable(tables.spark, f"{output_dir}/run_scorecards", rows.schema)
     with cached(rows):
         if rows.count():
+            pin_settings(tables.spark, output_dir, spec)
             stored.replace_dates(rows, [day])
     return stored
 
@@ -62,21 +63,28 @@ def closing_report_run(
 
 
 def backfill_scorecards(
-    tables: Tables, first: date, last: date, output_dir: str, spec: ReportSpec = DEFAULT_SPEC
+    tables: Tables, first: date, last: date, output_dir: str, spec: ReportSpec = DEFAULT_SPEC, recompute: bool = False
 ) -> DatedTable:
     """Store the WOK scorecard of each date from ``first`` to ``last`` that is not finished yet.
 
-    All missing dates come from one scan of the orders. If none is missing, the orders are not read.
+    All missing dates come from one scan of the orders. If none is missing, the orders are not read. With
+    ``recompute``, finished dates are replaced too, as after a correction of the source tables.
+
+    Raises:
+        SettingsMismatchError: If ``output_dir`` holds the history of another ``spec``.
     """
     stored = DatedTable(tables.spark, f"{output_dir}/wok_scorecards", DATED_SCORECARD_SCHEMA)
     # A date's folder alone proves nothing, since the job may have stopped while moving files into it.
-    receipts = Folder(tables.spark, f"{output_dir}/backfilled", "dates")
-    ranges = (DateRange(*map(date.fromisoformat, receipt.split("_"))) for receipt in receipts.finished())
-    finished = {day for done in ranges for day in done.days}.intersection(stored.dates())
+    receipts = Ledger(tables.spark, output_dir, "backfilled")
+    recorded = {} if recompute else receipts.read()
+    finished = {day for day in stored.dates() if recorded.get(str(day))}
     missing = sorted(set(DateRange(first, last).days) - finished)
+    cards = level_rows(cards_for(tables, missing, spec, ["wok"]), "wok", BY_DATE)
+    pin_settings(tables.spark, output_dir, spec)
     if missing:
-        stored.replace_dates(level_rows(cards_for(tables, missing, spec, ["wok"]), "wok", BY_DATE), missing)
-        receipts.mark_finished(f"{first}_{last}")
+        receipts.update(**dict.fromkeys(map(str, missing), False))
+        stored.replace_dates(cards, missing)
+        receipts.update(**dict.fromkeys(map(str, missing), True))
     return stored
 
 
@@ -116,6 +124,7 @@ def archive_extracts(
     """
     rows = dated_extracts(tables.orders if day is None else entered_on(tables.orders, day, spec), spec)
     archive = DatedTable(tables.spark, f"{output_dir}/extract_archive", rows.schema, "io_date", large=True)
+    pin_settings(tables.spark, output_dir, spec)
     archive.replace_dates(rows, None if day is None else [day])
     return archive
 

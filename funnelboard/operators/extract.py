@@ -12,7 +12,7 @@ from funnelboard.functions.clock import clock_text, day_of
 from funnelboard.functions.numbers import lenient_double
 from funnelboard.operators.funnel import milestone_day_filter, scope_filter
 from funnelboard.settings import ReportSpec
-from funnelboard.sources.pruning import covering_ranges
+from funnelboard.sources.pruning import where_stored
 from funnelboard.sources.schemas import ORDER_COLUMNS
 
 
@@ -54,11 +54,10 @@ def latest_per_service(orders: DataFrame) -> DataFrame:
 def entered_on(orders: DataFrame, day: date, spec: ReportSpec) -> DataFrame:
     """The region's sales that reached IO on ``day``, with all columns.
 
-    A first pass over five columns finds their range of ids and event dates, so that all 133 are decoded
-    only for the part of the table where the day lies.
+    A first pass over five columns finds the files and the ranges of ids and event dates that hold them, so
+    that all 133 are decoded only where the day lies.
     """
-    entered = milestone_day_filter(scope_filter(orders, spec), "io", day)
-    return entered.where(covering_ranges(entered, ["order_id", "event_date"]))
+    return where_stored(milestone_day_filter(scope_filter(orders, spec), "io", day), ["order_id", "event_date"])
 
 
 def daily_extract(

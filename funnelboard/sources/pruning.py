@@ -6,23 +6,38 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def covering_ranges(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A filter of plain ranges on ``columns`` that every one of ``rows`` passes.
+def file_number(rows: DataFrame) -> Column:
+    """A hash of the file that each row is read from, or 0 if the rows do not come straight from files.
 
-    Parquet can skip files, row groups and pages by such ranges, which it cannot do for a join or, in Spark,
-    for a ``timestamp_ntz`` condition. Working them out reads only the columns involved. Rows that are null
-    in a column get ranges of their own, so a few of them do not spoil the rest.
+    Spark applies a filter on it to its list of files, and never opens those that fail.
+    """
+    try:
+        return F.xxhash64(rows.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return F.lit(0)
+
+
+def where_stored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows``, a filtered table, unchanged but with filters that let the scan skip most of what is not in them.
+
+    A narrow pass finds the files that hold any of the rows, so a stray row costs one file. Within those files
+    Parquet skips row groups and pages by the rows' ranges of ``columns``, which in Spark it cannot do for a
+    ``timestamp_ntz`` condition. Rows that are null in a column get ranges of their own.
     """
 
     def covers(box: Row) -> Column:
         sides = (F.col(name).isNull() if box[name][0] is None else F.col(name).between(*box[name]) for name in columns)
         return reduce(operator.and_, sides)
 
+    numbered = rows.withColumn("_file", file_number(rows))
     limits = (F.struct(F.min(name), F.max(name)).alias(name) for name in columns)
-    # One row per pattern of nulls, so at most four for two columns.
-    boxes = rows.groupBy(*(F.isnull(name) for name in columns)).agg(*limits).collect()
-    return reduce(operator.or_, map(covers, boxes), F.lit(False))
+    # One row per pattern of nulls, with no more file numbers than Spark has listed files to plan the scan.
+    boxes = numbered.groupBy(*map(F.isnull, columns)).agg(F.collect_set("_file").alias("files"), *limits).collect()
+    files = ", ".join(f"{number}L" for number in sorted({number for box in boxes for number in box.files}))
+    in_ranges = reduce(operator.or_, map(covers, boxes), F.lit(False))
+    return numbered.where(F.expr(f"_file IN ({files or 'NULL'})") & in_ranges).drop("_file")

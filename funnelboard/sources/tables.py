@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelboard.sources.schemas import SCHEMAS
+from funnelboard.sources.schemas import SCHEMAS, schema_of
 
 
 class MissingColumnsError(ValueError):
@@ -29,23 +31,40 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table with its declared types. A column that is not stored is never passed off as nulls.
+
+        The order table may have been landed with only some columns. It then has just those, and a query that
+        needs another fails while it is being planned. The other tables must be complete.
+        """
+        rows, missing = self._open(name)
+        if missing and name != "order_detail":
+            self.require_columns(name)
+        return rows
 
     def require_columns(self, *names: str) -> None:
-        """Fail if a table lacks a declared column, which ``read`` would silently fill with nulls."""
+        """Fail if a table lacks any declared column."""
         for name in names:
-            stored = set(self.spark.read.parquet(self.path(name)).columns)
-            missing = [column for column in SCHEMAS[name].names if column not in stored]
-            if missing:
+            if missing := self._open(name)[1]:
                 raise MissingColumnsError(f"{self.path(name)} lacks columns: {', '.join(missing)}")
 
+    def _open(self, name: str) -> tuple[DataFrame, list[str]]:
+        """The declared columns that are stored, and the names of the others."""
+        declared = SCHEMAS[name]
+        rows = self.spark.read.schema(declared).parquet(self.path(name))
+        stored = _stored_columns(rows)
+        missing = [column for column in declared.names if stored and column not in stored]
+        if missing:
+            present = schema_of(column for column in declared.names if column in stored)
+            rows = self.spark.read.schema(present).parquet(self.path(name))
+        return rows, missing
+
     def update_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The re-sent orders as a stream that picks up each new file once.
 
         A batch takes all waiting files unless ``files_per_batch`` is set. Set it only if the files'
         modification times follow the order in which their rows were received.
         """
+        self.require_columns("order_updates")
         reader = self.spark.readStream.schema(SCHEMAS["order_updates"])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -76,3 +95,18 @@ class Tables:
     def runs(self) -> DataFrame:
         """When the report was started, by schedule or on request."""
         return self.read("report_runs")
+
+
+def _stored_columns(rows: DataFrame) -> set[str]:
+    """The lower-case column names in the footer of a table's first file; none if it has no files.
+
+    Letting Spark infer the schema would read the same footer, but start a job for it.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return set()
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(settings, path)) as reader:
+        listed = reader.getFileMetaData().getSchema().getColumns().toString()
+    return set(re.findall(r"\[(\w+)[],]", listed.lower()))

@@ -11,12 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelboard import Tables
+from funnelboard.operators.extract import daily_extract
 from funnelboard.scratch import scratch_folder
+from funnelboard.settings import DEFAULT_SPEC
 from funnelboard.sinks.export import export_grid, read_snapshot, snapshot_overwrite
+from funnelboard.sinks.folders import write_file
+from funnelboard.sinks.ledger import Ledger
 from funnelboard.sinks.parquet import BatchLog, DatedTable, replace_table
 from funnelboard.sources.database import Database, land_snapshot
-from funnelboard.sources.pruning import covering_ranges
+from funnelboard.sources.pruning import where_stored
 from funnelboard.sources.schemas import TRACKED_COLUMNS
+from tests.builders import append_rows, at, sale
 from tests.compare import rows_of
 
 LOADED = [*TRACKED_COLUMNS, "address", "event_date"]
@@ -51,6 +56,11 @@ def test_orders_are_read_in_even_parts_within_the_connection_limit(spark, databa
     assert max(sizes) < 2 * sum(sizes) / limit
 
 
+def test_mysql_is_read_through_a_cursor() -> None:
+    assert Database("jdbc:mysql://host/sales").options().items() >= {("useCursorFetch", "true"), ("fetchsize", "10000")}
+    assert "useCursorFetch" not in Database("jdbc:postgresql://host/sales").options()
+
+
 def test_connection_properties_are_not_printed() -> None:
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:example://host/sales", {"password": "hunter2"}))
@@ -94,10 +104,33 @@ def test_a_batch_log_hides_an_unfinished_batch(spark, tmp_path) -> None:
     assert rows_of(log.previous(11)) == [(10,)]
 
 
-def test_covering_ranges_keep_null_rows_apart(spark) -> None:
+def test_pruning_keeps_every_row_whatever_its_nulls_and_its_source(spark) -> None:
     table = spark.createDataFrame([(1, 1), (5, 5), (6, 6), (7, 7), (None, 2), (None, 6), (None, None)], "a int, b int")
-    covered = table.where(covering_ranges(table.where("b IN (2, 5, 7)"), ["a", "b"]))
-    assert rows_of(covered) == [(None, 2), (5, 5), (6, 6), (7, 7)]
+    assert rows_of(where_stored(table.where("b IN (2, 5, 7)"), ["a", "b"])) == [(None, 2), (5, 5), (7, 7)]
+
+
+def test_the_extract_opens_only_the_files_that_hold_its_day(spark, tmp_path) -> None:
+    for number in range(8):
+        rows = [sale(order_id=10 * number + n, service_id=str(n), io_ts=at(f"05-2{number} 09:00")) for n in range(3)]
+        stray = [sale(order_id=-5, io_ts=at("05-26 10:00"))] if number == 0 else []
+        append_rows(tmp_path, "order_detail", rows + stray)
+    extract = daily_extract(Tables(spark, str(tmp_path)).orders, date(2024, 5, 26), DEFAULT_SPEC)
+    # Corrupted on purpose once the narrow pass is over, so that opening any of them would fail.
+    for number in (1, 2, 3, 4, 5, 7):
+        (tmp_path / "order_detail.parquet" / f"part-{number:04}.parquet").write_bytes(b"not parquet")
+    assert sorted(row.order_id for row in extract.collect()) == [-5, 60, 61, 62]
+
+
+def test_a_ledger_survives_a_torn_write(spark, tmp_path) -> None:
+    ledger = Ledger(spark, str(tmp_path))
+    assert ledger.read() == {}
+    for batch in range(3):
+        ledger.update(batch=batch, **{f"seen_{batch}": True})
+    # Torn on purpose.
+    write_file(spark, str(tmp_path / "_ledger-0.json"), b'[3, {"bat', replace=True)
+    assert ledger.read() == {"batch": 1, "seen_0": True, "seen_1": True}
+    ledger.update(batch=2)
+    assert ledger.read()["batch"] == 2
 
 
 def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark) -> None:
