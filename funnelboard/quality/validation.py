@@ -1,19 +1,30 @@
-"""Splitting the order table into clean rows and rows with faults that distort the report."""
+"""Splitting the order table into clean rows and rows with faults that distort the report.
+
+Only one rule, the repeated id, depends on other rows. It is settled on the id column alone, and the verdicts are
+sent back to the files as row positions, so the 133-column rows go from the scan to the output unshuffled.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.operators.skew import broadcast_if_small
+from funnelboard.operators.skew import broadcast_if_small, lookup
 from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.sinks.parquet import replace_table
+from funnelboard.sources.pruning import file_number
 from funnelboard.sources.tables import Tables
 
+# The most row positions, in bytes, that are broadcast at once. A table with more is checked some files at a time.
+BROADCAST_BYTES = 128 << 20
+_STRETCH_ROWS = 1024
+
 # Each fault, with the condition under which a row has it. A condition that comes out null passes.
 RULES = {
     "no_order_id": "order_id IS NULL",
-    "repeated_id": "_id_is_repeated",
+    "repeated_id": "array_contains(_repeated_places, _place)",
     "unknown_sto": "_sto_is_known IS NULL",
     "no_product": "coalesce(product_commercial_name, '') = ''",
     "skipped_milestone": "(re_ts IS NOT NULL AND io_ts IS NULL) OR (ps_ts IS NOT NULL AND re_ts IS NULL)",
@@ -22,32 +33,49 @@ RULES = {
 }
 
 
-def with_faults(orders: DataFrame, territory: DataFrame) -> DataFrame:
-    """Every order row with ``reasons``: the ``RULES`` that it breaks, separated by commas, or null."""
-    # Once written, the repeated ids have a known size. If they are few Spark broadcasts them, and the
-    # wide order rows are never shuffled; if not, it shuffles and splits any id that is too frequent.
-    per_id = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
-    repeated = materialize(per_id.where("count > 1").selectExpr("order_id", "true AS _id_is_repeated"), "repeats")
-    known = territory.selectExpr("sto AS sto_co", "true AS _sto_is_known").distinct()
-    reasons = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
-    return (
-        orders.join(broadcast_if_small(known), "sto_co", "left")
-        .join(repeated, "order_id", "left")
-        .withColumn("reasons", F.nullif(reasons, F.lit("")))
-        .selectExpr(*orders.columns, "reasons")
+def with_faults(orders: DataFrame, territory: DataFrame) -> Iterator[DataFrame]:
+    """Every order row with ``reasons``: the ``RULES`` that it breaks, separated by commas, or null.
+
+    ``orders`` must come straight from Parquet. The rows come in one or more parts, of whole files each.
+    """
+    row_number = orders.metadataColumn("_metadata")["row_index"]
+    placed = orders.select(
+        "*",
+        file_number(orders).alias("_file"),
+        F.floor(row_number / _STRETCH_ROWS).alias("_stretch"),
+        (row_number % _STRETCH_ROWS).cast("short").alias("_place"),
     )
+    marks = _repeated_places(placed)
+    known = broadcast_if_small(territory.selectExpr("sto AS sto_co", "true AS _sto_is_known").distinct())
+    reasons = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
+
+    parts = 2 * _size_in_bytes(marks) // BROADCAST_BYTES + 1
+    for part in range(parts):
+        own_orders, own_marks = (rows.where(f"pmod(_file, {parts}) = {part}") for rows in (placed, marks))
+        if parts == 1 or _size_in_bytes(own_marks) <= BROADCAST_BYTES:
+            own_marks = F.broadcast(own_marks)
+        yield (
+            own_orders.join(known, "sto_co", "left")
+            .join(own_marks, ["_file", "_stretch"], "left")
+            .withColumn("reasons", F.nullif(reasons, F.lit("")))
+            .selectExpr(*orders.columns, "reasons")
+        )
 
 
 def split_orders(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write every order, in one pass, to ``verdict=clean`` or ``verdict=quarantine``; returns both, read back.
+    """Write every order once, to ``verdict=clean`` or ``verdict=quarantine``; returns both, read back.
 
     Raises:
         MissingColumnsError: If a table lacks a declared column. Nothing has been written by then.
     """
     tables.require_columns("order_detail", "territory")
+    path = f"{output_dir}/validated_orders"
     verdict = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantine")
-    checked = with_faults(tables.orders, tables.territory).withColumn("verdict", verdict)
-    stored = replace_table(checked, f"{output_dir}/validated_orders", partition_by="verdict")
+    parts = (part.withColumn("verdict", verdict) for part in with_faults(tables.orders, tables.territory))
+    schema = replace_table(next(parts), path, partition_by="verdict").schema
+    for part in parts:
+        part.write.parquet(path, "append", "verdict")
+    stored = tables.spark.read.schema(schema).parquet(path)
     return (
         stored.where("verdict = 'clean'").drop("verdict", "reasons"),
         stored.where("verdict = 'quarantine'").drop("verdict"),
@@ -58,3 +86,15 @@ def order_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     """Split the order table into clean and quarantined rows; returns the quarantined ones with reasons."""
     _, quarantined = split_orders(Tables(spark, data_dir), output_dir or scratch_folder(spark, "validation"))
     return quarantined.select("order_id", "service_id", "sto_co", "last_update", "reasons")
+
+
+def _repeated_places(placed: DataFrame) -> DataFrame:
+    """For each stretch of a file, the places of its rows whose id is on another row too."""
+    ids = placed.select("order_id", "_file", "_stretch", "_place").where(F.col("order_id").isNotNull())
+    repeated = materialize(ids.groupBy("order_id").count().where("count > 1").select("order_id"), "repeats")
+    stretches = lookup(ids, repeated, ["order_id"], "left_semi").groupBy("_file", "_stretch")
+    return materialize(stretches.agg(F.collect_list("_place").alias("_repeated_places")), "repeated-places")
+
+
+def _size_in_bytes(marks: DataFrame) -> int:
+    return marks.agg(F.sum(64 + 3 * F.size("_repeated_places"))).first()[0] or 0
