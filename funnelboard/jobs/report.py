@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -14,10 +14,11 @@ from funnelboard.functions.clock import wall_time
 from funnelboard.operators.extract import daily_extract
 from funnelboard.operators.leaderboard import digests
 from funnelboard.operators.matrix import display_matrix
+from funnelboard.operators.messages import notices, report_text
 from funnelboard.operators.runs import run_calendar, single_run
 from funnelboard.operators.scorecard import hierarchy_sort, level_rows, nonempty_guard
 from funnelboard.plans.scorecards import cards_for
-from funnelboard.scratch import cached, scratch_folder
+from funnelboard.scratch import cached, materialize, scratch_folder
 from funnelboard.session import side_by_side
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN, DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.export import read_snapshot, snapshot_overwrite
@@ -45,18 +46,28 @@ GUARD_SCENARIOS = {
 
 
 class ReportError(RuntimeError):
-    """A run failed. Running it again replaces whatever it had already published."""
+    """A run failed. It is safe to run it again."""
+
+
+@dataclass(frozen=True)
+class Notice:
+    """What a run that found no data has to say in place of the report."""
+
+    range_start: datetime
+    range_end: datetime
+    message: str
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run did. ``status`` is ``published`` or ``no_data``."""
+    """What a run did. ``status`` is ``published``, or ``no_data`` with a ``notice``."""
 
     status: str
     wok_rows: int
     branch_rows: int
     business_date: date
     as_of: datetime
+    notice: Notice | None = None
 
 
 def run_report(
@@ -68,8 +79,9 @@ def run_report(
 ) -> RunResult:
     """Publish the report for a run started at ``run_ts``, each output in its own folder of ``output_dir``.
 
-    The extract is CSV and the rest is Parquet. Each is replaced in full, so a run can be repeated. If a
-    scorecard has no rows at all, nothing is written and the last published outputs stay.
+    The extract is CSV and the rest is Parquet. Each is replaced in full, so a run can be repeated. All are
+    first computed into scratch space, and none is replaced unless that succeeds for all. If a scorecard has no
+    rows at all, nothing is written either, and the result carries the notice to send.
 
     Raises:
         ReportError: If a table cannot be read or an output cannot be written.
@@ -79,8 +91,11 @@ def run_report(
         tables.require_columns("order_detail", "territory", "targets")
         with cached(cards_for(tables, [day], spec)) as cards:
             result = RunResult(*nonempty_guard(cards).first(), day, run_ts - spec.clock_lead)
-            if result.status == "published":
-                side_by_side(tables.spark, partial(_publish, tables, cards, run_ts, spec, output_dir), outputs)
+            if result.status == "no_data":
+                notice = notices(_calendar(tables, run_ts, spec), spec).drop("run_id", "region").first()
+                return replace(result, notice=Notice(*notice))
+            staged = side_by_side(tables.spark, partial(_stage, tables, cards, run_ts, spec), outputs)
+        side_by_side(tables.spark, lambda output: _publish(*output, output_dir), zip(outputs, staged))
     except Exception as error:
         raise ReportError(f"the {run_ts} run for {spec.regional} failed: {error}") from error
     return result
@@ -92,6 +107,11 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return read_snapshot(spark, path, ORDER_COLUMNS) if name == EXTRACT else spark.read.parquet(path)
 
 
+def published_message(spark: SparkSession, output_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> str:
+    """The finished text of the report that is published in ``output_dir``, ready to be sent."""
+    return read_output(spark, output_dir, "performance_digest").select(report_text(spec)).first()[0]
+
+
 def control_totals(spark: SparkSession, output_dir: str, result: RunResult) -> DataFrame:
     """Each output's row count and IO and PS totals, read back, to show that the outputs agree."""
 
@@ -154,15 +174,23 @@ def no_data_guard(
         return reduce(DataFrame.unionByName, side_by_side(spark, partial(rehearse, published), scenarios))
 
 
-def _publish(tables: Tables, cards: DataFrame, run_ts: datetime, spec: ReportSpec, output_dir: str, name: str) -> None:
-    path = f"{output_dir}/{name}"
-    if name == EXTRACT:
-        snapshot_overwrite(daily_extract(tables.orders, spec.business_date(run_ts), spec), path)
-        return
+def _calendar(tables: Tables, run_ts: datetime, spec: ReportSpec) -> DataFrame:
+    return run_calendar(single_run(tables.spark, run_ts), spec)
+
+
+def _stage(tables: Tables, cards: DataFrame, run_ts: datetime, spec: ReportSpec, name: str) -> DataFrame:
     builders = {
-        "wok_scorecard": lambda: hierarchy_sort(level_rows(cards, "wok")),
-        "branch_scorecard": lambda: hierarchy_sort(level_rows(cards, "branch")),
+        EXTRACT: lambda: daily_extract(tables.orders, spec.business_date(run_ts), spec),
+        "wok_scorecard": lambda: level_rows(cards, "wok"),
+        "branch_scorecard": lambda: level_rows(cards, "branch"),
         "performance_matrix": lambda: display_matrix(cards, spec),
-        "performance_digest": lambda: digests(cards, run_calendar(single_run(tables.spark, run_ts), spec), spec),
+        "performance_digest": lambda: digests(cards, _calendar(tables, run_ts, spec), spec),
     }
-    replace_table(builders[name](), path)
+    return materialize(builders[name](), name)
+
+
+def _publish(name: str, rows: DataFrame, output_dir: str) -> None:
+    if name == EXTRACT:
+        snapshot_overwrite(rows, f"{output_dir}/{name}")
+    else:
+        replace_table(hierarchy_sort(rows) if name.endswith("_scorecard") else rows, f"{output_dir}/{name}")

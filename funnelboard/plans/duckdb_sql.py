@@ -250,3 +250,24 @@ BOARD_TEXTS = f"""{_STEPS}
     SELECT business_date, level, metric, {summed(["target", "actual"])},
            string_agg(line, chr(10) ORDER BY position) AS board
     FROM boards GROUP BY 1, 2, 3"""
+
+_NOTICE = r"""printf(E'Hourly Sales Performance - %s WIB\n\nNo data found for the time range: %s 00:00:00 to %s.',
+    strftime(as_of, '%Y-%m-%d %H:%M:%S'), run_ts::DATE::VARCHAR, strftime(as_of, '%Y-%m-%d %H:%M:%S'))"""
+
+NO_DATA_NOTICE = f"""
+    SELECT run_id, name AS region, run_ts::DATE::TIMESTAMP AS range_start, date_trunc('second', as_of) AS range_end,
+           {_NOTICE} AS message
+    FROM {DATED_RUNS}, (VALUES ('EAST', 'EST'), ('VOID', 'VOID')) settings(name, other_label)
+    WHERE NOT EXISTS (FROM territory WHERE regional = settings.name)
+      AND NOT EXISTS (FROM order_detail WHERE region IN (settings.name, other_label) AND order_type = 'NEW SALES')"""
+
+REPORT_MESSAGE = f"""
+    SELECT run_id, if(heading IS NULL, 'no_data', 'published') AS status,
+           if(heading IS NULL, {_NOTICE}, concat_ws(chr(10), 'Hourly Sales Performance', heading,
+               '', 'IO PERFORMANCE', printf('EST Today : %d IO (%d | %d | %s%%)', io, target_io, io, io_ach),
+               '', 'Branch RANK (Trg | Act | %Ach)', io_branch_board, '', 'WOK RANK (Trg | Act | %Ach)', io_wok_board,
+               '', 'PS PERFORMANCE', printf('EST : %d PS (%d | %d | %s%%)', ps, target_ps, ps, ps_ach),
+               printf('EST IOtoPS : %s%%', io_to_ps),
+               '', 'Branch RANK (Trg | Act | %Ach)', ps_branch_board, '', 'WOK RANK (Trg | Act | %Ach)', ps_wok_board
+           )) AS message
+    FROM {DATED_RUNS} LEFT JOIN ({PERFORMANCE_DIGEST}) USING (run_id)"""

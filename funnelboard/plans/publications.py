@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,16 @@ from funnelboard.operators.extract import daily_extract
 from funnelboard.operators.grids import distinct_dates
 from funnelboard.operators.leaderboard import digests, leaderboards
 from funnelboard.operators.matrix import cell_bands, display_matrix
+from funnelboard.operators.messages import notices, run_messages
 from funnelboard.operators.runs import run_calendar
+from funnelboard.operators.scorecard import nonempty_guard
 from funnelboard.plans.scorecards import cards_for
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.tables import Tables
 
+# The usual settings, and ones that match nothing.
+TRIED_SPECS = (DEFAULT_SPEC, DEFAULT_SPEC.for_region("VOID"))
+
 
 def performance_matrix(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, spec: ReportSpec = DEFAULT_SPEC
@@ -45,6 +52,24 @@ def performance_digest(spark: SparkSession, data_dir: str, spec: ReportSpec = DE
     return digests(cards_for(tables, distinct_dates(calendar, "business_date"), spec), calendar, spec)
 
 
+def report_message(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The finished text of every logged run: headlines and four leaderboards, or else the no-data notice."""
+    calendar = run_calendar(Tables(spark, data_dir).runs, spec)
+    return run_messages(performance_digest(spark, data_dir, spec), calendar, spec)
+
+
+def no_data_notice(spark: SparkSession, data_dir: str, specs: Sequence[ReportSpec] = TRIED_SPECS) -> DataFrame:
+    """The notice, with its time range, that each logged run would send under settings that find no data."""
+    tables = Tables(spark, data_dir)
+
+    def sent_under(spec: ReportSpec) -> DataFrame:
+        # All history decides which territories are listed, so one date answers for every run.
+        status = nonempty_guard(cards_for(tables, [DEFAULT_DAY], spec)).select("status").scalar()
+        return notices(run_calendar(tables.runs, spec), spec).where(status == "no_data")
+
+    return reduce(DataFrame.unionByName, map(sent_under, specs))
+
+
 def daily_order_extract(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:

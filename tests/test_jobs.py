@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from funnelboard import Tables
 from funnelboard.jobs import duckdb_sql, history, report, upkeep
+from funnelboard.quality import duckdb_sql as quality_sql
+from funnelboard.quality import validation
 from funnelboard.quality.validation import split_orders
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN, DEFAULT_SPEC
+from funnelboard.sinks import order_table
+from funnelboard.sinks.ledger import SettingsMismatchError
 from funnelboard.sinks.parquet import DatedTable
-from funnelboard.sources.schemas import ORDER_COLUMNS
+from funnelboard.sources.schemas import ORDER_COLUMNS, TRACKED_COLUMNS
 from funnelboard.sources.tables import MissingColumnsError
 from tests.builders import append_rows, at, data_files, sale, worked_example, write_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -54,6 +62,60 @@ def test_a_failed_run_is_an_error_and_writes_nothing(incomplete_tables, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+def test_a_report_is_published_whole_or_not_at_all(spark, example_dir, tmp_path) -> None:
+    tables = Tables(spark, example_dir)
+    report.run_report(tables, DEFAULT_RUN, str(tmp_path))
+    published = data_files(tmp_path)
+    for builder in ("daily_extract", "digests"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(report.ReportError, match="lost the cluster"):
+            failing = spark.range(1).where(F.raise_error("lost the cluster").isNull())
+            patch.setattr(report, builder, lambda *_: failing)
+            report.run_report(tables, at("05-30 23:15"), str(tmp_path))
+        assert data_files(tmp_path) == published
+
+    report.run_report(tables, at("05-30 23:15"), str(tmp_path))
+    assert data_files(tmp_path).isdisjoint(published)
+    assert "05-30 21:15:00 WIB\n\nIO PERFORMANCE\nEST Today : 1 IO" in report.published_message(spark, str(tmp_path))
+
+
+def test_a_run_without_data_returns_its_notice(spark, empty_dir, tmp_path) -> None:
+    notice = report.run_report(Tables(spark, empty_dir), at("06-01 01:30:00.5"), str(tmp_path)).notice
+    assert (notice.range_start, notice.range_end) == (at("06-01 00:00"), at("05-31 23:30"))
+    assert notice.message.endswith("\n\nNo data found for the time range: 2024-06-01 00:00:00 to 2024-05-31 23:30:00.")
+
+
+def test_a_narrow_order_table_serves_until_a_needed_column_is_missing(spark, example_dir, tmp_path) -> None:
+    data_dir, output = write_tables(tmp_path / "tables", **worked_example()), tmp_path / "out"
+    narrow = Tables(spark, example_dir).orders.select(*TRACKED_COLUMNS)
+    narrow.write.parquet(f"{data_dir}/order_detail.parquet", mode="overwrite")
+    stored = history.record_scorecards(Tables(spark, data_dir), DEFAULT_RUN, str(output))
+    assert rows_of(stored.read().groupBy("level").sum("ps")) == [("branch", 2), ("wok", 2)]
+    recorded = data_files(output)
+
+    narrow.drop("ps_ts").write.parquet(f"{data_dir}/order_detail.parquet", mode="overwrite")
+    with pytest.raises(AnalysisException, match="ps_ts"):
+        history.record_scorecards(Tables(spark, data_dir), DEFAULT_RUN, str(output))
+    assert data_files(output) == recorded
+
+    narrow.write.parquet(f"{data_dir}/order_updates.parquet", mode="overwrite")
+    with pytest.raises(MissingColumnsError, match="update_id, received_ts"):
+        Tables(spark, data_dir).update_stream()
+
+
+def test_backfill_refuses_other_settings_and_recomputes_on_request(spark, tmp_path) -> None:
+    data_dir, output = write_tables(tmp_path / "tables", **worked_example()), str(tmp_path / "out")
+
+    def io_after(**options: object) -> int:
+        stored = history.backfill_scorecards(Tables(spark, data_dir), DEFAULT_DAY, DEFAULT_DAY, output, **options)
+        return stored.read().agg(F.sum("io")).first()[0]
+
+    assert io_after() == 4
+    append_rows(data_dir, "order_detail", [sale(io_ts=at("05-31 20:00"))])
+    assert (io_after(), io_after(recompute=True)) == (4, 5)
+    with pytest.raises(SettingsMismatchError):
+        io_after(spec=DEFAULT_SPEC.for_region("WEST"))
+
+
 def test_a_run_replaces_only_its_own_business_date(spark, example_dir, tmp_path) -> None:
     tables = Tables(spark, example_dir)
     history.record_scorecards(tables, at("05-30 23:15"), str(tmp_path))
@@ -99,6 +161,23 @@ def test_clean_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, tm
     assert rows_of(clean.union(quarantined.drop("reasons"))) == rows_of(tables.orders)
 
 
+def test_validation_shuffles_no_order_row_even_with_many_repeats(spark, tmp_path, monkeypatch, capsys) -> None:
+    data_dir = write_tables(tmp_path / "tables", territory=worked_example()["territory"])
+    for number in range(12):
+        ids = [None] * 200 + [-1] * 200 + [*range(400 * number, 400 * number + 550)]
+        append_rows(data_dir, "order_detail", [sale(order_id=order_id) for order_id in ids * 2][:1100])
+    monkeypatch.setattr(validation, "BROADCAST_BYTES", 24_000)
+    tables = Tables(spark, data_dir)
+
+    parts = list(validation.with_faults(tables.orders, tables.territory))
+    for part in parts:
+        part.explain()
+    # The only shuffle is the one that lists the territory table's STOs.
+    shuffled_by = re.findall(r"\bExchange \w+\((\w+)", capsys.readouterr().out)
+    assert len(parts) > 1 and shuffled_by == ["sto_co"] * len(parts)
+    assert_matches_sql(validation.order_validation(spark, data_dir), quality_sql.ORDER_VALIDATION, data_dir)
+
+
 def test_validation_stops_at_a_missing_column(incomplete_tables, tmp_path) -> None:
     with pytest.raises(MissingColumnsError):
         split_orders(incomplete_tables, str(tmp_path / "out"))
@@ -139,6 +218,42 @@ def test_merging_resumes_and_takes_up_a_day_that_has_grown(spark, changing_dir,
     assert rows_of(spark.read.parquet(str(output / "quarantine")).select("update_id")) == [(None,), (3,), (6,)]
 
 
+def test_a_batch_touches_only_its_buckets_and_storage_stays_bounded(spark, tmp_path, monkeypatch) -> None:
+    monkeypatch.setattr(order_table, "MIN_BUCKET_ORDERS", 100)
+    data_dir = write_tables(tmp_path / "tables", order_detail=[sale(order_id=number) for number in range(1000)])
+    output, buckets = tmp_path / "out", tmp_path / "out" / "orders" / "parts"
+    upkeep.merge_updates(Tables(spark, data_dir), str(output))
+    # Corrupted on purpose, so that reading any bucket between the first and the last would fail.
+    untouched = {path: path.read_bytes() for number in range(1, 9) for path in data_files(buckets / f"bucket={number}")}
+    for path in untouched:
+        path.write_bytes(b"not parquet")
+
+    stored = []
+    for number in range(4):
+        sent = [update(number + own, f"05-30 0{number}:00", order_id=own, wok="moved") for own in (3, 990)]
+        append_rows(data_dir, "order_updates", sent)
+        orders = upkeep.merge_updates(Tables(spark, data_dir), str(output))
+        stored.append((len(list(output.rglob("*"))), len(data_files(buckets))))
+    assert len(untouched) == 8 and stored[1] == stored[2] == stored[3] and stored[3][1] == 12
+
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert rows_of(orders.read().groupBy("wok").count()) == [("moved", 2), ("w1", 998)]
+    for path in data_files(buckets):
+        ids = pq.ParquetFile(path).read()["order_id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_counts_catch_up_with_batches_that_were_merged_without_them(spark, changing_dir, tmp_path) -> None:
+    output = str(tmp_path / "out")
+    upkeep.incremental_funnel_refresh(spark, changing_dir, output_dir=output)
+    later = [update(7, "06-01 09:00", order_id=1), update(8, "06-02 09:00", order_id=5, io_ts=at("05-30 09:00"))]
+    append_rows(changing_dir, "order_updates", later)
+    upkeep.order_updates_merge(spark, changing_dir, output)
+    counts = upkeep.incremental_funnel_refresh(spark, changing_dir, output_dir=output)
+    assert rows_of(counts.select("business_date", "io")) == [(date(2024, 5, 30), 2)]
+
+
 def test_refreshing_survives_a_failure_and_rewrites_only_touched_dates(spark, changing_dir, tmp_path) -> None:
     output = tmp_path / "out"
     replace_dates = DatedTable.replace_dates
