@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.columns import TERMINATE
 from funnelboard.functions.clock import follows_within, month_of, period_of, seconds_between
+from funnelboard.functions.geo import hundredths, is_placeholder_position
 from funnelboard.functions.labels import is_filled
 from funnelboard.operators.funnel import scope_filter
 from funnelboard.operators.graphs import connected_components, sharing_edges, trace_roots
@@ -147,10 +148,9 @@ def dense_areas(sales: DataFrame, min_rows: int) -> DataFrame:
 
     A hotspot is named by its least cell. Unreadable positions, and the placeholder (0, 0), are left out.
     """
-    is_zero = [F.col(name).rlike(r"\A[-0.]+\z") for name in ("longitude", "latitude")]
     cells = materialize(
-        sales.where(~(is_zero[0] & is_zero[1]))
-        .groupBy(_cell(F.col("longitude"), 180).alias("cell_x"), _cell(F.col("latitude"), 90).alias("cell_y"))
+        sales.where(~is_placeholder_position())
+        .groupBy(hundredths(F.col("longitude"), 180).alias("cell_x"), hundredths(F.col("latitude"), 90).alias("cell_y"))
         .agg(F.count("*").alias("order_rows"))
         .dropna()
         .where(F.col("order_rows") >= min_rows)
@@ -175,14 +175,3 @@ def demand_hotspots(
 ) -> DataFrame:
     """Connected areas of dense demand, whatever territory borders run through them."""
     return dense_areas(scope_filter(Tables(spark, data_dir).orders, spec), min_rows)
-
-
-def _cell(degrees: Column, limit: int) -> Column:
-    """A plain decimal in hundredths, rounded down; null if it is malformed or beyond ``limit``.
-
-    The text is cut rather than read as a double, which would put 0.29 in cell 28.
-    """
-    cut = F.regexp_extract(degrees, r"\A-?0*(\d{1,3}(?:\.\d\d?|\z))\d*\z", 1)
-    hundredths = (cut.try_cast("decimal(5,2)") * 100).cast("int")
-    outwards = hundredths + degrees.rlike(r"\.\d\d0*[1-9]").cast("int")
-    return F.when(outwards <= limit * 100, F.when(degrees.startswith("-"), -outwards).otherwise(hundredths))

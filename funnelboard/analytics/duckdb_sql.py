@@ -329,3 +329,24 @@ SORTED_ORDER_DURATIONS = f"""
 EXACT_FALLOUT_COUNTS = """
     SELECT odp_name, count(*) AS fallouts FROM order_detail
     WHERE fallout_ts IS NOT NULL AND odp_name NOT IN ('', '-') GROUP BY odp_name"""
+
+ACTIVE_SERVICE_BASE = f"""
+    WITH events AS (
+        FROM order_detail
+        WHERE ps_ts IS NOT NULL AND service_id <> '' AND order_type IN ('NEW SALES', 'CHANGE', 'TERMINATE')),
+    live AS (
+        SELECT business_date, branch, service_id,
+               if(regexp_full_match(price_package, '[0-9]{{1,9}}'), price_package::BIGINT, 0) AS price
+        FROM {dates("2024-03-31")} JOIN events ON ps_ts::DATE <= business_date
+        QUALIFY order_type <> 'TERMINATE' AND 1 = row_number() OVER (PARTITION BY business_date, service_id
+            ORDER BY ps_ts DESC, last_update DESC, order_id DESC, order_type DESC, branch DESC, price_package DESC)),
+    compared AS (
+        SELECT business_date, branch, bool_or(today) AS now, bool_or(NOT today) AS before, max(price) AS price
+        FROM (SELECT *, true AS today FROM live
+              UNION ALL SELECT business_date + 1, branch, service_id, 0, false FROM live)
+        GROUP BY business_date, branch, service_id)
+    SELECT d.business_date, b.branch, count(*) FILTER (now) AS active, count(*) FILTER (now AND NOT before) AS gained,
+           count(*) FILTER (before AND NOT now) AS lost, coalesce(sum(price), 0)::BIGINT AS monthly_fees
+    FROM {dates()} d CROSS JOIN (SELECT DISTINCT branch FROM events) b
+    LEFT JOIN compared c ON c.business_date = d.business_date AND c.branch IS NOT DISTINCT FROM b.branch
+    GROUP BY 1, 2"""

@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.columns import MEASURES, TARGETS
+from funnelboard.columns import COUNTS, MEASURES, TARGETS
 from funnelboard.functions.labels import tidy_code
 from funnelboard.functions.numbers import lenient_double
+from funnelboard.operators.funnel import sums
 from funnelboard.operators.scorecard import scorecards
+from funnelboard.operators.targets import target_attainment
 from funnelboard.operators.versions import as_versions, latest_versions
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.tables import Tables
@@ -53,11 +55,17 @@ def clean_targets(targets: DataFrame) -> DataFrame:
 def scorecard_cleaning_impact(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Every figure of the WOK scorecard that would differ if the three tables were cleaned first."""
+    """Every figure of the WOK scorecard that would differ if the three tables were cleaned first.
+
+    WOKs go by their tidied names. Where the published card has several spellings of one, their counts and
+    targets are added up, and the attainments follow from those sums.
+    """
     tables = Tables(spark, data_dir)
 
     def figures(name: str, *sources: DataFrame) -> DataFrame:
-        return scorecards(*sources, [day], spec, ["wok"]).unpivot("wok", list(MEASURES), "measure", name)
+        cards = _tidied(scorecards(*sources, [day], spec, ["wok"]), ["wok"])
+        merged = target_attainment(cards.groupBy("wok").agg(*sums(COUNTS + TARGETS)))
+        return merged.unpivot("wok", list(MEASURES), "measure", name)
 
     published = figures("published", tables.orders, tables.territory, tables.targets)
     cleaned = figures(

@@ -1,6 +1,7 @@
 """What the data checks return with their default arguments, stated in DuckDB SQL."""
 
 from funnelboard.operators.duckdb_sql import (
+    COUNT_NAMES,
     MEASURES,
     NEWEST_FIRST,
     SALES,
@@ -9,9 +10,11 @@ from funnelboard.operators.duckdb_sql import (
     day_type,
     each_milestone,
     leading_number,
+    percent,
+    summed,
     tidy,
 )
-from funnelboard.plans.duckdb_sql import WOK_SCORECARD
+from funnelboard.plans.duckdb_sql import DATED_RUNS, WOK_SCORECARD
 from funnelboard.sources.schemas import SCHEMAS
 
 _LATEST_ROW = f"""row_number() OVER (
@@ -80,33 +83,82 @@ EXTRACT_SCORECARD_RECONCILIATION = f"""
     GROUP BY 1"""
 
 FEED_DELAY_AUDIT = f"""
-    SELECT date_trunc('hour', last_update) AS hour_start, count(*) AS changes, sum(copies - 1)::BIGINT AS repeats,
-           count(*) FILTER (arrived > last_update + INTERVAL 1 HOUR) AS delayed,
-           count(*) FILTER (arrived > {closing("last_update")}) AS after_closing,
-           max(epoch_us(arrived) - epoch_us(last_update)) / 60e6 AS longest_minutes, delayed > changes / 2 AS outage
-    FROM (SELECT last_update, min(received_ts) AS arrived, count(*) AS copies FROM order_updates
-          WHERE order_id IS NOT NULL AND last_update IS NOT NULL GROUP BY order_id, last_update)
-    GROUP BY 1"""
+    WITH hours AS (
+        SELECT date_trunc('hour', last_update) AS hour_start, count(*) AS changes, sum(copies - 1)::BIGINT AS repeats,
+               count(*) FILTER (arrived > last_update + INTERVAL 1 HOUR) AS delayed,
+               count(*) FILTER (arrived > {closing("last_update")}) AS after_closing,
+               max(epoch_us(arrived) - epoch_us(last_update)) / 60e6 AS longest_minutes
+        FROM (SELECT last_update, min(received_ts) AS arrived, count(*) AS copies FROM order_updates
+              WHERE order_id IS NOT NULL AND last_update IS NOT NULL GROUP BY order_id, last_update)
+        GROUP BY 1)
+    SELECT hours.*,
+           CASE WHEN hour_start + INTERVAL 1 HOUR > (SELECT min(received_ts) FROM order_updates)
+                THEN late > 0.5
+                     AND pow(pow(usual / late, late) * pow((1 - usual) / (1 - late), 1 - late), changes) < 1e-6
+           END AS outage
+    FROM hours, (SELECT delayed / changes AS late),
+         (SELECT coalesce((sum(delayed) + 1) / (sum(changes) + 2), 0.5) AS usual
+          FROM hours WHERE 2 * delayed <= changes)"""
 
 FEED_TABLE_DRIFT = f"""
-    SELECT f.last_update::DATE AS change_date,
+    SELECT if(f.order_id IS NULL, t.last_update, f.last_update)::DATE AS change_date,
            CASE WHEN t.order_id IS NULL THEN 'missing_from_table'
+                WHEN f.order_id IS NULL THEN 'missing_from_feed'
                 WHEN coalesce(t.last_update, '-infinity') < f.last_update THEN 'table_behind'
                 WHEN coalesce(f.last_update, '-infinity') < t.last_update THEN 'feed_behind'
                 WHEN f IS DISTINCT FROM t THEN 'conflict' ELSE 'same' END AS status,
            count(*) AS orders
     FROM (SELECT {TRACKED} FROM order_updates WHERE order_id IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}) = 1) f
-    LEFT JOIN (SELECT {TRACKED} FROM order_detail QUALIFY {_LATEST_ROW}) t ON f.order_id = t.order_id
+    FULL JOIN (SELECT {TRACKED} FROM order_detail WHERE order_id IS NOT NULL QUALIFY {_LATEST_ROW}) t
+        ON f.order_id = t.order_id,
+    (SELECT min(received_ts) AS began, max(received_ts) AS ended FROM order_updates)
+    WHERE f.order_id IS NOT NULL OR t.last_update BETWEEN began AND ended
     GROUP BY 1, 2"""
 
+_UNREPORTED = f"""(SELECT count(*) FROM {SALES} WHERE {{m}}_ts::DATE = business_date AND NOT closed
+                   AND {{m}}_ts > coalesce(last_as_of, '-infinity')) AS unreported_{{m}}"""
+
+MISSED_RUN_AUDIT = f"""
+    SELECT *, {each_milestone(_UNREPORTED)}
+    FROM (SELECT business_date,
+                 15 - count(DISTINCT hour(run_ts)) FILTER (
+                     run_kind = 'scheduled' AND minute(run_ts) = 15 AND (is_closing OR hour(run_ts) >= 10))::INT
+                 AS missed_slots, coalesce(bool_or(is_closing), false) AS closed, max(as_of) AS last_as_of
+          FROM (SELECT unnest(generate_series(min(run_ts)::DATE, max(run_ts)::DATE, INTERVAL 1 DAY))::DATE
+                AS business_date FROM report_runs)
+          LEFT JOIN {DATED_RUNS} USING (business_date) GROUP BY 1)"""
+
+MISSING_STO_REPAIR = r"""
+    WITH parsed AS (
+        SELECT order_id, sto_co, longitude, latitude,
+               TRY_CAST(longitude AS DOUBLE) AS lon, TRY_CAST(latitude AS DOUBLE) AS lat,
+               regexp_full_match(longitude, '-?0*((1[0-7][0-9]|[0-9]{1,2})(\.[0-9]+)?|180(\.0+)?)')
+               AND regexp_full_match(latitude, '-?0*([1-8]?[0-9](\.[0-9]+)?|90(\.0+)?)')
+               AND regexp_matches(longitude || latitude, '[1-9]') AS placed
+        FROM order_detail),
+    pairs AS (
+        SELECT o.lon, o.lat, a.sto_co, 2 * 6371000 * asin(sqrt(least(1, sin(radians(a.lat - o.lat) / 2) ** 2
+                   + cos(radians(o.lat)) * cos(radians(a.lat)) * sin(radians(a.lon - o.lon) / 2) ** 2))) AS metres
+        FROM (SELECT DISTINCT lon, lat FROM parsed WHERE placed AND coalesce(sto_co, '') = '') o,
+             (FROM parsed WHERE placed AND sto_co <> '' AND sto_co IN (SELECT sto FROM territory)) a),
+    proposals AS (
+        SELECT lon, lat, true AS placed, min(sto_co) AS proposed_sto, min(metres) AS distance_m
+        FROM (FROM pairs QUALIFY metres <= min(metres) OVER (PARTITION BY lon, lat) + 0.001) GROUP BY 1, 2)
+    SELECT order_id, longitude, latitude, proposed_sto, distance_m
+    FROM parsed LEFT JOIN proposals USING (lon, lat, placed) WHERE coalesce(sto_co, '') = ''
+    """
+
 
 def _tidied(*names: str) -> str:
     return ", ".join(f"{tidy(name)} AS {name}" for name in names)
 
 
 def _figures(scorecard: str) -> str:
-    return f"(UNPIVOT (SELECT wok, COLUMNS(* EXCLUDE (branch, wok))::DOUBLE FROM ({scorecard})) ON {MEASURES})"
+    totals = summed([*COUNT_NAMES, "target_io", "target_re", "target_ps"])
+    attainments = each_milestone("round_even(" + percent("{m}_ih", "target_{m}") + " * 10, 0) / 10 AS drr_{m}")
+    merged = f"SELECT *, {attainments} FROM (SELECT {_tidied('wok')}, {totals} FROM ({scorecard}) GROUP BY 1)"
+    return f"(UNPIVOT (SELECT wok, COLUMNS(* EXCLUDE wok)::DOUBLE FROM ({merged})) ON {MEASURES})"
 
 
 _CLEANED_SCORECARD = f"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelboard.functions.clock import after_midnight, day_of, hour_start, seconds_between
+from funnelboard.functions.numbers import or_zero
 from funnelboard.operators.versions import as_versions, version_of
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.schemas import TRACKED_COLUMNS
@@ -15,12 +17,16 @@ from funnelboard.sources.tables import Tables
 
 # A change that takes longer than the time between two runs misses at least one report.
 DELAY_LIMIT = timedelta(hours=1)
+# The greatest chance that the feed's ordinary lateness makes an hour look like an outage.
+FALSE_ALARM_CHANCE = 1e-6
 
 
 def delays_by_hour(updates: DataFrame, spec: ReportSpec) -> DataFrame:
     """For the changes made in each hour: how often they were sent, and how long their first copy took.
 
-    An hour is an ``outage`` if most of its changes took longer than ``DELAY_LIMIT``.
+    An hour is an ``outage`` if most of its changes took longer than ``DELAY_LIMIT``, and they are too many for
+    ordinary lateness to explain. Of the hours before the feed began only late changes can be known, so those
+    hours get no verdict.
     """
     changes = (
         updates.where("order_id IS NOT NULL AND last_update IS NOT NULL")
@@ -37,7 +43,7 @@ def delays_by_hour(updates: DataFrame, spec: ReportSpec) -> DataFrame:
             F.count_if(F.col("arrived") > after_midnight("last_update", spec.closing_cutoff)).alias("after_closing"),
             (F.max(seconds) / 60).alias("longest_minutes"),
         )
-        .withColumn("outage", F.col("delayed") * 2 > F.col("changes"))
+        .withColumn("outage", F.when(F.col("hour_start") >= hour_start(_feed_span(updates)["first"]), _is_outage()))
     )
 
 
@@ -47,10 +53,11 @@ def feed_delay_audit(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFA
 
 
 def version_agreement(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each order in the feed, its ``last_update`` there and how the order table compares.
+    """For each order that is or should be in the feed, its ``last_update`` and how the order table compares.
 
     ``status`` is ``missing_from_table``, ``table_behind``, ``feed_behind`` (a message was lost), ``conflict``
-    (equally recent but different) or ``same``.
+    (equally recent but different) or ``same``, with the feed's time. An order that the table says changed between
+    the feed's first and last arrival, but that never came, is ``missing_from_feed``, with the table's time.
     """
     content = F.struct("last_update", *(name for name in TRACKED_COLUMNS if name != "last_update"))
     in_feed = F.col("update_id").isNotNull()
@@ -62,6 +69,7 @@ def version_agreement(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
     status = (
         F.when(table.isNull(), "missing_from_table")
+        .when(feed.isNull(), "missing_from_feed")
         .when(recency(table) < recency(feed), "table_behind")
         .when(recency(table) > recency(feed), "feed_behind")
         .when(table != feed, "conflict")
@@ -75,8 +83,9 @@ def version_agreement(orders: DataFrame, updates: DataFrame) -> DataFrame:
             F.max_by(content, F.when(in_feed, version_of([]))).alias("feed"),
             F.max(F.when(~in_feed, content)).alias("stored"),
         )
-        .where(feed.isNotNull())
-        .select("order_id", "feed.last_update", status.alias("status"))
+        .withColumn("span", _feed_span(updates))
+        .where("feed IS NOT NULL OR stored.last_update BETWEEN span.first AND span.last")
+        .select("order_id", F.coalesce(feed, table)["last_update"].alias("last_update"), status.alias("status"))
     )
 
 
@@ -85,3 +94,24 @@ def feed_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     compared = version_agreement(tables.orders, tables.updates)
     return compared.groupBy(day_of("last_update").alias("change_date"), "status").agg(F.count("*").alias("orders"))
+
+
+def _feed_span(updates: DataFrame) -> Column:
+    return updates.agg(F.struct(F.min("received_ts").alias("first"), F.max("received_ts").alias("last"))).scalar()
+
+
+def _is_outage() -> Column:
+    """For a table of hours. The usual late share comes from the hours that were mostly on time."""
+    delayed, changes = F.col("delayed"), F.col("changes")
+    mostly_delayed = delayed * 2 > changes
+
+    def in_ordinary_hours(count: Column) -> Column:
+        return or_zero(F.sum(F.when(~mostly_delayed, count)).over(Window.partitionBy()))
+
+    def surprise(count: Column, share: Column) -> Column:
+        return or_zero(count * F.log(count / (changes * share)))
+
+    usual = (in_ordinary_hours(delayed) + 1) / (in_ordinary_hours(changes) + 2)
+    # Chernoff's bound on the chance of so many delays.
+    log_chance = -surprise(delayed, usual) - surprise(changes - delayed, 1 - usual)
+    return mostly_delayed & (log_chance < math.log(FALSE_ALARM_CHANCE))

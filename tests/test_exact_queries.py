@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from funnelboard.analytics import arrivals, attainment, breakdowns, conversion, customers, fieldwork, trends
+from funnelboard.analytics import arrivals, attainment, breakdowns, conversion, customers, fieldwork, services, trends
 from funnelboard.analytics import duckdb_sql as analytics_sql
 from funnelboard.catalog import find_queries
 from funnelboard.jobs import duckdb_sql as jobs_sql
@@ -15,7 +15,7 @@ from funnelboard.models import duckdb_sql as models_sql
 from funnelboard.models import targets
 from funnelboard.plans import duckdb_sql as report_sql
 from funnelboard.plans import publications, runs, scorecards, shortcuts, steps
-from funnelboard.quality import audits, cleaning, feed, validation
+from funnelboard.quality import audits, cleaning, feed, gaps, validation
 from funnelboard.quality import duckdb_sql as quality_sql
 from funnelboard.streaming import alerts, milestones
 from funnelboard.streaming import duckdb_sql as streaming_sql
@@ -35,6 +35,8 @@ EXPECTED = {
     publications.matrix_cell_bands: report_sql.MATRIX_CELL_BANDS,
     publications.attainment_leaderboard: report_sql.ATTAINMENT_LEADERBOARD,
     publications.performance_digest: report_sql.PERFORMANCE_DIGEST,
+    publications.report_message: report_sql.REPORT_MESSAGE,
+    publications.no_data_notice: report_sql.NO_DATA_NOTICE,
     publications.daily_order_extract: report_sql.DAILY_ORDER_EXTRACT,
     publications.one_row_per_service: report_sql.ONE_ROW_PER_SERVICE,
     runs.reporting_calendar: report_sql.REPORTING_CALENDAR,
@@ -95,6 +97,7 @@ EXPECTED = {
     fieldwork.crew_double_bookings: analytics_sql.CREW_DOUBLE_BOOKINGS,
     fieldwork.device_serial_reuse: analytics_sql.DEVICE_SERIAL_REUSE,
     customers.early_churn: analytics_sql.EARLY_CHURN,
+    services.active_service_base: analytics_sql.ACTIVE_SERVICE_BASE,
     customers.reorder_chains: analytics_sql.REORDER_CHAINS,
     customers.customer_clusters: analytics_sql.CUSTOMER_CLUSTERS,
     customers.demand_hotspots: analytics_sql.DEMAND_HOTSPOTS,
@@ -109,6 +112,8 @@ EXPECTED = {
     cleaning.scorecard_cleaning_impact: quality_sql.SCORECARD_CLEANING_IMPACT,
     feed.feed_delay_audit: quality_sql.FEED_DELAY_AUDIT,
     feed.feed_table_drift: quality_sql.FEED_TABLE_DRIFT,
+    gaps.missed_run_audit: quality_sql.MISSED_RUN_AUDIT,
+    gaps.missing_sto_repair: quality_sql.MISSING_STO_REPAIR,
     live_report.streaming_scorecard: streaming_sql.STREAMING_SCORECARD,
     live_report.streaming_daily_extract: streaming_sql.STREAMING_DAILY_EXTRACT,
     milestones.streaming_hourly_funnel: streaming_sql.STREAMING_HOURLY_FUNNEL,

@@ -40,14 +40,30 @@ def test_shortcuts_give_the_same_scorecard_when_the_hierarchy_agrees(spark, exam
     assert rows_of(shortcuts.day_only_scorecard(spark, example_dir)) == full
 
 
+def test_cleaning_changes_nothing_in_clean_tables(spark, example_dir) -> None:
+    assert rows_of(scorecard_cleaning_impact(spark, example_dir)) == []
+
+
+def test_the_finished_message(spark, example_dir) -> None:
+    _, status, message = publications.report_message(spark, example_dir).where("run_id = 2").first()
+    assert status == "published"
+    assert message.split("\n\n") == [
+        "Hourly Sales Performance\n2024-05-31 (Closing)",
+        "IO PERFORMANCE\nEST Today : 4 IO (20 | 4 | 20.0%)",
+        "Branch RANK (Trg | Act | %Ach)\n🥇 b1 (20 | 3 | 5%)\n🥈 b2 (0 | 1 | 0%)",
+        "WOK RANK (Trg | Act | %Ach)\n🥇 w1 (16 | 3 | 6.2%)\n🥈 w2 (4 | 0 | 0%)\n🥉 w3 (0 | 1 | 0%)\n🔹 w4 (0 | 0 | 0%)",
+        "PS PERFORMANCE\nEST : 2 PS (4 | 2 | 50.0%)\nEST IOtoPS : 50.00%",
+        "Branch RANK (Trg | Act | %Ach)\n🥇 b1 (4 | 2 | 50%)\n🥈 b2 (0 | 0 | 0%)",
+        "WOK RANK (Trg | Act | %Ach)\n🥇 w2 (1 | 1 | 100%)\n🥈 w1 (2 | 1 | 50%)\n🥉 w3 (0 | 0 | 0%)\n🔹 w4 (0 | 0 | 0%)",
+    ]
+
+
 def test_cleaning_drops_a_repeated_order_and_finds_a_mislabelled_one(spark, tmp_path) -> None:
     tables = worked_example()
     tables["order_detail"] += [
         tables["order_detail"][4],
         sale(order_id=8, region="east ", wok="w2", sto_co="S3", product_commercial_name=None, io_ts=at("05-31 09:00")),
     ]
-    for row in tables["order_detail"] + tables["territory"]:
-        row["wok"] = row["wok"].upper()
     impact = scorecard_cleaning_impact(spark, write_tables(tmp_path, **tables))
     assert rows_of(impact) == [("W2", "io", 0, 1), ("W3", "io", 2, 1), ("W3", "io_ezw", 2, 1)]
 
