@@ -157,7 +157,8 @@ def certain_spans(text: str) -> list[Span]:
         numbers = ((found, _digits(found[0])) for found in _CARD.finditer(text))
         cards = [found for found, digits in numbers if 16 <= len(digits) <= 19 and _passes_luhn(digits)]
         phones = [found for found in _PHONE.finditer(text) if 8 <= len(_digits(found[0])) <= 15]
-    return [Span(kind, *found.span()) for kind, own in zip(CERTAIN_KINDS, (emails, ips, cards, phones)) for found in own]
+    by_kind = zip(CERTAIN_KINDS, (emails, ips, cards, phones))
+    return [Span(kind, *found.span()) for kind, matches in by_kind for found in matches]
 
 
 def candidates(text: str, certain: list[Span]) -> Iterator[Candidate]:
