@@ -66,8 +66,9 @@ def _is_number(value: str) -> object:
     return short_card or re.fullmatch(f"{social_security}|{phone}", value)
 
 
-def _is_secret(value: str) -> bool:
-    return len(set(value)) >= 6 and len(re.findall("[A-Za-z][0-9]|[0-9][A-Za-z]|^AKIA|^ASIA", value)) >= 1
+def _is_secret(value: str) -> object:
+    """Whether a value is varied, and mixes letters with digits or begins like a cloud access key."""
+    return len(set(value)) >= 6 and re.search("[A-Za-z][0-9]|[0-9][A-Za-z]|^A[KS]IA", value)
 
 
 # The last part of the first two patterns is optional, so that a run that fails is passed once, not at every start.
@@ -92,6 +93,7 @@ _COUNTER_CUES = frozenset(
     published updated posted released bestellung rechnung commande facture pedido factura""".split()
 )
 _PLACEHOLDER = re.compile(r"(?i)x{4}|\*{3}|0{3}-0{2}|0{8}|123\D?45\D?678|changeme|placeholder|your[_-]")
+_ANY_DIGIT = "0 1 2 3 4 5 6 7 8 9"
 
 CANDIDATE_KINDS = {
     "secret": _Kind(
@@ -103,14 +105,29 @@ CANDIDATE_KINDS = {
     ),
     "number": _Kind(
         r"[(0-9](?<![\w+.-].)[0-9 ()./-]{7,17}[0-9](?![\w]|[ .-][0-9])",
-        "0 1 2 3 4 5 6 7 8 9",
+        _ANY_DIGIT,
         _is_number,
         "",
         "phone tel telephone mobile call fax ssn security passport card telefon handy téléphone teléfono móvil",
     ),
+    # These two find cards and phone numbers that run into other digits, where the certain patterns overshoot.
+    "card_number": _Kind(
+        r"[0-9](?<!\w.)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
+        _ANY_DIGIT,
+        lambda value: _passes_luhn(_digits(value)),
+        "",
+        "card visa mastercard karte kreditkarte carte tarjeta",
+    ),
+    "phone_number": _Kind(
+        r"\+[0-9]{1,3}[ .-]\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}\b",
+        "+",
+        re.compile(r"\+[1-9]").match,
+        "",
+        "phone tel telephone mobile call fax telefon handy téléphone teléfono móvil",
+    ),
     "account": _Kind(
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-        "0 1 2 3 4 5 6 7 8 9",
+        _ANY_DIGIT,
         _is_account,
         "at be ch de es fr gb ie it lu nl pl pt",
         "iban account transfer pay konto überweisung compte virement cuenta",
@@ -118,7 +135,7 @@ CANDIDATE_KINDS = {
     "address": _Kind(
         rf"[0-9](?<!\w.)[0-9]{{0,4}},? (?:(?:[A-Z]\w++ ){{1,3}}(?:{_STREET_WORDS.title().replace(' ', '|')})\b"
         r"|(?:rue|avenue|chemin|calle|avenida) (?:[a-z]{1,3} ){0,2}[A-Z]\w++(?: [A-Z]\w++)?)",
-        "0 1 2 3 4 5 6 7 8 9",
+        _ANY_DIGIT,
         re.compile("[1-9]").match,
         _STREET_WORDS,
         "address lives live living resides home ship deliver wohnt adresse habite vive dirección",
