@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelboard.llm.logistic import fit_logistic
 from funnelboard.llm.udfs import with_fields
+from funnelboard.scratch import materialize
 
 MAX_EXAMPLES = 5000
 PARTNERS = 4
@@ -97,12 +98,12 @@ class Ranker:
 
         Pairs that name an unknown document are ignored. Without pairs all documents are equally strong.
         """
-        for role in ("winner", "loser"):
-            sides = featured.groupBy(F.col("doc_id").alias(role)).agg(F.max("features").alias(f"{role}_features"))
-            preferences = preferences.join(sides, role)
-        sample = preferences.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
-        collected = sample.select(F.zip_with("winner_features", "loser_features", lambda won, lost: won - lost))
-        differences = collected.toArrow()[0].combine_chunks().flatten().to_numpy().astype(float)
+        sample = preferences.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+        sample = materialize(sample, "preferences")
+        named = F.broadcast(sample.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
+        known = dict(featured.join(named, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("features")).collect())
+        usable = sorted(pair for pair in sample.collect() if known.keys() >= set(pair))
+        differences = np.array([np.subtract(known[winner], known[loser]) for winner, loser in usable])
         differences = differences.reshape(-1, len(text_features(b"")))
 
         pairs = len(differences)
@@ -119,7 +120,7 @@ class Ranker:
 
         It is read from a histogram of every row, and put midway between the strengths on its two sides.
         """
-        steps, counts = self._histogram(featured, F.count("*"))
+        steps, counts = _histogram(self._steps(featured), F.count("*"))
         return _cut(steps, np.abs(_below(counts) - quantile * counts.sum()).argmin())
 
     def best_quantile(self, featured: DataFrame, labels: DataFrame) -> float:
@@ -128,9 +129,8 @@ class Ranker:
         Of equally good ones it takes that with the widest gap in strength. It is 0 if nothing is labelled bad.
         """
         known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-        rows = featured.select("doc_id", "features").join(known, "doc_id", "left")
         tallies = F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
-        steps, counts, good, bad = self._histogram(rows, *tallies)
+        steps, counts, good, bad = _histogram(self._steps(featured).join(known, "doc_id", "left"), *tallies)
         if not bad.any():
             return 0.0
         mistakes = _below(good) + bad.sum() - _below(bad)
@@ -146,11 +146,15 @@ class Ranker:
         score = 1 / (1 + F.exp(-logit))
         return featured.withColumns({"score": score, "kept": score >= PASS_MARK})
 
-    def _histogram(self, rows: DataFrame, *tallies: Column) -> np.ndarray:
-        """The occupied steps of strength in order, then each tally per step."""
+    def _steps(self, featured: DataFrame) -> DataFrame:
         limited = F.greatest(F.least(self.strength(), F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
-        counted = rows.groupBy(F.floor(limited * _STEPS_PER_UNIT)).agg(*tallies).collect()
-        return np.array(sorted(counted), np.int64).reshape(-1, 1 + len(tallies)).T
+        return featured.select("doc_id", F.floor(limited * _STEPS_PER_UNIT).alias("step"))
+
+
+def _histogram(stepped: DataFrame, *tallies: Column) -> np.ndarray:
+    """The occupied steps of strength in order, then each tally per step."""
+    counted = stepped.groupBy("step").agg(*tallies).collect()
+    return np.array(sorted(counted), np.int64).reshape(-1, 1 + len(tallies)).T
 
 
 def _below(counts: np.ndarray) -> np.ndarray:
