@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +18,15 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (importlib.import_module(f"funnelboard.{name}") for name in PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == entry.name:
-                    found[name] = function
+            found |= queries_in(importlib.import_module(entry.name))
     return found
+
+
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that a module itself defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -39,19 +39,19 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per query."""
+def build_parser(queries: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each of ``queries``, by default those of the sales report."""
     parser = argparse.ArgumentParser(prog="funnelboard", description="Sales-funnel reporting on Apache Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in find_queries().items():
+    for name, query in (queries or find_queries()).items():
         description = inspect.getdoc(query).replace("``", "")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one query. A failure ends the process with an error, for the scheduler to see."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, save, shown = options.pop("query"), options.pop("save"), options.pop("show")
     result = query(build_session(), **options)
     if save is None:
