@@ -80,10 +80,13 @@ def _nearby_holders(bookings: DataFrame) -> DataFrame:
     one lies in a block that the other reaches, so they can trade holders through the blocks.
     """
     slots = materialize(_two_least(bookings, ["resource", "place", "reach"]), "slots")
+    # No block is needed that is larger than the most places that any slot of the resource reaches.
+    longest = slots.groupBy("resource").agg(F.max(F.col("reach") - F.col("place")).alias("longest"))
     # At each size, the blocks strictly between ``home`` and ``beyond`` are reached. Only the outer ones that
     # do not pair up into a block of the next size are listed. Nothing reaches block 0.
     memberships = (
-        slots.selectExpr("*", "explode(sequence(0, length(bin(reach)) - 1)) AS size")
+        lookup(slots, longest, ["resource"])
+        .selectExpr("*", "explode(sequence(0, length(bin(least(reach, longest))) - 1)) AS size")
         .selectExpr("*", "shiftright(place, size) AS home", "shiftright(reach, size) AS beyond")
         .selectExpr(
             "*",
