@@ -37,6 +37,6 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     repeated = materialize(repeated, "repeated-ids")
     single, several = (lookup(docs, repeated, ["doc_id"], how, size) for how in ("left_anti", "left_semi"))
-    greatest = F.max(F.struct("text", F.struct("*").alias("row")))["row"]
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
     chosen = several.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
     return chosen.unionByName(single)

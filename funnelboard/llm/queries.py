@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.llm import fertility, packing, pieces, ranking, token_counts, warc
+from funnelboard.llm import fertility, packing, pieces, ranking, simhash, token_counts, warc
 from funnelboard.llm.corpus import held_out, read_table
 from funnelboard.llm.jaccard import JaccardJoin
 from funnelboard.llm.language import LanguageModel
@@ -131,6 +131,12 @@ def piece_round_trips(spark: SparkSession, data_dir: str, vocabulary: str = PIEC
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = 6) -> DataFrame:
+    """Each document's SimHash fingerprint, and how many other documents' are at most ``radius`` bits from it."""
+    prints = materialize(simhash.fingerprints(read_table(spark, data_dir, "documents")), "fingerprints")
+    return simhash.HammingSearch(radius, blocks=radius + 2).annotate(prints)
+
+
 def fit_quality(featured: DataFrame, labels: DataFrame) -> tuple[ranking.Ranker, float]:
     """A ranker and its threshold, from the labels of those ``featured`` documents that are not held out."""
     labels = labels.where(~held_out()).select("doc_id", "quality").join(featured, "doc_id", "left_semi")

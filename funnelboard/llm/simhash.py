@@ -136,7 +136,9 @@ class HammingSearch:
         shards = lookup(entries, shared, ["key"]).groupBy("table", "key", "shards", shard.alias("shard"))
         shards = materialize(shards.agg(F.collect_list("own").alias("members")), "shards")
         shards = shards.select("table", "key", "shard", F.expr("explode(sequence(0, shards - 1)) AS facing"), "members")
-        tiles = shards.join(shards.toDF("table", "key", "facing", "shard", "others"), shards.columns[:4])
+        # Spark would judge a broadcast by the shards' size before they were repeated.
+        opposite = shards.toDF("table", "key", "facing", "shard", "others").hint("merge")
+        tiles = shards.join(opposite, ["table", "key", "shard", "facing"])
 
         def is_new_neighbour(other: Column) -> Column:
             agrees = F.transform(tables, lambda mask: F.array(_masked(own, mask)) == F.array(_masked(other, mask)))

@@ -57,8 +57,8 @@ def write_archives(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is stored
     as a response and the others as revisits of it. Null html is an empty payload, a null URL is
     ``about:blank``, and line breaks in a URL are percent-encoded. A page without an id is always a response.
-    Repeated rows are written again, and other columns are ignored. Spark's own writer commits the files, so a
-    retried task leaves nothing twice.
+    Repeated rows are written again, and other columns are ignored. Spark's own writer names and commits the
+    files, so a retried task leaves nothing twice.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     url = F.coalesce(F.col("url"), F.lit("about:blank"))
