@@ -21,7 +21,8 @@ from funnelboard.operators.skew import lookup
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 2000
-MIN_CONFIDENCE = 0.65
+# Likelier than all other languages together. A higher bar would reject good texts that quote a foreign passage.
+MIN_CONFIDENCE = 0.5
 # A text is rejected as foreign unless at least this share of its subwords occurred in training.
 MIN_FAMILIAR_SHARE = 0.5
 

@@ -78,7 +78,7 @@ def test_held_out_languages_are_right_and_calibrated(spark, sample_dir, language
     assert accuracy >= 0.98 and accepted >= 0.98
 
     single_words = unseen.select("lang", F.explode(F.slice(F.split("text", " "), 1, 20)).alias("text"))
-    by_verdict = language_model.predict(single_words).groupBy("accepted").agg(F.avg(right), F.avg("score"))
+    by_verdict = language_model.predict(single_words, 0.65).groupBy("accepted").agg(F.avg(right), F.avg("score"))
     rejected, kept = sorted(by_verdict.collect())
     assert rejected[1] < 0.7 < 0.9 < kept[1] == pytest.approx(kept[2], abs=0.05)
 
