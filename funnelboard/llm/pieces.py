@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from funnelboard.llm.vocabularies import PieceEncoder, Vocabulary
 # Ids and offsets are stored as binary values of little-endian unsigned 32-bit integers, as trainers load them.
 PACKED = np.dtype("<u4")
 
+_ENCODED = "ids binary, boundaries binary"
+_DECODED = "decoded string"
+
 
 def encode_pieces(docs: DataFrame, model: Vocabulary, framed: bool = True) -> DataFrame:
     """``docs`` with ``ids`` and ``boundaries``, both ``PACKED``.
@@ -26,30 +31,40 @@ def encode_pieces(docs: DataFrame, model: Vocabulary, framed: bool = True) -> Da
     A null text is empty, and has only those two ids. Texts of any length are encoded whole. Each row is
     encoded on its own, so repeated rows give repeated results and nothing is shuffled.
     """
-    _require_pieces(model)
-
-    def encode(text: str) -> tuple[bytes, bytes]:
-        encoder = model.encoder()
-        ids, boundaries = encoder.aligned(text)
-        if framed and (begin := encoder.processor.bos_id()) >= 0:
-            ids, boundaries = np.concatenate([[begin], ids]), np.concatenate([boundaries[:1], boundaries])
-        if framed and (end := encoder.processor.eos_id()) >= 0:
-            ids, boundaries = np.concatenate([ids, [end]]), np.concatenate([boundaries, boundaries[-1:]])
-        return ids.astype(PACKED).tobytes(), boundaries.astype(PACKED).tobytes()
-
-    return with_fields(docs, encode, "ids binary, boundaries binary", whole_text())
+    return with_fields(docs, partial(_encode, _checked(model), framed), _ENCODED, whole_text())
 
 
 def decode_pieces(encoded: DataFrame, model: Vocabulary) -> DataFrame:
     """``encoded`` with the text that its ``PACKED`` ``ids`` spell, as ``decoded``; empty for null or no ids."""
-    _require_pieces(model)
+    return with_fields(encoded, partial(_decode, _checked(model)), _DECODED, F.col("ids"))
+
+
+def round_trip(docs: DataFrame, model: Vocabulary, framed: bool = True) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one Python worker per task in place of two."""
+    _checked(model)
+
+    def both(text: str) -> tuple[bytes, bytes, str]:
+        ids, boundaries = _encode(model, framed, text)
+        return ids, boundaries, *_decode(model, ids)
+
+    return with_fields(docs, both, f"{_ENCODED}, {_DECODED}", whole_text())
+
+
+def _encode(model: Vocabulary, framed: bool, text: str) -> tuple[bytes, bytes]:
+    encoder = model.encoder()
+    ids, boundaries = encoder.aligned(text)
+    if framed and (begin := encoder.processor.bos_id()) >= 0:
+        ids, boundaries = np.concatenate([[begin], ids]), np.concatenate([boundaries[:1], boundaries])
+    if framed and (end := encoder.processor.eos_id()) >= 0:
+        ids, boundaries = np.concatenate([ids, [end]]), np.concatenate([boundaries, boundaries[-1:]])
+    return ids.astype(PACKED).tobytes(), boundaries.astype(PACKED).tobytes()
 
-    def decode(ids: bytes | None) -> tuple[str]:
-        return (model.encoder().processor.decode(np.frombuffer(ids, PACKED).tolist()) if ids else "",)
 
-    return with_fields(encoded, decode, "decoded string", F.col("ids"))
+def _decode(model: Vocabulary, ids: bytes | None) -> tuple[str]:
+    return (model.encoder().processor.decode(np.frombuffer(ids, PACKED).tolist()) if ids else "",)
 
 
-def _require_pieces(model: Vocabulary) -> None:
+def _checked(model: Vocabulary) -> Vocabulary:
     if model.kind is not PieceEncoder:
         raise ValueError("a SentencePiece .model file is needed")
+    return model

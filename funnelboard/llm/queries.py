@@ -114,15 +114,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str, vocabulary: str = BYTE_VOCABULARY) -> DataFrame:
     """The tokens of each paragraph of each document; one that crosses a boundary goes where most of it lies."""
-    docs = token_counts.split_sections(read_table(spark, data_dir, "documents"))
-    return token_counts.count_section_tokens(docs, Vocabulary.read(spark, vocabulary))
+    docs, tokens = read_table(spark, data_dir, "documents"), Vocabulary.read(spark, vocabulary)
+    return token_counts.count_section_tokens(docs, tokens, ending=token_counts.PARAGRAPH_END).drop("name")
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str, vocabulary: str = PIECE_VOCABULARY) -> DataFrame:
     """Digests of each document's SentencePiece ids, of the text decoded from them, and of their byte offsets."""
-    model = Vocabulary.read(spark, vocabulary)
-    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode_pieces(encoded, model).selectExpr(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.read(spark, vocabulary)).selectExpr(
         "doc_id",
         f"length(ids) DIV {pieces.PACKED.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

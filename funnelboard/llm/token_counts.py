@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,25 +19,12 @@ from funnelboard.llm.udfs import with_fields
 from funnelboard.llm.vocabularies import Vocabulary
 
 RULES = ("first", "last", "largest")
+PARAGRAPH_END = r"\n+"
 SECTIONS = "array<struct<name: string, start: bigint, end: bigint>>"
 _COUNTED = """counted array<struct<section: int, name: string, start: bigint, end: bigint, n_tokens: bigint,
               token_share: double, n_crossing: bigint, doc_tokens: bigint>>"""
 
 
-def split_sections(docs: DataFrame, ending: str = r"\n+", name: str = "paragraph") -> DataFrame:
-    """``docs`` with ``sections`` that cover the text, each up to the end of a match of ``ending``.
-
-    An empty or null text has none.
-    """
-    pattern = re.compile(ending)
-
-    def split(text: str) -> tuple[list]:
-        cuts = sorted({0, len(text), *(found.end() for found in pattern.finditer(text))})
-        return ([(name, start, end) for start, end in zip(cuts, cuts[1:])],)
-
-    return with_fields(docs, split, f"sections {SECTIONS}", whole_text())
-
-
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
     """``rows`` with the ``text`` that ``fields`` make together, and one of its ``sections`` for each field.
 
@@ -51,9 +39,14 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
     return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*sections)})
 
 
-def count_section_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: str = "largest") -> DataFrame:
+def count_section_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, rule: str = "largest", ending: str | None = None
+) -> DataFrame:
     """One row for each of a document's ``sections``, which are spans in code points with exclusive ends.
 
+    With ``ending`` that column is not needed: the text is cut after each match of the pattern, into sections
+    without names.
+
     A token that crosses a boundary goes whole, by ``rule``, to the ``first`` or ``last`` section that it
     touches, or to the one that holds the ``largest`` part of it, the first among equals. The result has
     ``doc_id``, the section's position in ``sections`` as ``section``, its ``name``, ``start`` and ``end``, and:
@@ -71,8 +64,8 @@ def count_section_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: str = "l
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
 
-    def count(text: str, given: list[dict | None] | None) -> tuple[list]:
-        sections = _disjoint(given or [], len(text))
+    def count(text: str, given: list[dict | None] | None = None) -> tuple[list]:
+        sections = _cut(text, ending) if ending else _disjoint(given or [], len(text))
         starts, ends = vocabulary.encoder().spans(text)
         # A token without characters, such as an added space, counts as lying on the one that follows.
         figures = _allocate(starts, np.maximum(ends, starts + 1), [section[2:] for section in sections], rule)
@@ -82,11 +75,16 @@ def count_section_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: str = "l
             counted.append((None, None, None, None, outside, float(outside), 0, len(starts)))
         return (counted,)
 
-    narrow = docs.select("doc_id", "text", "sections")
-    counted = with_fields(narrow, count, _COUNTED, whole_text(), F.col("sections"))
+    inputs = [whole_text()] if ending else [whole_text(), F.col("sections")]
+    counted = with_fields(docs, count, _COUNTED, *inputs)
     return counted.select("doc_id", F.inline_outer("counted"))
 
 
+def _cut(text: str, ending: str) -> list[tuple[int, None, int, int]]:
+    cuts = sorted({0, len(text), *(found.end() for found in re.finditer(ending, text))})
+    return [(position, None, start, end) for position, (start, end) in enumerate(pairwise(cuts))]
+
+
 def _disjoint(sections: list[dict | None], length: int) -> list[tuple[int, str | None, int, int]]:
     """(position, name, start, end) in text order, inside the text and without overlaps."""
     ordered = sorted((section["start"] or 0, position) for position, section in enumerate(sections) if section)

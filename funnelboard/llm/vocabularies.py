@@ -134,7 +134,7 @@ class RankEncoder(Encoder):
 
 
 class PieceEncoder(Encoder):
-    """A SentencePiece model. Normalisation is done here, to keep its alignment; the library only segments."""
+    """A SentencePiece model. For offsets the text is normalised here, and the library only segments it."""
 
     def __init__(self, content: bytes) -> None:
         self.processor = SentencePieceProcessor(model_proto=content)
@@ -154,7 +154,7 @@ class PieceEncoder(Encoder):
         super().__init__(self._segmenter.encode, _MARKED_WORD if separable else _WHOLE_TEXT)
 
     def ids(self, text: str) -> np.ndarray:
-        return super().ids(self._normalizer.normalize(text.encode())[0].decode())
+        return super().ids(self.processor.normalize(text))
 
     def aligned(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the byte offsets in ``text`` at which the pieces meet; one more than there are ids."""

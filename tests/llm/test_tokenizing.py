@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from funnelboard.llm import queries, vocabularies
 from funnelboard.llm.normalization import Normalizer, starts_character
 from funnelboard.llm.pieces import PACKED, decode_pieces, encode_pieces
-from funnelboard.llm.token_counts import SECTIONS, count_section_tokens, join_fields, split_sections
+from funnelboard.llm.token_counts import PARAGRAPH_END, SECTIONS, count_section_tokens, join_fields
 from funnelboard.llm.vocabularies import JsonEncoder, PieceEncoder, RankEncoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts, tokenizer_path, with_clashes
 
@@ -99,7 +99,7 @@ def test_normalisation_and_its_alignment_are_the_librarys(variant: tuple, text:
         assert to_character[origins[starts_character(normalized + b".")]].tolist() == expected_origins
 
     ids, boundaries = encoder.aligned(text)
-    assert ids.tolist() == encoder.processor.encode(text)
+    assert ids.tolist() == encoder.ids(text).tolist() == encoder.processor.encode(text)
     spans = list(zip(to_character[boundaries].tolist(), to_character[boundaries[1:]].tolist()))
     assert spans == encoder.processor.encode_as_offset_mapping(text)["offsets"]
 
@@ -163,11 +163,12 @@ def test_gaps_overlaps_and_null_sections(spark) -> None:
 @pytest.mark.parametrize("name", [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY, queries.PIECE_VOCABULARY])
 def test_section_counts_add_up_to_the_document(spark, name: str) -> None:
     vocabulary = Vocabulary.read(spark, name)
-    docs = split_sections(with_clashes(documents(spark, ODD_TEXTS), "sections counted start"))
-    totals = count_section_tokens(docs, vocabulary).groupBy("doc_id", "doc_tokens").sum("n_tokens", "token_share")
+    docs = with_clashes(documents(spark, ODD_TEXTS), "sections counted start")
+    counted = count_section_tokens(docs, vocabulary, ending=PARAGRAPH_END)
+    totals = counted.groupBy("doc_id", "doc_tokens").sum("n_tokens", "token_share")
     for row, text in zip(by_id(totals), ODD_TEXTS, strict=True):
         assert row[1:] == pytest.approx([len(vocabulary.encoder().ids(text or ""))] * 3)
-    assert count_section_tokens(docs.limit(0), vocabulary).collect() == []
+    assert count_section_tokens(docs.limit(0), vocabulary, ending=PARAGRAPH_END).collect() == []
 
 
 def test_paragraph_counts_against_a_token_by_token_recount(spark, sample_dir) -> None:
