@@ -27,16 +27,28 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``docs`` whose ``doc_id`` is among ``ids``, and the others, null ids included.
+
+    The ids are packed as bits, 64 neighbours to a row. Where documents are numbered densely, that keeps far more
+    of them within the size that may be broadcast, and so keeps the texts from being shuffled.
+    """
+    word, bit = F.shiftright(F.col("doc_id").cast("long"), 6).alias("word"), F.expr("shiftleft(1L, int(doc_id & 63))")
+    words = materialize(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")), "id-bits")
+    joined = lookup(docs.select(F.struct("*").alias("row"), word, bit.alias("bit")), words, ["word"], "left")
+    listed = F.expr("coalesce(bits & bit, 0) <> 0")
+    return joined.where(listed).select("row.*"), joined.where(~listed).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` with each ``doc_id`` once, by its row with the greatest text. Rows without an id all stay.
 
     The ids are counted first, so no text is shuffled when none is repeated.
     """
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if not (size := repeated.count()):
+    if not repeated.count():
         return docs
-    repeated = materialize(repeated, "repeated-ids")
-    single, several = (lookup(docs, repeated, ["doc_id"], how, size) for how in ("left_anti", "left_semi"))
+    several, single = split_by_ids(docs, repeated)
     greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
     chosen = several.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
     return chosen.unionByName(single)

@@ -5,14 +5,14 @@
 3. Overlapping buckets are gathered into neighbourhoods, so that a text is sent once, not once per pair.
 4. Each neighbourhood is verified in tiles of bounded size, which return a spanning forest of their links.
 
-No pairs are ever listed. A neighbourhood too large for one tile is a crowd. Its members that are connected
-to its hub, or have too many shingles of their own to link with anyone, cost linear work. Only the rest are
-compared block against block.
+Candidate pairs are never listed. A neighbourhood too large for one tile is a crowd. Its members that are
+connected to its hub, or have too many shingles of their own to link with anyone, cost linear work. Only the rest
+are compared block against block.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from funnelboard.llm.corpus import one_row_per_id
+from funnelboard.llm.corpus import one_row_per_id, split_by_ids
 from funnelboard.llm.partenum import PartEnum, shingle_set
 from funnelboard.llm.udfs import with_fields
 from funnelboard.operators.graphs import connected_components
@@ -38,6 +38,7 @@ SCOUTED_MEMBERS = 3
 
 _MATRIX_CELLS = 1 << 22
 _LINKS = "hood long, doc_id long, partner_id long, similarity double, root_id long"
+_PAIR = ("least(doc_id, partner_id) AS doc_id", "greatest(doc_id, partner_id) AS partner_id")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class SimilarityGroups:
         members: Per document ``doc_id``, ``n_shingles``, ``twin_id`` (the smallest id with the same set) and
             ``component_id`` (the smallest id that links lead to).
         links: Verified pairs of twins' representatives (``doc_id``, ``partner_id``, ``similarity``), enough to
-            connect every component.
+            connect every component; or all of them, if the join asks for ``every_link``.
     """
 
     members: DataFrame
@@ -62,17 +63,21 @@ class JaccardJoin:
     A null text, or one without words, has an empty set and is linked with nothing. Texts of any length are
     compared whole, by 64-bit hashes of their shingles. Rows with the same ``doc_id`` are one document, with the
     greatest of their texts, and rows without one take no part. Other columns are ignored.
+
+    Components need only some of the links. ``every_link`` asks for all that join different sets, of which a
+    group of near copies can have as many as the square of its size.
     """
 
     width: int = 5
     percent: int = 80
+    every_link: bool = False
 
     def groups(self, docs: DataFrame) -> SimilarityGroups:
         """Every document's component, and the links behind it."""
         text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
         docs = one_row_per_id(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text))
         sets = materialize(self._twins(docs), "shingle-sets")
-        distinct = lookup(docs, sets.where("doc_id <> twin_id").select("doc_id"), ["doc_id"], "left_anti")
+        _, distinct = split_by_ids(docs, sets.where("doc_id <> twin_id"))
         links = self._verified(docs, materialize(_neighbourhoods(self._buckets(distinct)), "neighbourhoods"))
 
         components = materialize(connected_components(links.selectExpr("doc_id AS a", "root_id AS b")), "components")
@@ -81,14 +86,24 @@ class JaccardJoin:
         members = lookup(sets, named, ["twin_id"], "left", components.count())
         return SimilarityGroups(
             members.selectExpr("doc_id", "n_shingles", "coalesce(smallest, twin_id) AS component_id", "twin_id"),
-            links.select("doc_id", "partner_id", "similarity").distinct(),
+            links.selectExpr(*_PAIR, "similarity").distinct(),
         )
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The ``members`` of ``groups``, each with ``n_links``: the number of other documents that it is similar to."""
+        found = replace(self, every_link=True).groups(docs)
+        members = materialize(found.members, "members")
+        copies = materialize(members.groupBy(F.col("twin_id").alias("other")).count(), "copies")
+        ends = found.links.selectExpr("stack(2, doc_id, partner_id, partner_id, doc_id) AS (twin_id, other)")
+        reached = lookup(ends, copies, ["other"]).select("twin_id", "count")
+        totals = reached.union(copies.selectExpr("other", "count - 1")).groupBy("twin_id")
+        return lookup(members, materialize(totals.agg(F.sum("count").alias("n_links")), "link-counts"), ["twin_id"])
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest ``doc_id`` of each component, and all rows without an id."""
         docs = one_row_per_id(docs)
-        redundant = self.groups(docs).members.where("doc_id <> component_id").select("doc_id")
-        return lookup(docs, materialize(redundant, "redundant"), ["doc_id"], "left_anti")
+        _, kept = split_by_ids(docs, self.groups(docs).members.where("doc_id <> component_id"))
+        return kept
 
     def _twins(self, docs: DataFrame) -> DataFrame:
         def describe(text: bytes) -> tuple[int, bytes]:
@@ -150,9 +165,8 @@ class JaccardJoin:
 
     def _verified(self, docs: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The links within each neighbourhood. Every block is first compared within itself and with the hub."""
-        homes = neighbourhoods.groupBy("doc_id").agg(F.collect_list(F.struct("hood", "company")).alias("homes"))
-        members = lookup(docs, homes, ["doc_id"], max_rows=neighbourhoods.count())
-        members = materialize(members.select("doc_id", "text", F.inline("homes")), "candidates")
+        candidates, _ = split_by_ids(docs, neighbourhoods)
+        members = materialize(candidates.join(neighbourhoods, "doc_id"), "candidates")
         hub = F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub")
         hoods = materialize(members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks")), "hubs")
 
@@ -167,11 +181,11 @@ class JaccardJoin:
 
     def _verify_crowds(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """The links of the strays, which are not known to be connected to their crowd's hub, with all members."""
-        attached = links.selectExpr("hood", "doc_id", "root_id AS hub", "true AS attached")
+        attached = links.selectExpr("hood", "doc_id", "root_id AS hub", "true AS attached").distinct()
         members = lookup(members, self._loners(members), ["hood", "doc_id"], "left_anti")
         members = lookup(members, attached, ["hood", "doc_id", "hub"], "left")
-        members = members.selectExpr("hood", "doc_id", "text", "attached IS NULL AND doc_id <> hub AS stray")
-        members = materialize(members, "crowds")
+        unsettled = F.lit(self.every_link) | F.expr("attached IS NULL AND doc_id <> hub")
+        members = materialize(members.select("hood", "doc_id", "text", unsettled.alias("stray")), "crowds")
 
         stray = F.col("stray")
         sizes = members.groupBy("hood").agg(_blocks_for(stray).alias("strays"), _blocks_for(~stray).alias("others"))
@@ -197,7 +211,7 @@ class JaccardJoin:
         return materialize(loners.select("hood", "doc_id"), "loners")
 
     def _verify_tiles(self, members: DataFrame, tiles: Column, preferred_root: Column) -> DataFrame:
-        """Send each member to its ``tiles``, and return a spanning forest of the links in each."""
+        """Send each member to its ``tiles``, and return the links in each, or a spanning forest of them."""
         schema = StructType.fromDDL(_LINKS)
         row_type = to_arrow_type(schema)
 
@@ -206,9 +220,10 @@ class JaccardJoin:
             hood, ids = tile["hood"][0].as_py(), [doc_id for _, doc_id, _ in rows]
             common = _intersections([shingle_set(text, self.width) for _, _, text in rows])
             either = common.diagonal()[:, None] + common.diagonal() - common
+            chosen = _all_links if self.every_link else _spanning_forest
             links = [
-                (hood, ids[node], ids[parent], common[node, parent] / either[node, parent], ids[root])
-                for node, parent, root in _spanning_forest(100 * common >= self.percent * either)
+                (hood, ids[node], ids[other], common[node, other] / either[node, other], ids[root])
+                for node, other, root in chosen(100 * common >= self.percent * either)
             ]
             return pa.Table.from_struct_array(pa.array(links, row_type))
 
@@ -269,3 +284,10 @@ def _spanning_forest(linked: np.ndarray) -> list[tuple[int, int, int]]:
                 queue += children
                 forest += [(child, parent, root) for child in children]
     return forest
+
+
+def _all_links(linked: np.ndarray) -> list[tuple[int, int, int]]:
+    """(node, other node, root) for every link, and among them the forest, which gives every node its root."""
+    forest = _spanning_forest(linked)
+    roots = {node: root for node, _, root in forest}
+    return forest + [(node, other, roots[node]) for node, other in np.argwhere(np.tril(linked, -1)).tolist()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -23,12 +24,20 @@ def shingles_of(text: str | None, width: int) -> set:
     return {tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, 1))} - {()}
 
 
+def all_pairs_links(sets: list[set], percent: int) -> list[tuple[int, int]]:
+    pairs = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(range(len(sets)), 2))
+    return [
+        (one, other)
+        for one, other, common in pairs
+        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common)
+    ]
+
+
 def all_pairs_components(sets: list[set], percent: int) -> list[int]:
     labels = list(range(len(sets)))
-    for (first, one), (second, other) in combinations(enumerate(sets), 2):
-        common = len(one & other)
-        if common and 100 * common >= percent * (len(one) + len(other) - common) and labels[first] != labels[second]:
-            low, high = sorted((labels[first], labels[second]))
+    for one, other in all_pairs_links(sets, percent):
+        low, high = sorted((labels[one], labels[other]))
+        if low < high:
             labels = [low if label == high else label for label in labels]
     return labels
 
@@ -75,11 +84,24 @@ def test_unrelated_sets_share_no_signature() -> None:
     assert len(np.unique(signatures)) == len(signatures)
 
 
-@pytest.mark.parametrize(("join", "broadcast_rows"), [(JaccardJoin(3, 90), 0), (JaccardJoin(5, 80), 10_000)])
-def test_components_are_those_of_all_pairs(spark, monkeypatch, join: JaccardJoin, broadcast_rows: int) -> None:
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+@pytest.fixture
+def small_blocks(monkeypatch) -> None:
     monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 16)
     monkeypatch.setattr(jaccard, "SCOUT_EVERY", 8)
+
+
+def test_link_counts_are_those_of_all_pairs(spark, small_blocks) -> None:
+    texts = difficult_texts()
+    sets = [shingles_of(text, 5) for text in texts]
+    counts = Counter(end for link in all_pairs_links(sets, 80) for end in link)
+    found = by_id(JaccardJoin(5, 80).link_counts(documents(spark, texts)))
+    assert [row.n_links for row in found] == [counts[doc_id] for doc_id in range(len(texts))]
+    assert [row.component_id for row in found] == all_pairs_components(sets, 80)
+
+
+def test_components_are_those_of_all_pairs_without_any_broadcast_of_ids(spark, monkeypatch, small_blocks) -> None:
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    join = JaccardJoin(3, 90)
     texts = difficult_texts()
     sets = [shingles_of(text, join.width) for text in texts]
     groups = join.groups(with_clashes(documents(spark, texts), "hood size digest twin_id"))
