@@ -62,12 +62,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges), "edges")
     merges: list[tuple[DataFrame, int]] = []
     while max_nodes := 2 * edges.count():
-        leaders = materialize(_leaders(edges, pass_no=len(merges)), "leaders")
+        leaders = materialize(_leaders(edges, pass_no=len(merges)), "leaders", max_rows=max_nodes)
         merges.append((leaders, max_nodes))
         for end in ("a", "b"):
             led = lookup(edges, leaders.toDF(end, "leader"), [end], max_rows=max_nodes)
             edges = led.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simplified(edges), "edges")
+        edges = materialize(_simplified(edges), "edges", max_rows=max_nodes)
 
     components, known_nodes = edges.toDF("node", "component"), 0
     for leaders, max_nodes in reversed(merges):

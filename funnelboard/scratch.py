@@ -11,6 +11,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_FILE = 100_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names.
@@ -20,12 +22,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None, max_rows: int | None = None) -> DataFrame:
     """``rows`` written to shared scratch space and read back.
 
     This cuts the lineage in a way that outlives any executor, and tells Spark the true size, so that it
-    broadcasts the rows in a join only if they are small.
+    broadcasts the rows in a join only if they are small. For narrow rows that are cheap to finish, a known
+    ``max_rows`` saves writing a nearly empty file for every shuffle partition.
     """
+    if max_rows is not None:
+        rows = rows.coalesce(max_rows // ROWS_PER_FILE + 1)
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
