@@ -34,7 +34,7 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     of them within the size that may be broadcast, and so keeps the texts from being shuffled.
     """
     word, bit = F.shiftright(F.col("doc_id").cast("long"), 6).alias("word"), F.expr("shiftleft(1L, int(doc_id & 63))")
-    words = materialize(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")), "id-bits")
+    words = materialize(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")), "id-bits", max_rows=ids.count())
     joined = lookup(docs.select(F.struct("*").alias("row"), word, bit.alias("bit")), words, ["word"], "left")
     listed = F.expr("coalesce(bits & bit, 0) <> 0")
     return joined.where(listed).select("row.*"), joined.where(~listed).select("row.*")

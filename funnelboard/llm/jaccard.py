@@ -26,7 +26,7 @@ from funnelboard.llm.corpus import one_row_per_id, split_by_ids
 from funnelboard.llm.partenum import PartEnum, shingle_set
 from funnelboard.llm.udfs import with_fields
 from funnelboard.operators.graphs import connected_components
-from funnelboard.operators.skew import MAX_HOT_KEYS, lookup
+from funnelboard.operators.skew import MAX_HOT_KEYS, fits_broadcast, lookup
 from funnelboard.scratch import materialize
 
 # A block has about this many members, or this many bytes of text if that is reached first.
@@ -78,7 +78,7 @@ class JaccardJoin:
         docs = one_row_per_id(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text))
         sets = materialize(self._twins(docs), "shingle-sets")
         _, distinct = split_by_ids(docs, sets.where("doc_id <> twin_id"))
-        links = self._verified(docs, materialize(_neighbourhoods(self._buckets(distinct)), "neighbourhoods"))
+        links = self._verified(docs, _neighbourhoods(self._buckets(distinct)))
 
         components = materialize(connected_components(links.selectExpr("doc_id AS a", "root_id AS b")), "components")
         smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -118,7 +118,8 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        twins = lookup(described, materialize(repeated, "repeated-sets"), ["digest"], "left")
+        repeated = materialize(repeated, "repeated-sets", max_rows=described.count())
+        twins = lookup(described, repeated, ["digest"], "left")
         return twins.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS twin_id")
 
     def _buckets(self, docs: DataFrame) -> DataFrame:
@@ -166,9 +167,12 @@ class JaccardJoin:
     def _verified(self, docs: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The links within each neighbourhood. Every block is first compared within itself and with the hub."""
         candidates, _ = split_by_ids(docs, neighbourhoods)
-        members = materialize(candidates.join(neighbourhoods, "doc_id"), "candidates")
+        size = neighbourhoods.count()
+        homes = F.broadcast(neighbourhoods) if fits_broadcast(size) else neighbourhoods
+        members = materialize(candidates.join(homes, "doc_id"), "candidates")
         hub = F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub")
-        hoods = materialize(members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks")), "hubs")
+        hoods = members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks"))
+        hoods = materialize(hoods, "hubs", max_rows=size)
 
         is_hub = F.col("doc_id") == F.col("hub")
         tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
@@ -236,8 +240,10 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     """(``hood``, ``doc_id``, ``company``). A bucket goes, whole, to the least lead that any of its members has."""
     nearest = buckets.withColumn("nearest", F.min("lead").over(Window.partitionBy("doc_id")))
     hoods = nearest.groupBy("lead").agg(F.min("nearest").alias("hood"), F.count("*").alias("members"))
-    placed = lookup(buckets, materialize(hoods.where("members > 1"), "bucket-homes"), ["lead"])
-    return placed.groupBy("hood", "doc_id").agg(F.sum("company").alias("company"))
+    size = buckets.count()
+    placed = lookup(buckets, materialize(hoods.where("members > 1"), "bucket-homes", max_rows=size), ["lead"])
+    members = placed.groupBy("hood", "doc_id").agg(F.sum("company").alias("company"))
+    return materialize(members, "neighbourhoods", max_rows=size)
 
 
 def _blocks_for(counted: Column) -> Column:
