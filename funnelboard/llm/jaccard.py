@@ -38,6 +38,7 @@ SCOUTED_MEMBERS = 3
 
 _MATRIX_CELLS = 1 << 22
 _LINKS = "hood long, doc_id long, partner_id long, similarity double, root_id long"
+_TALLIES = "hood long, shard long, shingles array<bigint>, holders array<bigint>, sizes array<bigint>"
 _PAIR = ("least(doc_id, partner_id) AS doc_id", "greatest(doc_id, partner_id) AS partner_id")
 
 
@@ -171,7 +172,8 @@ class JaccardJoin:
         homes = F.broadcast(neighbourhoods) if fits_broadcast(size) else neighbourhoods
         members = materialize(candidates.join(homes, "doc_id"), "candidates")
         hub = F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub")
-        hoods = members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks"))
+        shards = F.ceil(F.sum(F.length("text")) / BLOCK_BYTES).alias("shards")
+        hoods = members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks"), shards)
         hoods = materialize(hoods, "hubs", max_rows=size)
 
         is_hub = F.col("doc_id") == F.col("hub")
@@ -199,20 +201,25 @@ class JaccardJoin:
         return self._verify_tiles(lookup(members, sizes.where("strays > 0"), ["hood"]), tiles, ~stray)
 
     def _loners(self, members: DataFrame) -> DataFrame:
-        """The members that share too few shingles with their whole crowd to be similar to any one in it."""
-        sets = with_fields(
-            members, lambda text: (shingle_set(text, self.width).view(np.int64),), "set array<bigint>", F.col("text")
-        )
+        """The members that share too few shingles with their whole crowd to be similar to any one in it.
+
+        Each block first merges its own shingles, and sends them in one row per shard of the hash range.
+        """
+
+        def tally(block: pa.Table) -> pa.Table:
+            return _tally_block(block, [shingle_set(text, self.width) for text in block["text"].to_pylist()])
+
         private = (
-            sets.select("hood", "doc_id", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
-            .groupBy("hood", "shingle")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-            .where("holders = 1")
+            members.select("hood", _block_among("blocks").alias("block"), "shards", "doc_id", "text")
+            .groupBy("hood", "block")
+            .applyInArrow(tally, _TALLIES)
+            .groupBy("hood", "shard")
+            .applyInArrow(_private_counts, "hood long, doc_id long, size long, count long")
             .groupBy("hood", "doc_id", "size")
-            .count()
+            .agg(F.sum("count").alias("count"))
         )
         loners = private.where(f"100 * (size - count) < {self.percent}L * size")
-        return materialize(loners.select("hood", "doc_id"), "loners")
+        return materialize(loners.select("hood", "doc_id"), "loners", max_rows=members.count())
 
     def _verify_tiles(self, members: DataFrame, tiles: Column, preferred_root: Column) -> DataFrame:
         """Send each member to its ``tiles``, and return the links in each, or a spanning forest of them."""
@@ -256,6 +263,33 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "hood"), F.col(blocks))
 
 
+def _tally_block(block: pa.Table, sets: list[np.ndarray]) -> pa.Table:
+    """A block's distinct shingles by shard, each with a holder and the size of its set; 0 if there are several."""
+    sizes = np.array([len(each) for each in sets])
+    shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    values = {
+        "shingles": shingles.view(np.int64),
+        "holders": block["doc_id"].to_numpy().repeat(sizes)[first],
+        "sizes": np.where(counts == 1, sizes.repeat(sizes)[first], 0),
+    }
+    shards, starts = np.unique((shingles >> 32) * block["shards"][0].as_py() >> 32, return_index=True)
+    offsets = np.append(starts, len(shingles)).astype(np.int32)
+    packed = {name: pa.ListArray.from_arrays(offsets, column) for name, column in values.items()}
+    return pa.table({"hood": pa.repeat(block["hood"][0], len(shards)), "shard": shards.astype(np.int64), **packed})
+
+
+def _private_counts(shard: pa.Table) -> pa.Table:
+    """For each document, how many of a shard's shingles no other has."""
+    shingles, holders, sizes = (
+        shard[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "holders", "sizes")
+    )
+    _, first, blocks = np.unique(shingles, return_index=True, return_counts=True)
+    private = first[(blocks == 1) & (sizes[first] > 0)]
+    ids, example, counts = np.unique(holders[private], return_index=True, return_counts=True)
+    hood = pa.repeat(shard["hood"][0], len(ids))
+    return pa.table({"hood": hood, "doc_id": ids, "size": sizes[private[example]], "count": counts})
+
+
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """The size of every pair's intersection, by multiplying the sets' incidence matrix with itself in strips."""
     sizes = [len(each) for each in sets]
