@@ -10,6 +10,8 @@ from funnelboard.functions.clock import day_of, parse_clock_text, seconds_betwee
 from funnelboard.functions.labels import is_filled, tidy_code
 from funnelboard.operators.funnel import region_sales
 from funnelboard.operators.intervals import clashing_bookings
+from funnelboard.operators.skew import lookup
+from funnelboard.scratch import materialize
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sources.tables import Tables
 
@@ -65,7 +67,12 @@ def crew_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_serials(orders: DataFrame) -> DataFrame:
-    """The device serials, tidied, that appear under more than one service."""
+    """The device serials, tidied, that appear under more than one service.
+
+    Two distinct counts shuffle every row three times over, and most serials have one service. So a first pass
+    finds those whose least and greatest service differ, and only their rows are counted.
+    """
+    unit = ["device", "serial"]
     lists = [F.col(f"list_sn_{device}").alias(device) for device in DEVICES]
     installed = (
         orders.where(is_filled(F.col("service_id")))
@@ -74,15 +81,17 @@ def shared_serials(orders: DataFrame) -> DataFrame:
         .withColumn("serial", tidy_code(F.col("serial")))
         .where(~F.col("serial").isin("", "UNKNOWN"))
     )
+    several = (F.min("service_id") != F.max("service_id")).alias("several")
+    reused = materialize(installed.groupBy(*unit).agg(several).where("several").select(*unit), "reused-serials")
     return (
-        installed.groupBy("device", "serial")
+        lookup(installed, reused, unit, "left_semi")
+        .groupBy(*unit)
         .agg(
             F.count_distinct("service_id").alias("services"),
             F.count_distinct("sto_co").alias("stos"),
             F.min("ps_ts").alias("first_ps_ts"),
             F.max("ps_ts").alias("last_ps_ts"),
         )
-        .where(F.col("services") > 1)
     )
 
 

@@ -8,9 +8,9 @@ from datetime import date
 
 import pytest
 
-from funnelboard.analytics import arrivals, conversion, customers, services
+from funnelboard.analytics import arrivals, conversion, customers, fieldwork, services
 from funnelboard.models.targets import proposed_sto_targets
-from funnelboard.operators import nearest
+from funnelboard.operators import nearest, skew
 from funnelboard.quality import duckdb_sql, feed, gaps, validation
 from funnelboard.settings import DateRange
 from tests.builders import at, rows_for, sale, write_tables
@@ -200,3 +200,21 @@ def test_the_grid_search_agrees_with_all_pairs_at_every_scale(spark, tmp_path, m
         orders.append(sale(order_id=number, sto_co=sto, longitude=near(lon, reach, 180), latitude=near(lat, reach, 90)))
     data_dir = write_tables(tmp_path, order_detail=orders, territory=STOS)
     assert_matches_sql(gaps.missing_sto_repair(spark, data_dir), duckdb_sql.MISSING_STO_REPAIR, data_dir)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_serial_is_reused_only_under_another_service(spark, tmp_path, monkeypatch, broadcast_rows: int) -> None:
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    # The serials are made up for the test.
+    orders = [
+        sale(service_id="A", list_sn_ont=" x1 ,X1,own,unknown", ps_ts=at("05-01 10:00")),
+        sale(service_id="A", list_sn_ont="OWN", list_sn_stb="x1", sto_co="s2"),
+        sale(service_id="a", list_sn_ont="X1,,UNKNOWN", sto_co=None, ps_ts=at("05-03 10:00")),
+        *(sale(service_id=missing, list_sn_ont="own,x1", sto_co="s3") for missing in (None, "")),
+        *(sale(service_id=f"S{number}", list_sn_orbit="hot", sto_co=f"s{number % 3}") for number in range(30)),
+    ]
+    reused = fieldwork.device_serial_reuse(spark, write_tables(tmp_path, order_detail=orders))
+    assert rows_of(reused) == [
+        ("ont", "X1", 2, 1, at("05-01 10:00"), at("05-03 10:00")),
+        ("orbit", "HOT", 30, 3, None, None),
+    ]

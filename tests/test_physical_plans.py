@@ -27,7 +27,6 @@ SINGLE_SCAN = [
     breakdowns.channel_funnel_cube,
     conversion.milestone_lead_times,
     conversion.daily_open_backlog,
-    fieldwork.device_serial_reuse,
     arrivals.order_state_history,
     arrivals.as_seen_run_counts,
     arrivals.closing_restatement,
@@ -64,3 +63,10 @@ def test_the_extract_skips_by_id_and_trims_services_before_it_shuffles(plan_of)
     plan = plan_of(publications.daily_order_extract)
     assert "GreaterThanOrEqual(order_id," in order_scans(plan)[0]
     assert "row_number(), 1, Partial" in plan
+
+
+def test_only_reused_serials_reach_the_distinct_counts(plan_of) -> None:
+    plan = plan_of(fieldwork.device_serial_reuse)
+    assert len(order_scans(plan)) == 1
+    assert not re.search("Python|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+    assert plan.index("Expand") < plan.index("LeftSemi")
