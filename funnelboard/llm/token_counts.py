@@ -7,6 +7,7 @@ cuts. Here each document is encoded once, and its tokens' character spans are jo
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -19,7 +20,8 @@ from funnelboard.llm.udfs import with_fields
 from funnelboard.llm.vocabularies import Vocabulary
 
 RULES = ("first", "last", "largest")
-PARAGRAPH_END = r"\n+"
+# A run of line feeds. A pattern that begins with a plain character is found several times faster.
+PARAGRAPH_END = r"\n\n*"
 SECTIONS = "array<struct<name: string, start: bigint, end: bigint>>"
 _COUNTED = """counted array<struct<section: int, name: string, start: bigint, end: bigint, n_tokens: bigint,
               token_share: double, n_crossing: bigint, doc_tokens: bigint>>"""
@@ -98,23 +100,25 @@ def _disjoint(sections: list[dict | None], length: int) -> list[tuple[int, str |
 
 
 def _allocate(starts: np.ndarray, ends: np.ndarray, spans: list[tuple], rule: str) -> list[tuple[int, float, int]]:
-    """Each span's whole, proportional and crossing tokens, from a merge join of the sorted intervals."""
+    """Each span's whole, proportional and crossing tokens, by binary search among tokens that are in text order.
+
+    The tokens inside a span are a run, and are counted from its two ends. Only crossing ones are visited.
+    """
     lows, highs = np.array(spans, np.int64).reshape(-1, 2).T
-    first = highs.searchsorted(starts, "right")
-    touched = lows.searchsorted(ends, "left") - first
-    token = np.arange(len(starts)).repeat(touched)
-    span = np.arange(len(token)) + (first + touched - touched.cumsum()).repeat(touched)
-    overlap = np.minimum(ends[token], highs[span]) - np.maximum(starts[token], lows[span])
-    token, span, overlap = (column[overlap > 0] for column in (token, span, overlap))
-
-    shares = overlap / np.bincount(token, overlap)[token]
-    contested = np.flatnonzero(shares < 1)
-    preference = {"first": span, "last": -span, "largest": -overlap}[rule]
-    ranked = contested[np.lexsort((preference[contested], token[contested]))]
-    wins = shares == 1
-    wins[ranked[np.diff(token[ranked], prepend=-1) > 0]] = True
-
-    whole = np.bincount(span[wins], minlength=len(spans))
-    proportional = np.bincount(span, shares, len(spans)).astype(float)
-    crossing = np.bincount(span[overlap < (ends - starts)[token]], minlength=len(spans))
-    return list(zip(whole.tolist(), proportional.tolist(), crossing.tolist()))
+    inside = zip(starts.searchsorted(lows).tolist(), ends.searchsorted(highs, "right").tolist())
+    touching = zip(ends.searchsorted(lows, "right").tolist(), starts.searchsorted(highs).tolist())
+    whole, overlaps = [], defaultdict(dict)
+    for span, ((low, high), (first, stop), (earliest, latest)) in enumerate(zip(spans, inside, touching)):
+        whole.append(max(stop - first, 0))
+        if low < high and latest - earliest > whole[span]:
+            for token in (*range(earliest, first), *range(max(first, stop), latest)):
+                overlaps[token][span] = int(min(ends[token], high) - max(starts[token], low))
+
+    proportional, crossing = list(map(float, whole)), [0] * len(spans)
+    for parts in overlaps.values():
+        whole[{"first": min(parts), "last": max(parts), "largest": max(parts, key=parts.get)}[rule]] += 1
+        covered = sum(parts.values())
+        for span, overlap in parts.items():
+            proportional[span] += overlap / covered
+            crossing[span] += 1
+    return list(zip(whole, proportional, crossing))

@@ -129,6 +129,8 @@ class RankEncoder(Encoder):
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         widths = self._widths[self.ids(text)]
         ends = widths.cumsum()
+        if text.isascii():
+            return ends - widths, ends
         characters = starts_character(text.encode()).cumsum()
         return characters[ends - widths] - 1, characters[ends - 1]
 

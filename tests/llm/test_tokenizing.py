@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from funnelboard.llm import queries, vocabularies
 from funnelboard.llm.normalization import Normalizer, starts_character
 from funnelboard.llm.pieces import PACKED, decode_pieces, encode_pieces
-from funnelboard.llm.token_counts import PARAGRAPH_END, SECTIONS, count_section_tokens, join_fields
+from funnelboard.llm.token_counts import PARAGRAPH_END, RULES, SECTIONS, _allocate, count_section_tokens, join_fields
 from funnelboard.llm.vocabularies import JsonEncoder, PieceEncoder, RankEncoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts, tokenizer_path, with_clashes
 
@@ -181,3 +181,25 @@ def test_paragraph_counts_against_a_token_by_token_recount(spark, sample_dir) ->
         for start, end in library.encode(text, add_special_tokens=False).offsets:
             expected[np.argmax([min(end, row.end) - max(start, row.start) for row in paragraphs])] += 1
         assert [row.n_tokens for row in paragraphs] == expected
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    steps=st.lists(st.tuples(st.integers(0, 4), st.integers(1, 6)), max_size=12),
+    cuts=st.lists(st.tuples(st.integers(0, 30), st.booleans()), max_size=10),
+    rule=st.sampled_from(RULES),
+)
+def test_allocation_is_that_of_comparing_every_token_with_every_span(steps: list, cuts: list, rule: str) -> None:
+    gaps, widths = np.array(steps, np.int64).reshape(-1, 2).T
+    starts, cuts = gaps.cumsum(), sorted(cuts)
+    ends = np.maximum.accumulate(starts + widths)
+    spans = [(low, high) for (low, used), (high, _) in zip(cuts, cuts[1:]) if used]
+
+    expected = np.zeros((len(spans), 3))
+    for start, end in zip(starts, ends):
+        overlaps = np.array([max(min(end, high) - max(start, low), 0) for low, high in spans])
+        if len(touched := np.flatnonzero(overlaps)):
+            expected[{"first": touched[0], "last": touched[-1], "largest": overlaps.argmax()}[rule], 0] += 1
+            expected[:, 1] += overlaps / overlaps.sum()
+            expected[touched, 2] += overlaps[touched] < end - start
+    assert np.allclose(np.reshape(_allocate(starts, ends, spans, rule), (-1, 3)), expected)
