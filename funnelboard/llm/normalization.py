@@ -104,8 +104,9 @@ class Normalizer:
 
     def _replaced(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """A copied byte comes from the start of its character, and a replacement from the start of its rule."""
-        starts = np.flatnonzero(starts_character(source + b".")).astype(np.int32)
-        copied = starts.repeat(np.diff(starts, append=len(source) + 1))
+        copied = np.arange(len(source) + 1, dtype=np.int32)
+        if not source.isascii():
+            copied = np.maximum.accumulate(copied * starts_character(source + b"."))
         parts, origins, done = [], [], 0
         for start, end, replacement in self._matches(source):
             parts += [source[done:start], replacement]

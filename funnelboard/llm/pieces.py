@@ -61,7 +61,7 @@ def _encode(model: Vocabulary, framed: bool, text: str) -> tuple[bytes, bytes]:
 
 
 def _decode(model: Vocabulary, ids: bytes | None) -> tuple[str]:
-    return (model.encoder().processor.decode(np.frombuffer(ids, PACKED).tolist()) if ids else "",)
+    return (model.encoder().processor.decode(np.frombuffer(ids, PACKED).astype(np.int32)) if ids else "",)
 
 
 def _checked(model: Vocabulary) -> Vocabulary:

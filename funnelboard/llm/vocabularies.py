@@ -25,9 +25,10 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, Tr
 from tokenizers import Tokenizer
 
 from funnelboard.llm.normalization import SPACE_MARK, Normalizer, starts_character
+from funnelboard.llm.word_memory import WordMemory
 
 MAX_FILE_BYTES = 64 << 20
-# Together these keep a worker's remembered words under about 100 MB per vocabulary.
+# Together these keep a worker's remembered words under about 100 MB per ``tokenizers`` file.
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 32
 
@@ -59,13 +60,9 @@ class Encoder(ABC):
 
     is_byte: np.ndarray
 
-    def __init__(self, encode: Callable[[str], list[int]], words: re.Pattern[str]) -> None:
-        self._known = _KnownWords(encode)
-        self._words = words
-
+    @abstractmethod
     def ids(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end ids."""
-        return np.frombuffer(b"".join(map(self._known.__getitem__, self._words.findall(text))), np.int32)
 
     @abstractmethod
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +78,16 @@ class JsonEncoder(Encoder):
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         ways = [(self._encode_bare, _BARE_WORD), (self._encode, _SPACED_WORD)] if self._parts_words() else []
-        super().__init__(*next(filter(self._passes_probe, ways), (self._encode, _WHOLE_TEXT)))
+        encode, self._words = next(filter(self._passes_probe, ways), (self._encode, _WHOLE_TEXT))
+        self._known = _KnownWords(encode)
 
         vocabulary = self._tokenizer.get_vocab()
         self.is_byte = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_byte[[vocabulary[name] for byte in range(256) if (name := f"<0x{byte:02X}>") in vocabulary]] = True
 
+    def ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self._words.findall(text))), np.int32)
+
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.array(self._tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
         return offsets[:, 0], offsets[:, 1]
@@ -120,19 +121,22 @@ class RankEncoder(Encoder):
     def __init__(self, content: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        super().__init__(encoding.encode_ordinary, _SPACED_WORD)
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
-        self._widths = np.array([len(token) for token in tokens])
+        widths = np.array([len(token) for token in tokens])
+        self._memory = WordMemory(lambda words: encoding.encode_ordinary(words.decode()), widths, gaps=b" \n")
+        self._characters_begun = np.array([sum(byte & 0xC0 != 0x80 for byte in token) for token in tokens])
+        self._starts_midway = ~starts_character(b"".join(token[:1] or b" " for token in tokens))
         self.is_byte = np.array([token.decode(errors="ignore").encode() != token for token in tokens])
 
+    def ids(self, text: str) -> np.ndarray:
+        return self._memory.ids(text.encode())
+
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        widths = self._widths[self.ids(text)]
-        ends = widths.cumsum()
-        if text.isascii():
-            return ends - widths, ends
-        characters = starts_character(text.encode()).cumsum()
-        return characters[ends - widths] - 1, characters[ends - 1]
+        ids = self.ids(text)
+        begun = self._characters_begun.take(ids)
+        ends = begun.cumsum()
+        return ends - begun - self._starts_midway.take(ids), ends
 
 
 class PieceEncoder(Encoder):
@@ -144,35 +148,47 @@ class PieceEncoder(Encoder):
         self._normalizer = Normalizer(model)
         self.is_byte = np.array([piece.type == piece.BYTE for piece in model.pieces])
         self._widths = np.where(self.is_byte, 1, [len(piece.piece.encode()) for piece in model.pieces])
-
-        model.normalizer_spec.CopyFrom(NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False))
-        model.normalizer_spec.escape_whitespaces = False
-        self._segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
         separable = (
             model.trainer_spec.model_type == TrainerSpec.BPE
             and model.trainer_spec.byte_fallback
+            and model.normalizer_spec.escape_whitespaces
+            and self.processor.piece_to_id(SPACE_MARK) != self.processor.unk_id()
             and all(_MARKED_WORD.fullmatch(piece.piece) for piece in model.pieces)
         )
-        super().__init__(self._segmenter.encode, _MARKED_WORD if separable else _WHOLE_TEXT)
+        # Words are remembered with plain spaces, which are two bytes shorter than their marks.
+        spaced_widths = self._widths - [2 * piece.piece.count(SPACE_MARK) for piece in model.pieces]
+        self._memory = WordMemory(self._segment_spaced, spaced_widths, gaps=b" ") if separable else None
+
+        model.normalizer_spec.CopyFrom(NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False))
+        model.normalizer_spec.escape_whitespaces = False
+        self._segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
 
     def ids(self, text: str) -> np.ndarray:
-        return super().ids(self.processor.normalize(text))
+        return self._segment(self.processor.normalize(text))
 
     def aligned(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the byte offsets in ``text`` at which the pieces meet; one more than there are ids."""
         normalized, origins = self._normalizer.normalize(text.encode())
-        ids = super().ids(normalized.decode())
-        widths = self._widths[ids]
+        ids = self._segment(normalized.decode())
+        widths = self._widths.take(ids)
         if len(unknown := np.flatnonzero(ids == self.processor.unk_id())):
             surfaces = self._segmenter.encode_as_pieces(normalized.decode())
             widths[unknown] = [len(surfaces[position].encode()) for position in unknown]
-        return ids, origins[np.concatenate([[0], widths.cumsum()])]
+        return ids, origins.take(np.concatenate([[0], widths.cumsum()]))
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         ids, boundaries = self.aligned(text)
         boundaries = starts_character(text.encode() + b".").cumsum()[boundaries] - 1
         return boundaries[:-1], np.maximum(boundaries[1:], boundaries[:-1] + self.is_byte[ids])
 
+    def _segment(self, normalized: str) -> np.ndarray:
+        if self._memory is None:
+            return np.array(self._segmenter.encode(normalized), np.int32)
+        return self._memory.ids(normalized.replace(SPACE_MARK, " ").encode())
+
+    def _segment_spaced(self, words: bytes) -> list[int]:
+        return self._segmenter.encode(words.replace(b" ", SPACE_MARK.encode()))
+
 
 _ENCODERS = {".json": JsonEncoder, ".tiktoken": RankEncoder, ".model": PieceEncoder}
 

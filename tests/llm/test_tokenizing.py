@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
-from funnelboard.llm import queries, vocabularies
+from funnelboard.llm import queries, vocabularies, word_memory
 from funnelboard.llm.normalization import Normalizer, starts_character
 from funnelboard.llm.pieces import PACKED, decode_pieces, encode_pieces
 from funnelboard.llm.token_counts import PARAGRAPH_END, RULES, SECTIONS, _allocate, count_section_tokens, join_fields
@@ -81,11 +81,22 @@ def test_rank_files_give_the_library_ids_and_spans(text: str) -> None:
 
 def test_a_full_memory_of_words_stays_bounded_and_right(monkeypatch) -> None:
     monkeypatch.setattr(vocabularies, "CACHED_WORDS", 100)
-    encoder = RankEncoder(content(queries.BYTE_VOCABULARY))
-    assert encoder.ids(ODD_TEXTS[-1]).tolist() == rank_pair()[1].encode_ordinary(ODD_TEXTS[-1])
+    encoder, library = JsonEncoder(content(queries.WORD_VOCABULARY)), json_pair(queries.WORD_VOCABULARY)[1]
+    assert encoder.ids(ODD_TEXTS[-1]).tolist() == library.encode(ODD_TEXTS[-1], add_special_tokens=False).ids
     assert len(encoder._known) <= 100
 
 
+@pytest.mark.parametrize(("slot_bits", "words_at_once"), [(2, 50), (20, 2048)])
+def test_words_that_share_or_overflow_a_slot_keep_their_ids(monkeypatch, slot_bits: int, words_at_once: int) -> None:
+    monkeypatch.setattr(word_memory, "SLOT_BITS", slot_bits)
+    monkeypatch.setattr(word_memory, "WORDS_AT_ONCE", words_at_once)
+    ranks, pieces = RankEncoder(content(queries.BYTE_VOCABULARY)), PieceEncoder(content(queries.PIECE_VOCABULARY))
+    words = [unit * length for unit in ("a", "7", "\x00", "é", "\U0001f9ec", "\xa0", "\n") for length in range(40)]
+    for text in [*words, " ".join(words), "\n".join(words), "  ".join(reversed(words)), ODD_TEXTS[-1]] * 2:
+        assert ranks.ids(text).tolist() == rank_pair()[1].encode_ordinary(text)
+        assert pieces.ids(text).tolist() == pieces.processor.encode(text)
+
+
 @pytest.mark.parametrize("variant", [("", False, True), ("nmt_nfkc", True, True), ("nfkc_cf", False, False)])
 @THOROUGHLY
 @given(text=TEXTS)
