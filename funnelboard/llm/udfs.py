@@ -20,6 +20,9 @@ from funnelboard.sinks.folders import write_file
 
 # Results go back to Spark whenever about this much input has been worked off, however large its batches are.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over outside the heap, by the executor and its worker, and neither gives that back.
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -27,6 +30,7 @@ _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 def with_fields(rows: DataFrame, function: Callable[..., tuple], fields: str, *arguments: Column) -> DataFrame:
     """``rows`` with the columns that ``fields`` declares, from the tuple that ``function`` gives for each row."""
     ship_library(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -34,11 +38,18 @@ def with_fields(rows: DataFrame, function: Callable[..., tuple], fields: str, *a
         for batch in batches:
             for part in _slices(batch):
                 yield pa.array(list(map(function, *(column.to_pylist() for column in part.flatten()))), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(apply, schema)(F.struct(*(each.alias(f"_{at}") for at, each in enumerate(arguments))))
     return rows.withColumns({name: result[name] for name in schema.names})
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to about ``BATCH_BYTES``, unless its owner has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
     if spark.sparkContext in _supplied_contexts:

@@ -28,8 +28,8 @@ from funnelboard.llm.normalization import SPACE_MARK, Normalizer, starts_charact
 from funnelboard.llm.word_memory import WordMemory
 
 MAX_FILE_BYTES = 64 << 20
-# Together these keep a worker's remembered words under about 100 MB per ``tokenizers`` file.
-CACHED_WORDS = 600_000
+# Together these keep a worker's remembered words under about 50 MB per ``tokenizers`` file.
+CACHED_WORDS = 320_000
 LONGEST_CACHED_WORD = 32
 
 # How the byte-level rank files split a text before merging.
