@@ -129,7 +129,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str, vocabulary: str = PIEC
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = 6) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = simhash.NEAR_COPY_RADIUS) -> DataFrame:
     """Each document's SimHash fingerprint, and how many other documents' are at most ``radius`` bits from it."""
     prints = materialize(simhash.fingerprints(read_table(spark, data_dir, "documents")), "fingerprints")
     return simhash.HammingSearch(radius, blocks=radius + 2).annotate(prints)

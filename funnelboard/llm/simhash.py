@@ -6,7 +6,9 @@ near-duplicates for web crawling", 2007).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import struct
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,10 +19,13 @@ from funnelboard.operators.skew import lookup
 from funnelboard.scratch import materialize
 
 BITS = 128
+# Reaches over nine in ten near copies: texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
+NEAR_COPY_RADIUS = 16
 # The fingerprints under one key of a table are compared in shards of about this many.
 SHARD_FINGERPRINTS = 128
 
 _HALVES = ("high", "low")
+_MASK = "struct<high: bigint, low: bigint>"
 # One long counts the votes for two bits, 32 apart. A text's weights add up to at most its length, so they fit.
 _LANES = 32
 _LANE_BITS = 1 << _LANES | 1
@@ -83,10 +88,13 @@ class HammingSearch:
     the same key in a table that puts the right ``blocks - radius`` first. There is a table for every such choice.
     Equal fingerprints are searched once, and a crowded key is compared shard against shard. Null fingerprints
     are near nothing.
+
+    By default about one unrelated pair in a hundred shares a key and is compared. More blocks make that rarer, at
+    the price of more tables, and give the same result.
     """
 
-    radius: int = 6
-    blocks: int = 8
+    radius: int = NEAR_COPY_RADIUS
+    blocks: int = NEAR_COPY_RADIUS + 2
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius < self.blocks <= BITS:
@@ -124,40 +132,83 @@ class HammingSearch:
 
     def _neighbours(self, classes: DataFrame) -> DataFrame:
         """Rows of one class, ``own``, and some that are ``near`` it. Each neighbour is in exactly one row."""
-        tables = self._table_masks()
-        own = F.col("own")
-        keys = F.transform(tables, lambda mask, table: F.xxhash64(table, *_masked(own, mask)))
-        entries = classes.select(_from_hex(F.col("fingerprint"), "copies", "first_id").alias("own"))
-        entries = entries.select("own", F.posexplode(keys).alias("table", "key"))
-        shared = entries.groupBy("key").count().where("count > 1")
-        shared = materialize(shared.select("key", F.ceil(F.col("count") / SHARD_FINGERPRINTS).alias("shards")), "keys")
+        own, tables = F.col("own"), self._tables()
+        leading = _constant([self._mask(table) for table in tables], f"array<{_MASK}>")
+        skipped = [[self._mask([block]) for block in range(table[-1]) if block not in table] for table in tables]
+        skipped = _constant(skipped, f"array<array<{_MASK}>>")
+
+        def is_new_neighbour(other: Column) -> Column:
+            def differs(mask: Column) -> Column:
+                high, low = (own[half].bitwiseXOR(other[half]).bitwiseAND(mask[half]) for half in _HALVES)
+                return high.bitwiseOR(low) != 0
+
+            # A pair that agrees in a block which this table skips has met in an earlier table.
+            meets_here_first = F.forall(skipped[F.col("table")], differs) & ~differs(leading[F.col("table")])
+            distance = _distance(own, other)
+            return (distance <= self.radius) & meets_here_first & (distance > 0)
+
+        compared = self._tiles(classes).select("table", "others", F.explode("members").alias("own"))
+        return compared.select("own", F.filter("others", is_new_neighbour).alias("near")).where("size(near) > 0")
+
+    def _tiles(self, classes: DataFrame) -> DataFrame:
+        """Bounded lists of ``members`` and ``others`` that together pair up all classes under each key of a ``table``.
+
+        Most keys are a single tile, which stays in the task that made it. Only crowded keys are stored and spread.
+        """
+        entries, own = self._entries(classes), F.col("own")
+        crowded = entries.groupBy("key", "lead").count().where(F.col("count") > SHARD_FINGERPRINTS)
+        crowded = crowded.groupBy("key").agg(F.ceil(F.sum("count") / SHARD_FINGERPRINTS).alias("shards"))
+        entries = lookup(entries, materialize(crowded, "keys"), ["key"], "left")
+
+        whole = entries.where("shards IS NULL").groupBy("key", "lead", "table")
+        whole = whole.agg(F.collect_list("own").alias("members")).where("size(members) > 1")
 
         shard = F.pmod(F.xxhash64(own.high, own.low), F.col("shards"))
-        shards = lookup(entries, shared, ["key"]).groupBy("table", "key", "shards", shard.alias("shard"))
+        shards = entries.where("shards IS NOT NULL").groupBy("table", "key", "shards", shard.alias("shard"))
         shards = materialize(shards.agg(F.collect_list("own").alias("members")), "shards")
         shards = shards.select("table", "key", "shard", F.expr("explode(sequence(0, shards - 1)) AS facing"), "members")
         # Spark would judge a broadcast by the shards' size before they were repeated.
         opposite = shards.toDF("table", "key", "facing", "shard", "others").hint("merge")
-        tiles = shards.join(opposite, ["table", "key", "shard", "facing"])
+        tiles = shards.join(opposite, ["table", "key", "shard", "facing"]).select("table", "members", "others")
+        return tiles.unionByName(whole.selectExpr("table", "members", "members AS others"))
 
-        def is_new_neighbour(other: Column) -> Column:
-            agrees = F.transform(tables, lambda mask: F.array(_masked(own, mask)) == F.array(_masked(other, mask)))
-            meets_here_first = F.array_position(agrees, True) == F.col("table") + 1
-            return _distance(own, other).between(1, self.radius) & meets_here_first
+    def _entries(self, classes: DataFrame) -> DataFrame:
+        """Each class, ``own``, with its ``key`` in every ``table``, partitioned by ``lead``: the key's first block.
+
+        A class is shuffled once for all tables that begin with the same block, and repeated for them afterwards.
+        """
+        firsts = range(self.radius + 1)
+        by_first = [[] for _ in firsts]
+        for number, table in enumerate(self._tables()):
+            by_first[table[0]].append({"table": number, "mask": self._mask(table)})
+        tables = _constant(by_first, f"array<array<struct<table: int, mask: {_MASK}>>>")
+        blocks = _constant([self._mask([first]) for first in firsts], f"array<{_MASK}>")
+        # The count is given, or Spark would merge partitions by their size before the rows were repeated.
+        partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        own = [*_HALVES, "copies", "first_id"]
+        masked = [F.col(half).bitwiseAND(F.col("mask")[half]) for half in _HALVES]
+        return (
+            classes.select(_from_hex(F.col("fingerprint"), "copies", "first_id").alias("own"))
+            .select("own.*")
+            .select(*own, F.posexplode(blocks).alias("first", "mask"))
+            .select(*own, "first", F.hash("first", *masked).alias("lead"))
+            .repartition(partitions, "lead")
+            .select(*own, "lead", F.inline(tables[F.col("first")]))
+            .select(F.struct(*own).alias("own"), "lead", "table", F.xxhash64("table", *masked).alias("key"))
+        )
 
-        compared = tiles.select("table", "others", F.explode("members").alias("own"))
-        return compared.select("own", F.filter("others", is_new_neighbour).alias("near"))
+    def _tables(self) -> list[tuple[int, ...]]:
+        """The leading blocks of each table, in lexicographic order."""
+        return list(combinations(range(self.blocks), self.blocks - self.radius))
 
-    def _table_masks(self) -> Column:
-        """For each table, the bits of its leading blocks. Masking the others does the work of permuting."""
-        edges = [BITS * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-        masks = [f"{sum(leading):032x}" for leading in combinations(blocks, self.blocks - self.radius)]
-        return F.array([_from_hex(F.lit(mask)) for mask in masks])
+    def _mask(self, blocks: Iterable[int]) -> dict[str, int]:
+        """The bits of ``blocks``, as signed halves. Masking the others does the work of permuting."""
+        bits = sum((1 << BITS * (block + 1) // self.blocks) - (1 << BITS * block // self.blocks) for block in blocks)
+        return dict(zip(_HALVES, struct.unpack(">qq", bits.to_bytes(BITS // 8))))
 
 
-def _masked(bits: Column, mask: Column) -> list[Column]:
-    return [bits[half].bitwiseAND(mask[half]) for half in _HALVES]
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def _distance(first: Column, second: Column) -> Column:

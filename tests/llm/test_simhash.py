@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from funnelboard.llm import simhash
+from funnelboard.llm import queries, simhash
 from funnelboard.llm.simhash import HammingSearch, fingerprints, likeness
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 
 PRINTS = "doc_id long, fingerprint string"
 
@@ -29,6 +29,19 @@ def plain_fingerprint(text: str | None) -> str:
     return f"{sum(1 << bit for bit, vote in enumerate(votes) if vote > 0):032x}"
 
 
+def plain_near_copies(texts: list[str]) -> list[tuple[int, int]]:
+    """The places of unequal texts whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    sets, holders = {}, defaultdict(list)
+    for text, at in {text: at for at, text in enumerate(texts)}.items():
+        words = text.lower().split()
+        sets[at] = set(map(hash, zip(*(words[start:] for start in range(5)))))
+        # Two such sets share a shingle within the first fifth of each.
+        for shingle in sorted(sets[at])[: len(sets[at]) // 5 + 1]:
+            holders[shingle].append(at)
+    pairs = {pair for places in holders.values() for pair in combinations(places, 2)}
+    return [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+
+
 def test_fingerprints_are_the_weighted_majority(spark) -> None:
     ids = [*range(len(ODD_TEXTS)), 99, 99, None]
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "a b c", "a b c", "no id"], ids), "term weight _words")
@@ -63,5 +76,31 @@ def test_tables_find_exactly_the_fingerprints_within_the_radius(spark, monkeypat
     assert found == [*((len(ids) - 1, ids[0]) for ids in near), (0, None)]
 
 
+def test_a_pair_at_the_radius_is_found_whichever_blocks_it_agrees_in(spark) -> None:
+    search, draw = HammingSearch(), random.Random(5)
+    starts = [128 * block // search.blocks for block in range(search.blocks)]
+    values, expected = [], []
+    for apart in (search.radius, search.radius + 1):
+        for changed in combinations(starts, search.radius):
+            value = draw.getrandbits(128)
+            values += [value, value ^ sum(1 << bit for bit in [*changed, changed[0] + 1][:apart])]
+            expected += [int(apart <= search.radius)] * 2
+    prints = spark.createDataFrame([(doc_id, f"{value:032x}") for doc_id, value in enumerate(values)], PRINTS)
+    assert [row.n_near for row in by_id(search.annotate(prints))] == expected
+
+
+def test_the_default_radius_reaches_nine_in_ten_near_copies(spark, large_dir) -> None:
+    copies = plain_near_copies(sample_texts(large_dir))
+    prints = queries.document_fingerprints(spark, large_dir)
+    rows, pairs = by_id(prints), HammingSearch().pairs(prints).collect()
+    near = {row.fingerprint: {row.fingerprint} for row in rows}
+    for one, other, _ in pairs:
+        near[one].add(other)
+        near[other].add(one)
+    assert sum(rows[a].fingerprint in near[rows[b].fingerprint] for a, b in copies) / len(copies) >= 0.9
+    sizes = Counter(row.fingerprint for row in rows)
+    assert [row.n_near for row in rows] == [sum(map(sizes.get, near[row.fingerprint])) - 1 for row in rows]
+
+
 def test_no_documents(spark) -> None:
     assert HammingSearch().annotate(fingerprints(documents(spark, []))).collect() == []
