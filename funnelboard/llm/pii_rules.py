@@ -97,7 +97,7 @@ _ANY_DIGIT = "0 1 2 3 4 5 6 7 8 9"
 
 CANDIDATE_KINDS = {
     "secret": _Kind(
-        r"[=:] ?[\"']?(?P<assigned>[\w+!-][\w+/!-]{7,255}+)|(?P<key>(?:A[KS]IA|gh[pos]_|sk-|xox[bp]-)[\w-]{16,255}+)",
+        r"[=:] ?[\"']?(?P<assigned>[\w+!-][\w+/!-]{7,}+)|(?P<key>(?:A[KS]IA|gh[pos]_|sk-|xox[bp]-)[\w-]{16,}+)",
         "= : AKIA ASIA ghp_ gho_ ghs_ sk- xox",
         _is_secret,
         "akia asia ghp gho ghs sk xoxb xoxp",
