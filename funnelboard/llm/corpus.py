@@ -13,7 +13,7 @@ HELD_OUT_FOLD = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``pages``, from a folder on any file system that Spark can read."""
+    """``documents``, ``labels``, ``pages`` or ``conversations``, from any folder that Spark can read."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

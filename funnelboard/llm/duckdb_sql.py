@@ -66,3 +66,33 @@ SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, '')
 FROM split
 LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS repeats FROM repeated GROUP BY doc_id) USING (doc_id)
 """
+
+# Over the tables ``ids`` (conv_id) and ``numbered`` (conv_id, depth from 1, role, text), which have no nulls.
+PREFIX_TRIE = r"""
+WITH steps AS (
+    SELECT conv_id, depth, len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) AS words,
+        dense_rank() OVER (ORDER BY role, text) AS symbol
+    FROM numbered
+), prefixes AS (
+    SELECT conv_id, depth, words, list(symbol) OVER (PARTITION BY conv_id ORDER BY depth) AS path FROM steps
+    UNION ALL
+    SELECT conv_id, 0, 0, [] FROM ids
+), members AS (
+    SELECT *, depth = max(depth) OVER (PARTITION BY conv_id) AS is_end FROM prefixes
+), nodes AS (
+    SELECT path, depth, words, min(conv_id) AS conv_id, count(*) AS n_convs, bool_and(is_end) AS is_leaf,
+        sha256(coalesce(string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (is_end), '')) AS ends_sha256
+    FROM members
+    GROUP BY path, depth, words
+), subtrees AS (
+    SELECT path[:top] AS path, count(*) FILTER (depth = top + 1) AS n_children, count(*) FILTER (is_leaf) AS n_leaves,
+        sum((n_convs - 1) * words)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes)
+    GROUP BY 1
+)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, n_children, n_leaves, saved_tokens,
+    node.ends_sha256
+FROM nodes AS node
+JOIN subtrees USING (path)
+LEFT JOIN nodes AS parent ON parent.depth = node.depth - 1 AND parent.path = node.path[:node.depth - 1]
+"""

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole stored table, with the settings used in production.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and ``pages``
-(page_id, url, html). Large outputs are reported by their digests, so that two runs are cheap to compare.
+``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Large outputs are reported by their digests,
+so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.llm import fertility, packing, pieces, ranking, simhash, token_counts, warc
+from funnelboard.llm import bpe, fertility, packing, pieces, ranking, simhash, token_counts, warc
 from funnelboard.llm.corpus import held_out, read_table
+from funnelboard.llm.digests import joined_digests
 from funnelboard.llm.jaccard import JaccardJoin
 from funnelboard.llm.language import LanguageModel
 from funnelboard.llm.pii import PersonalDataFinder
 from funnelboard.llm.pii_rules import CERTAIN_KINDS
+from funnelboard.llm.repair import repair_conversations
+from funnelboard.llm.trie import build_trie
 from funnelboard.llm.vocabularies import Vocabulary
 from funnelboard.operators.skew import lookup
 from funnelboard.scratch import materialize, scratch_folder
@@ -154,3 +158,47 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ranker, threshold = fit_quality(featured, read_table(spark, data_dir, "labels"))
     judged = ranker.judge(featured, threshold)
     return judged.select("doc_id", held_out().alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
+    """Digests of each document's byte-pair ids, as decimals joined by spaces, and of the text decoded from them."""
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.read(spark, vocabulary)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def repair_reports(turns: DataFrame) -> DataFrame:
+    """Each conversation's repair report, with the digest of its repaired turns as lines of ``role:text``."""
+    passages = repair_conversations(turns).passages
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit(":"), turn.text))
+    short = passages.where("whole").select("conv_id", "report", F.sha2(F.array_join(lines, "\n"), 256).alias("sha256"))
+    parts = passages.where("NOT whole")
+    reports = parts.where("report IS NOT NULL").select("conv_id", "report").hint("merge")
+    long = reports.join(joined_digests(parts, "conv_id", "passage", lines, "\n"), "conv_id")
+    return short.unionByName(long).selectExpr("conv_id", "report.*", "sha256 AS repaired_sha256")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    return repair_reports(read_table(spark, data_dir, "conversations"))
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after those edits."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie's nodes, each with the digest of the comma-joined ids of the conversations that end there."""
+    trie = build_trie(turns, conversations)
+    digests = joined_digests(trie.ends, "node", "block", F.col("conv_ids").cast("array<string>"), ",")
+    ends_sha256 = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return trie.nodes.join(digests, "node", "left").withColumn("ends_sha256", ends_sha256).drop("node", "sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of a conversation, how many share it, and the words that sharing saves from there on."""
+    return trie_report(read_table(spark, data_dir, "conversations"))

@@ -29,19 +29,23 @@ _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 def with_fields(rows: DataFrame, function: Callable[..., tuple], fields: str, *arguments: Column) -> DataFrame:
     """``rows`` with the columns that ``fields`` declares, from the tuple that ``function`` gives for each row."""
-    ship_library(rows.sparkSession)
-    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in _slices(batch):
-                yield pa.array(list(map(function, *(column.to_pylist() for column in part.flatten()))), arrow_type)
-        pa.default_memory_pool().release_unused()
+    def convert(part: pa.StructArray) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in part.flatten()))), arrow_type)
 
-    result = F.arrow_udf(apply, schema)(F.struct(*(each.alias(f"_{at}") for at, each in enumerate(arguments))))
-    return rows.withColumns({name: result[name] for name in schema.names})
+    return _with_converted(rows, convert, schema, arguments, SLICE_BYTES)
+
+
+def with_arrays(rows: DataFrame, function: Callable[..., tuple], fields: str, *arguments: Column) -> DataFrame:
+    """Like ``with_fields``, for a ``function`` that takes and gives Arrow arrays of many rows at a time."""
+    schema = StructType.fromDDL(fields)
+
+    def convert(part: pa.StructArray) -> pa.Array:
+        return pa.StructArray.from_arrays(function(*part.flatten()), schema.names)
+
+    return _with_converted(rows, convert, schema, arguments, BATCH_BYTES)
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -67,10 +71,25 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def _slices(batch: pa.Array) -> Iterator[pa.Array]:
-    if len(batch) <= 1 or batch.nbytes <= SLICE_BYTES:
+def _with_converted(
+    rows: DataFrame, convert: Callable[[pa.StructArray], pa.Array], schema: StructType, arguments: tuple, limit: int
+) -> DataFrame:
+    ship_library(rows.sparkSession)
+    bound_batches(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(convert, _slices(batch, limit))
+        pa.default_memory_pool().release_unused()
+
+    result = F.arrow_udf(apply, schema)(F.struct(*(each.alias(f"_{at}") for at, each in enumerate(arguments))))
+    return rows.withColumns({name: result[name] for name in schema.names})
+
+
+def _slices(batch: pa.Array, limit: int) -> Iterator[pa.Array]:
+    if len(batch) <= 1 or batch.nbytes <= limit:
         yield batch
     else:
         middle = len(batch) // 2
-        yield from _slices(batch[:middle])
-        yield from _slices(batch[middle:])
+        yield from _slices(batch[:middle], limit)
+        yield from _slices(batch[middle:], limit)
