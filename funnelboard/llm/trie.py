@@ -54,50 +54,53 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
     is no node, not even a root.
     """
     turns = clean_turns(turns).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    paths = materialize(_paths(turns, conversations), "paths")
+    words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
+    steps = materialize(turns.select("conv_id", "turn", "role", "digest", words.alias("words")), "steps")
+    listed = (steps.limit(0) if conversations is None else conversations).select(F.col("conv_id").cast("long")).dropna()
+    prefix_count = 2 * steps.count() + listed.count()
+    paths = materialize(_paths(steps, listed), "paths", max_rows=prefix_count)
 
     block = F.shiftright("conv_id", END_BLOCK_BITS).alias("block")
     ends = paths.where("is_end").groupBy("node", block).agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
-    ends = materialize(ends, "end-lists")
+    ends = materialize(ends, "end-lists", max_rows=prefix_count)
     size = ends.count()
     sequences = ends.groupBy("node").agg(F.expr("min(conv_ids[0]) AS conv_id"), F.expr("sum(size(conv_ids)) AS weight"))
     sequences = materialize(sequences, "sequences", max_rows=size)
 
-    routes = materialize(_routes(sequences, paths, size), "routes", max_rows=size)
+    distinct_paths = lookup(paths, sequences.select("conv_id"), ["conv_id"], max_rows=size)
+    routes = materialize(_routes(sequences, distinct_paths, prefix_count), "routes", max_rows=size)
     prefixes = lookup(paths, routes, ["conv_id"], max_rows=size)
     last_turns = prefixes.where("depth > greatest(fork_depth, 0)").select("node", "conv_id", "role", "digest")
     texts = last_turns.join(turns.drop("turn").distinct(), ["conv_id", "role", "digest"])
     return PrefixTrie(_nodes(prefixes), ends, texts.select("node", "role", "text"))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _paths(steps: DataFrame, listed: DataFrame) -> DataFrame:
     """Each prefix of each conversation: ``node``, ``depth``, its last turn's ``words`` and the ``words_after`` it."""
-    words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
-    steps = materialize(turns.select("conv_id", "turn", "role", "digest", words.alias("words")), "steps")
-    ids = steps.select("conv_id")
-    if conversations is not None:
-        ids = ids.union(conversations.select(F.col("conv_id").cast("long")).dropna())
-    # Having no role, the row for the empty prefix sorts before every turn.
-    steps = steps.unionByName(ids.distinct().withColumn("words", F.lit(0)), allowMissingColumns=True)
 
     def follow(rows: DataFrame, window: GroupWindow) -> DataFrame:
         rows = window.add(
             rows,
-            depth=sum_before(F.lit(1)),
-            prefixes=whole_group(F.sum, F.lit(1)),
+            turns_before=sum_before(F.lit(1)),
+            all_turns=whole_group(F.sum, F.lit(1)),
             words_before=sum_before(F.col("words")),
             all_words=whole_group(F.sum, F.col("words")),
         )
-        own = {half: F.xxhash64(F.lit(half), "depth", "role", "digest") for half in _HALVES}
+        own = {half: F.xxhash64(F.lit(half), "turns_before", "role", "digest") for half in _HALVES}
         rows = window.add(rows, **{half: _xor_before(value) for half, value in own.items()})
-        return rows.withColumns({half: F.col(half).bitwiseXOR(value) for half, value in own.items()})
+        return rows.withColumn("node", F.struct(*(F.col(half).bitwiseXOR(own[half]).alias(half) for half in _HALVES)))
 
-    return along_conversations(steps, ["turn", "role", "digest"], follow).selectExpr(
-        *("conv_id", "depth", "role", "digest", "words"),
-        f"struct({', '.join(_HALVES)}) AS node",
-        "depth = prefixes - 1 AS is_end",
+    below_root = along_conversations(steps, ["turn", "role", "digest"], follow).selectExpr(
+        *("conv_id", "node", "role", "digest", "words"),
+        "turns_before + 1 AS depth",
+        "turns_before + 1 = all_turns AS is_end",
         "all_words - words_before - words AS words_after",
     )
+    members = steps.unionByName(listed, allowMissingColumns=True).groupBy("conv_id")
+    members = members.agg(F.expr("count(digest) = 0 AS is_end"), or_zero(F.sum("words")).alias("words_after"))
+    root = F.struct(*(F.lit(0).cast("long").alias(half) for half in _HALVES))
+    at_root = members.withColumns({"node": root, "depth": F.lit(0), "words": F.lit(0)})
+    return below_root.unionByName(at_root, allowMissingColumns=True)
 
 
 def _xor_before(value: Column) -> Measure:
@@ -109,15 +112,14 @@ def _xor_before(value: Column) -> Measure:
     return Measure(value, over, F.bit_xor, lambda inside, across: inside.bitwiseXOR(across))
 
 
-def _routes(sequences: DataFrame, paths: DataFrame, size: int) -> DataFrame:
+def _routes(sequences: DataFrame, prefixes: DataFrame, prefix_count: int) -> DataFrame:
     """Each sequence's ``conv_id`` and ``weight``, whether it ``is_leaf``, and where it leaves all smaller ones.
 
     That fork is the deepest of its nodes to have a smaller member, ``fork_conv_id``. The sequence is the smallest
     member of all nodes below ``fork_depth``, which hold its ``own_words``.
     """
-    prefixes = lookup(paths, sequences.select("conv_id"), ["conv_id"], max_rows=size)
     shared = prefixes.groupBy("node").agg(F.min("conv_id").alias("smallest"), F.count("*").alias("sequences"))
-    shared = materialize(shared.where("sequences > 1").drop("sequences"), "shared-prefixes")
+    shared = materialize(shared.where("sequences > 1").drop("sequences"), "shared-prefixes", max_rows=prefix_count)
     # Sequences are distinct, so any other that has a sequence's last node goes on beyond it.
     leaves = sequences.join(shared, "node", "left_anti").selectExpr("conv_id", "true AS is_leaf")
     borrowed = lookup(prefixes, shared, ["node"]).where("smallest < conv_id")
