@@ -7,6 +7,8 @@ the published figures, so both are kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def lenient_double(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(number, F.lit(0.0)))
 
 
+def plain_number(text: Column | str, max_digits: int) -> Column:
+    """The number in a text that is just one to ``max_digits`` ASCII digits; null for any other text."""
+    return F.regexp_extract(text, rf"\A[0-9]{{1,{max_digits}}}\z", 0).try_cast("long")
+
+
 def or_zero(value: Column | str) -> Column:
     """A number with null read as 0."""
     return F.coalesce(value, F.lit(0))
@@ -73,5 +80,23 @@ def array_median(values: Column) -> Column:
     return (ordered[F.floor(last / 2)] + ordered[F.ceil(last / 2)]) / 2
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """An array literal of whole numbers that is one constant in the plan, however many they are."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
+def range_number(column: str, starts: Sequence[int]) -> Column:
+    """The position of the last of the ascending ``starts`` that is not above a value, or 0; by binary search."""
+    if len(starts) < 2:
+        return F.lit(0).cast("long")
+    table = long_array(starts)
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(table, at + stride) <= F.col(column), at + stride).otherwise(at)
+
+    strides = long_array([1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))])
+    return F.aggregate(strides, F.lit(0).cast("long"), advance)
+
+
 def _formatted(value: Column, pattern: str) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))

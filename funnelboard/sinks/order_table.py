@@ -4,47 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from funnelboard.operators.versions import latest_versions, version_of
+from funnelboard.sinks.layered import LayeredTable
 from funnelboard.sinks.parquet import replace_table
-from funnelboard.sinks.revised import RevisedTable
 from funnelboard.sources.schemas import SCHEMAS
 
-# The first batch fixes how many ids a bucket spans: its own orders fill up to so many buckets of at least so many.
-FIRST_BUCKETS = 1024
-MIN_BUCKET_ORDERS = 8192
-# Bucket numbers wrap around, so that scattered ids cannot make more folders than this.
-MAX_BUCKETS = 16_384
-
 _VERSION = SCHEMAS["order_updates"]
-_STORED = StructType(list(_VERSION)).add("bucket", LongType())
 _CHANGE = StructType(list(_VERSION)).add("sign", IntegerType()).add("known_at", TimestampNTZType())
 
 
 class OrderTable:
-    """The current version of every order, in buckets of consecutive ids, each sorted by id.
+    """The current version of every order, merged on reading from the layers of a ``LayeredTable``.
 
-    A batch reads only the buckets of its own orders and rewrites only those in which an order changes, all
-    in one step. Its changes stay available until the next batch, so that other tables can follow them: each
-    accepted version with ``sign`` 1, the version that it replaces with ``sign`` -1, and the time at which the
-    change took effect as ``known_at``.
+    A batch reads only the buckets of its own orders, and appends only the orders that it changes, all in one
+    step. Its changes stay available until the next batch, so that other tables can follow them: each accepted
+    version with ``sign`` 1, the version that it replaces with ``sign`` -1, and the time at which the change
+    took effect as ``known_at``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._changes_path = f"{path}/changes"
-        self._buckets = RevisedTable(spark, path, _STORED, "bucket", ["order_id"])
+        self.storage = LayeredTable(spark, path, _VERSION, "order_id")
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied, or -1."""
-        return self._buckets.ledger.read().get("batch", -1)
+        return self.storage.ledger.read().get("batch", -1)
+
+    def size(self) -> int:
+        """The number of orders, known without reading them."""
+        return self.storage.ledger.read().get("orders", 0)
 
     def read(self) -> DataFrame:
         """One row per order."""
-        return self._buckets.read().drop("bucket")
+        return self.storage.read()
 
     def last_changes(self) -> DataFrame:
         """What the last batch changed."""
@@ -56,21 +53,13 @@ class OrderTable:
 
     def apply(self, batch: int, updates: DataFrame, changes_from: Callable[[DataFrame], DataFrame]) -> None:
         """Make the changes that follow from the stored versions of the orders in ``updates``, unless done already."""
-        state = self._buckets.ledger.read()
-        if state.get("batch", -1) >= batch:
+        if self.last_batch() >= batch:
             return
-        width = state.get("width") or _bucket_width(updates)
-        bucket = _bucket(width or 1)
-        touched = updates.agg(F.collect_set(bucket)).first()[0] if state else []
-        stored = self._buckets.read(touched).join(updates.select("order_id").distinct(), "order_id", "left_semi")
-
         seen = Observation()
-        changes = changes_from(stored.drop("bucket")).select(*_CHANGE.names)
-        changes = replace_table(changes.observe(seen, F.collect_set(bucket).alias("buckets")), self._changes_of(batch))
-        changed = seen.get["buckets"]
-        accepted = changes.where("sign = 1").select(*_VERSION.names, bucket.alias("bucket"))
-        current = latest_versions(self._buckets.read(changed).unionByName(accepted))
-        self._buckets.revise(current, changed, batch=batch, width=width)
+        changes = changes_from(self.storage.find(updates)).select(*_CHANGE.names)
+        changes = replace_table(changes.observe(seen, F.sum("sign").alias("inserted")), self._changes_of(batch))
+        accepted = latest_versions(changes.where("sign = 1").select(*_VERSION.names))
+        self.storage.upsert(accepted, batch=batch, orders=self.size() + (seen.get["inserted"] or 0))
 
     def _changes_of(self, batch: int) -> str:
         return f"{self._changes_path}/side={batch % 2}"
@@ -90,16 +79,3 @@ def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .where(F.col("version").isNotNull())
         .select("order_id", "version.*", "sign", "known_at")
     )
-
-
-def _bucket(width: int) -> Column:
-    return F.expr(f"pmod(order_id DIV {width}, {MAX_BUCKETS})")
-
-
-def _bucket_width(first_batch: DataFrame) -> int | None:
-    """None if there are no ids to go by. The span is taken between percentiles, which a stray id does not move."""
-    span, orders = first_batch.agg(F.percentile_approx("order_id", [0.05, 0.95]), F.count("order_id")).first()
-    if not orders:
-        return None
-    buckets = min(orders // MIN_BUCKET_ORDERS + 2, FIRST_BUCKETS)
-    return max((span[1] - span[0]) // buckets, MIN_BUCKET_ORDERS)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from funnelboard.operators import skew
 from funnelboard.session import build_session
-from funnelboard.sinks import revised
+from funnelboard.sinks import layered, revised
 from tests.awkward import awkward_tables
 from tests.builders import worked_example, write_tables
 
@@ -39,6 +39,8 @@ def low_size_limits() -> Iterator[None]:
         patch.setattr(skew, "SMALL_GROUP_ROWS", 20)
         patch.setattr(skew, "BROADCAST_ROWS", 1500)
         patch.setattr(revised, "BATCHES_PER_COMPACTION", 3)
+        patch.setattr(layered, "BUCKET_ROWS", 8000)
+        patch.setattr(layered, "MAX_LAYERS", 3)
         yield
 
 
