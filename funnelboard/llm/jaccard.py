@@ -6,12 +6,14 @@
 4. Each neighbourhood is verified in tiles of bounded size, which return a spanning forest of their links.
 
 Candidate pairs are never listed. A neighbourhood too large for one tile is a crowd. Its members that are
-connected to its hub, or have too many shingles of their own to link with anyone, cost linear work. Only the rest
-are compared block against block.
+connected to its hub, or have too many shingles of their own to link with anyone, cost linear work. If many others
+remain, further hubs are elected among them and ``families`` parts the crowd into their cells. Only members without a
+hub, and those that lie between two cells, are compared block against block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from funnelboard.llm.corpus import one_row_per_id, split_by_ids
+from funnelboard.llm.families import ROLES, SETTLED, STRAY, elect_hubs, link_matrix, place_members
 from funnelboard.llm.partenum import PartEnum, shingle_set
 from funnelboard.llm.udfs import with_fields
 from funnelboard.operators.graphs import connected_components
@@ -35,9 +38,12 @@ BLOCK_BYTES = 4 << 20
 # Large buckets are spotted among one in so many documents, by so many members. This only routes rows.
 SCOUT_EVERY = 32
 SCOUTED_MEMBERS = 3
+# Further hubs are elected among this many blocks of a crowd's strays. This too only routes rows.
+ELECTING_BLOCKS = 2
 
 _MATRIX_CELLS = 1 << 22
 _LINKS = "hood long, doc_id long, partner_id long, similarity double, root_id long"
+_PLACES = "hood long, doc_id long, hub long, role int, need long, reach long"
 _TALLIES = "hood long, shard long, shingles array<bigint>, holders array<bigint>, sizes array<bigint>"
 _PAIR = ("least(doc_id, partner_id) AS doc_id", "greatest(doc_id, partner_id) AS partner_id")
 
@@ -176,32 +182,86 @@ class JaccardJoin:
         hoods = members.groupBy("hood").agg(hub, _blocks_for(F.lit(True)).alias("blocks"), shards)
         hoods = materialize(hoods, "hubs", max_rows=size)
 
-        is_hub = F.col("doc_id") == F.col("hub")
-        tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
-        links = self._verify_tiles(lookup(members, hoods, ["hood"]), tiles, is_hub)
+        links = self._verify_tiles(_beside_hubs(lookup(members, hoods, ["hood"]), F.expr("doc_id = hub")))
         crowds = hoods.where("blocks > 1")
         if not (crowd_count := crowds.count()):
             return links
         crowded = lookup(members, crowds, ["hood"], max_rows=crowd_count)
-        return links.unionByName(self._verify_crowds(crowded, links))
+        return links.unionByName(self._verify_crowds(crowded, links, crowd_count))
 
-    def _verify_crowds(self, members: DataFrame, links: DataFrame) -> DataFrame:
+    def _verify_crowds(self, members: DataFrame, links: DataFrame, crowds: int) -> DataFrame:
         """The links of the strays, which are not known to be connected to their crowd's hub, with all members."""
         attached = links.selectExpr("hood", "doc_id", "root_id AS hub", "true AS attached").distinct()
-        members = lookup(members, self._loners(members), ["hood", "doc_id"], "left_anti")
-        members = lookup(members, attached, ["hood", "doc_id", "hub"], "left")
+        members = lookup(members, self._private_shingles(members), ["hood", "doc_id"], "left")
+        members = members.where(f"size IS NULL OR 100 * (size - private) >= {self.percent}L * size")
+        members = lookup(members, attached, ["hood", "doc_id", "hub"], "left").fillna(0, "private")
         unsettled = F.lit(self.every_link) | F.expr("attached IS NULL AND doc_id <> hub")
-        members = materialize(members.select("hood", "doc_id", "text", unsettled.alias("stray")), "crowds")
-
-        stray = F.col("stray")
-        sizes = members.groupBy("hood").agg(_blocks_for(stray).alias("strays"), _blocks_for(~stray).alias("others"))
-        block = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("others"))
-        partners = F.sequence(F.lit(0), F.col("strays") + F.when(stray, F.col("others")).otherwise(0) - 1)
+        role = F.when(unsettled, STRAY).otherwise(SETTLED).alias("role")
+        members = materialize(members.select("hood", "hub", "blocks", "doc_id", "text", "private", role), "crowds")
+
+        hubs = self._further_hubs(members.where(F.col("role") == STRAY), crowds)
+        if hubs is None:
+            return self._verify_cells(members)
+        divided = hubs.select("hood").distinct()
+        whole, parted = (lookup(members, divided, ["hood"], how, crowds) for how in ("left_anti", "left_semi"))
+        parted = lookup(parted, hubs.withColumn("elected", F.lit(True)), ["hood", "doc_id"], "left")
+        sent = _beside_hubs(parted, F.expr("elected IS NOT NULL OR doc_id = hub"))
+        cells = parted.select("hood", "doc_id", "text").join(self._cell_places(sent), ["hood", "doc_id"])
+        cells = cells.select(F.xxhash64("hood", "hub").alias("hood"), "doc_id", "text", "role")
+        return self._verify_tiles(sent).unionByName(self._verify_cells(cells.unionByName(whole.select(cells.columns))))
+
+    def _further_hubs(self, strays: DataFrame, crowds: int) -> DataFrame | None:
+        """A hub for each family among the strays of crowds that have over a block of them; None if there is none."""
+
+        def elect(sample: pa.Table) -> list[tuple]:
+            hubs = elect_hubs(self._common_shingles(sample), self.percent)
+            return [(sample["hood"][hub].as_py(), sample["doc_id"][hub].as_py()) for hub in hubs]
+
+        sizes = strays.groupBy("hood").agg(_blocks_for(F.lit(True)).alias("strays")).where("strays > 1")
+        sizes = materialize(sizes, "stray-blocks", max_rows=crowds)
+        if sizes.isEmpty():
+            return None
+        sample = lookup(strays, sizes, ["hood"], max_rows=crowds).where(_block_among("strays") < ELECTING_BLOCKS)
+        hubs = materialize(_per_group(sample, ["hood"], elect, "hood long, doc_id long"), "further-hubs")
+        return None if hubs.isEmpty() else hubs
+
+    def _cell_places(self, sent: DataFrame) -> DataFrame:
+        """Each member's ``role`` in the cell of each ``hub`` where it lives or can have a link."""
+
+        def place(tile: pa.Table) -> list[tuple]:
+            tile = _roots_first(tile)
+            hood, ids, hubs = tile["hood"][0].as_py(), tile["doc_id"].to_pylist(), sum(tile["is_root"].to_pylist())
+            common, roots = self._common_shingles(tile), np.arange(len(tile))
+            for node, _, root in [] if self.every_link else _spanning_forest(link_matrix(common, self.percent)):
+                roots[node] = root
+            connected = roots[:, None] == roots[:hubs]
+            found = place_members(common, self.percent, hubs, tile["private"].to_numpy(), connected)
+            return [(hood, ids[member], ids[hub], *rest) for member, hub, *rest in found]
+
+        places = materialize(_per_group(sent, ["hood", "tile"], place, _PLACES), "cell-places")
+        cells = materialize(places.groupBy("hood", "hub").agg(F.max("reach").alias("farthest")), "cells")
+        reached = lookup(places, cells, ["hood", "hub"]).where("need IS NULL OR need <= farthest")
+        return reached.select("hood", "doc_id", "hub", "role")
+
+    def _verify_cells(self, members: DataFrame) -> DataFrame:
+        """Compare the blocks of strays with one another, and all blocks with those of another ``role``."""
+        role = F.col("role")
+        sizes = members.groupBy("hood").agg(F.array([_blocks_for(role == each) for each in ROLES]).alias("sizes"))
+        # A block's number leaves its role as the remainder.
+        block = _block_among("filled") * len(ROLES) + role
+
+        def partners_among(other_role: int) -> Column:
+            filled = F.col("sizes")[other_role]
+            numbers = F.sequence(F.lit(other_role), filled * len(ROLES) - 1, F.lit(len(ROLES)))
+            return F.when((filled > 0) & ((role == STRAY) | (role != other_role)), numbers).otherwise(F.array())
+
+        partners = F.concat(*map(partners_among, ROLES))
         tiles = F.transform(partners, lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other))
-        return self._verify_tiles(lookup(members, sizes.where("strays > 0"), ["hood"]), tiles, ~stray)
+        sized = lookup(members, sizes, ["hood"]).withColumn("filled", F.col("sizes")[role])
+        return self._verify_tiles(sized.select("*", F.explode(tiles).alias("tile"), (role == SETTLED).alias("is_root")))
 
-    def _loners(self, members: DataFrame) -> DataFrame:
-        """The members that share too few shingles with their whole crowd to be similar to any one in it.
+    def _private_shingles(self, members: DataFrame) -> DataFrame:
+        """The ``size`` of each member's set and its ``private`` shingles, if it has any that its crowd has only once.
 
         Each block first merges its own shingles, and sends them in one row per shard of the hash range.
         """
@@ -216,31 +276,48 @@ class JaccardJoin:
             .groupBy("hood", "shard")
             .applyInArrow(_private_counts, "hood long, doc_id long, size long, count long")
             .groupBy("hood", "doc_id", "size")
-            .agg(F.sum("count").alias("count"))
+            .agg(F.sum("count").alias("private"))
         )
-        loners = private.where(f"100 * (size - count) < {self.percent}L * size")
-        return materialize(loners.select("hood", "doc_id"), "loners", max_rows=members.count())
-
-    def _verify_tiles(self, members: DataFrame, tiles: Column, preferred_root: Column) -> DataFrame:
-        """Send each member to its ``tiles``, and return the links in each, or a spanning forest of them."""
-        schema = StructType.fromDDL(_LINKS)
-        row_type = to_arrow_type(schema)
-
-        def verify(tile: pa.Table) -> pa.Table:
-            rows = sorted(zip(*(tile[name].to_pylist() for name in ("later", "doc_id", "text"))))
-            hood, ids = tile["hood"][0].as_py(), [doc_id for _, doc_id, _ in rows]
-            common = _intersections([shingle_set(text, self.width) for _, _, text in rows])
+        return materialize(private, "private-shingles", max_rows=members.count())
+
+    def _verify_tiles(self, sent: DataFrame) -> DataFrame:
+        """The links in each ``tile``, or a spanning forest of them that prefers the members with ``is_root``."""
+
+        def verify(tile: pa.Table) -> list[tuple]:
+            tile = _roots_first(tile)
+            hood, ids, common = tile["hood"][0].as_py(), tile["doc_id"].to_pylist(), self._common_shingles(tile)
             either = common.diagonal()[:, None] + common.diagonal() - common
             chosen = _all_links if self.every_link else _spanning_forest
-            links = [
+            return [
                 (hood, ids[node], ids[other], common[node, other] / either[node, other], ids[root])
-                for node, other, root in chosen(100 * common >= self.percent * either)
+                for node, other, root in chosen(link_matrix(common, self.percent))
             ]
-            return pa.Table.from_struct_array(pa.array(links, row_type))
 
-        later = (~preferred_root).alias("later")
-        sent = members.select("hood", F.explode(tiles).alias("tile"), later, "doc_id", "text")
-        return materialize(sent.groupBy("hood", "tile").applyInArrow(verify, schema), "links")
+        sent = sent.select("hood", "tile", "is_root", "doc_id", "text")
+        return materialize(_per_group(sent, ["hood", "tile"], verify, _LINKS), "links")
+
+    def _common_shingles(self, tile: pa.Table) -> np.ndarray:
+        return _intersections([shingle_set(text, self.width) for text in tile["text"].to_pylist()])
+
+
+def _per_group(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], list[tuple]], fields: str) -> DataFrame:
+    schema = StructType.fromDDL(fields)
+    row_type = to_arrow_type(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_struct_array(pa.array(work(group), row_type))
+
+    return rows.groupBy(keys).applyInArrow(apply, schema)
+
+
+def _beside_hubs(members: DataFrame, is_hub: Column) -> DataFrame:
+    """Each member in the ``tile`` of its block, and the hubs in every tile."""
+    tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
+    return members.select("*", F.explode(tiles).alias("tile"), is_hub.alias("is_root"))
+
+
+def _roots_first(tile: pa.Table) -> pa.Table:
+    return tile.take(np.lexsort((tile["doc_id"].to_numpy(), ~tile["is_root"].to_numpy())))
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelboard.llm import duckdb_sql, jaccard, queries
+from funnelboard.llm import duckdb_sql, families, jaccard, queries
 from funnelboard.llm.jaccard import JaccardJoin
 from funnelboard.llm.partenum import PartEnum
 from funnelboard.operators import skew
@@ -114,6 +114,53 @@ def test_components_are_those_of_all_pairs_without_any_broadcast_of_ids(spark, m
         assert similarity == len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= join.percent / 100
 
 
+def version_of_template(changed: range | list[int]) -> list[str]:
+    """A template of 300 words with every sixth word in ``changed`` replaced."""
+    return [f"other{at}" if at / 6 in changed else word for at, word in enumerate(words(30, 300))]
+
+
+def close_families(size: int) -> list[str]:
+    """Three families of near copies, between which three-word shingles have a similarity of about 0.85."""
+    draw, texts = random.Random(size), []
+    for number in range(3 * size):
+        edited = version_of_template(range(1 + 4 * (number % 3), 5 + 4 * (number % 3)))
+        edited[draw.randrange(300)] = f"own{number}"
+        texts.append(" ".join(edited))
+    return texts
+
+
+def test_close_families_cost_linear_work_and_a_bridge_joins_them(spark, monkeypatch, small_blocks) -> None:
+    verify, sent = JaccardJoin._verify_tiles, Counter()
+
+    def counting(join: JaccardJoin, tiles):
+        sent[size] += tiles.count()
+        return verify(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_verify_tiles", counting)
+    # Each end of the bridge is linked with one family alone, and with the other end.
+    bridge = [" ".join(version_of_template(changed)) for changed in ([1, 2, 3, 5], [1, 5, 6, 7])]
+    for size in (150, 300):
+        texts = close_families(size) + bridge
+        components = [row.component_id for row in by_id(JaccardJoin(3, 90).groups(documents(spark, texts)).members)]
+        assert components == all_pairs_components([shingles_of(text, 3) for text in texts], 90)
+        assert len(set(components)) == 2
+    assert sent[300] < 2.3 * sent[150]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_members_always_meet_in_a_cell_where_one_of_them_lives(percent: int) -> None:
+    generator = np.random.default_rng(percent)
+    for _ in range(200):
+        held = generator.random((30, 60)) < generator.choice([0.02, 0.3, 0.95], 60, p=[0.4, 0.05, 0.55])
+        common, private = held.astype(int) @ held.T, (held & (held.sum(axis=0) == 1)).sum(axis=1)
+        places = list(families.place_members(common, percent, 4, private, generator.random((30, 4)) < 0.2))
+        homes = {member: (hub, reach) for member, hub, _, need, reach in places if need is None}
+        needs = {(member, hub): -np.inf if need is None else need for member, hub, _, need, _ in places}
+        for pair in np.argwhere(families.link_matrix(common, percent)[4:, 4:]) + 4:
+            visits = ((guest, *homes[host]) for guest, host in (pair, pair[::-1]))
+            assert any(needs.get((guest, hub), np.inf) <= reach for guest, hub, reach in visits)
+
+
 def test_threshold_is_inclusive_and_odd_ids_are_defined(spark) -> None:
     ten, other = words(20, 12), prose(21, 30)
     rows = [
