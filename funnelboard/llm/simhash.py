@@ -7,9 +7,10 @@ near-duplicates for web crawling", 2007).
 from __future__ import annotations
 
 import json
+import math
 import struct
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,10 @@ BITS = 128
 NEAR_COPY_RADIUS = 16
 # The fingerprints under one key of a table are compared in shards of about this many.
 SHARD_FINGERPRINTS = 128
+# Entering a fingerprint in a table is taken to cost as much as this many comparisons.
+ENTRY_COST = 25
+# The tables' masks are constants in the plan, so their number is bounded. It never changes the result.
+MAX_TABLES = 25_000
 
 _HALVES = ("high", "low")
 _MASK = "struct<high: bigint, low: bigint>"
@@ -89,17 +94,32 @@ class HammingSearch:
     Equal fingerprints are searched once, and a crowded key is compared shard against shard. Null fingerprints
     are near nothing.
 
-    By default about one unrelated pair in a hundred shares a key and is compared. More blocks make that rarer, at
-    the price of more tables, and give the same result.
+    More blocks give the same result with longer keys, which fewer unrelated pairs share, at the price of more
+    tables. Unless they are given, their number is chosen from the number of distinct fingerprints.
     """
 
     radius: int = NEAR_COPY_RADIUS
-    blocks: int = NEAR_COPY_RADIUS + 2
+    blocks: int | None = None
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radius < self.blocks <= BITS:
+        if not 0 <= self.radius < (BITS if self.blocks is None else self.blocks) <= BITS:
             raise ValueError("there must be more blocks than the radius, and no more than bits")
 
+    def sized_for(self, distinct: int) -> HammingSearch:
+        """This search with the number of blocks that makes entering and comparing so many fingerprints cheapest.
+
+        Keys have at least two blocks where there are that many, since fingerprints of one language are far from
+        uniform. At the default radius they grow to three from about 5 million fingerprints, and four from 140.
+        """
+
+        def cost(blocks: int) -> float:
+            key_bits = BITS * (blocks - self.radius) / blocks
+            return math.comb(blocks, self.radius) * (ENTRY_COST + distinct / 2**key_bits)
+
+        fewest = min(self.radius + 2, BITS)
+        choices = (blocks for blocks in range(fewest, BITS + 1) if math.comb(blocks, self.radius) <= MAX_TABLES)
+        return replace(self, blocks=self.blocks or min(choices, key=cost))
+
     def pairs(self, prints: DataFrame) -> DataFrame:
         """Each pair of near, unequal values of ``fingerprint`` once: ``fingerprint``, ``other``, ``distance``."""
         found = self._neighbours(self._classes(prints)).select("own", F.explode("near").alias("other"))
@@ -132,10 +152,13 @@ class HammingSearch:
 
     def _neighbours(self, classes: DataFrame) -> DataFrame:
         """Rows of one class, ``own``, and some that are ``near`` it. Each neighbour is in exactly one row."""
+        if self.blocks is None:
+            return self.sized_for(classes.count())._neighbours(classes)
         own, tables = F.col("own"), self._tables()
-        leading = _constant([self._mask(table) for table in tables], f"array<{_MASK}>")
-        skipped = [[self._mask([block]) for block in range(table[-1]) if block not in table] for table in tables]
-        skipped = _constant(skipped, f"array<array<{_MASK}>>")
+        leading = _constant([self._mask(table) for table in tables], f"array<{_MASK}>")[F.col("table")]
+        masks = _constant([self._mask([block]) for block in range(self.blocks)], f"array<{_MASK}>")
+        skipped = [[block for block in range(table[-1]) if block not in table] for table in tables]
+        skipped = _constant(skipped, "array<array<int>>")[F.col("table")]
 
         def is_new_neighbour(other: Column) -> Column:
             def differs(mask: Column) -> Column:
@@ -143,7 +166,7 @@ class HammingSearch:
                 return high.bitwiseOR(low) != 0
 
             # A pair that agrees in a block which this table skips has met in an earlier table.
-            meets_here_first = F.forall(skipped[F.col("table")], differs) & ~differs(leading[F.col("table")])
+            meets_here_first = F.forall(skipped, lambda block: differs(masks[block])) & ~differs(leading)
             distance = _distance(own, other)
             return (distance <= self.radius) & meets_here_first & (distance > 0)
 

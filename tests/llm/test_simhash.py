@@ -77,7 +77,7 @@ def test_tables_find_exactly_the_fingerprints_within_the_radius(spark, monkeypat
 
 
 def test_a_pair_at_the_radius_is_found_whichever_blocks_it_agrees_in(spark) -> None:
-    search, draw = HammingSearch(), random.Random(5)
+    search, draw = HammingSearch().sized_for(1000), random.Random(5)
     starts = [128 * block // search.blocks for block in range(search.blocks)]
     values, expected = [], []
     for apart in (search.radius, search.radius + 1):
@@ -89,6 +89,24 @@ def test_a_pair_at_the_radius_is_found_whichever_blocks_it_agrees_in(spark) -> N
     assert [row.n_near for row in by_id(search.annotate(prints))] == expected
 
 
+def test_the_compared_share_falls_as_the_corpus_grows(spark, monkeypatch) -> None:
+    assert [HammingSearch().sized_for(10**power).blocks for power in (0, 6, 7, 9, 11)] == [18, 18, 19, 20, 21]
+    # With entries this cheap, the tables grow at sizes that a test can run.
+    monkeypatch.setattr(simhash, "ENTRY_COST", 0.004)
+    draw, shares = random.Random(8), []
+    for size in (300, 900):
+        values = [draw.getrandbits(128) for _ in range(size - 3)]
+        values += [value ^ sum(1 << bit for bit in draw.sample(range(128), 16)) for value in values[:3]]
+        prints = spark.createDataFrame([(doc_id, f"{value:032x}") for doc_id, value in enumerate(values)], PRINTS)
+        expected = [sum((value ^ other).bit_count() <= 16 for other in values) - 1 for value in values]
+        assert [row.n_near for row in by_id(HammingSearch().annotate(prints))] == expected
+
+        search = HammingSearch().sized_for(size)
+        compared = search._tiles(search._classes(prints)).selectExpr("sum(size(members) * (size(others) - 1))")
+        shares.append(compared.first()[0] / size / (size - 1))
+    assert shares[1] < shares[0] / 5
+
+
 def test_the_default_radius_reaches_nine_in_ten_near_copies(spark, large_dir) -> None:
     copies = plain_near_copies(sample_texts(large_dir))
     prints = queries.document_fingerprints(spark, large_dir)
