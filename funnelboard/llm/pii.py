@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from funnelboard.llm.corpus import whole_text
 from funnelboard.llm.logistic import fit_logistic, sigmoid
-from funnelboard.llm.pii_rules import CANDIDATE_KINDS, LABELERS, Candidate, Span, candidates, certain_spans
+from funnelboard.llm.pii_rules import (
+    CANDIDATE_KINDS,
+    LABELERS,
+    Candidate,
+    Span,
+    candidates,
+    certain_spans,
+    vote_on_format,
+)
 from funnelboard.llm.udfs import with_fields
 from funnelboard.scratch import materialize
 
@@ -29,8 +37,12 @@ MAX_EXAMPLES = 20_000
 _PRIOR_SHARE = 0.3
 _PRIOR_ACCURACY = 0.85
 _PRIOR_WEIGHT = 20
-# Agreement alone cannot tell right labelers from wrong ones, so each is taken to be clearly better than chance.
-MIN_ACCURACY = 0.65
+# Agreement alone cannot tell right labelers from wrong ones, so none is taken to be worse than chance.
+MIN_ACCURACY = 0.5
+# Nor can it tell which of just two labelers errs, and would distrust both. Layouts and check digits are the anchor.
+MIN_FORMAT_ACCURACY = 0.85
+# However rare or common a kind is, a reliable vote can accept a candidate, and without any it is not accepted.
+SHARE_LIMITS = (0.2, 0.45)
 _EM_STEPS = 50
 _PENALTY = 2.0
 _HASHED_FEATURES = 256
@@ -41,30 +53,37 @@ _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, probabili
 
 @dataclass(frozen=True)
 class LabelModel:
-    """For each kind of candidate and each labeler, the ``accuracies`` of the votes that it does cast."""
+    """For each kind of candidate and each labeler, the ``accuracies`` of the votes that it does cast.
+
+    ``shares`` has, for each kind, the part of its candidates that is personal.
+    """
 
     accuracies: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def fit(cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Estimate by expectation-maximisation from how often each pattern of ``votes`` (1, 0 or -1) occurs.
 
-        A lone vote says nothing about its labeler, so only patterns with several votes count.
+        A lone vote says nothing about its labeler, so only patterns with several votes count for the accuracies.
         """
+        floors = [MIN_FORMAT_ACCURACY if labeler is vote_on_format else MIN_ACCURACY for labeler in LABELERS]
         cast = votes != 0
-        weights = np.eye(len(_KINDS))[kinds].T * counts * (cast.sum(axis=1) > 1)
-        model = cls(np.full((len(_KINDS), votes.shape[1]), _PRIOR_ACCURACY))
+        voted = np.eye(len(_KINDS))[kinds].T * counts * cast.any(axis=1)
+        weights = voted * (cast.sum(axis=1) > 1)
+        model = cls(np.full((len(_KINDS), votes.shape[1]), _PRIOR_ACCURACY), np.full(len(_KINDS), _PRIOR_SHARE))
         for _ in range(_EM_STEPS):
             personal = model.probabilities(kinds, votes)[:, None]
             right = weights @ (personal * (votes > 0) + (1 - personal) * (votes < 0))
             estimates = (right + _PRIOR_WEIGHT * _PRIOR_ACCURACY) / (weights @ cast + _PRIOR_WEIGHT)
-            model = cls(np.maximum(estimates, MIN_ACCURACY))
+            shares = (voted @ personal.ravel() + _PRIOR_WEIGHT * _PRIOR_SHARE) / (voted.sum(axis=1) + _PRIOR_WEIGHT)
+            model = cls(np.maximum(estimates, floors), shares.clip(*SHARE_LIMITS))
         return model
 
     def probabilities(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The chance that a candidate with each pattern of votes is personal."""
         evidence = (votes * _logit(self.accuracies)[kinds]).sum(axis=1)
-        return sigmoid(_logit(_PRIOR_SHARE) + evidence)
+        return sigmoid(_logit(self.shares)[kinds] + evidence)
 
 
 @dataclass(frozen=True)
@@ -112,7 +131,8 @@ class PersonalDataFinder:
         """``docs`` with ``spans`` of (``kind``, ``start``, ``end``, ``probability``), by kind and then by start.
 
         Offsets are code points, with exclusive ends. A null or empty text has no spans. Texts of any length are
-        searched whole, row by row, so repeated rows get the same spans and nothing is shuffled.
+        searched whole, row by row, so repeated rows get the same spans and nothing is shuffled. No rows give no
+        rows, and an input column named ``spans`` is replaced.
         """
 
         def find_all(text: str) -> tuple[list[tuple]]:

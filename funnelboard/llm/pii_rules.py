@@ -94,14 +94,25 @@ _COUNTER_CUES = frozenset(
 )
 _PLACEHOLDER = re.compile(r"(?i)x{4}|\*{3}|0{3}-0{2}|0{8}|123\D?45\D?678|changeme|placeholder|your[_-]")
 _ANY_DIGIT = "0 1 2 3 4 5 6 7 8 9"
+_SECRET_NAMES = "password passwd pwd secret token key apikey bearer passwort kennwort passe contraseña clave"
+
+# A secret runs to its closing quote, or else to the next white space, less the punctuation that stands before that.
+_NAMED_SECRET = (
+    rf"""(?i:{_SECRET_NAMES.replace(" ", "|")})["']?[ \t]*+[=:][ \t]*+"""
+    r"""(?:"(?P<double>[^"\n]{8,}+)"|'(?P<single>[^'\n]{8,}+)'"""
+    r"""|["']?+(?=\S{8})(?P<bare>(?:[^\s"'.,;)\]}>]++|["'.,;)\]}>]++(?=\S))++))"""
+)
+_AUTHORIZATION = r"(?i:bearer|: basic)[ \t]++(?=\S{8})(?P<credentials>[\w+/~=-]++(?:\.++[\w+/~=-]++)*+)"
+_ASSIGNED_VALUE = r"""[=:][ \t]*+["']?(?P<assigned>[\w+!-][\w+/!-]{7,}+(?:[.@#$%^&*~=]++[\w+/!-]++)*+=*+)"""
+_PROVIDER_KEY = r"(?P<key>(?:A[KS]IA|gh[pos]_|sk-|xox[bp]-)[\w-]{16,}+)"
 
 CANDIDATE_KINDS = {
     "secret": _Kind(
-        r"[=:] ?[\"']?(?P<assigned>[\w+!-][\w+/!-]{7,}+)|(?P<key>(?:A[KS]IA|gh[pos]_|sk-|xox[bp]-)[\w-]{16,}+)",
-        "= : AKIA ASIA ghp_ gho_ ghs_ sk- xox",
+        "|".join([_NAMED_SECRET, _AUTHORIZATION, _ASSIGNED_VALUE, _PROVIDER_KEY]),
+        "= : Bearer bearer BEARER AKIA ASIA ghp_ gho_ ghs_ sk- xox",
         _is_secret,
         "akia asia ghp gho ghs sk xoxb xoxp",
-        "password passwd pwd secret token key apikey bearer passwort kennwort passe contraseña clave",
+        _SECRET_NAMES,
     ),
     "number": _Kind(
         r"[(0-9](?<![\w+.-].)[0-9 ()./-]{7,17}[0-9](?![\w]|[ .-][0-9])",
@@ -197,10 +208,16 @@ def candidates(text: str, certain: list[Span]) -> Iterator[Candidate]:
 
 
 def vote_on_format(candidate: Candidate) -> int:
-    """Whether the value has its kind's strict layout or check digits. Names have neither."""
+    """Whether the value has its kind's strict layout or check digits. Names have neither.
+
+    Hashes and order numbers have such layouts too, so one says nothing for a value that is announced only as that.
+    Otherwise the labeler that tells them apart would always be outvoted, and be found useless.
+    """
     if candidate.span.kind == "name":
         return ABSTAIN
-    return FOR if CANDIDATE_KINDS[candidate.span.kind].well_formed(candidate.value) else AGAINST
+    if not CANDIDATE_KINDS[candidate.span.kind].well_formed(candidate.value):
+        return AGAINST
+    return ABSTAIN if vote_on_counter_cues(candidate) and not vote_on_cues(candidate) else FOR
 
 
 def vote_on_placeholder(candidate: Candidate) -> int:
