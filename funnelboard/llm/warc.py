@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from funnelboard.llm.udfs import ship_library
 from funnelboard.operators.skew import lookup
 from funnelboard.scratch import materialize
+from funnelboard.sinks.folders import resolved_uri
 
 SPLIT_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
@@ -39,11 +41,21 @@ _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w.-]++:|[ \t])[^\r\n]*+\r\n)*+)
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 
+# Hadoop's names for the file systems that PyArrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _READ_AHEAD = 1 << 16
 _CANDIDATES = "file string, offset long, successor long, exit long"
 _RECORDS = """file string, offset long, record_type string, headers map<string, string>, http_headers string,
               payload binary"""
 
+# Gives the file system that serves a URI, and the path within it. It is called on the executors.
+Locator = Callable[[str], tuple[FileSystem, str]]
+
+
+class UnreachableArchiveError(ValueError):
+    """Archives lie on a file system from which the executors cannot read byte ranges."""
+
 
 class DamagedArchiveError(ValueError):
     """An archive's chain of records stops before the end of the file."""
@@ -75,31 +87,68 @@ def write_archives(
     records.write.text(path, compression="none", lineSep=_RECORD_END)
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, salvage: bool = False) -> DataFrame:
+def locate_by_scheme(uri: str) -> tuple[FileSystem, str]:
+    """The ``Locator`` for what PyArrow can open with the environment's own credentials."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def readable_uri(spark: SparkSession, folder: str, locate: Locator = locate_by_scheme) -> str:
+    """Where a folder of the session's file systems really lies; it need not exist yet.
+
+    Raises:
+        UnreachableArchiveError: If ``locate`` knows no file system for it.
+    """
+    uri = resolved_uri(spark, folder)
+    try:
+        locate(uri)
+    except (pa.ArrowException, OSError) as error:
+        raise UnreachableArchiveError(f"cannot read byte ranges from {uri}; pass a locator for it") from error
+    return uri
+
+
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    split_bytes: int = SPLIT_BYTES,
+    salvage: bool = False,
+    locate: Locator = locate_by_scheme,
+) -> DataFrame:
     """Every record of the archives at ``path``. Files named ``*.gz`` hold one gzip member per record.
 
     The columns are ``file``, ``offset``, ``record_type``, ``headers`` (by lower-case name), ``http_headers``
     (null unless the block is an HTTP message) and ``payload``. A record may be longer than ``split_bytes``.
     Empty files and folders have no records.
 
+    Spark lists the files and resolves mounts. It has no reader for byte ranges, so ``locate`` opens them.
+
     Raises:
         DamagedArchiveError: If a file is cut short or corrupt, unless ``salvage`` asks for the records before
-            the damage.
+            the damage. A file that was gzipped as a whole counts as damaged.
+        UnreachableArchiveError: If ``locate`` cannot serve the path.
     """
     listed = spark.read.format("binaryFile").load(path).where("length > 0")
     files = materialize(listed.selectExpr("_metadata.file_path AS file", "length AS size"), "archives")
     total, largest = (size or 0 for size in files.agg(F.sum("size"), F.max("size")).first())
     tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
+    # No more folders than Spark has listed to plan the scan.
+    folders = files.agg(F.collect_set(F.regexp_replace("file", "/[^/]*$", ""))).first()[0]
+    uris = {folder: readable_uri(spark, unquote(folder), locate) for folder in folders}
+
+    def open_file(name: str) -> pa.NativeFile:
+        folder, _, base = name.rpartition("/")
+        file_system, location = locate(uris[folder])
+        return file_system.open_input_file(f"{location}/{unquote(base)}")
 
     start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
     splits = files.select("file", start.alias("start")).withColumn("end", F.col("start") + split_bytes)
-    candidates = materialize(_map_ranges(splits, tasks, _find_candidates, _CANDIDATES), "record-candidates")
+    candidates = materialize(_map_ranges(splits, tasks, open_file, _find_candidates, _CANDIDATES), "record-candidates")
     runs = _reachable_runs(candidates, max_splits=largest // split_bytes + 1)
     if not salvage:
         verified = runs.groupBy("file").agg(F.max("end").alias("end"))
         if damaged := files.join(verified, "file", "left").fillna(0).where("end < size").first():
             raise DamagedArchiveError(f"{damaged.file} has no whole record at byte {damaged.end}")
-    return _map_ranges(runs, tasks, _read_run, _RECORDS)
+    return _map_ranges(runs, tasks, open_file, _read_run, _RECORDS)
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -169,18 +218,25 @@ class _Range:
         return held < self.size
 
     def inflate(self, at: int) -> tuple[bytes, int] | None:
-        """The content of the gzip member at a position in ``data`` and its end; None if there is no member."""
-        inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+        """The content of the gzip member at a position in ``data`` and its end; None if there is no member.
+
+        It is also None as soon as the content is seen not to be a record, or to go on after one.
+        """
+        inflater, content, limit = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), None
         while not inflater.eof:
             if at == len(self.data) and not self.read_on():
                 return None
             chunk = self.data[at : at + _READ_AHEAD]
             try:
-                parts.append(inflater.decompress(chunk))
+                content += inflater.decompress(chunk, _READ_AHEAD)
             except zlib.error:
                 return None
-            at += len(chunk)
-        return b"".join(parts), at - len(inflater.unused_data)
+            at += len(chunk) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+            limit = limit or _record_end(_HEADER.match(content))
+            is_one_record = len(content) <= limit if limit else _may_become_header(content)
+            if not is_one_record:
+                return None
+        return bytes(content), at
 
     def successor(self, at: int) -> int | None:
         """Where in ``data`` the next record would start if one starts here; None if none can."""
@@ -194,7 +250,13 @@ class _Range:
         return end if end and self.start + end <= self.size else None
 
 
-def _map_ranges(ranges: DataFrame, tasks: int, work: Callable[[_Range], list[tuple]], fields: str) -> DataFrame:
+def _map_ranges(
+    ranges: DataFrame,
+    tasks: int,
+    open_file: Callable[[str], pa.NativeFile],
+    work: Callable[[_Range], list[tuple]],
+    fields: str,
+) -> DataFrame:
     """The rows that ``work`` makes of each (``file``, ``start``, ``end``)."""
     ship_library(ranges.sparkSession)
     schema = StructType.fromDDL(fields)
@@ -203,8 +265,7 @@ def _map_ranges(ranges: DataFrame, tasks: int, work: Callable[[_Range], list[tup
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-                files, location = FileSystem.from_uri(name)
-                with files.open_input_file(location) as source:
+                with open_file(name) as source:
                     rows = work(_Range(name, source, start, end))
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
@@ -240,6 +301,13 @@ def _read_run(run: _Range) -> list[tuple]:
     return records
 
 
+def _may_become_header(content: bytearray) -> bool:
+    header = _HEADER.match(content)
+    if header is None:
+        return len(content) < len(b"WARC/1.0\r\n")
+    return not header[2] and content.find(b"\n", header.end()) < 0
+
+
 def _record_end(header: re.Match[bytes] | None) -> int | None:
     length = header and header[2] and _CONTENT_LENGTH.search(header[0])
     return header.end() + int(length[1]) + len(_RECORD_END) if length else None

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import FileSystem
 
-from funnelboard.llm import duckdb_sql, queries
+from funnelboard.llm import duckdb_sql, queries, warc
 from funnelboard.llm.warc import DamagedArchiveError, read_archives, write_archives
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, with_clashes
 
@@ -64,6 +66,34 @@ def test_damage_is_reported_or_salvaged(spark, tmp_path) -> None:
     assert [bytes(row.payload) for row in read_archives(spark, str(tmp_path), salvage=True).collect()] == [b"whole"]
 
 
+def test_a_file_gzipped_as_a_whole_is_refused_without_being_inflated(spark, tmp_path) -> None:
+    whole = gzip.compress(record(b"the same page " * 100) * 50_000)
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    with pytest.raises(DamagedArchiveError, match="byte 0"):
+        read_archives(spark, str(tmp_path))
+
+    for content in (whole, gzip.compress(bytes(70_000_000))):
+        tracemalloc.start()
+        assert warc._Range("whole.warc.gz", pa.BufferReader(content), 0, 1000).successor(0) is None
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 1_000_000
+
+
+def test_the_round_trip_through_a_mount_table(spark, tmp_path, sample_dir) -> None:
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.corpus.link./crawls", tmp_path.as_uri())
+    found = queries.archived_pages(session, sample_dir, "viewfs://corpus/crawls/première crawl")
+    assert_matches_sql(found, duckdb_sql.ARCHIVED_PAGES, pages=pq.read_table(f"{sample_dir}/pages.parquet"))
+    assert (tmp_path / "première crawl").is_dir()
+
+
+def test_a_file_system_that_cannot_be_opened_is_reported_before_any_read(spark, tmp_path) -> None:
+    (tmp_path / "one.warc").write_bytes(record(b"whole"))
+    with pytest.raises(warc.UnreachableArchiveError):
+        read_archives(spark, str(tmp_path), locate=lambda uri: FileSystem.from_uri(f"unknown{uri}"))
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark, tmp_path) -> None:
     html = prose(3, 50)
     pages = spark.createDataFrame([(1, "u", html), (1, "u", html), (2, "v", html), (None, None, html)], PAGES)
