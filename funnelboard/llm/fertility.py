@@ -8,7 +8,7 @@ set around the median of the corpus's own documents in that language, or in that
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 from itertools import count
 from typing import NamedTuple
@@ -30,6 +30,9 @@ MAX_REPEATED_PERCENT = 50
 MIN_BAND_DOCUMENTS = 20
 # A band reaches this many interquartile ranges from the median.
 BAND_RANGES = 3.5
+# The (low, high) bands for a script that is too rare to have its own. They are wide enough for prose in any script
+# that a vocabulary does not spell almost wholly in bytes.
+FALLBACK_BANDS = {"chars_per_token": (0.3, 7.0), "byte_share": (0.0, 0.95), "token_entropy": (0.45, 1.0)}
 
 SCRIPTS = "Latin Greek Cyrillic Armenian Hebrew Arabic Devanagari Bengali Tamil Thai Georgian Hangul Han".split()
 OTHER_SCRIPT = "Other"
@@ -67,7 +70,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     - ``script``: the one that most letters are in.
     - ``chars_per_token``, ``byte_share`` and ``token_entropy`` (from 0 to 1), each with one value per vocabulary.
 
-    A null text is empty: all its measures are 0, and it fails. Repeated rows are measured again.
+    A null text is empty: all its measures are 0, and it fails. Repeated rows are measured again, no rows give no
+    rows, and an input column with the name of a measure is replaced.
     """
 
     def measure(text: str) -> tuple:
@@ -109,11 +113,14 @@ def fit_bands(measured: DataFrame) -> DataFrame:
     return quartiles.groupBy("script", "lang").agg(F.sort_array(F.collect_list(band)).alias("bands"))
 
 
-def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """``measured`` with the metrics that are ``out_of_band``, and whether the document is ``kept``.
+def apply_bands(
+    measured: DataFrame, bands: DataFrame, fallback: Mapping[str, tuple[float, float]] = FALLBACK_BANDS
+) -> DataFrame:
+    """``measured`` with the ``band`` that applied, the metrics that are ``out_of_band``, and whether it is ``kept``.
 
-    A document is held to the bands of its language in its script. If its ``lang`` is null or rare, those of the
-    script apply; if that is rare too, only the fixed rules. A value on the edge of a band is inside it.
+    A document is held to the bands of its ``language`` in its script. If its ``lang`` is null or rare, those of the
+    ``script`` apply, and if that is rare too, the ``fallback``. A value on the edge of a band is inside it. Input
+    columns with the names of the three new ones are replaced, and no rows give no rows.
     """
     bands = materialize(bands, "bands")
     size = bands.count()
@@ -123,9 +130,14 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
 
     values = " ".join(f"WHEN '{name}' THEN row.{name}[band.vocabulary]" for name in _METRICS)
     inside = f"CASE band.metric {values} END BETWEEN band.low AND band.high"
-    broken = F.expr(f"array_distinct(filter(coalesce(own, bands, array()), band -> NOT {inside}).metric)")
+    fixed = ", ".join(
+        f"transform(row.{name}, (value, at) -> struct('{name}' metric, at vocabulary, {low}D low, {high}D high))"
+        for name, (low, high) in sorted(fallback.items())
+    )
+    broken = F.expr(f"array_distinct(filter(coalesce(own, bands, concat({fixed})), band -> NOT {inside}).metric)")
+    band = F.expr("CASE WHEN own IS NOT NULL THEN 'language' WHEN bands IS NOT NULL THEN 'script' ELSE 'fallback' END")
     kept = ~F.col("row.base_failed") & (F.size(broken) == 0)
-    judged = F.col("row").withField("kept", kept).withField("out_of_band", broken)
+    judged = F.col("row").withField("kept", kept).withField("out_of_band", broken).withField("band", band)
     return rows.select(judged.alias("row")).select("row.*")
 
 

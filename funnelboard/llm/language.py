@@ -108,7 +108,8 @@ class LanguageModel:
 
         A text is rejected if its score is below ``min_confidence`` or its subwords are mostly unfamiliar. A
         null text, one without a letter, and any text if nothing was learned, is ``und`` with a score of 0. A tie
-        goes to the first language by name. Only the whole text is looked at, however long, row by row.
+        goes to the first language by name. Only the whole text is looked at, however long, row by row. No rows
+        give no rows, and input columns with the names of the new ones are replaced.
         """
 
         def identify(text: str) -> tuple[str, float, bool]:

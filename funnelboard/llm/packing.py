@@ -45,13 +45,14 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pattern_lengths: int | None = None) -> DataFrame:
     """``pieces`` (``doc_id``, ``piece``, ``length``) with a ``sequence_id`` and an ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Only the histogram of lengths is
     collected, to plan the patterns; the n-th piece of a length then takes the n-th place for that length.
     Pieces of equal length are numbered by a hash of their keys, so the result does not depend on the
-    partitioning. Repeated rows each get a place, and no pieces give no sequences.
+    partitioning. Repeated rows each get a place, and no pieces give no sequences. For ``pattern_lengths`` see
+    ``plan_sequences``.
 
     Raises:
         ValueError: If a length is null, or not between 1 and ``capacity``.
@@ -64,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             raise ValueError(f"{count} pieces have no length between 1 and {capacity}")
         histogram[size] = count
 
-    places = _places(pieces.sparkSession, plan_sequences(histogram))
+    places = _places(pieces.sparkSession, plan_sequences(histogram, pattern_lengths))
     return (
         _ranked(pieces, histogram)
         .join(places, "length")

@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Patterns are made of this many most frequent lengths. Any others are packed with the residue.
-PATTERN_LENGTHS = 2048
 _PRICING_PASSES = 24
 _GRADIENT_STEPS = 60
 
@@ -26,14 +24,17 @@ class Layout(NamedTuple):
     count: int
 
 
-def plan_sequences(histogram: np.ndarray) -> list[Layout]:
+def plan_sequences(histogram: np.ndarray, pattern_lengths: int | None = None) -> list[Layout]:
     """Layouts with exactly one place for every piece.
 
     ``histogram[n]`` is the number of pieces of length ``n``, from 0, of which there are none, up to the
     capacity of a sequence. The fitted repeat counts are rounded to what the pieces allow, and the pieces left
     over are packed by best fit.
+
+    Patterns are made of all lengths that occur. Their number grows with the square of that, to 5.6 million for
+    8192 lengths, so for longer sequences name how many of the most frequent ``pattern_lengths`` to use.
     """
-    patterns = full_patterns(histogram)
+    patterns = full_patterns(histogram, pattern_lengths)
     repeats = fit_repeats(patterns, histogram)
     left, layouts = histogram.copy(), []
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
@@ -44,10 +45,10 @@ def plan_sequences(histogram: np.ndarray) -> list[Layout]:
     return layouts + best_fit(left)
 
 
-def full_patterns(histogram: np.ndarray) -> np.ndarray:
+def full_patterns(histogram: np.ndarray, pattern_lengths: int | None = None) -> np.ndarray:
     """Every way to fill a sequence exactly with up to three occurring lengths: columns, descending, 0 for none."""
     capacity = len(histogram) - 1
-    frequent = np.argsort(-histogram, kind="stable")[: min(PATTERN_LENGTHS, np.count_nonzero(histogram))]
+    frequent = np.argsort(-histogram, kind="stable")[: np.count_nonzero(histogram)][:pattern_lengths]
     lengths = np.union1d(frequent, [0])
     usable = np.isin(np.arange(capacity + 1), lengths)
     found = []

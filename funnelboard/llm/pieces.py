@@ -29,7 +29,8 @@ def encode_pieces(docs: DataFrame, model: Vocabulary, framed: bool = True) -> Da
     begin and end ids, which ``framed`` adds if the model has them.
 
     A null text is empty, and has only those two ids. Texts of any length are encoded whole. Each row is
-    encoded on its own, so repeated rows give repeated results and nothing is shuffled.
+    encoded on its own, so repeated rows give repeated results and nothing is shuffled. No rows give no rows, and
+    input columns with the names of the new ones are replaced.
     """
     return with_fields(docs, partial(_encode, _checked(model), framed), _ENCODED, whole_text())
 

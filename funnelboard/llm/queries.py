@@ -35,6 +35,7 @@ DOCUMENT_END_ID = 0
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and report what reading the archives back finds for each page."""
     archive_dir = archive_dir or scratch_folder(spark, "warc")
+    warc.readable_uri(spark, archive_dir)
     warc.write_archives(read_table(spark, data_dir, "pages"), archive_dir)
     records = warc.read_archives(spark, archive_dir).selectExpr(
         "record_type",
@@ -57,15 +58,15 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
-def pack_with_checksums(docs: DataFrame, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
-    """Each piece's place in the packed sequences, with the checksum of its ids in place of the ids."""
+def checksummed_pieces(docs: DataFrame, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
+    """The pieces that the documents are cut into for packing, each with ``ids_crc32`` beside its ``ids``."""
     cut = packing.cut_documents(docs, Vocabulary.read(docs.sparkSession, vocabulary), DOCUMENT_END_ID)
-    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return cut.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
     """Where each piece of each document goes in as few sequences of 2048 tokens as the patterns allow."""
-    return pack_with_checksums(read_table(spark, data_dir, "documents"), vocabulary)
+    return packing.pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents"), vocabulary).drop("ids"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str, width: int = 3, percent: int = 90) -> DataFrame:
@@ -101,18 +102,14 @@ def fertility_verdicts(
     measured = materialize(measured.drop("text"), "measures")
     return fertility.apply_bands(measured, fertility.fit_bands(measured)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
-        *("script", "chars_per_token", "byte_share", "token_entropy", "out_of_band"),
+        *("script", "chars_per_token", "byte_share", "token_entropy", "out_of_band", "band"),
     )
 
 
-def predict_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` with the predictions of a model that has learned from those that are not held out."""
-    return LanguageModel.fit(docs.where(~held_out())).predict(docs)
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, how likely that is right, and whether the prediction is accepted."""
-    predicted = predict_languages(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    predicted = LanguageModel.fit(docs.where(~held_out())).predict(docs)
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
 
 

@@ -126,12 +126,13 @@ class Ranker:
     def best_quantile(self, featured: DataFrame, labels: DataFrame) -> float:
         """The quantile of all rows at which the fewest ``quality`` labels end up on the wrong side.
 
-        Of equally good ones it takes that with the widest gap in strength. It is 0 if nothing is labelled bad.
+        Of equally good ones it takes that with the widest gap in strength. Unless some rows are labelled good
+        and some bad there is no order to cut, and it is 0.
         """
         known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
         tallies = F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
         steps, counts, good, bad = _histogram(self._steps(featured).join(known, "doc_id", "left"), *tallies)
-        if not bad.any():
+        if not (good.any() and bad.any()):
             return 0.0
         mistakes = _below(good) + bad.sum() - _below(bad)
         gaps = np.concatenate([[0], np.diff(steps), [0]])
@@ -140,7 +141,8 @@ class Ranker:
     def judge(self, featured: DataFrame, threshold: float) -> DataFrame:
         """``featured`` with a ``score`` from 0 to 1 that is ``PASS_MARK`` at the threshold, and whether it is ``kept``.
 
-        Every row is judged on its own, so repeated rows and ties fare alike.
+        Every row is judged on its own, so repeated rows and ties fare alike, and no rows give no rows. Input columns
+        with the names of the new ones are replaced.
         """
         logit = self.strength() - threshold + math.log(PASS_MARK / (1 - PASS_MARK))
         score = 1 / (1 + F.exp(-logit))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -9,12 +12,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from funnelboard.llm import duckdb_sql, fertility, queries, ranking
+from funnelboard.llm import duckdb_sql, fertility, language, queries, ranking
 from funnelboard.llm.corpus import held_out, read_table
 from funnelboard.llm.language import LanguageModel, subword_bag
 from funnelboard.llm.vocabularies import Vocabulary
-from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, sample_texts, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    by_id,
+    documents,
+    prose,
+    sample_texts,
+    tokenizer_path,
+    with_clashes,
+)
 
 CYRILLIC = str.maketrans("abcdefghijklmnopqrstuvw", "абцдефгхийклмнопкрстувш")
 
@@ -49,11 +62,13 @@ def test_fertility_worked_by_hand(spark, pieces) -> None:
 def test_bands_are_per_language_then_per_script(spark) -> None:
     usual = [("aa", "Latin", 4.0)] * 60 + [("bb", "Latin", 2.0)] * 20 + [("aa", "Greek", 1.0)] * 20
     tried = [("aa", "Latin", 2.0), ("bb", "Latin", 2.1), (None, "Greek", 1.1), ("cc", "Greek", 4.0), ("aa", "Han", 9.0)]
+    tried.append(("aa", "Han", 0.9))
     rows = [(doc_id, lang, script, [value]) for doc_id, (lang, script, value) in enumerate(tried + usual)]
     measured = spark.createDataFrame(rows, "doc_id long, lang string, script string, chars_per_token array<double>")
     measured = measured.selectExpr("*", "array(0D) AS byte_share", "array(1D) AS token_entropy", "false AS base_failed")
     judged = by_id(fertility.apply_bands(with_clashes(measured, "kept bands own row"), fertility.fit_bands(measured)))
-    assert [row.kept for row in judged] == [False, True, True, False, True] + [True] * len(usual)
+    assert [row.kept for row in judged] == [False, True, True, False, False, True] + [True] * len(usual)
+    assert [row.band for row in judged[:6]] == ["language"] * 2 + ["script"] * 2 + ["fallback"] * 2
     assert (judged[0].out_of_band, judged[0].bands) == (["chars_per_token"], "clash")
     assert fertility.apply_bands(measured.limit(0), fertility.fit_bands(measured.limit(0))).collect() == []
 
@@ -66,6 +81,48 @@ def test_bands_keep_good_documents_and_catch_junk_that_the_fixed_rules_miss(spar
     assert kept[True, 0] == kept[True, 1] == 0
 
 
+def test_measures_and_verdicts_equal_a_plain_recount(spark, sample_dir, pieces) -> None:
+    library = SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_VOCABULARY))
+    rows = by_id(queries.fertility_verdicts(spark, sample_dir, [queries.PIECE_VOCABULARY]))
+    by_language = defaultdict(list)
+    for row, doc in zip(rows, by_id(read_table(spark, sample_dir, "documents")), strict=True):
+        if not row.base_failed:
+            text = " ".join(doc.text.split())
+            ids = library.encode(text)
+            stretches = max(round(len(ids) / 128), 1)
+            counts = Counter((at * stretches // len(ids), token) for at, token in enumerate(ids)).values()
+            entropy = 1 - sum(count * math.log(count) for count in counts) / len(ids) / math.log(len(ids) / stretches)
+            measures = [len(text) / len(ids), sum(map(library.is_byte, ids)) / len(ids), entropy]
+            assert row.chars_per_token + row.byte_share + row.token_entropy == pytest.approx(measures)
+            by_language[doc.lang].append((*measures, row.kept))
+
+    for judged in map(np.array, by_language.values()):
+        measures, kept = judged[:, :3], judged[:, 3]
+        lower, median, upper = np.percentile(measures.round(3), [25, 50, 75], axis=0)
+        below = np.maximum(3.5 * (upper - lower), [0.2 * median[0], 1, 0.07])
+        above = np.maximum(3.5 * (upper - lower), [0.35 * median[0], 0.05, 1])
+        assert np.array_equal(((median - below <= measures) & (measures <= median + above)).all(axis=1), kept)
+    assert fertility.measure_texts(documents(spark, []), [pieces]).collect() == []
+
+
+def test_predictions_equal_a_plain_forward_pass(spark, sample_dir, language_model) -> None:
+    def bucket(subword: str) -> int:
+        state = 0
+        for letter in subword:
+            state = (state + ord(letter)) * 0x9E3779B1 % 2**32
+        return state >> 32 - language.BUCKET_BITS
+
+    texts = [text[: 4 + 9 * number] for number, text in enumerate(sample_texts(sample_dir)[:60]) if text[0].isalpha()]
+    for row in language_model.predict(documents(spark, texts)).collect():
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", row.text.lower())]
+        subwords = (word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1))
+        counts = Counter(bucket(subword) for subword in subwords if subword != " ")
+        hidden = np.average(language_model.embeddings[list(counts)], axis=0, weights=np.sqrt(list(counts.values())))
+        logits = hidden @ language_model.output * language_model.scale * len(counts) ** language_model.exponent
+        assert row.lang_pred == language_model.languages[logits.argmax()]
+        assert row.score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), abs=1e-4)
+
+
 def test_subwords_stay_inside_words() -> None:
     """Each "ab" has a, b, _a, ab, b_, _ab, ab_ and _ab_."""
     assert subword_bag("Ab, 12 aB!").counts.tolist() == [2] * 8
@@ -126,10 +183,28 @@ def test_preferences_alone_give_the_order_and_a_quantile_the_cut(spark) -> None:
     assert [row.kept for row in judged] == [True] * 30 + [False] * 10
 
 
-@pytest.mark.parametrize("texts", [ODD_TEXTS, []])
-def test_without_bad_labels_every_odd_row_is_kept(spark, texts: list) -> None:
+def test_the_ranker_equals_a_plain_pairwise_fit_and_its_cut_a_plain_quantile(spark, sample_dir) -> None:
+    texts = sample_texts(sample_dir)[:300]
+    features = np.array([ranking.text_features(text.encode()) for text in texts], float)
+    pairs = [sorted(pair, key=lambda doc: -len(texts[doc])) for pair in pairwise(range(300))]
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    spread = np.sqrt((differences**2).mean(axis=0)) + 0.01
+    scaled, weights = differences / spread, np.zeros(len(spread))
+    for _ in range(20_000):
+        weights += 0.002 * (scaled.T @ (1 / (1 + np.exp(scaled @ weights))) - weights)
+
+    featured = ranking.with_features(documents(spark, texts))
+    ranker = ranking.Ranker.fit(featured, spark.createDataFrame(pairs, "winner long, loser long"))
+    assert np.array(ranker.weights) * spread == pytest.approx(weights, abs=1e-4)
+    strengths = features @ (weights / spread)
+    assert np.mean(strengths < ranker.threshold(featured, 0.4)) == pytest.approx(0.4, abs=0.005)
+
+
+@pytest.mark.parametrize("texts, quality", [(ODD_TEXTS, 1), (ODD_TEXTS, 0), ([], 1)])
+def test_with_labels_of_one_kind_every_odd_row_is_kept(spark, texts: list, quality: int) -> None:
     featured = ranking.with_features(with_clashes(documents(spark, texts), "features score kept quality")).cache()
-    labels = spark.sql("SELECT * FROM VALUES (0L, 1), (0L, 1), (1L, NULL), (NULL, 0), (500L, 0) AS t(doc_id, quality)")
+    rows = [(0, quality), (0, quality), (1, None), (None, 1 - quality), (500, 1 - quality)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
     ranker, threshold = queries.fit_quality(featured, labels)
     judged = ranker.judge(featured, threshold).collect()
     assert [row.kept and ranking.PASS_MARK <= row.score <= 1 for row in judged] == [True] * len(texts)

@@ -40,6 +40,12 @@ def test_patterns_are_all_exact_fits_of_up_to_three() -> None:
     assert sorted(map(tuple, full_patterns(histogram).T.tolist())) == sorted(expected)
 
 
+def test_patterns_use_every_length_unless_fewer_are_asked_for() -> None:
+    histogram = np.bincount(range(1, 2501))
+    assert len(np.unique(full_patterns(histogram))) == 2501
+    assert len(np.unique(full_patterns(histogram, 1500))) == 1501
+
+
 def test_least_squares_finds_the_mix_that_best_fit_misses() -> None:
     histogram = np.bincount([4] * 600 + [3] * 1200, minlength=11)
     assert fit_repeats(full_patterns(histogram), histogram) == pytest.approx([600])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from funnelboard.llm.corpus import read_table
 from funnelboard.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, with_clashes
+from tests.llm.corpora import ODD_TEXTS, tokenizer_path, with_clashes
 
 
 def test_each_stage_acts_on_its_planted_case(spark, sample_dir) -> None:
@@ -44,6 +47,30 @@ def test_each_stage_acts_on_its_planted_case(spark, sample_dir) -> None:
     assert {row.doc_id for row in results["packing"]} == {row.doc_id for row in results["pii_masking"]}
 
 
+def test_the_written_sequences_hold_exactly_the_tokens_of_the_masked_texts(spark, sample_dir, tmp_path) -> None:
+    pieces = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).orderBy("doc_id", "piece").collect()
+    masked = {doc["doc_id"]: doc["text"] for doc in pq.read_table(tmp_path / "pii_masking").to_pylist()}
+    written = pq.read_table(tmp_path / "sequences").to_pylist()
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in written}
+
+    rebuilt = {doc_id: [] for doc_id in masked}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert ids.tobytes() == piece.ids
+        rebuilt[piece.doc_id] += ids.tolist()
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    assert rebuilt == {doc_id: [*library.encode(text).ids, 0] for doc_id, text in masked.items()}
+    assert sum(map(len, sequences.values())) == sum(map(len, rebuilt.values()))
+    assert max(map(len, sequences.values())) == 2048 and any("[EMAIL]" in text for text in masked.values())
+
+
+def test_a_filter_with_nothing_to_learn_from_keeps_every_row(spark, sample_dir, tmp_path) -> None:
+    docs = read_table(spark, sample_dir, "documents").withColumn("lang", F.lit(None).cast("string"))
+    read_table(spark, sample_dir, "labels").withColumn("quality", F.lit(0)).write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert stage(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_no_documents_give_no_sequences(spark, sample_dir, tmp_path) -> None:
     for name in ("documents", "labels"):
         read_table(spark, sample_dir, name).where(F.lit(False)).write.parquet(str(tmp_path / f"{name}.parquet"))
