@@ -350,3 +350,40 @@ ACTIVE_SERVICE_BASE = f"""
     FROM {dates()} d CROSS JOIN (SELECT DISTINCT branch FROM events) b
     LEFT JOIN compared c ON c.business_date = d.business_date AND c.branch IS NOT DISTINCT FROM b.branch
     GROUP BY 1, 2"""
+
+_OUTCOMES = ("no_terms", "waived", "met", "late", "cancelled", "overdue", "pending")
+
+SLA_COMPLIANCE = f"""
+    WITH timed AS (
+        SELECT *, CASE WHEN regexp_full_match(sla_duration, '[0-9]{{1,4}}')
+                            AND sla_target_milestone IN ('IO', 'RE', 'PS')
+                       THEN order_ts + to_hours(sla_duration::INTEGER) END AS deadline,
+               CASE sla_target_milestone WHEN 'IO' THEN io_ts WHEN 'RE' THEN re_ts WHEN 'PS' THEN ps_ts END AS reached
+        FROM order_detail WHERE region IN ('EAST', 'EST') AND order_ts IS NOT NULL),
+    judged AS (
+        SELECT *, CASE WHEN deadline IS NULL THEN 'no_terms' WHEN status_target_milestone = 'WAIVED' THEN 'waived'
+                       WHEN reached <= deadline THEN 'met' WHEN reached > deadline THEN 'late'
+                       WHEN process_state = 'CANCELLED' THEN 'cancelled'
+                       WHEN deadline < TIMESTAMP '2024-06-04' THEN 'overdue' ELSE 'pending' END AS outcome
+        FROM timed)
+    SELECT *, met / nullif(met + late + overdue, 0) AS met_rate
+    FROM (SELECT date_trunc('week', order_ts)::DATE AS week_start, wok, order_type, count(*) AS orders,
+                 {", ".join(f"count(*) FILTER (outcome = '{name}') AS {name}" for name in _OUTCOMES)}
+          FROM judged GROUP BY ALL)"""
+
+PACKAGE_MIGRATION = """
+    WITH changes AS (
+        SELECT strftime(ps_ts, '%Y%m') AS periode, product_commercial_name_before AS from_product,
+               product_commercial_name AS to_product,
+               CASE WHEN regexp_full_match(price_package || ' ' || price_package_before, '[0-9]{1,9} [0-9]{1,9}')
+                    THEN price_package::BIGINT - price_package_before::BIGINT END AS change
+        FROM order_detail WHERE region IN ('EAST', 'EST') AND order_type = 'CHANGE' AND ps_ts IS NOT NULL),
+    counted AS (
+        SELECT periode, from_product, to_product, count(*) AS moves, count(*) FILTER (change > 0) AS upgrades,
+               count(*) FILTER (change < 0) AS downgrades, count(*) FILTER (change = 0) AS same_price,
+               count(*) FILTER (change IS NULL) AS unpriced, coalesce(sum(change), 0)::BIGINT AS fee_change
+        FROM changes GROUP BY ALL)
+    SELECT forth.*, forth.moves - coalesce(back.moves, 0) AS net_moves
+    FROM counted forth LEFT JOIN counted back
+      ON back.periode = forth.periode AND back.from_product IS NOT DISTINCT FROM forth.to_product
+         AND back.to_product IS NOT DISTINCT FROM forth.from_product"""

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelboard.columns import CHANGE, TERMINATE
-from funnelboard.functions.clock import date_array, day_of
+from funnelboard.functions.clock import date_array, day_of, month_of, period_of
 from funnelboard.functions.labels import is_filled
-from funnelboard.functions.numbers import or_zero
+from funnelboard.functions.numbers import or_zero, plain_number
 from funnelboard.operators.funnel import sums
 from funnelboard.operators.grids import fill_grid
 from funnelboard.settings import DEFAULT_PERIOD, DEFAULT_SPEC, DateRange, ReportSpec
 from funnelboard.sources.tables import Tables
 
+_PRICE_DIGITS = 9
+
 
 def service_base(orders: DataFrame, period: DateRange, spec: ReportSpec) -> DataFrame:
     """Per branch and date: the ``active`` services, those ``gained`` and ``lost`` that day, and their fees.
@@ -59,3 +61,29 @@ def active_service_base(
 ) -> DataFrame:
     """Each branch's active services day by day, in all regions, with gains, losses and monthly fees."""
     return service_base(Tables(spark, data_dir).orders, period, spec)
+
+
+def product_moves(changes: DataFrame) -> DataFrame:
+    """Per month of PS and pair of products: the ``moves``, what they did to the price, and the ``net_moves``.
+
+    A move is unpriced unless both prices are plain numbers. The net takes off the month's moves the other way,
+    which a window over the two directions finds after the orders have been counted.
+    """
+    change = plain_number("price_package", _PRICE_DIGITS) - plain_number("price_package_before", _PRICE_DIGITS)
+    products = "product_commercial_name_before AS from_product", "product_commercial_name AS to_product"
+    kinds = {"upgrades": "> 0", "downgrades": "< 0", "same_price": "= 0", "unpriced": "IS NULL"}
+    tallies = (F.expr(f"count_if(change {test}) AS {name}") for name, test in kinds.items())
+    counted = (
+        changes.select(month_of("ps_ts").alias("periode"), *map(F.expr, products), change.alias("change"))
+        .groupBy("periode", "from_product", "to_product")
+        .agg(F.count("*").alias("moves"), *tallies, or_zero(F.sum("change")).alias("fee_change"))
+    )
+    both_ways = F.sum("moves").over(Window.partitionBy("periode", F.sort_array(F.array("from_product", "to_product"))))
+    net = F.when(F.expr("from_product <=> to_product"), 0).otherwise(2 * F.col("moves") - both_ways)
+    return counted.withColumns({"periode": period_of("periode"), "net_moves": net})
+
+
+def package_migration(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """How the region's customers moved between products each month, with upgrades, downgrades and fees."""
+    orders = Tables(spark, data_dir).orders.where(F.col("region").isin(*spec.region_labels))
+    return product_moves(orders.where((F.col("order_type") == CHANGE) & F.col("ps_ts").isNotNull()))

@@ -19,7 +19,8 @@ DATED_SCORECARD_SCHEMA = "business_date date, branch string, wok string, " + ",
     f"{name} double" if name.startswith("drr_") else f"{name} bigint" for name in MEASURES
 )
 
-# The process state of an order that was given up, and the order types that alter and end a line.
+# The process states of an order that was given up or closed, and the order types that alter and end a line.
 CANCELLED = "CANCELLED"
+COMPLETED = "COMPLETED"
 CHANGE = "CHANGE"
 TERMINATE = "TERMINATE"

@@ -69,4 +69,40 @@ ORDER_UPDATES_MERGE = f"""
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY {NEWEST_FIRST}, {TRACKED.replace(",", " DESC,")} DESC) = 1"""
 
+ORDER_MERGE_LOG = f"""
+    WITH versions AS (
+        SELECT dense_rank() OVER (ORDER BY received_ts::DATE) AS batch_no, order_id, last_update, update_id
+        FROM order_updates
+        UNION ALL SELECT 0, order_id, last_update, NULL FROM order_detail),
+    placed AS (
+        SELECT batch_no, order_id, dense_rank() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}) AS place
+        FROM versions WHERE order_id IS NOT NULL),
+    contests AS (
+        SELECT batch_no, min(place) AS offered,
+               min(min(place)) OVER (PARTITION BY order_id ORDER BY batch_no
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+        FROM placed GROUP BY batch_no, order_id),
+    counted AS (
+        SELECT batch_no, count(offered) FILTER (held IS NULL) AS inserted, count(*) FILTER (offered < held) AS replaced
+        FROM (SELECT batch_no FROM versions UNION SELECT 0) LEFT JOIN contests USING (batch_no) GROUP BY batch_no)
+    SELECT *, (sum(inserted) OVER (ORDER BY batch_no))::BIGINT AS orders FROM counted"""
+
 INCREMENTAL_FUNNEL_REFRESH = _daily_counts(f"({ORDER_UPDATES_MERGE})")
+
+_CUSTOMER_DETAILS = """customer_account_id name no_handphone address longitude latitude list_msisdn_orbit c_engineermemo
+                       c_urlevidence""".split()
+
+CUSTOMER_DATA_RETENTION = f"""
+    WITH judged AS (
+        SELECT *, coalesce(last_update < TIMESTAMP '2024-05-05' AND (
+                      order_type = 'TERMINATE' AND process_state = 'COMPLETED'
+                      OR order_type = 'NEW SALES' AND process_state = 'CANCELLED'), false) AS has_ended
+        FROM order_detail),
+    marked AS (
+        SELECT *, if(service_id <> '', first(has_ended) OVER latest_first, has_ended) AS erased
+        FROM judged
+        WINDOW latest_first AS (
+            PARTITION BY service_id ORDER BY last_update DESC, order_id DESC, order_type DESC, process_state DESC))
+    SELECT order_id, service_id, last_update, erased,
+           {", ".join(f"if(erased, NULL, {name}) AS {name}" for name in _CUSTOMER_DETAILS)}
+    FROM marked"""

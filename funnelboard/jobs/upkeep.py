@@ -15,7 +15,7 @@ from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.ledger import Ledger, pin_settings
 from funnelboard.sinks.order_table import OrderTable
-from funnelboard.sinks.parquet import replace_partitions
+from funnelboard.sinks.parquet import BatchLog, replace_partitions
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import TRACKED_COLUMNS
 from funnelboard.sources.tables import Tables
@@ -84,6 +84,24 @@ def order_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return orders.read().select(*TRACKED_COLUMNS)
 
 
+def order_merge_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all waiting updates, and log the orders that each batch inserted and replaced, and the total after it.
+
+    Batch 0 is the order table itself. A batch that was merged and overtaken without this job has no entry.
+    """
+    output_dir = output_dir or scratch_folder(spark, "upkeep")
+    log = BatchLog(spark, f"{output_dir}/log", "batch_no bigint, inserted bigint, replaced bigint, orders bigint")
+
+    def record(orders: OrderTable) -> None:
+        if (batch := orders.last_batch()) not in log.batches():
+            counts = "coalesce(sum(sign), 0) AS inserted", "count_if(sign < 0) AS replaced"
+            entry = orders.last_changes().selectExpr(f"{batch}L AS batch_no", *counts, f"{orders.size()}L AS orders")
+            log.write(batch, entry)
+
+    merge_updates(Tables(spark, data_dir), output_dir, record)
+    return log.read()
+
+
 def incremental_funnel_refresh(
     spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,20 +11,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelboard.operators.marking import with_mark
 from funnelboard.operators.skew import broadcast_if_small, lookup
 from funnelboard.scratch import materialize, scratch_folder
 from funnelboard.sinks.parquet import replace_table
-from funnelboard.sources.pruning import file_number
 from funnelboard.sources.tables import Tables
 
-# The most row positions, in bytes, that are broadcast at once. A table with more is checked some files at a time.
-BROADCAST_BYTES = 128 << 20
-_STRETCH_ROWS = 1024
-
 # Each fault, with the condition under which a row has it. A condition that comes out null passes.
 RULES = {
     "no_order_id": "order_id IS NULL",
-    "repeated_id": "array_contains(_repeated_places, _place)",
+    "repeated_id": "_is_repeated",
     "unknown_sto": "_sto_is_known IS NULL",
     "no_product": "coalesce(product_commercial_name, '') = ''",
     "skipped_milestone": "(re_ts IS NOT NULL AND io_ts IS NULL) OR (ps_ts IS NOT NULL AND re_ts IS NULL)",
@@ -38,28 +34,11 @@ def with_faults(orders: DataFrame, territory: DataFrame) -> Iterator[DataFrame]:
 
     ``orders`` must come straight from Parquet. The rows come in one or more parts, of whole files each.
     """
-    row_number = orders.metadataColumn("_metadata")["row_index"]
-    placed = orders.select(
-        "*",
-        file_number(orders).alias("_file"),
-        F.floor(row_number / _STRETCH_ROWS).alias("_stretch"),
-        (row_number % _STRETCH_ROWS).cast("short").alias("_place"),
-    )
-    marks = _repeated_places(placed)
     known = broadcast_if_small(territory.selectExpr("sto AS sto_co", "true AS _sto_is_known").distinct())
     reasons = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
-
-    parts = 2 * _size_in_bytes(marks) // BROADCAST_BYTES + 1
-    for part in range(parts):
-        own_orders, own_marks = (rows.where(f"pmod(_file, {parts}) = {part}") for rows in (placed, marks))
-        if parts == 1 or _size_in_bytes(own_marks) <= BROADCAST_BYTES:
-            own_marks = F.broadcast(own_marks)
-        yield (
-            own_orders.join(known, "sto_co", "left")
-            .join(own_marks, ["_file", "_stretch"], "left")
-            .withColumn("reasons", F.nullif(reasons, F.lit("")))
-            .selectExpr(*orders.columns, "reasons")
-        )
+    for part in with_mark(orders, "_is_repeated", _with_repeated_ids):
+        judged = part.join(known, "sto_co", "left").withColumn("reasons", F.nullif(reasons, F.lit("")))
+        yield judged.selectExpr(*orders.columns, "reasons")
 
 
 def split_orders(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,13 +67,8 @@ def order_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return quarantined.select("order_id", "service_id", "sto_co", "last_update", "reasons")
 
 
-def _repeated_places(placed: DataFrame) -> DataFrame:
-    """For each stretch of a file, the places of its rows whose id is on another row too."""
-    ids = placed.select("order_id", "_file", "_stretch", "_place").where(F.col("order_id").isNotNull())
-    repeated = materialize(ids.groupBy("order_id").count().where("count > 1").select("order_id"), "repeats")
-    stretches = lookup(ids, repeated, ["order_id"], "left_semi").groupBy("_file", "_stretch")
-    return materialize(stretches.agg(F.collect_list("_place").alias("_repeated_places")), "repeated-places")
-
-
-def _size_in_bytes(marks: DataFrame) -> int:
-    return marks.agg(F.sum(64 + 3 * F.size("_repeated_places"))).first()[0] or 0
+def _with_repeated_ids(orders: DataFrame) -> DataFrame:
+    """The rows whose id is on another row too."""
+    known = orders.where(F.col("order_id").isNotNull())
+    repeated = materialize(known.groupBy("order_id").count().where("count > 1").select("order_id"), "repeats")
+    return lookup(known, repeated, ["order_id"], "left_semi")

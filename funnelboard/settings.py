@@ -100,3 +100,5 @@ DEFAULT_SPEC = ReportSpec()
 DEFAULT_DAY = date(2024, 5, 31)
 DEFAULT_RUN = datetime(2024, 5, 31, 23, 15)
 DEFAULT_PERIOD = DateRange(date(2024, 4, 1), date(2024, 6, 3))
+# The moment that the order table describes.
+DEFAULT_TABLE_TIME = datetime(2024, 6, 4)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 from functools import partial
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +30,23 @@ def claim(spark: SparkSession, path: str) -> None:
     files.createNewFile(marker)
 
 
+def is_same_location(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of one."""
+    one, other = (_hadoop_path(spark, path) for path in (first, second))
+    return _file_system(spark, one).makeQualified(one).equals(_file_system(spark, other).makeQualified(other))
+
+
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The URI of where a path lies, or will, once the session's default file system and mount table are applied."""
+    location, missing = _hadoop_path(spark, path), []
+    files = _file_system(spark, location)
+    location = files.makeQualified(location)
+    while not files.exists(location):
+        missing.insert(0, quote(location.getName()))
+        location = location.getParent()
+    return "/".join([files.resolvePath(location).toUri().toASCIIString().rstrip("/"), *missing])
+
+
 def write_file(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
     """Write a small file. Unless it is to ``replace`` one, it fails if there is one already."""
     location = _hadoop_path(spark, path)

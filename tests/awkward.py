@@ -65,8 +65,8 @@ class _Dice(random.Random):
 
 def awkward_tables(seed: int, orders: int = 900) -> dict[str, list[dict]]:
     """All five tables; the updates are in arrival order."""
-    dice = _Dice(seed)
-    detail = [_order(dice, orders) for _ in range(orders)]
+    dice, terms_dice = _Dice(seed), _Dice(f"terms {seed}")
+    detail = [_order(dice, orders) | _terms(terms_dice) for _ in range(orders)]
     updates = [_update(dice, number, orders) for number in dice.sample(range(10 * orders), 2 * orders)]
     targets = [
         (sto, periode, flag_days, dice.choice(_NUMBERS), dice.choice(_NUMBERS), dice.choice(_NUMBERS))
@@ -137,6 +137,16 @@ def _order(dice: _Dice, orders: int) -> dict:
     }
 
 
+def _terms(dice: _Dice) -> dict:
+    return {
+        "sla_duration": dice.pick("0", "1", "24", "24", "0048", "72", "9999", "10000", "24\n", "12h", "٢٤", "", None),
+        "sla_target_milestone": dice.pick("IO", "IO", "RE", "PS", "PS", "ps", "", None),
+        "status_target_milestone": dice.pick("WAIVED", "waived", "OPEN", "OPEN", None, None),
+        "product_commercial_name_before": dice.choice(_PRODUCTS),
+        "price_package_before": dice.pick("150000", "150000", "12", "0", "999999999", "-1", " 5", None),
+    }
+
+
 def _update(dice: _Dice, update_id: int, orders: int) -> dict:
     received = dice.moment()
     row = {name: value for name, value in _order(dice, orders).items() if name in TRACKED_COLUMNS}

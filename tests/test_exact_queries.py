@@ -6,11 +6,21 @@ from collections.abc import Callable
 
 import pytest
 
-from funnelboard.analytics import arrivals, attainment, breakdowns, conversion, customers, fieldwork, services, trends
+from funnelboard.analytics import (
+    arrivals,
+    attainment,
+    breakdowns,
+    conversion,
+    customers,
+    deadlines,
+    fieldwork,
+    services,
+    trends,
+)
 from funnelboard.analytics import duckdb_sql as analytics_sql
 from funnelboard.catalog import find_queries
 from funnelboard.jobs import duckdb_sql as jobs_sql
-from funnelboard.jobs import history, report, upkeep
+from funnelboard.jobs import history, report, retention, upkeep
 from funnelboard.models import duckdb_sql as models_sql
 from funnelboard.models import targets
 from funnelboard.plans import duckdb_sql as report_sql
@@ -77,6 +87,8 @@ EXPECTED = {
     history.daily_funnel_counts: jobs_sql.DAILY_FUNNEL_COUNTS,
     history.extract_backfill: jobs_sql.EXTRACT_BACKFILL,
     upkeep.order_updates_merge: jobs_sql.ORDER_UPDATES_MERGE,
+    upkeep.order_merge_log: jobs_sql.ORDER_MERGE_LOG,
+    retention.customer_data_retention: jobs_sql.CUSTOMER_DATA_RETENTION,
     upkeep.incremental_funnel_refresh: jobs_sql.INCREMENTAL_FUNNEL_REFRESH,
     attainment.month_to_date_attainment: analytics_sql.MONTH_TO_DATE_ATTAINMENT,
     attainment.attainment_streaks: analytics_sql.ATTAINMENT_STREAKS,
@@ -98,6 +110,8 @@ EXPECTED = {
     fieldwork.device_serial_reuse: analytics_sql.DEVICE_SERIAL_REUSE,
     customers.early_churn: analytics_sql.EARLY_CHURN,
     services.active_service_base: analytics_sql.ACTIVE_SERVICE_BASE,
+    services.package_migration: analytics_sql.PACKAGE_MIGRATION,
+    deadlines.sla_compliance: analytics_sql.SLA_COMPLIANCE,
     customers.reorder_chains: analytics_sql.REORDER_CHAINS,
     customers.customer_clusters: analytics_sql.CUSTOMER_CLUSTERS,
     customers.demand_hotspots: analytics_sql.DEMAND_HOTSPOTS,

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from funnelboard import Tables
 from funnelboard.jobs import duckdb_sql, history, report, upkeep
+from funnelboard.operators import marking
 from funnelboard.quality import duckdb_sql as quality_sql
 from funnelboard.quality import validation
 from funnelboard.quality.validation import split_orders
 from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN, DEFAULT_SPEC
-from funnelboard.sinks import order_table
+from funnelboard.sinks import layered
 from funnelboard.sinks.ledger import SettingsMismatchError
 from funnelboard.sinks.parquet import DatedTable
 from funnelboard.sources.schemas import ORDER_COLUMNS, TRACKED_COLUMNS
@@ -166,7 +167,7 @@ def test_validation_shuffles_no_order_row_even_with_many_repeats(spark, tmp_path
     for number in range(12):
         ids = [None] * 200 + [-1] * 200 + [*range(400 * number, 400 * number + 550)]
         append_rows(data_dir, "order_detail", [sale(order_id=order_id) for order_id in ids * 2][:1100])
-    monkeypatch.setattr(validation, "BROADCAST_BYTES", 24_000)
+    monkeypatch.setattr(marking, "BROADCAST_BYTES", 24_000)
     tables = Tables(spark, data_dir)
 
     parts = list(validation.with_faults(tables.orders, tables.territory))
@@ -219,12 +220,14 @@ def test_merging_resumes_and_takes_up_a_day_that_has_grown(spark, changing_dir,
 
 
 def test_a_batch_touches_only_its_buckets_and_storage_stays_bounded(spark, tmp_path, monkeypatch) -> None:
-    monkeypatch.setattr(order_table, "MIN_BUCKET_ORDERS", 100)
+    monkeypatch.setattr(layered, "BUCKET_ROWS", 167)
+    monkeypatch.setattr(layered, "MAX_LAYERS", 2)
     data_dir = write_tables(tmp_path / "tables", order_detail=[sale(order_id=number) for number in range(1000)])
-    output, buckets = tmp_path / "out", tmp_path / "out" / "orders" / "parts"
-    upkeep.merge_updates(Tables(spark, data_dir), str(output))
+    output, layers = tmp_path / "out", tmp_path / "out" / "orders" / "layers"
+    inner = upkeep.merge_updates(Tables(spark, data_dir), str(output)).storage.buckets()[1:-1]
     # Corrupted on purpose, so that reading any bucket between the first and the last would fail.
-    untouched = {path: path.read_bytes() for number in range(1, 9) for path in data_files(buckets / f"bucket={number}")}
+    folders = [layers / f"layer={layer.folder}" for bucket in inner for layer in bucket.layers]
+    untouched = {path: path.read_bytes() for folder in folders for path in data_files(folder)}
     for path in untouched:
         path.write_bytes(b"not parquet")
 
@@ -233,17 +236,25 @@ def test_a_batch_touches_only_its_buckets_and_storage_stays_bounded(spark, tmp_p
         sent = [update(number + own, f"05-30 0{number}:00", order_id=own, wok="moved") for own in (3, 990)]
         append_rows(data_dir, "order_updates", sent)
         orders = upkeep.merge_updates(Tables(spark, data_dir), str(output))
-        stored.append((len(list(output.rglob("*"))), len(data_files(buckets))))
-    assert len(untouched) == 8 and stored[1] == stored[2] == stored[3] and stored[3][1] == 12
+        stored.append((len(list(output.rglob("*"))), len(data_files(layers))))
+    # Ten lowest layers, and for each of the two buckets its changes and the folder that the next changes will take.
+    assert len(untouched) == 8 and stored[1] == stored[2] == stored[3] and stored[3][1] == 14
 
     for path, content in untouched.items():
         path.write_bytes(content)
     assert rows_of(orders.read().groupBy("wok").count()) == [("moved", 2), ("w1", 998)]
-    for path in data_files(buckets):
+    for path in data_files(layers):
         ids = pq.ParquetFile(path).read()["order_id"].to_pylist()
         assert ids == sorted(ids)
 
 
+def test_the_merge_log_is_continued_by_later_runs(spark, changing_dir, tmp_path) -> None:
+    output = str(tmp_path / "out")
+    upkeep.order_merge_log(spark, changing_dir, output)
+    append_rows(changing_dir, "order_updates", [update(7, "06-01 09:00", order_id=5)])
+    assert rows_of(upkeep.order_merge_log(spark, changing_dir, output)) == [(0, 2, 0, 2), (1, 0, 1, 2), (2, 1, 0, 3)]
+
+
 def test_counts_catch_up_with_batches_that_were_merged_without_them(spark, changing_dir, tmp_path) -> None:
     output = str(tmp_path / "out")
     upkeep.incremental_funnel_refresh(spark, changing_dir, output_dir=output)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from funnelboard.analytics import arrivals, attainment, breakdowns, conversion, fieldwork, trends
+from funnelboard.analytics import arrivals, attainment, breakdowns, conversion, deadlines, fieldwork, services, trends
 from funnelboard.plans import publications, runs, scorecards
 
 SINGLE_SCAN = [
@@ -27,6 +27,8 @@ SINGLE_SCAN = [
     breakdowns.channel_funnel_cube,
     conversion.milestone_lead_times,
     conversion.daily_open_backlog,
+    deadlines.sla_compliance,
+    services.package_migration,
     arrivals.order_state_history,
     arrivals.as_seen_run_counts,
     arrivals.closing_restatement,
