@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before it kept. All but the last return
-the columns they were given. No rows in give no rows out, and each stage says what it does with odd rows.
+the columns they were given, whatever their names, and the last reads only ``doc_id`` and ``text``. Every stage takes
+texts of any length whole. No rows in give no rows out, and each stage says what it does with odd rows.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.llm.corpus import read_table
+from funnelboard.llm.corpus import held_out, read_table
 from funnelboard.llm.jaccard import JaccardJoin
+from funnelboard.llm.language import LanguageModel
+from funnelboard.llm.packing import assemble_sequences, pack_pieces
 from funnelboard.llm.pii import PersonalDataFinder
-from funnelboard.llm.queries import fit_quality, pack_with_checksums, predict_languages, stored_features
+from funnelboard.llm.queries import checksummed_pieces, fit_quality, stored_features
 from funnelboard.llm.ranking import with_features
 from funnelboard.scratch import materialize
 
@@ -20,15 +23,20 @@ from funnelboard.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told with confidence, and so all without text or letters.
 
-    A null ``lang`` or ``doc_id`` only keeps a row out of training. Repeated rows stay or go together.
+    A null ``lang`` or ``doc_id`` only keeps a row out of training. If that leaves no language to learn, nothing can
+    be judged and all rows stay. Repeated rows stay or go together, and a tie between languages is judged by its score.
     """
-    return predict_languages(_wrapped(docs, "doc_id", "text", "lang")).where("accepted").select("row.*")
+    model = LanguageModel.fit(docs.where(~held_out()))
+    if not model.languages:
+        return docs
+    return model.predict(_wrapped(docs, "text")).where("accepted").select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that rank below the quantile which best fits the ``labels`` table.
 
-    A null text is ranked as an empty one. If none of the documents is labelled bad, all stay.
+    A null text is ranked as an empty one, and documents that tie stay or go together. Unless some of the documents
+    are labelled good and some bad, nothing can be ranked and all stay.
     """
     ranker, threshold = fit_quality(stored_features(docs), read_table(spark, data_dir, "labels"))
     # Measuring the texts again costs less than shuffling them to their stored features.
@@ -49,8 +57,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2048 tokens. A null text is an empty one."""
-    return pack_with_checksums(docs)
+    """Every piece of every row, with its token ``ids`` and its place in a sequence of at most 2048 tokens.
+
+    The ids are little-endian unsigned 32-bit integers. A null text is an empty one, and a repeated row is packed again.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -62,11 +73,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``, writing each result to shared scratch space."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table in ``sf_dir``; returns the packed pieces with their ids.
+
+    Each stage's result is written before the next reads it: to shared scratch space, or to a new folder of the
+    stage's name in ``output_dir``. There ``pii_masking`` has the finished documents, and ``sequences`` is added, with
+    one row per training sequence. Nothing that exists is replaced.
+    """
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        if output_dir is None:
+            return materialize(rows, name)
+        rows.write.parquet(f"{output_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir), name)
+    if output_dir is not None:
+        store(assemble_sequences(docs), "sequences")
     return docs
 
 
