@@ -31,10 +31,11 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared types. A column that is not stored is never passed off as nulls.
+        """A table with its declared types. A column that is not stored is not passed off as nulls.
 
         The order table may have been landed with only some columns. It then has just those, and a query that
-        needs another fails while it is being planned. The other tables must be complete.
+        needs another fails while it is being planned. The other tables must be complete. Only a table's first file is
+        inspected, so all its files must have the same columns: one that a later file lacks is read as nulls.
         """
         rows, missing = self._open(name)
         if missing and name != "order_detail":
