@@ -23,7 +23,11 @@ UNDETERMINED = "und"
 MAX_EXAMPLES = 2000
 # Likelier than all other languages together. A higher bar would reject good texts that quote a foreign passage.
 MIN_CONFIDENCE = 0.5
-# A text is rejected as foreign unless at least this share of its subwords occurred in training.
+# A softmax is confident about languages that it has never seen, but few of their subwords occurred in training. The
+# familiar share that a text needs is this margin times a low quantile of its language's calibration examples.
+FAMILIAR_QUANTILE = 0.05
+FAMILIAR_MARGIN = 0.8
+# What a language needs that has no calibration example.
 MIN_FAMILIAR_SHARE = 0.5
 
 BUCKET_BITS = 18
@@ -76,6 +80,7 @@ class LanguageModel:
         languages: The learned labels, in order.
         embeddings: One vector per bucket; zero for buckets that training never saw.
         output: The softmax layer, one column per language.
+        min_familiar: For each language, the share of a text's subwords that must have occurred in training.
         scale, exponent: The calibration. Logits are multiplied by ``scale`` times the number of distinct
             subwords to the power of ``exponent``, because an average of more evidence is more certain.
     """
@@ -83,6 +88,7 @@ class LanguageModel:
     languages: Sequence[str]
     embeddings: np.ndarray
     output: np.ndarray
+    min_familiar: Sequence[float]
     scale: float = 1.0
     exponent: float = 0.0
 
@@ -100,13 +106,13 @@ class LanguageModel:
             own = (bags for other, bags in examples if other == language)
             for number, bags in enumerate(own, 1):
                 (training if number % _CALIBRATE_EVERY else calibration).extend((bag, label) for bag in bags)
-        model = cls(languages, *_descend(training, len(languages)))
+        model = cls(languages, *_descend(training, len(languages)), [MIN_FAMILIAR_SHARE] * len(languages))
         return model._calibrated(calibration) if calibration else model
 
     def predict(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """``docs`` with the likeliest language ``lang_pred``, its calibrated probability ``score``, and ``accepted``.
 
-        A text is rejected if its score is below ``min_confidence`` or its subwords are mostly unfamiliar. A
+        A text is rejected if its score is below ``min_confidence`` or too few of its subwords are familiar. A
         null text, one without a letter, and any text if nothing was learned, is ``und`` with a score of 0. A tie
         goes to the first language by name. Only the whole text is looked at, however long, row by row. No rows
         give no rows, and input columns with the names of the new ones are replaced.
@@ -118,13 +124,14 @@ class LanguageModel:
                 return UNDETERMINED, 0.0, False
             weights, vectors = bag.weights(), self.embeddings.take(bag.buckets, axis=0)
             chances = _softmax(weights @ vectors @ self.output * self.scale * len(weights) ** self.exponent)
-            score, familiar = float(chances.max()), float(weights @ (vectors[:, 0] != 0))
-            return self.languages[chances.argmax()], score, score >= min_confidence and familiar >= MIN_FAMILIAR_SHARE
+            best, score = chances.argmax(), float(chances.max())
+            is_familiar = _familiar_share(weights, vectors) >= self.min_familiar[best]
+            return self.languages[best], score, score >= min_confidence and is_familiar
 
         return with_fields(docs, identify, "lang_pred string, score double, accepted boolean", whole_text())
 
     def _calibrated(self, examples: list[tuple[Bag, int]]) -> LanguageModel:
-        """The model with the scale and exponent under which unseen examples are likeliest."""
+        """The model with the scale and exponent under which unseen examples are likeliest, and their familiarity."""
         logits = np.array([bag.weights() @ self.embeddings[bag.buckets] @ self.output for bag, _ in examples])
         evidence = np.array([[len(bag.buckets)] for bag, _ in examples])
         truth = np.arange(len(examples)), [label for _, label in examples]
@@ -133,7 +140,14 @@ class LanguageModel:
             return -np.log(_softmax(logits * setting[0] * evidence ** setting[1])[truth] + 1e-4).sum()
 
         scale, exponent = min(product(np.geomspace(0.05, 4, 20), (0, 0.125, 0.25, 0.375, 0.5)), key=surprise)
-        return replace(self, scale=float(scale), exponent=exponent)
+        shares = [[] for _ in self.languages]
+        for bag, label in examples:
+            shares[label].append(_familiar_share(bag.weights(), self.embeddings[bag.buckets]))
+        min_familiar = [
+            FAMILIAR_MARGIN * float(np.quantile(own, FAMILIAR_QUANTILE)) if own else MIN_FAMILIAR_SHARE
+            for own in shares
+        ]
+        return replace(self, min_familiar=min_familiar, scale=float(scale), exponent=exponent)
 
 
 def _examples(docs: DataFrame, max_examples: int) -> Iterator[tuple[str, list[Bag]]]:
@@ -179,6 +193,10 @@ def _descend(examples: list[tuple[Bag, int]], classes: int) -> tuple[np.ndarray,
     return embeddings, output
 
 
+def _familiar_share(weights: np.ndarray, vectors: np.ndarray) -> float:
+    return float(weights @ (vectors[:, 0] != 0))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return raised / raised.sum(axis=-1, keepdims=True)

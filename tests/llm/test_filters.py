@@ -140,6 +140,19 @@ def test_held_out_languages_are_right_and_calibrated(spark, sample_dir, language
     assert rejected[1] < 0.7 < 0.9 < kept[1] == pytest.approx(kept[2], abs=0.05)
 
 
+def test_the_default_thresholds_reject_unseen_languages_in_latin_script(spark, language_model) -> None:
+    # Made up for the test, in Italian, Dutch, Portuguese, Polish, Finnish and Indonesian.
+    foreign = [
+        "La settimana scorsa abbiamo visitato il vecchio mercato della città, dove i contadini vendono frutta.",
+        "Vorige week bezochten wij de oude markt van de stad, waar de boeren elke ochtend fruit en kaas verkopen.",
+        "Na semana passada visitámos o velho mercado da cidade, onde os agricultores vendem fruta e queijo.",
+        "W zeszłym tygodniu odwiedziliśmy stary rynek miasta, gdzie rolnicy każdego ranka sprzedają owoce i ser.",
+        "Viime viikolla kävimme kaupungin vanhalla torilla, jossa viljelijät myyvät hedelmiä ja juustoa joka aamu.",
+        "Minggu lalu kami mengunjungi pasar tua di kota, tempat para petani menjual buah dan keju setiap pagi.",
+    ]
+    assert not any(row.accepted for row in language_model.predict(documents(spark, foreign)).collect())
+
+
 def test_languages_of_odd_rows(spark, language_model) -> None:
     texts = ["12 + 3 = 15 \U0001f600", prose(4, 300).translate(CYRILLIC), *ODD_TEXTS]
     found = by_id(language_model.predict(with_clashes(documents(spark, texts), "score accepted lang")))
