@@ -11,6 +11,7 @@ import math
 import struct
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -109,7 +110,7 @@ class HammingSearch:
         """This search with the number of blocks that makes entering and comparing so many fingerprints cheapest.
 
         Keys have at least two blocks where there are that many, since fingerprints of one language are far from
-        uniform. At the default radius they grow to three from about 5 million fingerprints, and four from 140.
+        uniform. At the default radius they grow to three from about 3 million fingerprints, and four from 120.
         """
 
         def cost(blocks: int) -> float:
@@ -154,13 +155,13 @@ class HammingSearch:
         """Rows of one class, ``own``, and some that are ``near`` it. Each neighbour is in exactly one row."""
         if self.blocks is None:
             return self.sized_for(classes.count())._neighbours(classes)
-        own, tables = F.col("own"), self._tables()
+        tables = self._tables()
         leading = _constant([self._mask(table) for table in tables], f"array<{_MASK}>")[F.col("table")]
         masks = _constant([self._mask([block]) for block in range(self.blocks)], f"array<{_MASK}>")
         skipped = [[block for block in range(table[-1]) if block not in table] for table in tables]
         skipped = _constant(skipped, "array<array<int>>")[F.col("table")]
 
-        def is_new_neighbour(other: Column) -> Column:
+        def is_new_neighbour(own: Column, other: Column) -> Column:
             def differs(mask: Column) -> Column:
                 high, low = (own[half].bitwiseXOR(other[half]).bitwiseAND(mask[half]) for half in _HALVES)
                 return high.bitwiseOR(low) != 0
@@ -170,13 +171,20 @@ class HammingSearch:
             distance = _distance(own, other)
             return (distance <= self.radius) & meets_here_first & (distance > 0)
 
-        compared = self._tiles(classes).select("table", "others", F.explode("members").alias("own"))
-        return compared.select("own", F.filter("others", is_new_neighbour).alias("near")).where("size(near) > 0")
+        def has_later_neighbour(own: Column, position: Column) -> Column:
+            return F.exists(F.slice("members", position + 2, F.size("members")), partial(is_new_neighbour, own))
+
+        # Nearly all tiles hold unrelated fingerprints alone, which comparing each pair once is enough to see.
+        tiles = self._tiles(classes).where(~F.col("mirrored") | (F.size(F.filter("members", has_later_neighbour)) > 0))
+        compared = tiles.select("table", "others", F.explode("members").alias("own"))
+        near = F.filter("others", partial(is_new_neighbour, F.col("own")))
+        return compared.select("own", near.alias("near")).where("size(near) > 0")
 
     def _tiles(self, classes: DataFrame) -> DataFrame:
         """Bounded lists of ``members`` and ``others`` that together pair up all classes under each key of a ``table``.
 
-        Most keys are a single tile, which stays in the task that made it. Only crowded keys are stored and spread.
+        Most keys are a single tile, which is ``mirrored``, having the same two lists, and stays in the task that made
+        it. Only crowded keys are stored and spread.
         """
         entries, own = self._entries(classes), F.col("own")
         crowded = entries.groupBy("key", "lead").count().where(F.col("count") > SHARD_FINGERPRINTS)
@@ -192,8 +200,9 @@ class HammingSearch:
         shards = shards.select("table", "key", "shard", F.expr("explode(sequence(0, shards - 1)) AS facing"), "members")
         # Spark would judge a broadcast by the shards' size before they were repeated.
         opposite = shards.toDF("table", "key", "facing", "shard", "others").hint("merge")
-        tiles = shards.join(opposite, ["table", "key", "shard", "facing"]).select("table", "members", "others")
-        return tiles.unionByName(whole.selectExpr("table", "members", "members AS others"))
+        tiles = shards.join(opposite, ["table", "key", "shard", "facing"])
+        tiles = tiles.selectExpr("table", "members", "others", "false AS mirrored")
+        return tiles.unionByName(whole.selectExpr("table", "members", "members AS others", "true AS mirrored"))
 
     def _entries(self, classes: DataFrame) -> DataFrame:
         """Each class, ``own``, with its ``key`` in every ``table``, partitioned by ``lead``: the key's first block.
