@@ -174,11 +174,12 @@ class HammingSearch:
         def has_later_neighbour(own: Column, position: Column) -> Column:
             return F.exists(F.slice("members", position + 2, F.size("members")), partial(is_new_neighbour, own))
 
+        def with_near(own: Column) -> Column:
+            return F.struct(own.alias("own"), F.filter("others", partial(is_new_neighbour, own)).alias("near"))
+
         # Nearly all tiles hold unrelated fingerprints alone, which comparing each pair once is enough to see.
         tiles = self._tiles(classes).where(~F.col("mirrored") | (F.size(F.filter("members", has_later_neighbour)) > 0))
-        compared = tiles.select("table", "others", F.explode("members").alias("own"))
-        near = F.filter("others", partial(is_new_neighbour, F.col("own")))
-        return compared.select("own", near.alias("near")).where("size(near) > 0")
+        return tiles.select(F.inline(F.filter(F.transform("members", with_near), lambda each: F.size(each.near) > 0)))
 
     def _tiles(self, classes: DataFrame) -> DataFrame:
         """Bounded lists of ``members`` and ``others`` that together pair up all classes under each key of a ``table``.
