@@ -110,7 +110,7 @@ class HammingSearch:
         """This search with the number of blocks that makes entering and comparing so many fingerprints cheapest.
 
         Keys have at least two blocks where there are that many, since fingerprints of one language are far from
-        uniform. At the default radius they grow to three from about 3 million fingerprints, and four from 120.
+        uniform. At the default radius they grow to three from about 3 million fingerprints, and four from 140.
         """
 
         def cost(blocks: int) -> float:
