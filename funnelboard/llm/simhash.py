@@ -6,9 +6,7 @@ near-duplicates for web crawling", 2007).
 
 from __future__ import annotations
 
-import json
 import math
-import struct
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,10 +15,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelboard.llm.bit_vectors import BITS, HALVES, VECTOR, constant, distance, from_hex, signed_halves, to_hex
+from funnelboard.llm.rings import Rings, elect_hubs
 from funnelboard.operators.skew import lookup
 from funnelboard.scratch import materialize
 
-BITS = 128
 # Reaches over nine in ten near copies: texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
 NEAR_COPY_RADIUS = 16
 # The fingerprints under one key of a table are compared in shards of about this many.
@@ -30,8 +29,6 @@ ENTRY_COST = 25
 # The tables' masks are constants in the plan, so their number is bounded. It never changes the result.
 MAX_TABLES = 25_000
 
-_HALVES = ("high", "low")
-_MASK = "struct<high: bigint, low: bigint>"
 # One long counts the votes for two bits, 32 apart. A text's weights add up to at most its length, so they fit.
 _LANES = 32
 _LANE_BITS = 1 << _LANES | 1
@@ -61,10 +58,10 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     the same keys, null included, vote together, so repeating a row changes nothing. Other columns are ignored.
     The votes are added up in the task that reads the text; one row per document is shuffled.
     """
-    hashes = {f"_{half}": F.xxhash64(F.lit(seed), "term") for seed, half in enumerate(_HALVES)}
+    hashes = {f"_{half}": F.xxhash64(F.lit(seed), "term") for seed, half in enumerate(HALVES)}
     tallies = [
         F.expr(f"sum((shiftrightunsigned(_{half}, {lane}) & {_LANE_BITS}L) * _weight) AS _{half}_{lane}")
-        for half in _HALVES
+        for half in HALVES
         for lane in range(_LANES)
     ]
 
@@ -78,12 +75,12 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
 
     votes = weighted_terms(docs, keys).withColumns({**hashes, "_weight": F.coalesce("weight", F.lit(0))})
     counted = votes.groupBy(*keys).agg(F.sum("_weight").alias("_total"), *tallies)
-    return counted.select(*keys, _to_hex(*map(majority, _HALVES)).alias("fingerprint"))
+    return counted.select(*keys, to_hex(*map(majority, HALVES)).alias("fingerprint"))
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of bits in which two fingerprints agree: 1 for equal texts, a little over half for unrelated."""
-    return 1 - _distance(_from_hex(first), _from_hex(second)) / BITS
+    return 1 - distance(from_hex(first), from_hex(second)) / BITS
 
 
 @dataclass(frozen=True)
@@ -92,8 +89,9 @@ class HammingSearch:
 
     The bits are cut into ``blocks``. Two near fingerprints differ in at most ``radius`` of them, so they have
     the same key in a table that puts the right ``blocks - radius`` first. There is a table for every such choice.
-    Equal fingerprints are searched once, and a crowded key is compared shard against shard. Null fingerprints
-    are near nothing.
+    Equal fingerprints are searched once, and a crowded key is compared shard against shard. A family of near copies
+    that is large enough to crowd the keys of most tables is searched once, in ``Rings``. Null fingerprints are near
+    nothing.
 
     More blocks give the same result with longer keys, which fewer unrelated pairs share, at the price of more
     tables. Unless they are given, their number is chosen from the number of distinct fingerprints.
@@ -123,12 +121,15 @@ class HammingSearch:
 
     def pairs(self, prints: DataFrame) -> DataFrame:
         """Each pair of near, unequal values of ``fingerprint`` once: ``fingerprint``, ``other``, ``distance``."""
-        found = self._neighbours(self._classes(prints)).select("own", F.explode("near").alias("other"))
+        found, rings = self._search(self._classes(prints))
+        if rings:
+            found = found.unionByName(rings.neighbours(with_certain=True))
+        found = found.select("own", F.explode("near").alias("other"))
         own, other = F.col("own"), F.col("other")
         return found.select(
-            _to_hex(own.high, own.low).alias("fingerprint"),
-            _to_hex(other.high, other.low).alias("other"),
-            _distance(own, other).alias("distance"),
+            to_hex(own.high, own.low).alias("fingerprint"),
+            to_hex(other.high, other.low).alias("other"),
+            distance(own, other).alias("distance"),
         ).where("fingerprint < other")
 
     def annotate(self, prints: DataFrame) -> DataFrame:
@@ -137,11 +138,12 @@ class HammingSearch:
         ``prints`` has ``doc_id`` and ``fingerprint``, and should be cheap to read again.
         """
         classes = self._classes(prints)
-        others = self._neighbours(classes).select(
-            _to_hex(F.col("own.high"), F.col("own.low")).alias("fingerprint"),
-            F.expr("aggregate(near.copies, 0L, (total, copies) -> total + copies)").alias("copies"),
-            F.array_min("near.first_id").alias("first_id"),
-        )
+        found, rings = self._search(classes)
+        others = _totals(found)
+        if rings:
+            compared = _totals(rings.neighbours(with_certain=False))
+            others = others.unionByName(compared).unionByName(rings.certain_totals())
+        others = others.withColumn("fingerprint", to_hex(F.col("own.high"), F.col("own.low"))).drop("own")
         totals = classes.unionByName(others).groupBy("fingerprint")
         totals = totals.agg((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
         annotated = lookup(prints.drop("n_near", "first_near_id"), materialize(totals, "near"), ["fingerprint"], "left")
@@ -151,25 +153,31 @@ class HammingSearch:
         equal = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint")
         return materialize(equal.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "classes")
 
+    def _search(self, classes: DataFrame) -> tuple[DataFrame, Rings | None]:
+        """The neighbours that the tables find, and the rings that hold all others if there is a large family."""
+        hubs = elect_hubs(classes, self.radius, SHARD_FINGERPRINTS)
+        rings = Rings(classes, hubs, self.radius) if hubs else None
+        return self._neighbours(rings.outside if rings else classes), rings
+
     def _neighbours(self, classes: DataFrame) -> DataFrame:
         """Rows of one class, ``own``, and some that are ``near`` it. Each neighbour is in exactly one row."""
         if self.blocks is None:
             return self.sized_for(classes.count())._neighbours(classes)
         tables = self._tables()
-        leading = _constant([self._mask(table) for table in tables], f"array<{_MASK}>")[F.col("table")]
-        masks = _constant([self._mask([block]) for block in range(self.blocks)], f"array<{_MASK}>")
+        leading = constant([self._mask(table) for table in tables], f"array<{VECTOR}>")[F.col("table")]
+        masks = constant([self._mask([block]) for block in range(self.blocks)], f"array<{VECTOR}>")
         skipped = [[block for block in range(table[-1]) if block not in table] for table in tables]
-        skipped = _constant(skipped, "array<array<int>>")[F.col("table")]
+        skipped = constant(skipped, "array<array<int>>")[F.col("table")]
 
         def is_new_neighbour(own: Column, other: Column) -> Column:
             def differs(mask: Column) -> Column:
-                high, low = (own[half].bitwiseXOR(other[half]).bitwiseAND(mask[half]) for half in _HALVES)
+                high, low = (own[half].bitwiseXOR(other[half]).bitwiseAND(mask[half]) for half in HALVES)
                 return high.bitwiseOR(low) != 0
 
             # A pair that agrees in a block which this table skips has met in an earlier table.
             meets_here_first = F.forall(skipped, lambda block: differs(masks[block])) & ~differs(leading)
-            distance = _distance(own, other)
-            return (distance <= self.radius) & meets_here_first & (distance > 0)
+            apart = distance(own, other)
+            return (apart <= self.radius) & meets_here_first & (apart > 0)
 
         def has_later_neighbour(own: Column, position: Column) -> Column:
             return F.exists(F.slice("members", position + 2, F.size("members")), partial(is_new_neighbour, own))
@@ -214,14 +222,14 @@ class HammingSearch:
         by_first = [[] for _ in firsts]
         for number, table in enumerate(self._tables()):
             by_first[table[0]].append({"table": number, "mask": self._mask(table)})
-        tables = _constant(by_first, f"array<array<struct<table: int, mask: {_MASK}>>>")
-        blocks = _constant([self._mask([first]) for first in firsts], f"array<{_MASK}>")
+        tables = constant(by_first, f"array<array<struct<table: int, mask: {VECTOR}>>>")
+        blocks = constant([self._mask([first]) for first in firsts], f"array<{VECTOR}>")
         # The count is given, or Spark would merge partitions by their size before the rows were repeated.
         partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        own = [*_HALVES, "copies", "first_id"]
-        masked = [F.col(half).bitwiseAND(F.col("mask")[half]) for half in _HALVES]
+        own = [*HALVES, "copies", "first_id"]
+        masked = [F.col(half).bitwiseAND(F.col("mask")[half]) for half in HALVES]
         return (
-            classes.select(_from_hex(F.col("fingerprint"), "copies", "first_id").alias("own"))
+            classes.select(from_hex(F.col("fingerprint"), "copies", "first_id").alias("own"))
             .select("own.*")
             .select(*own, F.posexplode(blocks).alias("first", "mask"))
             .select(*own, "first", F.hash("first", *masked).alias("lead"))
@@ -237,23 +245,9 @@ class HammingSearch:
     def _mask(self, blocks: Iterable[int]) -> dict[str, int]:
         """The bits of ``blocks``, as signed halves. Masking the others does the work of permuting."""
         bits = sum((1 << BITS * (block + 1) // self.blocks) - (1 << BITS * block // self.blocks) for block in blocks)
-        return dict(zip(_HALVES, struct.unpack(">qq", bits.to_bytes(BITS // 8))))
-
-
-def _constant(value: list, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def _distance(first: Column, second: Column) -> Column:
-    high, low = (F.bit_count(first[half].bitwiseXOR(second[half])) for half in _HALVES)
-    return high + low
-
-
-def _to_hex(high: Column, low: Column) -> Column:
-    return F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
+        return signed_halves(bits)
 
 
-def _from_hex(fingerprint: Column, *carried: str) -> Column:
-    """A struct of the two signed halves, and of the ``carried`` columns."""
-    halves = (F.conv(F.substring(fingerprint, 16 * at + 1, 16), 16, -10).cast("long") for at in range(2))
-    return F.struct(*(bits.alias(half) for bits, half in zip(halves, _HALVES)), *carried)
+def _totals(found: DataFrame) -> DataFrame:
+    copies = "aggregate(near.copies, 0L, (total, copies) -> total + copies) AS copies"
+    return found.selectExpr("own", copies, "array_min(near.first_id) AS first_id")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from funnelboard.llm import queries, simhash
+from funnelboard.llm import queries, rings, simhash
 from funnelboard.llm.simhash import HammingSearch, fingerprints, likeness
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 
@@ -58,9 +58,11 @@ def test_likeness_falls_with_the_share_of_changed_words(spark) -> None:
     assert 1 == same > near > 0.9 > half > unrelated
 
 
+@pytest.mark.parametrize("hub_sample", [0, rings.HUB_SAMPLE])
 @pytest.mark.parametrize("search", [HammingSearch(), HammingSearch(radius=2, blocks=3)])
-def test_tables_find_exactly_the_fingerprints_within_the_radius(spark, monkeypatch, search: HammingSearch) -> None:
+def test_tables_find_exactly_the_fingerprints_within_the_radius(spark, monkeypatch, search, hub_sample: int) -> None:
     monkeypatch.setattr(simhash, "SHARD_FINGERPRINTS", 8)
+    monkeypatch.setattr(rings, "HUB_SAMPLE", hub_sample)
     draw = random.Random(3)
     centres = [0, 2**128 - 1, draw.getrandbits(128)]
     values = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(128), n % 7)) for n in range(240)]
