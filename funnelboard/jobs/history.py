@@ -32,6 +32,7 @@ def record_scorecards(
     Intraday and closing runs differ only in that date, whose targets apply even if the run starts in the
     next month. A run that finds no data at all leaves the stored rows as they are.
     """
+    tables.require_same_columns("order_detail", "territory", "targets")
     day = spec.business_date(run_ts)
     rows = cards_for(tables, [day], spec).select(
         "business_date",
@@ -82,6 +83,7 @@ def backfill_scorecards(
     cards = level_rows(cards_for(tables, missing, spec, ["wok"]), "wok", BY_DATE)
     pin_settings(tables.spark, output_dir, spec)
     if missing:
+        tables.require_same_columns("order_detail", "territory", "targets")
         receipts.update(**dict.fromkeys(map(str, missing), False))
         stored.replace_dates(cards, missing)
         receipts.update(**dict.fromkeys(map(str, missing), True))
@@ -122,6 +124,7 @@ def archive_extracts(
 
     Dates that the order table no longer holds stay in the archive.
     """
+    tables.require_same_columns("order_detail")
     rows = dated_extracts(tables.orders if day is None else entered_on(tables.orders, day, spec), spec)
     archive = DatedTable(tables.spark, f"{output_dir}/extract_archive", rows.schema, "io_date", large=True)
     pin_settings(tables.spark, output_dir, spec)

@@ -32,9 +32,11 @@ def merge_updates(
     its number of rows, so a restart skips finished days but takes up one that has grown since. Merging
     rows a second time changes nothing. ``follow`` is called at the start and after every batch.
     """
+    tables.require_same_columns("order_updates")
     updates = tables.updates.withColumn("source", day_of("received_ts"))
     orders = OrderTable(tables.spark, f"{output_dir}/orders")
     if orders.last_batch() < 0:
+        tables.require_same_columns("order_detail")
         initial = as_versions(tables.orders)
         _quarantine(initial.withColumn("source", F.lit(_INITIAL)), output_dir)
         orders.merge(initial)

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelboard.sources.drift import absent_columns
 from funnelboard.sources.schemas import SCHEMAS, schema_of
 
 
@@ -35,7 +37,7 @@ class Tables:
 
         The order table may have been landed with only some columns. It then has just those, and a query that
         needs another fails while it is being planned. The other tables must be complete. Only a table's first file is
-        inspected, so all its files must have the same columns: one that a later file lacks is read as nulls.
+        inspected here, which needs no Spark job. Jobs that store results first have the executors inspect all files.
         """
         rows, missing = self._open(name)
         if missing and name != "order_detail":
@@ -43,10 +45,23 @@ class Tables:
         return rows
 
     def require_columns(self, *names: str) -> None:
-        """Fail if a table lacks any declared column."""
+        """Fail if any file of a table lacks a declared column."""
         for name in names:
-            if missing := self._open(name)[1]:
+            rows, missing = self._open(name)
+            if missing:
                 raise MissingColumnsError(f"{self.path(name)} lacks columns: {', '.join(missing)}")
+            self._require_in_every_file(name, rows)
+
+    def require_same_columns(self, *names: str) -> None:
+        """Fail if a file of a table lacks a column that its first file has. All may lack the same ones."""
+        for name in names:
+            self._require_in_every_file(name, self._open(name)[0])
+
+    def _require_in_every_file(self, name: str, rows: DataFrame) -> None:
+        if len(rows._jdf.inputFiles()) > 1 and rows.columns:
+            by_file = absent_columns(self.spark, self.path(name), rows.schema).groupBy("file")
+            if first := by_file.agg(F.collect_set("column").alias("missing")).orderBy("file").first():
+                raise MissingColumnsError(f"{first.file} lacks columns: {', '.join(sorted(first.missing))}")
 
     def _open(self, name: str) -> tuple[DataFrame, list[str]]:
         """The declared columns that are stored, and the names of the others."""
