@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # By type, what the reader is told to give for a column that a file lacks. Each lies above all real values.
@@ -28,12 +30,34 @@ def absent_columns(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return reduce(DataFrame.unionByName, (_marked(spark, path, fields) for fields in (times, others) if fields))
 
 
-def _marked(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
+def strict_stream(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """A stream of Parquet files that fails, naming the file, when it needs a value from a column that is not stored.
+
+    The test is part of each column, so a job still reads only the columns that it uses and takes no extra pass.
+    Its filters are applied after the scan, since a pushed one would skip the rows of an incomplete file unseen.
+    """
+
+    def stored(field: StructField) -> Column:
+        failure = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks column {field.name}")))
+        return F.when(F.expr(_is_absent(field)), failure).otherwise(F.col(field.name)).alias(field.name)
+
+    return reader.schema(_with_markers(schema.fields)).parquet(path).select(*map(stored, schema))
+
+
+def _with_markers(fields: list[StructField]) -> StructType:
     schema = StructType()
     for field in fields:
         schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
-    is_absent = {field.name: f"`{field.name}` = {_ABSENT[field.dataType]}" for field in fields}
+    return schema
+
+
+def _is_absent(field: StructField) -> str:
+    return f"`{field.name}` = {_ABSENT[field.dataType]}"
+
+
+def _marked(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
+    is_absent = {field.name: _is_absent(field) for field in fields}
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in is_absent.items())
-    rows = spark.read.schema(schema).parquet(path).where(" OR ".join(is_absent.values()))
+    rows = spark.read.schema(_with_markers(fields)).parquet(path).where(" OR ".join(is_absent.values()))
     first_rows = rows.where("_metadata.row_index = 0")
     return first_rows.selectExpr("_metadata.file_path AS file", f"explode(array_compact(array({names}))) AS column")

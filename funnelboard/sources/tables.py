@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelboard.sources.drift import absent_columns
+from funnelboard.sources.drift import absent_columns, strict_stream
 from funnelboard.sources.schemas import SCHEMAS, schema_of
 
 
@@ -79,13 +79,16 @@ class Tables:
 
         A batch takes all waiting files unless ``files_per_batch`` is set. Set it only if the files'
         modification times follow the order in which their rows were received.
+
+        A file that arrives without a column that the job uses stops the stream before its batch is committed: read
+        as nulls, it would take back milestones. Once the file is complete, the stream resumes with that batch.
         """
         self.require_columns("order_updates")
-        reader = self.spark.readStream.schema(SCHEMAS["order_updates"])
+        reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path only if it is a folder; a pattern may also match one file.
-        return reader.parquet(self.path("{order_updates}"))
+        return strict_stream(reader, self.path("{order_updates}"), SCHEMAS["order_updates"])
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from funnelboard.jobs.history import archive_extracts, backfill_scorecards, record_scorecards
 from funnelboard.jobs.report import ReportError, run_report
@@ -14,7 +15,13 @@ from funnelboard.settings import DEFAULT_DAY, DEFAULT_RUN
 from funnelboard.sources.drift import absent_columns
 from funnelboard.sources.schemas import SCHEMAS
 from funnelboard.sources.tables import MissingColumnsError, Tables
+from funnelboard.streaming import duckdb_sql
+from funnelboard.streaming.alerts import RepeatSales
+from funnelboard.streaming.milestones import HourlyFunnel
+from funnelboard.streaming.report import LiveScorecard
+from tests.awkward import awkward_tables
 from tests.builders import append_rows, data_files, sale, worked_example, write_tables
+from tests.compare import assert_matches_sql, rows_of
 
 
 def add_file_without(folder: Path, table: str, name: str, *columns: str) -> None:
@@ -67,3 +74,40 @@ def test_nothing_is_stored_from_a_table_whose_last_file_is_incomplete(spark, tmp
         with pytest.raises(MissingColumnsError, match=message):
             job(tables, *arguments, str(output))
     assert not data_files(output)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "column", "expected"),
+    [
+        (LiveScorecard, "ps_ts", duckdb_sql.STREAMING_SCORECARD),
+        (HourlyFunnel, "region", duckdb_sql.STREAMING_HOURLY_FUNNEL),
+        (RepeatSales, "order_id", duckdb_sql.STREAMING_REPEAT_SALES),
+    ],
+    ids=["milestone", "filter", "key"],
+)
+def test_a_stream_stops_at_an_incomplete_file_and_resumes_once_it_is_mended(
+    spark, tmp_path, job_class, column, expected
+) -> None:
+    rows = awkward_tables(seed=13, orders=100)
+    feed = rows.pop("order_updates")
+    tables = Tables(spark, write_tables(tmp_path / "tables", order_updates=feed[:100], **rows))
+    job, checked_while_complete = job_class(tables, str(tmp_path / "job")), tables.update_stream()
+    before = rows_of(job.catch_up())
+
+    append_rows(tables.folder, "order_updates", feed[100:])
+    arrival = Path(tables.path("order_updates")) / "part-0001.parquet"
+    complete = pq.read_table(arrival)
+    pq.write_table(complete.drop_columns(column), arrival)
+    with pytest.raises(StreamingQueryException, match=f"{arrival.name} lacks column {column}"):
+        job.start(checked_while_complete).awaitTermination()
+    assert rows_of(job.read()) == before
+
+    pq.write_table(complete, arrival)
+    assert_matches_sql(job.catch_up(), expected, tables.folder)
+
+
+def test_a_strict_stream_reads_only_the_columns_that_are_used(spark, sample_dir, tmp_path) -> None:
+    updates = Tables(spark, sample_dir).update_stream().select("order_id", "wok")
+    stream = updates.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+    stream.awaitTermination()
+    assert "ReadSchema: struct<order_id:bigint,wok:string>" in stream._jsq.explainInternal(False)
