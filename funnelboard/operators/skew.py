@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from funnelboard.functions.numbers import or_zero
 from funnelboard.scratch import materialize
@@ -19,6 +20,10 @@ BROADCAST_ROWS = 500_000
 # rows of all such keys. Any other key has too small a share to hold up a task.
 SMALL_GROUP_ROWS = 1000
 MAX_HOT_KEYS = 50_000
+# The rows of hot keys are cut at so many sampled places of their order. This only routes rows.
+QUANTILE_CUTS = 4095
+
+_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def salt(*columns: Column | str) -> Column:
@@ -125,6 +130,33 @@ class GroupWindow:
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
+    def only_where_needed(self, rows: DataFrame, compute: Callable[[DataFrame, GroupWindow], DataFrame]) -> DataFrame:
+        """``compute`` with a sliced window for the hot keys of ``rows``, and with a plain one for the rest.
+
+        The keys are counted first, so ``rows`` should be cheap to read again. They must not be null.
+        """
+        plain, hot = GroupWindow(self.keys, self.order), hot_keys(rows, self.keys)
+        if hot is None:
+            return compute(rows, plain)
+        ordinary, frequent = (rows.join(hot, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        return compute(ordinary, plain).unionByName(compute(frequent, self.sliced_for(frequent)))
+
+    def sliced_for(self, rows: DataFrame) -> SlicedWindow:
+        """This window, cut at the quantiles that its whole order has in ``rows``.
+
+        Slices come out about even however the rows bunch, also if all share the first column of the order.
+        """
+        place = F.struct(*self.order)
+        sample = rows.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(QUANTILE_CUTS)
+        listed = sample.agg(F.to_json(F.collect_set("place"), _TO_THE_MICROSECOND)).first()[0]
+        cuts = F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema[0].dataType), _TO_THE_MICROSECOND))
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        halving = F.lit([1 << bit for bit in reversed(range(QUANTILE_CUTS.bit_length()))])
+        return SlicedWindow(self.keys, self.order, F.aggregate(halving, F.lit(0), advance))
+
 
 @dataclass(frozen=True)
 class SlicedWindow(GroupWindow):
@@ -165,16 +197,9 @@ class SlicedWindow(GroupWindow):
             .drop("_slice", "_stay", *between_slices)
         )
 
-    def only_where_needed(self, rows: DataFrame, compute: Callable[[DataFrame, GroupWindow], DataFrame]) -> DataFrame:
-        """``compute`` with this window for the hot keys of ``rows``, and with a plain one for the rest.
-
-        The keys are counted first, so ``rows`` should be cheap to read again. They must not be null.
-        """
-        plain, hot = GroupWindow(self.keys, self.order), hot_keys(rows, self.keys)
-        if hot is None:
-            return compute(rows, plain)
-        ordinary, frequent = (rows.join(hot, list(self.keys), how) for how in ("left_anti", "left_semi"))
-        return compute(ordinary, plain).unionByName(compute(frequent, self))
+    def sliced_for(self, rows: DataFrame) -> SlicedWindow:
+        """This window, which has its slices already."""
+        return self
 
 
 def _all_rows(window: WindowSpec) -> WindowSpec:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelboard.columns import CANCELLED
-from funnelboard.functions.clock import follows_within, interval, second_number
+from funnelboard.functions.clock import follows_within, interval
 from funnelboard.functions.labels import is_filled
 from funnelboard.operators.funnel import in_scope
-from funnelboard.operators.skew import GroupWindow, SlicedWindow, previous_row
+from funnelboard.operators.skew import GroupWindow, previous_row
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.parquet import BatchLog
 from funnelboard.sources.tables import Tables
@@ -73,7 +73,7 @@ class RepeatSales(UpdateJob):
     """Flags a sale that is first seen within ``gap`` of the previous sale of the same service.
 
     Each batch stores its new sightings together with the earlier ones that are still within ``gap``. Those of a
-    very frequent service are spread over the tasks by the second, so that a minute's burst does not land in one.
+    very frequent service are spread evenly over the tasks, even if a bulk load gave them all the same time.
     """
 
     gap = timedelta(hours=24)
@@ -98,7 +98,7 @@ class RepeatSales(UpdateJob):
         earlier = self._sightings.previous(batch)
         recent = earlier.where(F.col("seen_ts") >= _latest(earlier, "seen_ts") - interval(self.gap))
         sightings = self._sightings.write(batch, rows.unionByName(recent.withColumn("is_new", F.lit(False))))
-        in_turn = SlicedWindow(["service_id"], ["seen_ts", "update_id"], second_number("seen_ts"))
+        in_turn = GroupWindow(["service_id"], ["seen_ts", "update_id"])
         self._repeats.write(batch, in_turn.only_where_needed(sightings, self._find_repeats))
 
     def read(self) -> DataFrame:

@@ -138,3 +138,22 @@ def test_clashes_equal_a_comparison_of_all_pairs(spark) -> None:
 
     schema = "resource string, holder long, start timestamp_ntz, end timestamp_ntz"
     assert_same_rows(rows_of(clashing_bookings(spark.createDataFrame([*bookings, *bookings], schema))), expected)
+
+
+@pytest.mark.parametrize("moments", [1, 3, 6000], ids=["one moment", "three moments", "all apart"])
+def test_quantile_slices_spread_a_burst_within_one_second_and_stay_exact(spark, monkeypatch, moments) -> None:
+    monkeypatch.setattr(skew, "QUANTILE_CUTS", 100)
+    rows = spark.range(9000).selectExpr(
+        "if(id < 6000, 'hot', string(id DIV 3)) AS key",
+        f"if(id = 7, NULL, timestampadd(MICROSECOND, 123 + id * 7 % {moments}, TIMESTAMP_NTZ '2024-05-31')) AS seen",
+        "id * id AS number",
+    )
+    window = skew.GroupWindow(["key"], ["seen", "number"])
+
+    def with_previous(part, in_turn):
+        return in_turn.add(part, before=skew.previous_row("number")).selectExpr("number", "before.number AS previous")
+
+    assert dict(window.only_where_needed(rows, with_previous).collect()) == dict(with_previous(rows, window).collect())
+    burst = rows.where("key = 'hot'")
+    sizes = [size for _, size in burst.groupBy(window.sliced_for(burst).slice_by.alias("slice")).count().collect()]
+    assert len(sizes) >= 100 and max(sizes) < 600
