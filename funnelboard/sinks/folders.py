@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import partial
 from urllib.parse import quote
@@ -10,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
+_RENAMES_AT_ONCE = 16
 
 
 def claim(spark: SparkSession, path: str) -> None:
@@ -64,6 +66,25 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to ``folder`` an ending that its writer does not offer.
+
+    Raises:
+        OSError: If a file cannot be renamed, or its new name is taken.
+    """
+    location = _hadoop_path(spark, folder)
+    files = _file_system(spark, location)
+
+    def rename(name: str) -> None:
+        source, target = (_hadoop_path(spark, location, each) for each in (name, name.removesuffix(old) + new))
+        if files.exists(target) or not files.rename(source, target):
+            raise OSError(f"cannot rename {source.toString()} to {target.getName()}")
+
+    names = (each.getPath().getName() for each in files.listStatus(location))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in names if name.startswith("part-") and name.endswith(old)]))
+
+
 class Folder:
     """A folder whose subfolders are named ``<column>=<value>``, as Spark partitions tables."""
 
