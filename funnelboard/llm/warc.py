@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from funnelboard.llm.udfs import ship_library
 from funnelboard.operators.skew import lookup
 from funnelboard.scratch import materialize
-from funnelboard.sinks.folders import resolved_uri
+from funnelboard.sinks.folders import change_suffix, resolved_uri
 
 SPLIT_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
@@ -62,15 +62,22 @@ class DamagedArchiveError(ValueError):
 
 
 def write_archives(
-    pages: DataFrame, path: str, captured: datetime = UNKNOWN_CAPTURE_TIME, min_revisit_bytes: int = MIN_REVISIT_BYTES
+    pages: DataFrame,
+    path: str,
+    captured: datetime = UNKNOWN_CAPTURE_TIME,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    rename: bool = True,
 ) -> None:
     """Write a record for each (``page_id``, ``url``, ``html``) row to uncompressed archives in a new folder.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is stored
     as a response and the others as revisits of it. Null html is an empty payload, a null URL is
     ``about:blank``, and line breaks in a URL are percent-encoded. A page without an id is always a response.
-    Repeated rows are written again, and other columns are ignored. Spark's own writer names and commits the
-    files, so a retried task leaves nothing twice.
+    Repeated rows are written again, and other columns are ignored. Spark's own writer commits the files, so a
+    retried task leaves nothing twice.
+
+    The files are then renamed from ``*.txt`` to ``*.warc``, by which other tools find them. Turn ``rename`` off on
+    object stores, where that would copy each file.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     url = F.coalesce(F.col("url"), F.lit("about:blank"))
@@ -85,6 +92,8 @@ def write_archives(
     )
     records = lookup(captures, materialize(originals, "originals"), ["digest"], "left").select(_record(captured))
     records.write.text(path, compression="none", lineSep=_RECORD_END)
+    if rename:
+        change_suffix(pages.sparkSession, path, ".txt", ".warc")
 
 
 def locate_by_scheme(uri: str) -> tuple[FileSystem, str]:

@@ -107,6 +107,14 @@ def test_repeated_rows_null_ids_and_extra_columns(spark, tmp_path) -> None:
     ]
 
 
+@pytest.mark.parametrize(("rename", "suffix"), [(True, ".warc"), (False, ".txt")])
+def test_archives_are_named_for_other_tools_unless_that_is_turned_off(spark, tmp_path, rename, suffix) -> None:
+    pages = spark.range(0, 30, 1, 3).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    write_archives(pages, str(tmp_path / "out"), rename=rename)
+    assert [file.suffix for file in (tmp_path / "out").glob("part-*")] == [suffix] * 3
+    assert sorted(int(row.payload) for row in read_archives(spark, str(tmp_path / "out")).collect()) == list(range(30))
+
+
 def test_no_pages_give_no_records(spark, tmp_path) -> None:
     spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).collect() == []
