@@ -7,6 +7,8 @@ rings are wholly near each other, and rings far apart are not near at all. The r
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,14 @@ from funnelboard.llm.bit_vectors import BITS, VECTOR, constant, distance, from_h
 from funnelboard.scratch import materialize
 
 # Hubs are elected by a sample of this many fingerprints, each by at least ``MIN_VOTERS`` that vote for no other.
-# That bounds their number, and so the table of rings. They only route fingerprints, and never change the result.
+# They only route fingerprints, and never change the result. Keeping those with most voters bounds the table of rings.
 HUB_SAMPLE = 1024
 MIN_VOTERS = 4
+MAX_HUBS = 256
+# The sample is that large for each so many fingerprints, up to ``MAX_SAMPLES`` times, so that the families which are
+# too small to be seen, and stay in the tables, do not grow with the corpus.
+SAMPLED_FINGERPRINTS = 250_000
+MAX_SAMPLES = 16
 # A ring is compared in shards of about this many fingerprints.
 RING_SHARD = 512
 
@@ -28,8 +35,9 @@ def elect_hubs(classes: DataFrame, radius: int, min_size: int) -> list[int]:
     distinct, reach = classes.count(), _reach(radius)
     if distinct <= min_size:
         return []
-    drawn = classes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(HUB_SAMPLE).collect()
-    left, hubs = [int(row.fingerprint, 16) for row in drawn], []
+    sample = HUB_SAMPLE * min(distinct // SAMPLED_FINGERPRINTS + 1, MAX_SAMPLES)
+    drawn = classes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample).collect()
+    left, votes = [int(row.fingerprint, 16) for row in drawn], Counter()
     quorum = max(MIN_VOTERS, min_size * len(drawn) / distinct)
     while left:
         seed = left.pop()
@@ -37,8 +45,8 @@ def elect_hubs(classes: DataFrame, radius: int, min_size: int) -> list[int]:
         if len(voters) >= quorum:
             hub = sum(1 << bit for bit in range(BITS) if 2 * sum(value >> bit & 1 for value in voters) > len(voters))
             left = [value for value in left if value not in voters and (value ^ hub).bit_count() > reach]
-            hubs.append(hub)
-    return hubs
+            votes[hub] += len(voters)
+    return [hub for hub, _ in votes.most_common(MAX_HUBS)]
 
 
 class Rings:
