@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from funnelboard.functions.numbers import long_array, range_number
-from funnelboard.operators.skew import fits_broadcast
+from funnelboard.operators.sieve import Sieve
 from funnelboard.sinks.ledger import Ledger
 from funnelboard.sinks.parquet import replace_partitions
 
@@ -80,15 +80,15 @@ class LayeredTable:
         return [Bucket(low, [Layer(*layer) for layer in layers]) for low, layers in listed]
 
     def read(self) -> DataFrame:
-        """The current rows. The lowest layers, which hold most, are not shuffled while the others are small."""
+        """The current rows. Of the lowest layers, which hold most, little more than the replaced rows is shuffled."""
         buckets = self.buckets()
         lowest = self._entries(layer for bucket in buckets for layer in bucket.layers[:1]).select(self._names)
         upper = [layer for bucket in buckets for layer in bucket.layers[1:]]
         if not upper:
             return lowest
         changes = self._entries(upper)
-        changed = _sized(changes.select(self._key), sum(layer.rows for layer in upper))
-        return self._latest(changes).select(self._names).unionByName(lowest.join(changed, self._key, "left_anti"))
+        changed = Sieve(changes.select(self._key), sum(layer.rows for layer in upper))
+        return self._latest(changes).select(self._names).unionByName(changed.unlisted(lowest))
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The current rows of ``keys``. Only their buckets are opened, and of those only the pages in their range."""
@@ -101,7 +101,7 @@ class LayeredTable:
         ranges = (F.col(self._key).between(group[0].least, group[-1].greatest) for group in groups)
         entries = self._entries(layer for span in spans for layer in buckets[span.bucket].layers)
         entries = entries.where(reduce(operator.or_, ranges, F.lit(False)))
-        wanted = entries.join(_sized(keys, sum(span.size for span in spans)), self._key, "left_semi")
+        wanted = Sieve(keys, sum(span.size for span in spans)).listed(entries)
         return self._latest(wanted).select(self._names)
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
@@ -183,8 +183,3 @@ def layers_to_keep(sizes: Sequence[int]) -> int:
     if len(sizes) <= MAX_LAYERS:
         return len(sizes) - 1
     return next((kept for kept, size in enumerate(sizes) if size <= sum(sizes[kept + 1 :])), len(sizes) - 1)
-
-
-def _sized(keys: DataFrame, rows: int) -> DataFrame:
-    """Keys to filter by. Sorted ones compress so well that Spark would judge far too many fit to broadcast."""
-    return F.broadcast(keys) if fits_broadcast(rows) else keys.distinct().hint("merge")
