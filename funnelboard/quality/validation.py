@@ -1,7 +1,8 @@
 """Splitting the order table into clean rows and rows with faults that distort the report.
 
 Only one rule, the repeated id, depends on other rows. It is settled on the id column alone, and the verdicts are
-sent back to the files as row positions, so the 133-column rows go from the scan to the output unshuffled.
+sent back to the files as row positions, so the 133-column rows go from the scan to the output unshuffled. Nor are
+they sorted by verdict, which would spill them to disk at several times their stored size.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelboard.operators.marking import with_mark
 from funnelboard.operators.skew import broadcast_if_small, lookup
 from funnelboard.scratch import materialize, scratch_folder
-from funnelboard.sinks.parquet import replace_table
+from funnelboard.sinks.parquet import replace_table, unsorted_writes
 from funnelboard.sources.tables import Tables
 
 # Each fault, with the condition under which a row has it. A condition that comes out null passes.
@@ -51,9 +52,10 @@ def split_orders(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]
     path = f"{output_dir}/validated_orders"
     verdict = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantine")
     parts = (part.withColumn("verdict", verdict) for part in with_faults(tables.orders, tables.territory))
-    schema = replace_table(next(parts), path, partition_by="verdict").schema
-    for part in parts:
-        part.write.parquet(path, "append", "verdict")
+    with unsorted_writes(tables.spark, partitions=2):
+        schema = replace_table(next(parts), path, partition_by="verdict").schema
+        for part in parts:
+            part.write.parquet(path, "append", "verdict")
     stored = tables.spark.read.schema(schema).parquet(path)
     return (
         stored.where("verdict = 'clean'").drop("verdict", "reasons"),

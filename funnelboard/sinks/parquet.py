@@ -6,7 +6,8 @@ Any Parquet reader can read the folders as they are.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from funnelboard.sinks.folders import Folder, claim
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return it as stored."""
@@ -29,6 +32,24 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(columns))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let each task keep a file open for so many ``partitions``, where Spark would first sort all its rows by them.
+
+    Spark offers this only as a setting of the session, which is put back afterwards.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING, None)
+    # Spark falls back to sorting as soon as the limit is reached, so it must be higher.
+    spark.conf.set(OPEN_FILES_SETTING, max(partitions + 1, int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 class _PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str) -> None:
         self._spark = spark

@@ -8,6 +8,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelboard import Tables
@@ -179,6 +180,22 @@ def test_validation_shuffles_no_order_row_even_with_many_repeats(spark, tmp_path
     assert_matches_sql(validation.order_validation(spark, data_dir), quality_sql.ORDER_VALIDATION, data_dir)
 
 
+def test_validation_writes_both_verdicts_without_sorting(spark, awkward_dir, tmp_path, monkeypatch) -> None:
+    setting, parquet, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, mode: str | None = None, partitionBy: str | None = None) -> None:
+        if partitionBy:
+            open_files.append(int(spark.conf.get(setting)))
+        parquet(writer, path, mode, partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(setting, None)
+    split_orders(Tables(spark, awkward_dir), str(tmp_path))
+    # Spark sorts the rows of a task unless it may open more files than there are partitions.
+    assert min(open_files) > len(list(tmp_path.glob("validated_orders/verdict=*"))) == 2
+    assert spark.conf.get(setting, None) == before
+
+
 def test_validation_stops_at_a_missing_column(incomplete_tables, tmp_path) -> None:
     with pytest.raises(MissingColumnsError):
         split_orders(incomplete_tables, str(tmp_path / "out"))
