@@ -49,17 +49,20 @@ class OrderTable:
 
     def merge(self, updates: DataFrame) -> None:
         """As the next batch, insert new orders and replace those that have a newer version."""
-        self.apply(self.last_batch() + 1, updates, lambda stored: _newer_versions(stored, updates))
+        self._store(self.last_batch() + 1, _newer_versions(self.storage.find(updates), updates), once_per_order=True)
 
     def apply(self, batch: int, updates: DataFrame, changes_from: Callable[[DataFrame], DataFrame]) -> None:
         """Make the changes that follow from the stored versions of the orders in ``updates``, unless done already."""
-        if self.last_batch() >= batch:
-            return
+        if self.last_batch() < batch:
+            self._store(batch, changes_from(self.storage.find(updates)), once_per_order=False)
+
+    def _store(self, batch: int, changes: DataFrame, once_per_order: bool) -> None:
+        """Changes that accept a version ``once_per_order`` need no shuffle to find the one that stays."""
         seen = Observation()
-        changes = changes_from(self.storage.find(updates)).select(*_CHANGE.names)
-        changes = replace_table(changes.observe(seen, F.sum("sign").alias("inserted")), self._changes_of(batch))
-        accepted = latest_versions(changes.where("sign = 1").select(*_VERSION.names))
-        self.storage.upsert(accepted, batch=batch, orders=self.size() + (seen.get["inserted"] or 0))
+        changes = changes.select(*_CHANGE.names).observe(seen, F.sum("sign").alias("inserted"))
+        accepted = replace_table(changes, self._changes_of(batch)).where("sign = 1").select(*_VERSION.names)
+        current = accepted if once_per_order else latest_versions(accepted)
+        self.storage.upsert(current, batch=batch, orders=self.size() + (seen.get["inserted"] or 0))
 
     def _changes_of(self, batch: int) -> str:
         return f"{self._changes_path}/side={batch % 2}"
