@@ -33,3 +33,16 @@ def test_logged_merges_store_their_winners_without_a_second_election(spark, busy
     monkeypatch.setattr(LayeredTable, "upsert", watched)
     assert_matches_sql(upkeep.order_merge_log(spark, busy_dir), duckdb_sql.ORDER_MERGE_LOG, busy_dir)
     assert shuffled == [0, 0]
+
+
+def test_refreshing_counts_shuffles_only_the_stored_orders_that_were_sent_again(spark, busy_dir, monkeypatch) -> None:
+    find, shuffled = LayeredTable.find, []
+
+    def watched(table: LayeredTable, keys: DataFrame) -> DataFrame:
+        shuffled.append(shuffled_rows(found := find(table, keys), "io_ts"))
+        return found
+
+    monkeypatch.setattr(LayeredTable, "find", watched)
+    counts = upkeep.incremental_funnel_refresh(spark, busy_dir)
+    assert_matches_sql(counts, duckdb_sql.INCREMENTAL_FUNNEL_REFRESH, busy_dir)
+    assert 200 <= sum(shuffled) < 220
