@@ -11,16 +11,18 @@ from funnelboard.columns import COUNTS, PATH, PATH_SCHEMA
 from funnelboard.functions.clock import day_of, falls_on_any
 from funnelboard.operators.funnel import daily_counts, region_sales
 from funnelboard.operators.versions import as_versions
-from funnelboard.scratch import materialize, scratch_folder
+from funnelboard.scratch import ROWS_PER_FILE, scratch_folder
 from funnelboard.settings import DEFAULT_SPEC, ReportSpec
 from funnelboard.sinks.ledger import Ledger, pin_settings
 from funnelboard.sinks.order_table import OrderTable
-from funnelboard.sinks.parquet import BatchLog, replace_partitions
+from funnelboard.sinks.parquet import BatchLog, replace_partitions, unsorted_writes
 from funnelboard.sinks.running_counts import RunningCounts
 from funnelboard.sources.schemas import TRACKED_COLUMNS
 from funnelboard.sources.tables import Tables
 
 _INITIAL = "initial"
+# A task keeps a file open for so many days of updates. If it meets more, it sorts its remaining rows.
+_OPEN_DAYS = 16
 
 
 def merge_updates(
@@ -48,7 +50,7 @@ def merge_updates(
     waiting = {day: size for day, size in updates.groupBy("source").count().collect() if merged.get(str(day)) != size}
     if waiting:
         # Filed by day once, so that each batch reads its own rows and not the whole feed.
-        inbox = materialize(updates.where(falls_on_any("received_ts", waiting)), "inbox", partition_by="source")
+        inbox = _filed_by_day(updates.where(falls_on_any("received_ts", waiting)))
         _quarantine(inbox, output_dir)
         for day, size in sorted(waiting.items()):
             orders.merge(inbox.where(F.col("source") == day).drop("source"))
@@ -111,5 +113,14 @@ def incremental_funnel_refresh(
     return refresh_counts(Tables(spark, data_dir), output_dir or scratch_folder(spark, "upkeep"), spec).table.read()
 
 
+def _filed_by_day(updates: DataFrame) -> DataFrame:
+    """``updates`` in scratch space, a folder for each day. The files are small, so that many tasks can share a day."""
+    spark = updates.sparkSession
+    path = scratch_folder(spark, "inbox")
+    with unsorted_writes(spark, _OPEN_DAYS):
+        updates.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy="source")
+    return spark.read.schema(updates.schema).parquet(path)
+
+
 def _quarantine(rows: DataFrame, output_dir: str) -> None:
     replace_partitions(rows.where(F.col("order_id").isNull()), f"{output_dir}/quarantine", "source")

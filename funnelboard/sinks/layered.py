@@ -19,7 +19,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched, count
+from itertools import accumulate, batched, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +34,8 @@ from funnelboard.sinks.parquet import replace_partitions
 # A bucket is split when its layers together would have more rows than this.
 BUCKET_ROWS = 4_000_000
 MAX_LAYERS = 8
+# A task sorts and writes at most about this many rows of a layer, so that the sort fits in memory.
+TASK_ROWS = 200_000
 
 # A split leaves each piece at most about this full, and finds the cuts from so many sampled keys per piece.
 _FILL = 0.6
@@ -134,16 +136,31 @@ class LayeredTable:
         free = (folder for folder in count() if folder not in in_use)
         folders = [next(free) for _ in pieces]
 
-        folder = long_array(folders)[range_number(self._key, [piece.low for piece in pieces])]
-        filed = (self._latest(entries) if absorbed else entries).withColumn("layer", folder).select(self._entry.names)
-        in_order = filed.hint("rebalance", "layer").sortWithinPartitions("layer", self._key)
-        replace_partitions(in_order, self._root, "layer")
+        shares = {number: sum(sizes[number][kept:]) // (len(cuts[number]) + 1) for number, kept in staying.items()}
+        tasks = [shares[number] // TASK_ROWS + 1 for number in sorted(added) for _ in range(len(cuts[number]) + 1)]
+        dealt = self._dealt(entries, pieces, folders, tasks)
+        filed = (self._latest(dealt, ["layer", self._key, "_task"]) if absorbed else dealt).select(self._entry.names)
+        replace_partitions(filed.sortWithinPartitions("layer", self._key), self._root, "layer")
         if absorbed or len(pieces) > len(added):
             written = dict(self._entries(Layer(folder, 0) for folder in folders).groupBy("layer").count().collect())
         else:
             written = {folder: added[number] for folder, number in zip(folders, sorted(added))}
         return [Bucket(low, [*below, Layer(new, written[new])]) for (low, below), new in zip(pieces, folders)]
 
+    def _dealt(self, entries: DataFrame, pieces: list[Bucket], folders: list[int], tasks: list[int]) -> DataFrame:
+        """``entries`` with their new ``layer``, shuffled evenly over the ``tasks`` of their piece.
+
+        A key has at most one entry from each layer, and they meet in one ``_task``, so this shuffle also merges them.
+        """
+        piece = F.col("_piece")
+        first_task = long_array(list(accumulate(tasks, initial=0)))[piece]
+        task = first_task + F.pmod(F.xxhash64(self._key), long_array(tasks)[piece])
+        return (
+            entries.withColumn("_piece", range_number(self._key, [low for low, _ in pieces]))
+            .select(*entries.columns, long_array(folders)[piece].alias("layer"), task.cast("int").alias("_task"))
+            .repartitionById(sum(tasks), "_task")
+        )
+
     def _cuts(self, entries: DataFrame, buckets: list[Bucket], overfull: list[int]) -> defaultdict[int, list[int]]:
         """For each overfull bucket, the keys at which its further pieces start; none if replaced rows filled it."""
         cuts = defaultdict(list)
@@ -170,10 +187,11 @@ class LayeredTable:
         reader = self._spark.read.schema(self._entry)
         return reader.option("basePath", self._root).parquet(*paths) if paths else reader.parquet().where("false")
 
-    def _latest(self, entries: DataFrame) -> DataFrame:
-        values = [name for name in [*self._names, "revision"] if name != self._key]
-        latest = entries.groupBy(self._key).agg(F.max_by(F.struct(*values), "revision").alias("latest"))
-        return latest.select(self._key, "latest.*")
+    def _latest(self, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        keys = by or [self._key]
+        values = [name for name in [*self._names, "revision"] if name not in keys]
+        latest = entries.groupBy(*keys).agg(F.max_by(F.struct(*values), "revision").alias("latest"))
+        return latest.select(*keys, "latest.*")
 
 
 def layers_to_keep(sizes: Sequence[int]) -> int:

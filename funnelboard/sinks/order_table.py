@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
+from funnelboard.operators.sieve import Sieve
 from funnelboard.operators.versions import latest_versions, version_of
+from funnelboard.scratch import materialize
 from funnelboard.sinks.layered import LayeredTable
 from funnelboard.sinks.parquet import replace_table
 from funnelboard.sources.schemas import SCHEMAS
@@ -44,12 +46,25 @@ class OrderTable:
         return self.storage.read()
 
     def last_changes(self) -> DataFrame:
-        """What the last batch changed."""
-        return self._spark.read.schema(_CHANGE).parquet(self._changes_of(self.last_batch()))
+        """What the last batch changed. If it filled an empty table, that is the table itself."""
+        batch = self.last_batch()
+        if self.storage.ledger.read().get("filled_by") == batch:
+            return self.read().selectExpr("*", "1 AS sign", "received_ts AS known_at")
+        return self._spark.read.schema(_CHANGE).parquet(self._changes_of(batch))
 
     def merge(self, updates: DataFrame) -> None:
-        """As the next batch, insert new orders and replace those that have a newer version."""
-        self._store(self.last_batch() + 1, _newer_versions(self.storage.find(updates), updates), once_per_order=True)
+        """As the next batch, insert new orders and replace those that have a newer version.
+
+        ``updates`` should be cheap to read again.
+        """
+        batch, no_rows = self.last_batch() + 1, self._spark.read.schema(_VERSION).parquet().where("false")
+        sent = no_rows.unionByName(updates, allowMissingColumns=True).select(*_VERSION.names)
+        sent = sent.where(F.col("order_id").isNotNull())
+        if self.storage.buckets()[0].layers:
+            self._store(batch, _newer_versions(self.storage.find(sent), sent), once_per_order=True)
+        else:
+            current = _one_per_order(sent)
+            self.storage.upsert(current, batch=batch, filled_by=batch, orders=current.count())
 
     def apply(self, batch: int, updates: DataFrame, changes_from: Callable[[DataFrame], DataFrame]) -> None:
         """Make the changes that follow from the stored versions of the orders in ``updates``, unless done already."""
@@ -68,16 +83,23 @@ class OrderTable:
         return f"{self._changes_path}/side={batch % 2}"
 
 
+def _one_per_order(versions: DataFrame) -> DataFrame:
+    """Each order's winning version. Of an order that has only one, nothing but the id is shuffled."""
+    ids = materialize(versions.groupBy("order_id").count().where("count > 1").select("order_id"), "repeated")
+    size = ids.count()
+    if not size:
+        return versions
+    repeated = Sieve(ids, size)
+    return repeated.unlisted(versions).unionByName(materialize(latest_versions(repeated.listed(versions)), "elected"))
+
+
 def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Both sides come grouped and sorted by order, so joining them shuffles nothing again."""
     version = version_of(name for name in _VERSION.names if name != "order_id")
-    contest = (
-        stored.withColumn("_stored", F.lit(True))
-        .unionByName(updates.where(F.col("order_id").isNotNull()), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.max(version).alias("new"), F.max(F.when(F.col("_stored"), version)).alias("old"))
-    )
+    offered = updates.groupBy("order_id").agg(F.max(version).alias("new"))
+    contest = offered.join(stored.select("order_id", version.alias("old")).hint("merge"), "order_id", "left")
     return (
-        contest.where("NOT (new <=> old)")
+        contest.where("old IS NULL OR new > old")
         .selectExpr("order_id", "new.received_ts AS known_at", "stack(2, 1, new, -1, old) AS (sign, version)")
         .where(F.col("version").isNotNull())
         .select("order_id", "version.*", "sign", "known_at")

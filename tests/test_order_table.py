@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from funnelboard import Tables
 from funnelboard.jobs import duckdb_sql, upkeep
 from funnelboard.operators import skew
+from funnelboard.operators.versions import as_versions
+from funnelboard.sinks import layered, order_table
 from funnelboard.sinks.layered import LayeredTable
-from tests.builders import at, sale, write_tables
-from tests.compare import assert_matches_sql
+from funnelboard.sinks.order_table import OrderTable
+from tests.builders import append_rows, at, data_files, sale, write_tables
+from tests.compare import assert_matches_sql, rows_of
 from tests.shuffles import shuffled_rows
 
 
@@ -23,6 +28,18 @@ def busy_dir(tmp_path, monkeypatch) -> str:
     return write_tables(tmp_path / "tables", order_detail=orders, order_updates=updates)
 
 
+def watch_shuffles(monkeypatch, module: object, writer: str) -> list[int]:
+    """A list that gets, for each call of a module's ``writer``, the rows with an order id that were shuffled for it."""
+    write, shuffled = getattr(module, writer), []
+
+    def watched(rows: DataFrame, *where: str) -> DataFrame | None:
+        shuffled.append(shuffled_rows(rows, "order_id"))
+        return write(rows, *where)
+
+    monkeypatch.setattr(module, writer, watched)
+    return shuffled
+
+
 def test_logged_merges_store_their_winners_without_a_second_election(spark, busy_dir, monkeypatch) -> None:
     upsert, shuffled = LayeredTable.upsert, []
 
@@ -46,3 +63,46 @@ def test_refreshing_counts_shuffles_only_the_stored_orders_that_were_sent_again(
     counts = upkeep.incremental_funnel_refresh(spark, busy_dir)
     assert_matches_sql(counts, duckdb_sql.INCREMENTAL_FUNNEL_REFRESH, busy_dir)
     assert 200 <= sum(shuffled) < 220
+
+
+def test_the_first_batch_is_stored_once_and_is_its_own_list_of_changes(spark, busy_dir, tmp_path) -> None:
+    append_rows(busy_dir, "order_detail", [sale(), *[sale(order_id=7, wok="w2")] * 2, sale(order_id=8, wok=None)])
+    orders = OrderTable(spark, str(tmp_path / "orders"))
+    orders.merge(as_versions(Tables(spark, busy_dir).orders))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "orders")) == orders.size() == 2000
+    assert rows_of(orders.last_changes().groupBy("wok", "sign").count()) == [("w1", 1, 1999), ("w2", 1, 1)]
+
+    orders.merge(Tables(spark, busy_dir).updates)
+    assert rows_of(orders.last_changes().groupBy("sign").count()) == [(-1, 200), (1, 200)]
+
+
+def test_a_merge_shuffles_each_stored_and_each_offered_version_once(spark, busy_dir, monkeypatch) -> None:
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 200)
+    shuffled = watch_shuffles(monkeypatch, order_table, "replace_table")
+    assert_matches_sql(upkeep.order_updates_merge(spark, busy_dir), duckdb_sql.ORDER_UPDATES_MERGE, busy_dir)
+    assert shuffled == [400]
+
+
+def test_a_bucket_is_split_in_one_shuffle_by_tasks_of_bounded_size(spark, busy_dir, tmp_path, monkeypatch) -> None:
+    monkeypatch.setattr(layered, "BUCKET_ROWS", 2100)
+    monkeypatch.setattr(layered, "TASK_ROWS", 300, raising=False)
+    shuffled = watch_shuffles(monkeypatch, layered, "replace_partitions")
+    orders = upkeep.order_updates_merge(spark, busy_dir, str(tmp_path / "out"))
+    assert_matches_sql(orders, duckdb_sql.ORDER_UPDATES_MERGE, busy_dir)
+    assert shuffled == [2000, 2200]
+    for path in data_files(tmp_path / "out" / "orders" / "layers"):
+        ids = pq.ParquetFile(path).read()["order_id"].to_pylist()
+        assert ids == sorted(ids) and len(ids) < 360
+
+
+def test_a_busy_day_is_merged_from_files_that_several_tasks_can_share(spark, busy_dir, monkeypatch) -> None:
+    monkeypatch.setattr(upkeep, "ROWS_PER_FILE", 50, raising=False)
+    merge, files = OrderTable.merge, []
+
+    def watched(orders: OrderTable, updates: DataFrame) -> None:
+        files.append(len(updates.inputFiles()))
+        merge(orders, updates)
+
+    monkeypatch.setattr(OrderTable, "merge", watched)
+    assert_matches_sql(upkeep.order_merge_log(spark, busy_dir), duckdb_sql.ORDER_MERGE_LOG, busy_dir)
+    assert files[1:] == [4]
